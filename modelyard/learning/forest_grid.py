@@ -1,0 +1,105 @@
+"""Grid search over a forest's depth and size at the cost of one fit per fold and criterion.
+
+A forest contains every smaller one: its first n trees, cut off at depth d, are a forest of n trees of depth d.
+So only the largest setting is fitted, and a single pass over the held-out rows scores all the others.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import product
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.functions.tensors import map_tensors, to_numpy
+from modelyard.learning.features import FEATURES
+from modelyard.learning.search import Setting, Trial, grid_settings
+from modelyard.learning.trees import Forest
+from modelyard.operators.metrics import accuracy
+from modelyard.runtime import concurrently, materialize, scratch_path
+
+ROWS_PER_WALK = 2_048
+
+
+@dataclass(frozen=True)
+class NestedForest:
+    """A fitted forest over numeric features as arrays of nodes, tree by tree. A leaf is its own child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: RandomForestClassificationModel) -> NestedForest:
+        """Read the nodes from the saved model, the one place where MLlib shows the class counts of inner nodes."""
+        folder = scratch_path(spark, "forest")
+        model.write().session(spark).save(folder)
+        stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+        threshold = F.coalesce(F.get("leftCategoriesOrThreshold", 0), F.lit(0.0))
+        wanted = stored.select("treeID", "id", "featureIndex", threshold, "leftChild", "rightChild", "impurityStats")
+        nodes = wanted.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, node, feature, threshold, left, right, counts = (to_numpy(part.combine_chunks()) for part in nodes.columns)
+        place = np.arange(len(node))
+        left, right = (np.where(child < 0, place, place - node + child) for child in (left, right))
+        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        return cls(place[node == 0], feature.clip(min=0), threshold, left, right, shares)
+
+    def predict(self, rows: np.ndarray, depths: Sequence[int], sizes: Sequence[int]) -> np.ndarray:
+        """The predicted class of each row for every ascending depth and every number of trees."""
+        nodes, answers = np.tile(self.roots, (len(rows), 1)), []
+        for depth in range(1, max(depths) + 1):
+            goes_left = np.take_along_axis(rows, self.feature[nodes], axis=1) <= self.threshold[nodes]
+            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+            if depth in depths:
+                answers.append(self.shares[nodes].cumsum(axis=1)[:, np.array(sizes) - 1].argmax(axis=2))
+        return np.hstack(answers)
+
+
+@dataclass(frozen=True)
+class ForestSearch:
+    """The trials, and the labelled rows with their out-of-fold ``predictions`` under every setting."""
+
+    trials: list[Trial]
+    rows: DataFrame
+
+    def prediction(self, setting: Setting) -> Column:
+        return F.col("predictions")[[trial.setting for trial in self.trials].index(setting)]
+
+
+def search_forests(
+    df: DataFrame, forest: Forest, criteria: Sequence[str], depths: Sequence[int], sizes: Sequence[int], folds: int
+) -> ForestSearch:
+    """Cross-validate every ``criterion``, ``max_depth`` and number of ``trees`` by accuracy on the ``fold`` column."""
+    spark, labelled, depths = df.sparkSession, df.where(F.col("fold").isNotNull()), sorted(depths)
+    largest = replace(forest, depth=max(depths), trees=max(sizes))
+
+    def fit(job: tuple[int, str]) -> NestedForest:
+        fold, criterion = job
+        return NestedForest.of(spark, largest.classifier(criterion).fit(labelled.where(F.col("fold") != fold)))
+
+    jobs = list(product(range(folds), criteria))
+    # Depth and tree count bound the forests' size, whatever the number of rows.
+    forests = spark.sparkContext.broadcast(dict(zip(jobs, map(vars, concurrently(spark, fit, jobs)))))
+
+    def predict(rows: np.ndarray, fold: int) -> np.ndarray:
+        own = [NestedForest(**forests.value[fold, criterion]) for criterion in criteria]
+        walks = (rows[at : at + ROWS_PER_WALK] for at in range(0, len(rows), ROWS_PER_WALK))
+        return np.vstack([np.hstack([nested.predict(walk, depths, sizes) for nested in own]) for walk in walks])
+
+    predictions = map_tensors(predict, "array<int>", vector_to_array(FEATURES), "fold")
+    rows = materialize(labelled.withColumn("predictions", predictions).drop(FEATURES))
+    per_setting = rows.select("fold", "label", F.posexplode("predictions").alias("setting", "prediction"))
+    scores = defaultdict(list)
+    for row in sorted(accuracy(per_setting, "label", "prediction", ["setting", "fold"]).collect()):
+        scores[row.setting].append(row.accuracy)
+    settings = grid_settings({"criterion": criteria, "max_depth": depths, "trees": sizes})
+    return ForestSearch([Trial(setting, scores[place]) for place, setting in enumerate(settings)], rows)

@@ -1,0 +1,140 @@
+"""Small dense networks, trained in parallel by local updates and weight averaging (McMahan et al., 2017).
+
+In each epoch every partition improves the shared weights on its own rows, and Spark averages the results. One
+pass over the table thus makes many updates, and only the weights ever travel. This covers the regression,
+per-pixel and generative outputs for which MLlib has no network.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+from pyspark import TaskContext
+
+from modelyard.learning.blocks import Block, Blocks
+from modelyard.sources.metric_log import MetricLog
+from modelyard.sources.model_store import save_weights
+
+# A matrix and a bias vector per layer, in turn.
+Weights = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What a network learns. ``evaluate(weights, batch, random)`` gives the batch's mean ``figures`` and gradients."""
+
+    figures: tuple[str, ...]
+    evaluate: Callable[[Weights, Block, np.random.Generator], tuple[Sequence[float], Weights]]
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The learning rate falls linearly over the epochs. A checkpoint is saved every few epochs and at the end."""
+
+    epochs: int = 10
+    batch_size: int = 32
+    learning_rate: float = 0.003
+    checkpoint_every: int = 5
+    seed: int = 0
+
+
+def initial_weights(sizes: Sequence[int], seed: int = 0) -> Weights:
+    random, weights = np.random.default_rng(seed), []
+    for inputs, outputs in pairwise(sizes):
+        weights += [random.normal(0, inputs**-0.5, (inputs, outputs)), np.zeros(outputs)]
+    return [array.astype(np.float32) for array in weights]
+
+
+def forward(weights: Weights, inputs: np.ndarray) -> list[np.ndarray]:
+    """The values of every layer, from the inputs through rectified hidden layers to the linear outputs."""
+    layers = [inputs.astype(np.float32, copy=False)]
+    for place in range(0, len(weights), 2):
+        linear = layers[-1] @ weights[place] + weights[place + 1]
+        layers.append(linear if place == len(weights) - 2 else np.maximum(linear, 0))
+    return layers
+
+
+def predict(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """The outputs, computed row by row so that equal inputs agree to the last digit."""
+    return forward(weights, inputs[:, None, :])[-1][:, 0]
+
+
+def backward(weights: Weights, layers: list[np.ndarray], slope: np.ndarray) -> tuple[Weights, np.ndarray]:
+    """From the loss's slope at the outputs, its gradients for the weights and its slope at the inputs."""
+    gradients = []
+    for depth in reversed(range(len(layers) - 1)):
+        gradients = [layers[depth].T @ slope, slope.sum(axis=0), *gradients]
+        slope = slope @ weights[2 * depth].T
+        if depth:
+            slope *= layers[depth] > 0
+    return gradients, slope
+
+
+def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean softmax cross-entropy and its slope at the logits."""
+    rows = np.arange(len(labels))
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    slope = np.exp(shifted)
+    totals = slope.sum(axis=1, keepdims=True)
+    slope /= totals
+    slope[rows, labels] -= 1
+    return np.mean(np.log(totals[:, 0]) - shifted[rows, labels]), slope / len(labels)
+
+
+def train(
+    examples: Blocks, weights: Weights, objective: Objective, schedule: Schedule, log: MetricLog, checkpoints: str
+) -> Weights:
+    """Train, logging every figure per epoch for the splits ``train`` and ``valid``.
+
+    The first column of ``examples`` is true on training rows; the others only validate. Training figures are
+    means over an epoch's updates. Validation figures belong to the weights that the epoch ended with.
+    """
+    for epoch in range(schedule.epochs + 1):
+        task = partial(_local_epoch, objective=objective, schedule=schedule, epoch=epoch)
+        trained, validated, *weighted = examples.sum(task, weights)
+        log.append(
+            (step, split, name, total / totals[0])
+            for step, split, totals in ((epoch + 1, "train", trained), (epoch, "valid", validated))
+            for name, total in zip(objective.figures, totals[1:])
+            if totals[0]
+        )
+        if epoch == schedule.epochs:
+            break
+        if not trained[0]:
+            raise ValueError("There are no training rows.")
+        weights = [(total / trained[0]).astype(np.float32) for total in weighted]
+        if (epoch + 1) % schedule.checkpoint_every == 0 or epoch + 1 == schedule.epochs:
+            save_weights(log.spark, checkpoints, weights)
+    return weights
+
+
+def _local_epoch(blocks: Iterator[Block], start: Weights, objective: Objective, schedule: Schedule, epoch: int) -> Block:
+    """One partition's Adam updates: row counts and figure sums for both splits, then its weights times its rows.
+
+    The pass after the last epoch only validates. Randomness is seeded by partition, so a retry repeats itself.
+    """
+    random = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
+    rate = schedule.learning_rate * (1 - epoch / schedule.epochs)
+    weights = [array.copy() for array in start]
+    means, squares = [np.zeros_like(array) for array in start], [np.zeros_like(array) for array in start]
+    trained, validated, updates = np.zeros(len(objective.figures) + 1), np.zeros(len(objective.figures) + 1), 0
+
+    def batches(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[at : at + schedule.batch_size] for at in range(0, len(rows), schedule.batch_size)]
+
+    for is_training, *columns in blocks:
+        for rows in batches(np.flatnonzero(~is_training)):
+            figures, _ = objective.evaluate(start, [column[rows] for column in columns], np.random.default_rng(rows))
+            validated += len(rows) * np.array([1, *figures])
+        for rows in batches(random.permutation(np.flatnonzero(is_training))) if rate else []:
+            figures, gradients = objective.evaluate(weights, [column[rows] for column in columns], random)
+            trained += len(rows) * np.array([1, *figures])
+            updates += 1
+            step = rate * (1 - 0.99**updates) ** 0.5
+            for array, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
+                mean += 0.1 * (gradient - mean)
+                square += 0.01 * (gradient * gradient - square)
+                array -= step * mean / (np.sqrt(square) + 1e-8)
+    return [trained, validated, *[array * np.float32(trained[0]) for array in weights if rate]]
