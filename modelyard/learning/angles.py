@@ -11,9 +11,7 @@ from modelyard.learning.networks import Objective, Schedule, Weights, backward,
 from modelyard.sources.metric_log import MetricLog
 
 HIDDEN_UNITS = (64, 16)
-SCHEDULE = Schedule(epochs=12, batch_size=16, learning_rate=0.003)
-# Centred inputs are small; this brings them to the size that the initial weights expect.
-INPUT_GAIN = 4
+SCHEDULE = Schedule(epochs=8, batch_size=16, learning_rate=0.003)
 
 
 def train_angle_network(
@@ -24,8 +22,12 @@ def train_angle_network(
     The first array of the weights is the mean training input, which centres the inputs and is not trained.
     """
     blocks = Blocks(examples, ["is_training", "inputs", "angle"], id_column)
-    count, total = blocks.sum(lambda parts, _: add_up([used.sum(), rows[used].sum(axis=0)] for used, rows, _ in parts))
+    count, total = blocks.sum(
+        lambda parts, _: add_up([used.sum(), _even_lighting(rows[used]).sum(axis=0)] for used, rows, _ in parts)
+    )
     network = initial_weights([len(total), *HIDDEN_UNITS, 1], schedule.seed)
+    # An untrained network that steers straight ahead has no random answers to unlearn.
+    network[-2][:] = 0
     weights = [(total / max(count, 1)).astype(np.float32), *network]
     return train(blocks, weights, Objective(("loss",), _squared_error), schedule, log, checkpoints)
 
@@ -46,8 +48,13 @@ def input_saliency(inputs: ColumnLike, weights: Weights) -> Column:
     return map_tensors(attribute, "array<double>", inputs)
 
 
+def _even_lighting(rows: np.ndarray) -> np.ndarray:
+    """Each row at the same brightness and contrast, so that a dark frame looks like a bright one."""
+    return (rows - rows.mean(axis=1, keepdims=True)) / (2 * rows.std(axis=1, keepdims=True) + 0.02)
+
+
 def _centred(rows: np.ndarray, weights: Weights) -> np.ndarray:
-    return INPUT_GAIN * (rows - weights[0])
+    return _even_lighting(rows) - weights[0]
 
 
 def _squared_error(weights: Weights, batch: Block, _: np.random.Generator) -> tuple[list[float], Weights]:

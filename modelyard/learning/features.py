@@ -16,7 +16,7 @@ from modelyard.runtime import concurrently, materialize
 FEATURES = "features"
 # Stands for a missing predictor. It lies below any real one, so that one split can set those rows apart.
 MISSING = -1e18
-VALUES_PER_TASK = 1_000_000
+MIN_VALUES_PER_TASK = 25_000
 MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -56,23 +56,24 @@ def keep_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES)
 
 
-def training_table(df: DataFrame, id_column: str, row_count: int | None = None) -> DataFrame:
+def training_table(df: DataFrame, id_column: str, row_count: int | None = None, fits: int = 1) -> DataFrame:
     """Store assembled rows in partitions that suit learners which pass over them hundreds of times.
 
     Rows are placed and ordered by id, so that bagging draws the same rows on a rerun or after a lost executor.
     Without ``row_count`` the rows are stored once more, to count them without computing them twice.
+    ``fits`` is the number of learners that will share the cores.
     """
     if row_count is None:
         df = materialize(df)
         row_count = df.count()
-    partitions = partitions_for(df, row_count * len(feature_names(df)))
+    partitions = partitions_for(df, row_count * len(feature_names(df)), fits)
     return materialize(df.repartition(partitions, id_column).sortWithinPartitions(id_column))
 
 
-def partitions_for(df: DataFrame, values: int, per_task: int = VALUES_PER_TASK) -> int:
-    """As many partitions as cores, but fewer if tasks would be idle and more if they would not fit in memory."""
-    busy = min(math.ceil(values / per_task), df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, busy, math.ceil(values / MAX_VALUES_PER_TASK))
+def partitions_for(df: DataFrame, values: int, fits: int = 1, min_values: int = MIN_VALUES_PER_TASK) -> int:
+    """Enough partitions to fill one fit's share of the cores; fewer if they would be tiny, more if too large."""
+    cores = max(2, df.sparkSession.sparkContext.defaultParallelism // fits)
+    return max(1, min(math.ceil(values / min_values), cores), math.ceil(values / MAX_VALUES_PER_TASK))
 
 
 def scatter(entries: Column, width: int) -> Column:

@@ -15,6 +15,7 @@ from modelyard.learning.networks import Objective, Weights, backward, forward, i
 ENCODER, DECODER, DISCRIMINATOR = slice(0, 4), slice(4, 8), slice(8, 12)
 # How many nats of reconstruction error the decoder would give up for one nat of fooling the discriminator.
 ADVERSARIAL_WEIGHT = 2.0
+FULL_SCALE_INPUTS = 512
 
 
 def autoencoder_weights(pixels: int, hidden: int, latent: int, adversarial: bool = False) -> Weights:
@@ -26,7 +27,7 @@ def reconstruct(pixels: ColumnLike, weights: Weights) -> Column:
     """A struct of ``code_mean``, ``code_sigma`` and the picture ``decoded`` from the mean, on a scale of 0 to 1."""
 
     def run(values: np.ndarray) -> tuple[np.ndarray, ...]:
-        mean, log_sigma = _code(predict(weights[ENCODER], values / 255 - 0.5))
+        mean, log_sigma = _code(predict(weights[ENCODER], _as_input(values / 255)))
         return mean, np.exp(log_sigma), _decode(weights, mean)
 
     code_type = "struct<code_mean: array<double>, code_sigma: array<double>, decoded: array<double>>"
@@ -51,12 +52,12 @@ def sample(seed: ColumnLike, weights: Weights) -> Column:
 
 def realism(picture: ColumnLike, weights: Weights) -> Column:
     """The discriminator's logit that a picture on a scale of 0 to 1 is real."""
-    return map_tensors(lambda values: predict(weights[DISCRIMINATOR], values - 0.5)[:, 0], "double", picture)
+    return map_tensors(lambda values: predict(weights[DISCRIMINATOR], _as_input(values))[:, 0], "double", picture)
 
 
 def _variational(weights: Weights, batch: Block, random: np.random.Generator) -> tuple[list[float], Weights]:
     real, rows = batch[0] / np.float32(255), len(batch[0])
-    encoded = forward(weights[ENCODER], real - 0.5)
+    encoded = forward(weights[ENCODER], _as_input(real))
     mean, log_sigma = _code(encoded[-1])
     sigma = np.exp(log_sigma)
     jitter = sigma * random.standard_normal(mean.shape, np.float32)
@@ -75,7 +76,7 @@ def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) ->
     real, rows = batch[0] / np.float32(255), len(batch[0])
     generated = forward(weights[DECODER], random.standard_normal((rows, len(weights[DECODER][0]))))
     fake = _sigmoid(generated[-1])
-    judged = forward(weights[DISCRIMINATOR], np.vstack([real, fake]) - 0.5)
+    judged = forward(weights[DISCRIMINATOR], _as_input(np.vstack([real, fake])))
     on_real, on_fake = np.split(judged[-1], 2)
 
     at_verdicts = np.vstack([-_sigmoid(-on_real), _sigmoid(on_fake)]) / rows
@@ -87,6 +88,11 @@ def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) ->
     return figures + losses, gradients[ENCODER] + decoder + discriminator
 
 
+def _as_input(pictures: np.ndarray) -> np.ndarray:
+    """Centred, and scaled down with the picture's size: Adam moves all of a unit's weights by a full step at once."""
+    return (pictures - 0.5) * min(1.0, FULL_SCALE_INPUTS / pictures.shape[1])
+
+
 def _code(encoding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean, log_sigma = np.split(encoding, 2, axis=1)
     return mean, log_sigma.clip(-20, 5)

@@ -23,7 +23,8 @@ class Boosting:
     """Settings of gradient-boosted trees.
 
     MLlib grows trees level by level, so a limit on leaves is met through ``depth_for``. With a validation
-    column, boosting stops at the first tree that improves the validation loss by less than ``tolerance`` of it.
+    column, boosting stops at the first tree that gains too little: less than ``tolerance`` times the learning
+    rate, as a share of the validation loss, since what one tree can gain is proportional to that rate.
     """
 
     learning_rate: float = 0.1
@@ -33,7 +34,7 @@ class Boosting:
     row_share: float = 1.0
     column_share: float = 1.0
     bins: int = 32
-    tolerance: float = 1e-3
+    tolerance: float = 0.02
     seed: int = 0
 
     def regressor(self, validation: str | None = None) -> GBTRegressor:
@@ -53,7 +54,7 @@ class Boosting:
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": str(float(self.column_share)),
             "maxBins": self.bins,
-            "validationTol": self.tolerance,
+            "validationTol": self.tolerance * self.learning_rate,
             "seed": self.seed,
             "validationIndicatorCol": validation,
             "weightCol": weight,

@@ -24,7 +24,19 @@ class Skew:
     row_count: int
     hot_groups: int
     is_hot: Column
-    slice_no: Column
+    place: Column
+    cuts: Column
+    cut_count: int
+
+    @property
+    def slice_no(self) -> Column:
+        """The number of cuts at or before the row's place, by binary search."""
+        strides = F.lit([2**power for power in range(self.cut_count.bit_length(), -1, -1)])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.cuts, passed + stride - 1) <= self.place, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
 
 def measure_skew(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Skew:
@@ -43,7 +55,7 @@ def measure_skew(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     hot = {key for key, count in cuts_per_group.items() if count > SLICES_PER_TASK} if keys else {0}
     hot_cuts = [cut.json for cut in cuts if cut.group in hot]
     literal = F.from_json(F.lit(f"[{','.join(hot_cuts)}]"), ArrayType(places.schema["place"].dataType))
-    return Skew(row_count, len(hot), group.isin(sorted(hot)), _binary_search(literal, len(hot_cuts), place))
+    return Skew(row_count, len(hot), group.isin(sorted(hot)), place, literal, len(hot_cuts))
 
 
 def _even_cuts(places: DataFrame, row_count: int, slices: int) -> list:
@@ -52,19 +64,5 @@ def _even_cuts(places: DataFrame, row_count: int, slices: int) -> list:
     if sample_size == 0:
         return []
     stride = max(1, sample_size // slices)
-    ascending = F.sort_array(F.collect_list("place"))
-    chosen = places.sample(sample_size / row_count, seed=0).agg(
-        F.filter(ascending, lambda _, rank: rank % stride == stride - 1).alias("cuts")
-    )
-    cuts = chosen.select(F.explode("cuts").alias("cut"))
-    return cuts.select("cut.group", F.to_json("cut").alias("json")).collect()
-
-
-def _binary_search(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``."""
-    strides = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    sample = places.sample(sample_size / row_count, seed=0).orderBy("place").limit(2 * sample_size)
+    return sample.select("place.group", F.to_json("place").alias("json")).collect()[stride - 1 :: stride]

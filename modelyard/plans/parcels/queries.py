@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import is_finite
 from modelyard.operators import profiling
 from modelyard.operators.joins import stack_tables
+from modelyard.runtime import concurrently
+from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
 
 ERROR_GRID = [(point - 50) / 100 for point in range(101)]
@@ -61,3 +63,18 @@ def deal_error_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_error_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the errors' 1st to 99th percentiles."""
     return profiling.approximate_percentiles(read_table(spark, data_dir, "parcel_deals"), "logerror")
+
+
+def run_exploration(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the profiles of the property and sale tables, and the tables behind the charts of the error."""
+    output = Output(spark, output_dir)
+    reports = [
+        parcel_table_profile,
+        parcel_missing_profile,
+        parcel_location_density,
+        deal_month_counts,
+        deal_error_histogram,
+        deal_error_curve,
+        deal_error_density,
+    ]
+    concurrently(spark, lambda report: output.table(report.__name__, report(spark, data_dir)), reports)

@@ -22,7 +22,7 @@ from modelyard.sources.output import Output
 HIDDEN_UNITS = 64
 DIGIT_CODE, COLOUR_CODE = 2, 16
 DIGIT_SCHEDULE = Schedule(epochs=15, batch_size=16, learning_rate=0.01)
-COLOUR_SCHEDULE = Schedule(epochs=8, batch_size=8, learning_rate=0.002)
+COLOUR_SCHEDULE = Schedule(epochs=8, batch_size=8, learning_rate=0.02)
 MANIFOLD_SIDE = 15
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.cleaning import cast_columns
 from modelyard.operators.pictures import contact_sheets, minmax_scale, picture_lines
 from modelyard.operators.profiling import array_summary
 from modelyard.operators.splits import epoch_batches
@@ -16,7 +17,7 @@ from modelyard.sources.tables import read_table
 def image_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, range and sparsity of all pixel values, per picture set and split."""
     summary = array_summary(spread(_images(spark, data_dir)), "pixels", ["image_set", "split"])
-    return summary.withColumnRenamed("row_count", "image_count")
+    return cast_columns(summary, {"minimum": "int", "maximum": "int"}).withColumnRenamed("row_count", "image_count")
 
 
 def image_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:

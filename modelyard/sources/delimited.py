@@ -12,8 +12,13 @@ from modelyard.operators.joins import stack_tables
 from modelyard.operators.ordering import with_position
 from modelyard.runtime import materialize
 
-# Fields are quoted as needed and inner quotes are doubled; a backslash is an ordinary character.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Fields are quoted as needed and inner quotes are doubled. Backslash and NUL are ordinary characters.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(
