@@ -9,8 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import pack
-from modelyard.functions.numbers import finite
+from modelyard.functions.columns import quoted
 from modelyard.runtime import concurrently, materialize
 
 FEATURES = "features"
@@ -26,9 +25,9 @@ def assemble_features(
     blocks: Mapping[str, Sequence[str]] | None = None,
     categories: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Add the vector ``features`` for tree learners. Values that are not finite become ``MISSING``.
+    """Add the vector ``features`` for tree learners. In ``columns``, what is not finite becomes ``MISSING``.
 
-    ``blocks`` maps array columns to the names of their elements. ``categories`` gives the number of levels of
+    ``blocks`` maps arrays of finite numbers to their elements' names. ``categories`` gives the number of levels of
     those ``columns`` that hold category codes from 0, which trees then split by set and not by threshold.
     """
     blocks, categories = blocks or {}, categories or {}
@@ -40,7 +39,9 @@ def assemble_features(
         else:
             attributes["numeric"].append({"idx": place, "name": name})
     described = {"attrs": {kind: found for kind, found in attributes.items() if found}, "num_attrs": len(names)}
-    values = F.transform(F.concat(pack(columns), *blocks), lambda value: F.coalesce(finite(value), F.lit(MISSING)))
+    numbers = (f"CAST({quoted(name)} AS double)" for name in columns)
+    filled = ", ".join(f"if(abs({number}) < double('inf'), {number}, {MISSING}D)" for number in numbers)
+    values = F.concat(F.expr(f"array({filled})"), *blocks)
     return df.drop(FEATURES).select("*", array_to_vector(values).alias(FEATURES, metadata={"ml_attr": described}))
 
 

@@ -76,7 +76,8 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
     """The mean softmax cross-entropy and its slope at the logits."""
     rows = np.arange(len(labels))
     shifted = logits - logits.max(axis=1, keepdims=True)
-    slope = np.exp(shifted)
+    # Probabilities too small to matter are floored, since arithmetic on subnormal numbers is very slow.
+    slope = np.exp(np.maximum(shifted, np.log(np.finfo(logits.dtype).tiny) / 3))
     totals = slope.sum(axis=1, keepdims=True)
     slope /= totals
     slope[rows, labels] -= 1

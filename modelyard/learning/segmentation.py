@@ -21,7 +21,7 @@ from modelyard.sources.metric_log import MetricLog
 
 PIXEL_FEATURES = 18
 HIDDEN_UNITS = 48
-SCHEDULE = Schedule(epochs=10, batch_size=1, learning_rate=0.03)
+SCHEDULE = Schedule(epochs=4, batch_size=1, learning_rate=0.03, checkpoint_every=2)
 
 
 def train_segmenter(

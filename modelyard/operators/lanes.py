@@ -85,18 +85,21 @@ def line_pieces(
             return np.empty((0, 5), int)
         y, x = np.divmod(points, width)
         # The extra millionth settles points that lie exactly halfway between two lines.
-        line = np.floor(x * cos + y * sin + 0.500001)
-        along = np.lexsort((y * cos - x * sin, line))
-        x, y, line = x[along], y[along], np.take_along_axis(line, along, axis=1)
+        line = np.floor(x * cos + y * sin + 0.500001).astype(np.int64)
+        along = ((y * cos - x * sin) * 256).astype(np.int64) + 2**23
+        # One whole number per vote sorts by line, then along it, and still names its point.
+        ballots = np.sort(line << 47 | along << 23 | np.arange(len(points)))
+        x, y, line = x[ballots & (2**23 - 1)], y[ballots & (2**23 - 1)], ballots >> 47
         breaks = (np.diff(line) != 0) | (np.maximum(abs(np.diff(x)), abs(np.diff(y))) > max_gap + 1)
         first = np.flatnonzero(np.pad(breaks, ((0, 0), (1, 0)), constant_values=True))
-        last = np.append(first[1:], line.size) - 1
-        x, y = x.ravel(), y.ravel()
-        dx, dy, votes = x[last] - x[first], y[last] - y[first], last - first + 1
+        votes = np.diff(first, append=line.size)
+        first, votes = first[votes >= min_votes], votes[votes >= min_votes]
+        x, y, last = x.ravel(), y.ravel(), first + votes - 1
+        dx, dy = x[last] - x[first], y[last] - y[first]
         forward = (dx > 0) | ((dx == 0) & (dy > 0))
         start, end = np.where(forward, first, last), np.where(forward, last, first)
         pieces = np.column_stack([x[start], y[start], x[end], y[end], votes])
-        return pieces[(votes >= min_votes) & (np.maximum(abs(dx), abs(dy)) >= min_length)]
+        return pieces[np.maximum(abs(dx), abs(dy)) >= min_length]
 
     piece_type = "array<struct<x1: int, y1: int, x2: int, y2: int, votes: int>>"
     return map_tensors(lambda frames: [runs(points) for points in frames], piece_type, positions)
@@ -143,17 +146,17 @@ def draw_lanes(
     pixels: ColumnLike, x_near: ColumnLike, x_far: ColumnLike, region: RoadRegion, thickness: float = 2.0
 ) -> Column:
     """The frame with red added along its lane lines, saturating at 255. Each x column is an array over lines."""
-    y, x = np.indices(region.shape[:2])
+    y, x = np.mgrid[region.y_far : region.y_near + 1, : region.shape.width]
     depth = region.y_near - region.y_far
-    progress = (region.y_near - y) / depth
 
     def draw(values: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        near, run = near[..., None, None], (far - near)[..., None, None]
-        distance = np.abs(x - near - run * progress) * depth / np.hypot(run, depth)
-        on_line = (distance <= thickness / 2).any(axis=1) & (progress >= 0) & (progress <= 1)
-        return np.minimum(values.reshape(-1, *region.shape) + on_line[..., None] * np.array([255, 0, 0]), 255)
+        near, run = near[..., None, None], (far.astype(float) - near)[..., None, None]
+        distance = np.abs((x - near) * depth - run * (region.y_near - y)) / np.hypot(run, depth)
+        frames = values.reshape(-1, *region.shape).copy()
+        frames[:, region.y_far : region.y_near + 1, :, 0][(distance <= thickness / 2).any(axis=1)] = 255
+        return frames
 
-    return map_tensors(draw, "array<int>", pixels, x_near, x_far)
+    return map_tensors(draw, "array<smallint>", pixels, x_near, x_far)
 
 
 def _is_ridge(strength: np.ndarray, gx: np.ndarray, gy: np.ndarray) -> np.ndarray:

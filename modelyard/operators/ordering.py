@@ -7,17 +7,25 @@ rest across the cuts. The results are exact.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import ColumnLike, as_column
+from modelyard.functions.columns import ColumnLike, as_column, constant, quoted
+from modelyard.functions.numbers import quotient
 from modelyard.operators.joins import left_join
-from modelyard.operators.skew import measure_skew
+from modelyard.operators.skew import SLICE, measure_skew
+from modelyard.runtime import stash, task_count
 
-SLICE = "_slice"
+# More rows than Spark allows in one window partition.
+WHOLE = 2**31
 
 
 @dataclass(frozen=True)
@@ -37,12 +45,18 @@ class OrderedGroups:
     hot_input: DataFrame | None
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> OrderedGroups:
-        """Measure the skew of ``df``. Without keys, the whole table is one ordered group."""
+    def of(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), stash_hot: bool = False) -> OrderedGroups:
+        """Measure the skew of ``df``. Without keys, the whole table is one ordered group.
+
+        Every added column reads the hot rows once more. With many columns, ``stash_hot`` saves picking those rows
+        out of the whole table each time.
+        """
         skew = measure_skew(df, keys, order)
-        ordinary = df.where(~skew.is_hot).repartition(*keys) if keys else None
-        hot_input = df.where(skew.is_hot).withColumn(SLICE, skew.slice_no) if skew.hot_groups else None
-        hot = hot_input.repartition(*keys, SLICE) if skew.hot_groups else None
+        ordinary, hot, hot_input = df.where(~skew.is_hot).repartition(*keys) if keys else None, None, None
+        if skew.hot_groups:
+            hot_input = skew.with_slices(df.where(skew.is_hot))
+            hot_input = stash(hot_input) if stash_hot else hot_input
+            hot = hot_input.repartitionById(task_count(df.sparkSession), SLICE)
         return cls(tuple(keys), tuple(order), skew.row_count, ordinary, hot, hot_input)
 
     def rows(self) -> DataFrame:
@@ -95,31 +109,21 @@ class OrderedGroups:
 
     def statistics(
         self,
-        within: Sequence[str] = (),
-        aggregates: Mapping[str, Column] | None = None,
-        distinct: Mapping[str, str] | None = None,
+        aggregates: Mapping[str, tuple[Column, Sequence[str]]],
+        distinct: Mapping[str, tuple[str, Sequence[str]]] | None = None,
     ) -> OrderedGroups:
-        """Aggregates of the row's whole group, and its exact numbers of distinct values in some columns."""
-        keys, aggregates, distinct = [*self.keys, *within], aggregates or {}, distinct or {}
-
-        def by_window(df: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*keys)
-            ranked = df.withColumns({name: F.dense_rank().over(group.orderBy(of)) for name, of in distinct.items()})
-            counts = {
-                name: (F.max(name).over(group) - F.max(F.isnull(of).cast("int")).over(group)).cast("bigint")
-                for name, of in distinct.items()
-            }
-            return ranked.withColumns(counts | {name: value.over(group) for name, value in aggregates.items()})
-
-        def by_join(df: DataFrame) -> DataFrame:
-            totals = self.hot_input.groupBy(*keys).agg(
-                F.collect_set(SLICE).alias(SLICE),
-                *[F.count_distinct(of).alias(name) for name, of in distinct.items()],
-                *[value.alias(name) for name, value in aggregates.items()],
-            )
-            return left_join(df, totals.withColumn(SLICE, F.explode(SLICE)), [*keys, SLICE])
-
-        return self.extend(by_window, by_join)
+        """Aggregates of a row's whole subgroup, and the exact numbers of distinct non-null values in some columns.
+
+        Each entry pairs the aggregate, or the counted column, with the ``within`` of its subgroup.
+        """
+        levels = defaultdict(lambda: _Level({}, {}))
+        for name, (aggregate, within) in aggregates.items():
+            levels[*self.keys, *within].aggregates[name] = aggregate
+        for name, (counted, within) in (distinct or {}).items():
+            levels[*self.keys, *within].distinct[name] = counted
+        return self.extend(
+            lambda df: _statistics_by_window(df, levels), lambda df: _statistics_by_join(df, self.hot_input, levels)
+        )
 
     def extend(
         self, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
@@ -184,5 +188,76 @@ def with_position(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
     return OrderedGroups.of(df, order, keys).position(name).rows()
 
 
+class OrderStatistics:
+    """The values that a column has at a few ranks, found without shuffling or sorting the table.
+
+    Counting the rows of each slice tells which slice holds a rank, and only that slice is then ranked. The
+    column must be unique and not null; a row with a ``weight`` stands for that many equal ones.
+    """
+
+    def __init__(self, df: DataFrame, column: str, weight: str | None = None):
+        self.rows = df.select(F.col(column).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight"))
+        sliced = measure_skew(self.rows, [], ["value"]).with_slices(self.rows)
+        extents = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size")
+        self.slices = sorted(sliced.groupBy(SLICE).agg(*extents).collect())
+        *self.starts, self.count = accumulate((part.size for part in self.slices), initial=0)
+
+    def values_at(self, *ranks: int) -> list:
+        """The value at each rank from 0; None past the end."""
+        wanted = [rank for rank in ranks if 0 <= rank < self.count]
+        parts = [self._rank_slice(number, wanted) for number in {bisect_right(self.starts, rank) - 1 for rank in wanted}]
+        found = dict(reduce(DataFrame.union, parts).collect()) if parts else {}
+        return [found.get(rank) for rank in ranks]
+
+    def _rank_slice(self, number: int, ranks: list[int]) -> DataFrame:
+        """One slice is a fraction of a task's share of the table, so one task can rank it."""
+        part = self.slices[number]
+        rows = self.rows.where(F.col("value").between(part.low, part.high))
+        end = self.starts[number] + F.sum("weight").over(Window.orderBy("value"))
+        held = F.filter(
+            constant(ranks, "array<bigint>"), lambda rank: (F.col("end") - rank).between(1, F.col("weight"))
+        )
+        return rows.withColumn("end", end).select(F.explode(held), "value")
+
+
+class _Level(NamedTuple):
+    """What is wanted of the groups of one set of keys."""
+
+    aggregates: dict[str, Column]
+    distinct: dict[str, str]
+
+
+def _statistics_by_window(df: DataFrame, levels: Mapping[tuple[str, ...], _Level]) -> DataFrame:
+    """One window per set of keys, each right after those that extend it, whose sort it can then reuse.
+
+    Windows cannot count distinct values. Instead, the rows that hold a value share one ``WHOLE`` among them, and
+    the group adds up the shares. Rounding them up loses nothing as long as a group has fewer rows than that.
+    """
+    finer = sorted({(*keys, counted) for keys, level in levels.items() for counted in level.distinct.values()})
+    sizes = {keys: f"_size_{number}" for number, keys in enumerate(finer)}
+    for keys in sorted({*levels, *sizes}, reverse=True):
+        group, level = Window.partitionBy(*keys), levels.get(keys, _Level({}, {}))
+        columns = {name: aggregate.over(group) for name, aggregate in level.aggregates.items()}
+        for name, counted in level.distinct.items():
+            share = F.expr(f"if({quoted(counted)} IS NULL, 0, {WHOLE - 1}L DIV {sizes[*keys, counted]} + 1)")
+            columns[name] = quotient(F.sum(share).over(group), WHOLE)
+        if keys in sizes:
+            columns[sizes[keys]] = F.count("*").over(group)
+        df = df.withColumns(columns)
+    return df.drop(*sizes.values())
+
+
+def _statistics_by_join(df: DataFrame, sliced: DataFrame, levels: Mapping[tuple[str, ...], _Level]) -> DataFrame:
+    """Aggregate each set of keys, and join a group's result to each of the slices in which the group occurs."""
+    for keys, level in levels.items():
+        totals = sliced.groupBy(*keys).agg(
+            F.collect_set(SLICE).alias(SLICE),
+            *[F.count_distinct(counted).alias(name) for name, counted in level.distinct.items()],
+            *[aggregate.alias(name) for name, aggregate in level.aggregates.items()],
+        )
+        df = left_join(df, totals.withColumn(SLICE, F.explode(SLICE)), [*keys, SLICE])
+    return df
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

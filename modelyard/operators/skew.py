@@ -7,44 +7,49 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from modelyard.runtime import task_count
 
+SLICE = "_slice"
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 25
 
 
 @dataclass(frozen=True)
 class Skew:
-    """How a table's rows fall on its groups. A hot group holds more than one task's share of them."""
+    """How a table's rows fall on its groups. A hot group holds more than one task's share of them.
+
+    ``place`` is a row's group and order as one comparable struct. ``cuts`` are the places of sampled rows of the
+    hot groups, ascending, as JSON.
+    """
 
     row_count: int
     hot_groups: int
     is_hot: Column
     place: Column
-    cuts: Column
-    cut_count: int
-
-    @property
-    def slice_no(self) -> Column:
-        """The number of cuts at or before the row's place, by binary search."""
-        strides = F.lit([2**power for power in range(self.cut_count.bit_length(), -1, -1)])
+    cuts: list[str]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + stride - 1) <= self.place, passed + stride).otherwise(passed)
+    def with_slices(self, df: DataFrame, cut_flag: str | None = None) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before the row, and optionally whether the row is a cut.
 
-        return F.aggregate(strides, F.lit(0), advance)
+        The cuts are literals, so a retried task puts every row into the same slice again. The binary search is
+        one projection per halving, which Spark compiles into the surrounding stage.
+        """
+        place_type, passed = df.select(self.place).dtypes[0][1], F.col(SLICE)
+        rows = df.withColumns({"_place": self.place.cast(place_type), SLICE: F.lit(0), "_is_cut": F.lit(False)})
+        for stride in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            pivots = F.from_json(F.lit(f"[{','.join(self.cuts[stride - 1 :: 2 * stride])}]"), f"array<{place_type}>")
+            step = {SLICE: 2 * passed + F.when(F.get(pivots, passed) <= F.col("_place"), 1).otherwise(0)}
+            if cut_flag:
+                step["_is_cut"] = F.col("_is_cut") | F.get(pivots, passed).eqNullSafe(F.col("_place"))
+            rows = rows.withColumns(step)
+        return (rows.withColumnRenamed("_is_cut", cut_flag) if cut_flag else rows).drop("_place", "_is_cut")
 
 
 def measure_skew(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Skew:
-    """Find the hot groups of ``keys`` and cut them into even slices along ``order``.
-
-    Within a group, ``slice_no`` never falls as ``order`` rises. The cuts are literals, so a retried task puts
-    every row into the same slice again. Without keys, the whole table is one hot group.
-    """
+    """Find the hot groups of ``keys`` and even cuts along their ``order``. Without keys, the table is one hot group."""
     group = F.xxhash64(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("group"), *[F.col(name).alias(f"order_{i}") for i, name in enumerate(order)])
     places = df.select(place.alias("place"))
@@ -53,12 +58,10 @@ def measure_skew(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
 
     cuts_per_group = Counter(cut.group for cut in cuts)
     hot = {key for key, count in cuts_per_group.items() if count > SLICES_PER_TASK} if keys else {0}
-    hot_cuts = [cut.json for cut in cuts if cut.group in hot]
-    literal = F.from_json(F.lit(f"[{','.join(hot_cuts)}]"), ArrayType(places.schema["place"].dataType))
-    return Skew(row_count, len(hot), group.isin(sorted(hot)), place, literal, len(hot_cuts))
+    return Skew(row_count, len(hot), group.isin(sorted(hot)), place, [cut.json for cut in cuts if cut.group in hot])
 
 
-def _even_cuts(places: DataFrame, row_count: int, slices: int) -> list:
+def _even_cuts(places: DataFrame, row_count: int, slices: int) -> list[Row]:
     """About ``slices`` evenly spaced places of a sorted sample."""
     sample_size = min(row_count, slices * SAMPLES_PER_SLICE)
     if sample_size == 0:

@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import quotient, random_key
 from modelyard.functions.strings import recode
-from modelyard.operators.ordering import OrderedGroups, with_position
+from modelyard.operators.ordering import OrderedGroups, OrderStatistics, with_position
 
 MAX_CLASSES = 1_000
 
 
+def holdout_size(count: int, fraction: float, at_most: int | None = None, round_up: bool = False) -> int:
+    """A ``fraction`` of ``count`` rows, free of binary rounding: a tenth of 30 is exactly 3."""
+    size = (math.ceil if round_up else math.floor)(Fraction(str(fraction)) * count)
+    return size if at_most is None else min(size, at_most)
+
+
 @dataclass(frozen=True)
 class Numbered:
     """A table whose ``position`` column runs from 0 to ``count - 1``."""
@@ -30,19 +36,9 @@ class Numbered:
     rows: DataFrame
     count: int
 
-    def share(self, fraction: float) -> Fraction:
-        """``fraction`` of the row count, free of binary rounding: a tenth of 30 is exactly 3."""
-        return Fraction(str(fraction)) * self.count
-
-    def tail_start(self, fraction: float, at_most: int | None = None, round_up: bool = False) -> int:
-        """The position at which the last ``fraction`` of the rows, but no more than ``at_most``, begins."""
-        size = (math.ceil if round_up else math.floor)(self.share(fraction))
-        return self.count - (size if at_most is None else min(size, at_most))
-
-    def values_at(self, column: str, positions: Sequence[int]) -> list:
-        """The values of a column at a few positions; None past the end."""
-        found = dict(self.rows.where(F.col("position").isin(*positions)).select("position", column).collect())
-        return [found.get(position) for position in positions]
+    def tail_role(self, fraction: float, at_most: int | None = None) -> Column:
+        """``valid`` for the last ``fraction`` of the rows, but for no more than ``at_most``; otherwise ``train``."""
+        return valid_if(F.col("position") >= self.count - holdout_size(self.count, fraction, at_most))
 
     def fold(self, folds: int) -> Column:
         """Contiguous folds from 0. The first ``count % folds`` of them hold one extra row."""
@@ -67,10 +63,10 @@ def shuffle_rows(df: DataFrame, id_column: str, seed: int) -> Numbered:
 def row_range(df: DataFrame, order: str, start: int, stop: int | None) -> DataFrame:
     """The rows from place ``start`` up to but excluding ``stop``, or to the end.
 
-    Only the ``order`` column is ranked. The table itself gets a range filter that reaches the scan.
+    Only the two boundary values are looked up. The table itself gets a range filter that reaches the scan.
     """
-    numbered = number_rows(df.select(order), [order])
-    first, beyond = numbered.values_at(order, [start, numbered.count if stop is None else stop])
+    places = OrderStatistics(df, order)
+    first, beyond = places.values_at(start, places.count if stop is None else stop)
     rows = df.where(F.col(order) >= F.lit(first))
     return rows if beyond is None else rows.where(F.col(order) < beyond)
 
@@ -83,16 +79,14 @@ def valid_if(condition: Column) -> Column:
 def random_split(df: DataFrame, id_column: str, fraction: float, seed: int) -> DataFrame:
     """Add a random ``position`` and a ``role``: exactly ``ceil(fraction * n)`` rows are ``valid``."""
     shuffled = shuffle_rows(df, id_column, seed)
-    return shuffled.rows.withColumn("role", valid_if(F.col("position") < math.ceil(shuffled.share(fraction))))
+    size = holdout_size(shuffled.count, fraction, round_up=True)
+    return shuffled.rows.withColumn("role", valid_if(F.col("position") < size))
 
 
-def tail_split(
-    df: DataFrame, order: Sequence[str], fraction: float, at_most: int | None = None, round_up: bool = False
-) -> DataFrame:
+def tail_split(df: DataFrame, order: Sequence[str], fraction: float, at_most: int | None = None) -> DataFrame:
     """Add a ``role``: the last ``fraction`` of the rows, but no more than ``at_most``, are ``valid``."""
     numbered = number_rows(df, order)
-    in_tail = F.col("position") >= numbered.tail_start(fraction, at_most, round_up)
-    return numbered.rows.withColumn("role", valid_if(in_tail)).drop("position")
+    return numbered.rows.withColumn("role", numbered.tail_role(fraction, at_most)).drop("position")
 
 
 def with_test_rows(labelled: DataFrame, df: DataFrame) -> DataFrame:
@@ -137,7 +131,7 @@ def stratified_split(df: DataFrame, id_column: str, label: str, fraction: float,
     sizes = class_sizes(df, label)
     if not sizes:
         return df.withColumns({"role": F.lit("train"), "fold": F.lit(None).cast("int")})
-    quotas = _largest_remainder(sizes, math.ceil(Fraction(str(fraction)) * sum(sizes.values())))
+    quotas = _largest_remainder(sizes, holdout_size(sum(sizes.values()), fraction, round_up=True))
     dealt_before = dict(zip(sizes, accumulate((sizes[level] - quotas[level] for level in sizes), initial=0)))
 
     ranked = with_position(df.withColumn("_random", random_key(seed, id_column)), ["_random", id_column], [label])

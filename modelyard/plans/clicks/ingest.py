@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.operators.joins import stack_tables
-from modelyard.runtime import materialize
+from modelyard.runtime import stash
 from modelyard.sources.delimited import read_checked_csv
 from modelyard.sources.output import Output
 
@@ -23,7 +23,7 @@ def ingest_clicks(spark: SparkSession, train_csv: str, test_csv: str, output_dir
     """
     output, paths = Output(spark, output_dir), {"train": train_csv, "test": test_csv}
     sets = {split: read_checked_csv(spark, path, CLICK_SCHEMA, CODE_RANGES, ["row_no"]) for split, path in paths.items()}
-    lines = materialize(stack_tables(sets))
+    lines = stash(stack_tables(sets))
     output.table("clicks", lines.where("accepted").drop("accepted", "raw_line"), partition_by=["split"])
     output.table("quarantine", lines.where("NOT accepted").select("row_no", "split", "raw_line"))
     leading = ["row_no", "split", "accepted"]

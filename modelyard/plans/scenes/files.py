@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.functions.pixels import Shape
 from modelyard.functions.strings import file_name
-from modelyard.operators.splits import number_rows
+from modelyard.operators.ordering import OrderStatistics
+from modelyard.operators.splits import holdout_size
 from modelyard.sources.output import Output
 from modelyard.sources.picture_files import scan_pictures
 
@@ -28,11 +29,11 @@ def with_training_flag(pairs: DataFrame) -> DataFrame | None:
 
     Only the paths are ranked, so the pictures are not shuffled.
     """
-    paths = number_rows(pairs.select("path"), ["path"])
-    training_pairs = paths.tail_start(VALID_SHARE, round_up=True)
+    paths = OrderStatistics(pairs, "path")
+    training_pairs = paths.count - holdout_size(paths.count, VALID_SHARE, round_up=True)
     if training_pairs == 0:
         return None
-    (first_valid,) = paths.values_at("path", [training_pairs])
+    (first_valid,) = paths.values_at(training_pairs)
     return pairs.withColumn("is_training", F.col("path") < first_valid)
 
 

@@ -85,7 +85,7 @@ def split_frame_folders(log: DataFrame, frames: DataFrame, output: Output) -> Da
     """
     numbered = log.select("drive_id", "filename", file_number("filename", "center/", ".jpg").alias("frame_no"))
     files = OrderedGroups.of(materialize(numbered.dropna().distinct()), ["frame_no", "filename"], ["drive_id"])
-    ranked = files.position("position").statistics(aggregates={"files": F.count("*")}).rows()
+    ranked = files.position("position").statistics({"files": (F.count("*"), [])}).rows()
     trains = F.col("position") < quotient(F.col("files") * TRAINING_FRAMES, OUT_OF_FRAMES)
     assigned = materialize(ranked.withColumn("folder", F.when(trains, "train_data").otherwise("test_data")).drop("files"))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from modelyard.functions.strings import fixed_decimals
 from modelyard.operators.joins import stack_tables
 from modelyard.operators.ordering import with_position
-from modelyard.runtime import materialize
+from modelyard.runtime import stash
 
 # Fields are quoted as needed and inner quotes are doubled. Backslash and NUL are ordinary characters.
 DIALECT = {
@@ -69,9 +69,9 @@ def read_train_test(
     sets = {split: read_csv(spark, path, schema, multi_line, lenient, numbered) for split, path in paths.items()}
     rows = stack_tables(sets)
     if numbered:
-        placed = materialize(rows.withColumn("_is_test", F.col("split") == "test"))
+        placed = stash(rows.withColumn("_is_test", F.col("split") == "test"))
         rows = with_position(placed, ["_is_test", "origin"], name="row_no").drop("_is_test", "origin")
-    return materialize(rows)
+    return stash(rows)
 
 
 def read_checked_csv(

@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.runtime import task_count
 from modelyard.sources.filesystem import folder_depth, make_folder
 
 Encoder = Callable[[np.ndarray], bytes]
@@ -82,11 +83,11 @@ def scan_pictures(spark: SparkSession, folder: str, glob: str = "*.png", decoder
     stop or an underscore are hidden.
     """
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=glob)
+    # Spark would start a task for every few dozen files, however small they are.
+    files = reader.format("binaryFile" if decoder else "image").load(folder).coalesce(task_count(spark))
     if decoder is None:
-        files = reader.format("image").load(folder).select("image.*")
-        decoded = files.select(F.col("origin").alias("uri"), _from_image_source().alias("picture"))
+        decoded = files.select("image.*").select(F.col("origin").alias("uri"), _from_image_source().alias("picture"))
     else:
-        files = reader.format("binaryFile").load(folder)
         decoded = files.select(F.col("_metadata.file_path").alias("uri"), _decode(decoder).alias("picture"))
     below_folder = F.regexp_replace("uri", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
     path = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))

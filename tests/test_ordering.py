@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import groups, sequences
 from modelyard.operators.joins import join_lookup, stack_tables, unstack_tables
 from modelyard.operators.ordering import OrderedGroups, with_position
-from modelyard.operators.skew import measure_skew
+from modelyard.operators.skew import SLICE, measure_skew
 from tests.comparison import assert_same_rows, column_of, rows_of
 
 ROWS = 3_000
@@ -43,7 +43,7 @@ def test_windows_are_exact_across_the_slices_of_hot_groups(stored, events):
         .max_before("record", "value")
         .previous("before", F.nullif("kind", F.lit(0)))
         .following("after", "value", ["kind"])
-        .statistics(["kind"], {"mean": F.avg("value")}, distinct={"variety": "value"})
+        .statistics({"mean": (F.avg("value"), ["kind"])}, distinct={"variety": ("value", ["kind"])})
         .rows()
     )
     by_key, by_kind = events.groupby("key", dropna=False), events.groupby(["key", "kind"], dropna=False)
@@ -57,12 +57,12 @@ def test_windows_are_exact_across_the_slices_of_hot_groups(stored, events):
         variety=by_kind.value.transform("nunique"),
         mean=by_kind.value.transform("mean"),
     )
-    assert_same_rows(result, as_rows(expected))
+    assert_same_rows(result.select(*expected.columns), as_rows(expected))
 
 
 def test_no_slice_of_a_hot_group_is_large(stored):
     skew = measure_skew(stored, ["key"], ["id"])
-    sizes = stored.where(skew.is_hot).groupBy("key", skew.slice_no).count()
+    sizes = skew.with_slices(stored.where(skew.is_hot)).groupBy("key", SLICE).count()
     assert skew.hot_groups == 2
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
 
