@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args, get_type_hints
 
+from modelyard.functions.pixels import Shape
 from modelyard.plans.accounts import models as accounts
 from modelyard.plans.clicks import attribution, streams
 from modelyard.plans.clicks.ingest import ingest_clicks
@@ -54,6 +55,7 @@ COMMANDS: dict[str, Callable] = {
     "steering-split-frames": logs.run_frame_split,
     "steering-train": steering.run_train_steering,
     "steering-score": steering.run_score_steering,
+    "steering-score-frames": steering.run_score_frames,
     "steering-transfer": steering.run_transfer_head,
     "steering-stream-smoothing": logs.emit_smoothed_angles,
     "frames-lanes": lanes.run_lane_detection,
@@ -90,5 +92,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(parameter.name, type=kind)
         elif kind is bool:
             command.add_argument(option, action="store_true")
+        elif kind is Shape:
+            command.add_argument(option, type=Shape.parse, default=parameter.default, metavar="HEIGHTxWIDTH")
         else:
             command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")

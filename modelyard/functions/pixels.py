@@ -4,7 +4,7 @@ Pixel lists are row by row with channels last: offset ``(y * width + x) * channe
 stacks of pictures, with the picture number as first axis.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column
@@ -19,6 +19,11 @@ class Shape(NamedTuple):
     width: int
     channels: int = 3
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A shape written as ``480x640``, height first."""
+        return cls(*map(int, text.split("x")))
+
     @property
     def size(self) -> int:
         return self.height * self.width * self.channels

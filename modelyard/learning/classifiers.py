@@ -22,7 +22,6 @@ from modelyard.sources.model_store import save_model
 
 DIRECTIONS = 8
 POOLING_GRIDS = (1, 2, 4)
-EDGE_FEATURES = DIRECTIONS * sum(cells * cells for cells in POOLING_GRIDS)
 
 
 def edge_histograms(planes: ColumnLike, shape: Shape) -> Column:
@@ -115,7 +114,8 @@ def softmax_descent(
 def nearest_mean_scores(training: DataFrame, column: str, label: str, classes: int, width: int) -> Column:
     """Per class from 0, minus half the squared distance of ``column`` to the class's mean, or to zeros without one."""
     means = np.zeros((classes, width))
-    for level, mean in position_means(training.where(training[label].between(0, classes - 1)), column, [label]).collect():
+    labelled = training.where(training[label].between(0, classes - 1))
+    for level, mean in position_means(labelled, column, [label]).collect():
         means[level] = mean
 
     def score(rows: np.ndarray) -> np.ndarray:

@@ -111,7 +111,9 @@ def train(
     return weights
 
 
-def _local_epoch(blocks: Iterator[Block], start: Weights, objective: Objective, schedule: Schedule, epoch: int) -> Block:
+def _local_epoch(
+    blocks: Iterator[Block], start: Weights, objective: Objective, schedule: Schedule, epoch: int
+) -> Block:
     """One partition's Adam updates: row counts and figure sums for both splits, then its weights times its rows.
 
     The pass after the last epoch only validates. Randomness is seeded by partition, so a retry repeats itself.

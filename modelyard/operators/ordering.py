@@ -45,7 +45,9 @@ class OrderedGroups:
     hot_input: DataFrame | None
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), stash_hot: bool = False) -> OrderedGroups:
+    def of(
+        cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), stash_hot: bool = False
+    ) -> OrderedGroups:
         """Measure the skew of ``df``. Without keys, the whole table is one ordered group.
 
         Every added column reads the hot rows once more. With many columns, ``stash_hot`` saves picking those rows
@@ -68,25 +70,12 @@ class OrderedGroups:
 
     def position(self, name: str, within: Sequence[str] = ()) -> OrderedGroups:
         """The number of earlier rows in the group."""
-        return self._scan(
-            name,
-            within,
-            inside=lambda rows: F.row_number().over(rows).cast("bigint") - 1,
-            summary=F.count("*"),
-            across=lambda count, slices: F.sum(count).over(_earlier(slices)),
-            combine=lambda inside, carried: inside + F.coalesce(carried, F.lit(0)),
-        )
+        return self._add_up(name, within, lambda rows: F.row_number().over(rows).cast("bigint") - 1, F.count("*"))
 
-    def sum_before(self, name: str, value: ColumnLike, within: Sequence[str] = ()) -> OrderedGroups:
-        """The sum of ``value`` over the earlier rows of the group; 0 for the first."""
-        return self._scan(
-            name,
-            within,
-            inside=lambda rows: F.coalesce(F.sum(value).over(_earlier(rows)), F.lit(0)),
-            summary=F.sum(value),
-            across=lambda total, slices: F.sum(total).over(_earlier(slices)),
-            combine=lambda inside, carried: inside + F.coalesce(carried, F.lit(0)),
-        )
+    def sum_before(self, name: str, counts: ColumnLike, within: Sequence[str] = ()) -> OrderedGroups:
+        """The sum of a column of whole numbers over the earlier rows of the group; 0 for the first."""
+        total = F.sum(counts)
+        return self._add_up(name, within, lambda rows: F.zeroifnull(total.over(_earlier(rows))), F.zeroifnull(total))
 
     def max_before(self, name: str, value: ColumnLike, within: Sequence[str] = ()) -> OrderedGroups:
         """The largest ``value`` among the earlier rows of the group; null for the first."""
@@ -135,6 +124,25 @@ class OrderedGroups:
             hot=None if self.hot is None else hot(self.hot),
         )
 
+    def _add_up(
+        self, name: str, within: Sequence[str], inside: Callable[[WindowSpec], Column], total: Column
+    ) -> OrderedGroups:
+        if self.keys or within:
+            return self._scan(
+                name,
+                within,
+                inside,
+                summary=total,
+                across=lambda totals, slices: F.sum(totals).over(_earlier(slices)),
+                combine=lambda local, carried: local + F.zeroifnull(carried),
+            )
+        # Over the whole table there is just one number per slice to carry, which fits in a literal.
+        totals = dict(self.hot_input.groupBy(SLICE).agg(total).collect())
+        starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+        local = inside(Window.partitionBy(SLICE).orderBy(*self.order))
+        carried = F.get(constant(list(starts), "array<bigint>"), SLICE)
+        return replace(self, hot=self.hot.withColumn(name, carried + local))
+
     def _neighbour(
         self, name: str, value: ColumnLike, within: Sequence[str], shift: Callable, edge: Callable
     ) -> OrderedGroups:
@@ -205,7 +213,8 @@ class OrderStatistics:
     def values_at(self, *ranks: int) -> list:
         """The value at each rank from 0; None past the end."""
         wanted = [rank for rank in ranks if 0 <= rank < self.count]
-        parts = [self._rank_slice(number, wanted) for number in {bisect_right(self.starts, rank) - 1 for rank in wanted}]
+        holders = {bisect_right(self.starts, rank) - 1 for rank in wanted}
+        parts = [self._rank_slice(number, wanted) for number in holders]
         found = dict(reduce(DataFrame.union, parts).collect()) if parts else {}
         return [found.get(rank) for rank in ranks]
 

@@ -22,7 +22,9 @@ def ingest_clicks(spark: SparkSession, train_csv: str, test_csv: str, output_dir
     per line with its ``accepted`` flag.
     """
     output, paths = Output(spark, output_dir), {"train": train_csv, "test": test_csv}
-    sets = {split: read_checked_csv(spark, path, CLICK_SCHEMA, CODE_RANGES, ["row_no"]) for split, path in paths.items()}
+    sets = {
+        split: read_checked_csv(spark, path, CLICK_SCHEMA, CODE_RANGES, ["row_no"]) for split, path in paths.items()
+    }
     lines = stash(stack_tables(sets))
     output.table("clicks", lines.where("accepted").drop("accepted", "raw_line"), partition_by=["split"])
     output.table("quarantine", lines.where("NOT accepted").select("row_no", "split", "raw_line"))

@@ -10,10 +10,26 @@ from modelyard.runtime import spread
 FRAME_SCHEMA = "drive_id bigint, frame_no bigint, pixels array<smallint>"
 FRAME_KEY = ["drive_id", "frame_no"]
 FRAME = Shape(48, 64)
-ROAD_REGION = RoadRegion(FRAME, y_near=36, y_far=25, far_left=24, far_right=40)
 
 
-def complete_frames(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
+def road_region(shape: Shape) -> RoadRegion:
+    """Where the road lies in a frame: from just below the horizon down to the bonnet."""
+    height, width, _ = shape
+    return RoadRegion(shape, height * 3 // 4, height * 25 // 48, width * 3 // 8, width * 5 // 8)
+
+
+def below_sky(shape: Shape) -> slice:
+    """The bottom five eighths of a frame's rows."""
+    return slice(shape.height * 3 // 8, shape.height)
+
+
+def without_sky_and_bonnet(shape: Shape) -> tuple[slice, slice]:
+    """The rows and columns of a frame's middle, where the scene moves past."""
+    margin = shape.width * 7 // 64
+    return slice(shape.height // 4, shape.height * 7 // 8), slice(margin, shape.width - margin)
+
+
+def complete_frames(frames: DataFrame, shape: Shape) -> DataFrame:
     """The frames that have all their values, copies included.
 
     Jobs drop the copies from their results, which are far cheaper to shuffle than the frames.

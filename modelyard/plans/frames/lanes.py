@@ -3,62 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.pixels import Shape
 from modelyard.operators.joins import attach_columns
-from modelyard.operators.lanes import RoadRegion, draw_lanes, edge_points, fit_lanes, line_segments, paint_positions
-from modelyard.plans.frames.camera import FRAME_KEY, FRAME_SCHEMA, ROAD_REGION, complete_frames, frame_file
+from modelyard.operators.lanes import draw_lanes, edge_points, fit_lanes, line_segments, paint_positions
+from modelyard.plans.frames.camera import FRAME, FRAME_KEY, FRAME_SCHEMA, complete_frames, frame_file, road_region
+from modelyard.runtime import materialize
 from modelyard.sources.output import Output
 from modelyard.streaming.files import StreamFolder, arriving_files
 
 
-def edge_table(frames: DataFrame, region: RoadRegion = ROAD_REGION) -> DataFrame:
+def edge_table(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
     """One row of ``x``, ``y`` and ``strength`` per edge pixel on the road."""
-    per_frame = complete_frames(frames, region.shape).select(*FRAME_KEY, edge_points("pixels", region).alias("edges"))
+    edges = edge_points("pixels", road_region(shape)).alias("edges")
+    per_frame = complete_frames(frames, shape).select(*FRAME_KEY, edges)
     points = per_frame.dropDuplicates(FRAME_KEY).select(*FRAME_KEY, F.inline("edges"))
-    x, y = F.col("position") % region.shape.width, (F.col("position") / region.shape.width).cast("int")
+    x, y = F.col("position") % shape.width, (F.col("position") / shape.width).cast("int")
     return points.select(*FRAME_KEY, x.alias("x"), y.alias("y"), "strength")
 
 
-def paint_segments(frames: DataFrame, region: RoadRegion = ROAD_REGION) -> DataFrame:
+def paint_segments(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
     """The straight pieces among each frame's lane paint."""
-    paint = paint_positions("pixels", region)
-    return line_segments(complete_frames(frames, region.shape), FRAME_KEY, paint, region.shape.width)
+    paint = paint_positions("pixels", road_region(shape))
+    return line_segments(complete_frames(frames, shape), FRAME_KEY, paint, shape.width)
 
 
-def detect_lanes(
-    frames: DataFrame, output: Output, paint_only: bool = False, region: RoadRegion = ROAD_REGION
-) -> DataFrame:
+def detect_lanes(frames: DataFrame, output: Output, paint_only: bool = False, shape: Shape = FRAME) -> DataFrame:
     """Up to two lane lines per frame, from the straight pieces among its edges.
 
     ``paint_only`` looks at lane paint alone, under a wider blur. Publishes the ``lanes``, and as ``frames`` every
-    frame that has any with its lines drawn in red.
+    frame that has straight pieces, with its lines drawn in red.
     """
-    complete = complete_frames(frames, region.shape)
+    complete, region = complete_frames(frames, shape), road_region(shape)
     edges = edge_points("pixels", region, blur=5 if paint_only else 3, paint_only=paint_only)
-    pieces = line_segments(complete, FRAME_KEY, edges["position"], region.shape.width)
+    pieces = materialize(line_segments(complete, FRAME_KEY, edges["position"], shape.width))
     fitted = fit_lanes(pieces, FRAME_KEY, region.y_near, region.y_far)
     ends = [F.col(name).try_cast("int").alias(name) for name in ("x_near", "x_far")]
     lanes = output.table("lanes", fitted.select(*FRAME_KEY, "slope_sign", *ends).dropna())
 
     lines = lanes.groupBy(*FRAME_KEY).agg(F.collect_list(F.struct("x_near", "x_far")).alias("lines"))
-    marked = attach_columns(lines, complete.dropDuplicates(FRAME_KEY), *FRAME_KEY)
-    drawn = draw_lanes("pixels", "lines.x_near", "lines.x_far", region).alias("pixels")
-    output.pictures("frames", marked.select(frame_file().alias("path"), *region.shape.columns(), drawn))
+    with_pieces = attach_columns(pieces.select(*FRAME_KEY).distinct(), complete.dropDuplicates(FRAME_KEY), *FRAME_KEY)
+    marked = attach_columns(with_pieces, lines, *FRAME_KEY)
+    drawn = F.coalesce(draw_lanes("pixels", "lines.x_near", "lines.x_far", region), "pixels").alias("pixels")
+    output.pictures("frames", marked.select(frame_file().alias("path"), *shape.columns(), drawn))
     return lanes
 
 
-def run_lane_detection(spark: SparkSession, frames_table: str, output_dir: str, paint_only: bool = False) -> DataFrame:
+def run_lane_detection(
+    spark: SparkSession, frames_table: str, output_dir: str, paint_only: bool = False, shape: Shape = FRAME
+) -> DataFrame:
     """Find the lane lines in a Parquet table of frames, and write the frames with the lines drawn."""
-    return detect_lanes(spark.read.parquet(frames_table), Output(spark, output_dir), paint_only)
+    return detect_lanes(spark.read.parquet(frames_table), Output(spark, output_dir), paint_only, shape)
 
 
 def emit_lane_paint(
-    spark: SparkSession, arrivals: str, output_dir: str, max_files: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    output_dir: str,
+    max_files: int | None = None,
+    interval: str | None = None,
+    shape: Shape = FRAME,
 ) -> DataFrame:
     """Write the lane paint of each arriving frame once, skipping frames that have none.
 
     A copy may come however late, so the keys of written frames stay in the state; their pixels do not.
     """
-    frames = complete_frames(arriving_files(spark, arrivals, FRAME_SCHEMA, max_files))
-    paint = frames.select(*FRAME_KEY, paint_positions("pixels", ROAD_REGION).alias("positions"))
+    frames = complete_frames(arriving_files(spark, arrivals, FRAME_SCHEMA, max_files), shape)
+    paint = frames.select(*FRAME_KEY, paint_positions("pixels", road_region(shape)).alias("positions"))
     painted = paint.select(*FRAME_KEY, F.size("positions").alias("paint_count"), "positions").where("paint_count > 0")
     return StreamFolder(spark, output_dir, interval).append(painted.dropDuplicates(FRAME_KEY))

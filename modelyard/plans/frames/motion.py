@@ -4,48 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.pixels import Shape
-from modelyard.operators.motion import block_motion, dense_motion, frame_change, grey_pixels, motion_codes, motion_picture
+from modelyard.operators.motion import (
+    block_motion,
+    dense_motion,
+    frame_change,
+    grey_pixels,
+    motion_codes,
+    motion_picture,
+)
 from modelyard.operators.sequences import consecutive_pairs
-from modelyard.plans.frames.camera import FRAME, FRAME_KEY, FRAME_SCHEMA, complete_frames, frame_file
+from modelyard.plans.frames.camera import (
+    FRAME,
+    FRAME_KEY,
+    FRAME_SCHEMA,
+    complete_frames,
+    frame_file,
+    without_sky_and_bonnet,
+)
 from modelyard.runtime import materialize
 from modelyard.sources.output import Output
 from modelyard.streaming.files import StreamFolder, arriving_files
 from modelyard.streaming.sequences import stream_pairs
 
-# The part of a frame that shows neither sky nor bonnet.
-CROP_ROWS, CROP_COLUMNS = slice(12, 42), slice(7, 57)
-CROP = Shape(CROP_ROWS.stop - CROP_ROWS.start, CROP_COLUMNS.stop - CROP_COLUMNS.start)
 
-
-def grey_pairs(frames: DataFrame) -> DataFrame:
+def grey_pairs(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
     """Every frame but a drive's first, as ``grey`` beside the ``previous_no`` and ``previous_grey``."""
-    grey = complete_frames(frames).select(*FRAME_KEY, grey_pixels("pixels").alias("grey")).dropDuplicates(FRAME_KEY)
-    pairs = consecutive_pairs(materialize(grey), ["drive_id"], ["frame_no"])
+    grey = complete_frames(frames, shape).select(*FRAME_KEY, grey_pixels("pixels").alias("grey"))
+    pairs = consecutive_pairs(materialize(grey.dropDuplicates(FRAME_KEY)), ["drive_id"], ["frame_no"])
     return pairs.selectExpr(*FRAME_KEY, "grey", "previous.frame_no AS previous_no", "previous.grey AS previous_grey")
 
 
-def block_vectors(frames: DataFrame) -> DataFrame:
+def block_vectors(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
     """One motion vector per pair of frames and 16 by 16 block, with its direction and strength codes."""
-    return motion_codes(block_motion(grey_pairs(frames), [*FRAME_KEY, "previous_no"], "previous_grey", "grey", FRAME))
+    pairs = grey_pairs(frames, shape)
+    return motion_codes(block_motion(pairs, [*FRAME_KEY, "previous_no"], "previous_grey", "grey", shape))
 
 
-def motion_pictures(frames: DataFrame, output: Output) -> DataFrame:
+def motion_pictures(frames: DataFrame, output: Output, shape: Shape = FRAME) -> DataFrame:
     """One cropped picture of per-pixel motion for every pair of frames. Publishes them as ``motion``."""
-    picture = motion_picture(dense_motion("previous_grey", "grey", FRAME), FRAME, CROP_ROWS, CROP_COLUMNS)
-    pictures = grey_pairs(frames).select(*FRAME_KEY, "previous_no", picture.alias("picture"))
-    named = pictures.select(*FRAME_KEY, "previous_no", frame_file().alias("path"), *CROP.columns(), "picture.*")
+    rows, columns = without_sky_and_bonnet(shape)
+    crop = Shape(rows.stop - rows.start, columns.stop - columns.start)
+    picture = motion_picture(dense_motion("previous_grey", "grey", shape), shape, rows, columns)
+    pictures = grey_pairs(frames, shape).select(*FRAME_KEY, "previous_no", picture.alias("picture"))
+    named = pictures.select(*FRAME_KEY, "previous_no", frame_file().alias("path"), *crop.columns(), "picture.*")
     stored = materialize(named)
     output.pictures("motion", stored)
     return stored
 
 
-def run_motion_pictures(spark: SparkSession, frames_table: str, output_dir: str) -> DataFrame:
+def run_motion_pictures(spark: SparkSession, frames_table: str, output_dir: str, shape: Shape = FRAME) -> DataFrame:
     """Write a picture of the motion between each two consecutive frames of a Parquet table."""
-    return motion_pictures(spark.read.parquet(frames_table), Output(spark, output_dir))
+    return motion_pictures(spark.read.parquet(frames_table), Output(spark, output_dir), shape)
 
 
 def emit_frame_changes(
-    spark: SparkSession, arrivals: str, output_dir: str, max_files: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    output_dir: str,
+    max_files: int | None = None,
+    interval: str | None = None,
+    shape: Shape = FRAME,
 ) -> DataFrame:
     """Write how much each arriving frame differs from the one before it."""
 
@@ -53,6 +71,6 @@ def emit_frame_changes(
         compared = pairs.withColumn("change", frame_change("previous.pixels", "pixels"))
         return compared.select(*FRAME_KEY, F.col("previous.frame_no").alias("previous_no"), "change.*")
 
-    frames = complete_frames(arriving_files(spark, arrivals, FRAME_SCHEMA, max_files))
+    frames = complete_frames(arriving_files(spark, arrivals, FRAME_SCHEMA, max_files), shape)
     folder = StreamFolder(spark, output_dir, interval)
     return stream_pairs(frames, ["drive_id"], "frame_no", changes, folder, repeats=True)

@@ -70,8 +70,8 @@ def listing_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_ridge_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's ridge score from its text, by a model that never saw its label."""
-    listings = read_table(spark, data_dir, "listings")
-    return models.ridge_scores(listings, models.text_matrix(listings), Output.scratch(spark))
+    scored = models.with_ridge_score(read_table(spark, data_dir, "listings"), Output.scratch(spark))
+    return scored.where("ridge_score IS NOT NULL").select("item_id", "split", "fold", "ridge_score")
 
 
 def listing_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def predict_survival(
     forest = Forest(seed=SEED)
     searched = search_forests(rows, forest, CRITERIA, depths, sizes, FOLDS)
     best = best_trial(searched.trials)
-    summary = {name: best.setting[name] for name in ("max_depth", "trees", "criterion")} | {"cv_accuracy": best.mean_score}
+    summary = {name: best.setting[name] for name in ("max_depth", "trees", "criterion")}
+    summary["cv_accuracy"] = best.mean_score
     output.report("best_setting", **summary)
 
     winner = replace(forest, depth=summary["max_depth"], trees=summary["trees"]).classifier(summary["criterion"])
@@ -54,7 +55,8 @@ def predict_survival(
     columns = ["passengerid", "role", "fold", F.col("prediction").cast("int")]
     predicted = validated.select(*columns).union(tested.select(*columns))
     scores = output.table("scores", predicted.withColumns({name: F.lit(value) for name, value in summary.items()}))
-    output.csv("predictions", scores.where("role = 'test'").select("passengerid", F.col("prediction").alias("survived")))
+    submitted = scores.where("role = 'test'").select("passengerid", F.col("prediction").alias("survived"))
+    output.csv("predictions", submitted)
     return scores
 
 

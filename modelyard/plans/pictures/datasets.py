@@ -47,7 +47,8 @@ def prepare_objects(images: DataFrame, output: Output) -> DataFrame:
     """Centred object pictures with one-hot labels, published as ``dataset`` with one folder per split."""
     OBJECTS.report_wrong_lengths(images, output)
     dataset = centred_objects(images).select("image_id", "split", "centred", one_hot("label", CLASSES).alias("one_hot"))
-    return output.table("dataset", dataset, partition_by=["split"])
+    output.table("dataset", dataset, partition_by=["split"])
+    return dataset
 
 
 def prepare_numbers(images: DataFrame, output: Output) -> DataFrame:
@@ -59,7 +60,8 @@ def prepare_numbers(images: DataFrame, output: Output) -> DataFrame:
         unit_scale(channels_first("pixels", NUMBERS.shape)).alias("planes"),
         one_hot("label", CLASSES, base=1).alias("one_hot"),
     )
-    return output.table("dataset", dataset, partition_by=["split"])
+    output.table("dataset", dataset, partition_by=["split"])
+    return dataset
 
 
 def run_prepare_pictures(spark: SparkSession, images_table: str, output_dir: str) -> None:

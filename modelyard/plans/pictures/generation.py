@@ -96,7 +96,8 @@ def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, sched
 
 
 def _train(pictures: DataFrame, start: Weights, objective: Objective, schedule: Schedule, output: Output) -> Weights:
-    examples = Blocks(pictures.withColumn("is_training", F.col("split") == "train"), ["is_training", "pixels"], "image_id")
+    flagged = pictures.withColumn("is_training", F.col("split") == "train")
+    examples = Blocks(flagged, ["is_training", "pixels"], "image_id")
     return train(examples, start, objective, schedule, output.metric_log(), output.path("checkpoints"))
 
 

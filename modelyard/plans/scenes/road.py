@@ -37,7 +37,7 @@ PLACEHOLDER_LABEL = "road/testing/umm_road_000000.png"
 OUTPUT_FOLDERS = {"still": "train", "test": "test", "mask": "class_masks"}
 
 
-def prepare_dataset(files: DataFrame, output: Output) -> DataFrame:
+def prepare_dataset(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Give every road file its ``kind`` and ``status``, and every good mask its ``classes``.
 
     Publishes the accepted files as ``pictures``, in one folder per kind, and the others as ``rejected``.
@@ -45,25 +45,25 @@ def prepare_dataset(files: DataFrame, output: Output) -> DataFrame:
     kind = F.when(is_png_under(STILLS), "still").when(is_png_under(TESTING), "test").when(is_png_under(MASKS), "mask")
     road_files = spread(files.where(is_png_under("road/"))).withColumn("kind", kind).where("kind IS NOT NULL")
     is_mask, is_ok = F.col("kind") == "mask", F.col("status") == "ok"
-    looked_up = road_files.withColumn("classes", mask_classes(F.when(is_mask, SHAPE.pixels()), PALETTE))
-    status = F.when(~SHAPE.matches(), "wrong_shape").when(F.array_contains("classes", UNKNOWN), "bad_colour")
-    judged = looked_up.withColumn("status", status.otherwise("ok")).withColumn("classes", F.when(is_ok, F.col("classes")))
-    judged = materialize(judged)
+    looked_up = road_files.withColumn("classes", mask_classes(F.when(is_mask, shape.pixels()), PALETTE))
+    status = F.when(~shape.matches(), "wrong_shape").when(F.array_contains("classes", UNKNOWN), "bad_colour")
+    judged = looked_up.withColumn("status", status.otherwise("ok"))
+    judged = materialize(judged.withColumn("classes", F.when(is_ok, F.col("classes"))))
 
     target = F.concat_ws("/", recode("kind", OUTPUT_FOLDERS), file_name("path"))
-    copies = as_pictures(judged.where(is_ok & ~is_mask), "pixels", SHAPE, target)
-    class_masks = as_pictures(judged.where(is_ok & is_mask), "classes", SHAPE._replace(channels=1), target)
+    copies = as_pictures(judged.where(is_ok & ~is_mask), "pixels", shape, target)
+    class_masks = as_pictures(judged.where(is_ok & is_mask), "classes", shape._replace(channels=1), target)
     output.pictures("pictures", copies.union(class_masks))
     output.table("rejected", judged.where(~is_ok).select("path", "status", *Shape._fields))
     return judged.select("path", "kind", "status", "classes")
 
 
-def write_manifests(files: DataFrame, output: Output) -> DataFrame:
+def write_manifests(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Pair stills and masks by position within each category, and list the test pictures.
 
     Publishes ``train_manifest`` and ``test_manifest``.
     """
-    paths = materialize(files.where(is_png_under("road/") & SHAPE.matches()).select("path"))
+    paths = materialize(files.where(is_png_under("road/") & shape.matches()).select("path"))
 
     def by_category(folder: str, name: str) -> DataFrame:
         category = capture("path", f"{folder}{CATEGORY}_.*").alias("category")
@@ -83,16 +83,16 @@ def write_manifests(files: DataFrame, output: Output) -> DataFrame:
     return listed.select("path", "manifest", "position", "label_path")
 
 
-def pair_by_name(files: DataFrame) -> DataFrame:
+def pair_by_name(files: DataFrame, shape: Shape = SHAPE) -> DataFrame:
     """Every still with its ``mask_path`` and a ``status``; ``pixels`` and ``mask`` are set if that is ``ok``."""
     still_name, mask_name = rf"\A{STILLS}{CATEGORY}_[0-9]+\.png\z", rf"\A{MASKS}{CATEGORY}_road_([0-9]+\.png)\z"
     stills = files.where(is_png_under(STILLS) & F.col("path").rlike(still_name))
     masks = files.where(is_png_under(MASKS) & F.col("path").rlike(mask_name)).select(
         F.regexp_replace("path", mask_name, f"{STILLS}$1_$2").alias("path"),
         F.col("path").alias("mask_path"),
-        SHAPE.pixels().alias("mask"),
+        shape.pixels().alias("mask"),
     )
-    joined = attach_columns(stills.select("path", SHAPE.pixels().alias("pixels")), masks, "path")
+    joined = attach_columns(stills.select("path", shape.pixels().alias("pixels")), masks, "path")
     is_ok = F.col("pixels").isNotNull() & F.col("mask").isNotNull()
     status = F.when(F.col("mask_path").isNull(), "no_mask").when(is_ok, "ok").otherwise("unusable")
     return joined.withColumns({"status": status} | {name: F.when(is_ok, F.col(name)) for name in ("pixels", "mask")})
@@ -103,14 +103,14 @@ def is_road(mask: ColumnLike) -> Column:
     return F.when(as_column(mask).isNotNull(), threshold_mask(mask, (0, 0, 1)))
 
 
-def training_pairs(files: DataFrame) -> DataFrame:
+def training_pairs(files: DataFrame, shape: Shape = SHAPE) -> DataFrame:
     """Mean-subtracted blue-green-red ``inputs`` and a 0/1 ``road`` plane for every still that has a usable mask."""
-    inputs = prepare_pixels("pixels", SHAPE, channel_order=(2, 1, 0), offsets=BGR_MEANS)
+    inputs = prepare_pixels("pixels", shape, channel_order=(2, 1, 0), offsets=BGR_MEANS)
     road = is_road("mask").cast("array<int>")
-    return pair_by_name(files).select("path", "mask_path", "status", inputs.alias("inputs"), road.alias("road"))
+    return pair_by_name(files, shape).select("path", "mask_path", "status", inputs.alias("inputs"), road.alias("road"))
 
 
-def score_predictions(pairs: DataFrame, output: Output) -> DataFrame:
+def score_predictions(pairs: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Compare each pair's boolean ``predicted`` plane with its mask, and paint hits and misses onto its ``pixels``.
 
     Publishes the ``error_maps`` and the ``pooled_scores`` over all pixels.
@@ -118,47 +118,51 @@ def score_predictions(pairs: DataFrame, output: Output) -> DataFrame:
     counted = mask_counts(pairs.withColumn("truth", is_road("mask")), "truth", "predicted")
     painted = counted.select("path", "tp", "fp", "fn", error_map("pixels", "truth", "predicted").alias("pixels"))
     scored = materialize(mask_scores(painted))
-    output.pictures("error_maps", as_pictures(scored, "pixels", SHAPE))
+    output.pictures("error_maps", as_pictures(scored, "pixels", shape))
     output.report("pooled_scores", **pooled_mask_scores(scored).first().asDict())
     return scored
 
 
-def segment_roads(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE) -> DataFrame:
+def segment_roads(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE) -> DataFrame:
     """Learn which pixels are road, and give the held-out and the unlabelled pictures their ``classes``.
 
     Publishes the ``stills_without_mask``, ``checkpoints``, ``metrics``, coloured ``predictions`` and the held-out
     stills' ``error_maps``.
     """
-    paired = materialize(pair_by_name(files))
+    paired = materialize(pair_by_name(files, shape))
     output.table("stills_without_mask", paired.where("status = 'no_mask'").select("path"))
     pairs = with_training_flag(paired.where("status = 'ok'"))
     if pairs is None:
         return small_table(output.spark, [], "path string, role string, classes array<int>")
     truth = F.transform(is_road("mask"), lambda road: F.when(road, ROAD).otherwise(NOT_ROAD))
     log, checkpoints = output.metric_log(), output.path("checkpoints")
-    train_segmenter(pairs.withColumn("classes", truth), SHAPE, len(COLOURS), log, checkpoints, schedule)
+    train_segmenter(pairs.withColumn("classes", truth), shape, len(COLOURS), log, checkpoints, schedule)
 
     held_out = pairs.where("NOT is_training").select("path", "pixels", "mask")
-    unlabelled = files.where(is_png_under(TESTING) & SHAPE.matches()).select("path", "pixels")
+    unlabelled = files.where(is_png_under(TESTING) & shape.matches()).select("path", "pixels")
     stills = stack_tables({"valid": held_out, "test": unlabelled}, tag="role")
-    scored = materialize(stills.withColumn("classes", segment("pixels", SHAPE, load_weights(output.spark, checkpoints))))
+    weights = load_weights(output.spark, checkpoints)
+    scored = materialize(stills.withColumn("classes", segment("pixels", shape, weights)))
     target = F.concat_ws("/", "role", file_name("path"))
-    output.pictures("predictions", as_pictures(scored, class_colours("classes", COLOURS), SHAPE, target))
+    output.pictures("predictions", as_pictures(scored, class_colours("classes", COLOURS), shape, target))
 
     predicted = F.transform("classes", lambda class_id: class_id == ROAD)
-    score_predictions(scored.where("role = 'valid'").withColumn("predicted", predicted), output)
+    score_predictions(scored.where("role = 'valid'").withColumn("predicted", predicted), output, shape)
     pooled = output.read_report("pooled_scores")
     log.append((schedule.epochs, "valid", name, pooled[name]) for name in ("precision", "recall", "f1"))
     return scored.select("path", "role", "classes")
 
 
-def run_prepare_roads(spark: SparkSession, files_table: str, output_dir: str) -> None:
+def run_prepare_roads(spark: SparkSession, files_table: str, output_dir: str, shape: Shape = SHAPE) -> None:
     """Write the accepted pictures, the class masks and both manifests of a road collection."""
     files, output = spark.read.parquet(files_table), Output(spark, output_dir)
-    prepare_dataset(files, output)
-    write_manifests(files, output)
+    prepare_dataset(files, output, shape)
+    write_manifests(files, output, shape)
 
 
-def run_segment_roads(spark: SparkSession, files_table: str, output_dir: str, epochs: int = SCHEDULE.epochs) -> DataFrame:
+def run_segment_roads(
+    spark: SparkSession, files_table: str, output_dir: str, epochs: int = SCHEDULE.epochs, shape: Shape = SHAPE
+) -> DataFrame:
     """Train the road model, and segment the held-out and unlabelled pictures of a road collection."""
-    return segment_roads(spark.read.parquet(files_table), Output(spark, output_dir), replace(SCHEDULE, epochs=epochs))
+    schedule = replace(SCHEDULE, epochs=epochs)
+    return segment_roads(spark.read.parquet(files_table), Output(spark, output_dir), schedule, shape)

@@ -37,30 +37,30 @@ PALETTE = {colour: class_id for class_id, colour in enumerate(COLOURS)}
 VOID_CLASS = 30
 
 
-def convert_masks(files: DataFrame, output: Output) -> DataFrame:
+def convert_masks(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """The ``classes`` of every mask of the right size. Stray colours become void and are counted.
 
     Publishes the one-channel ``class_masks`` and the ``rejected`` files with their sizes.
     """
     masks = files.where(is_png_under(MASKS))
     looked_up = spread(masks).select(
-        "path", SHAPE.matches().alias("accepted"), mask_classes(SHAPE.pixels(), PALETTE).alias("found")
+        "path", shape.matches().alias("accepted"), mask_classes(shape.pixels(), PALETTE).alias("found")
     )
     classes = F.transform("found", lambda found: F.when(found == UNKNOWN, VOID_CLASS).otherwise(found))
     unknown = F.array_size("found") - F.array_size(F.array_remove("found", UNKNOWN))
     converted = materialize(looked_up.withColumns({"classes": classes, "unknown_count": unknown}).drop("found"))
-    output.table("rejected", filter_by_shape(masks, SHAPE)[1])
-    output.pictures("class_masks", as_pictures(converted.where("accepted"), "classes", SHAPE._replace(channels=1)))
+    output.table("rejected", filter_by_shape(masks, shape)[1])
+    output.pictures("class_masks", as_pictures(converted.where("accepted"), "classes", shape._replace(channels=1)))
     return converted
 
 
-def list_side_by_side(files: DataFrame, output: Output) -> DataFrame:
+def list_side_by_side(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Pair the sorted stills with the sorted accepted masks by position, and publish them as ``manifest``.
 
     One absent file shifts every later pair, which ``names_match`` shows; ``pair_by_name`` has no such weakness.
     """
     stills = files.where(F.col("path").startswith(STILLS)).select("path")
-    masks = files.where(is_png_under(MASKS) & SHAPE.matches()).select(F.col("path").alias("label_path"))
+    masks = files.where(is_png_under(MASKS) & shape.matches()).select(F.col("path").alias("label_path"))
     listed = zip_by_rank(stills, materialize(masks), ["path"], ["label_path"]).select(
         "path",
         "position",
@@ -81,41 +81,43 @@ def read_pair_manifest(spark: SparkSession, path: str) -> DataFrame:
     return read_manifest(spark, path).withColumnRenamed("label", "label_path")
 
 
-def pair_by_name(files: DataFrame) -> DataFrame:
+def pair_by_name(files: DataFrame, shape: Shape = SHAPE) -> DataFrame:
     """Each complete still that has a complete mask of the same name: ``path``, ``pixels`` and ``mask``."""
-    stills = files.where(is_png_under(STILLS) & SHAPE.matches()).select("path", "pixels")
+    stills = files.where(is_png_under(STILLS) & shape.matches()).select("path", "pixels")
     still_path = F.concat(F.lit(STILLS), F.substr("path", F.lit(len(MASKS) + 1))).alias("path")
-    masks = files.where(is_png_under(MASKS) & SHAPE.matches()).select(still_path, F.col("pixels").alias("mask"))
+    masks = files.where(is_png_under(MASKS) & shape.matches()).select(still_path, F.col("pixels").alias("mask"))
     return attach_columns(stills, masks, "path").where("mask IS NOT NULL")
 
 
-def overlay_masks(files: DataFrame) -> DataFrame:
+def overlay_masks(files: DataFrame, shape: Shape = SHAPE) -> DataFrame:
     """Each still with its mask ``added`` on top, and ``mixed`` with it three parts to seven."""
-    return pair_by_name(files).select(
+    return pair_by_name(files, shape).select(
         "path", blend("pixels", "mask").alias("added"), blend("pixels", "mask", 3, 7, 10).alias("mixed")
     )
 
 
-def review_sheets(files: DataFrame, output: Output) -> DataFrame:
+def review_sheets(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Join the n-th mask and the n-th still, in the order of their frame numbers. Publishes them as ``sheets``."""
 
     def frames(folder: str, kind: str) -> DataFrame:
         number = file_number("path", f"{folder}frame_", ".png")
-        usable = files.where(F.col("path").startswith(folder) & number.isNotNull() & SHAPE.matches())
+        usable = files.where(F.col("path").startswith(folder) & number.isNotNull() & shape.matches())
         columns = [number.alias(f"{kind}_no"), F.col("path").alias(f"{kind}_path"), F.col("pixels").alias(kind)]
         return materialize(usable.select(*columns))
 
     pairs = zip_by_rank(
         frames(MASKS, "mask"), frames(STILLS, "still"), ["mask_no", "mask_path"], ["still_no", "still_path"]
     )
-    pixels = side_by_side("mask", "still", SHAPE).cast("array<int>").alias("pixels")
+    pixels = side_by_side("mask", "still", shape).cast("array<int>").alias("pixels")
     sheets = materialize(pairs.select(F.col("position").alias("sheet_no"), "mask_path", "still_path", pixels))
-    shape, name = SHAPE._replace(width=2 * SHAPE.width), _numbered("sheet", "sheet_no")
-    output.pictures("sheets", as_pictures(sheets.where("pixels IS NOT NULL"), "pixels", shape, name))
+    wide, name = shape._replace(width=2 * shape.width), _numbered("sheet", "sheet_no")
+    output.pictures("sheets", as_pictures(sheets.where("pixels IS NOT NULL"), "pixels", wide, name))
     return sheets
 
 
-def train_street_model(pairs: DataFrame, output: Output, schedule: Schedule = SCHEDULE) -> DataFrame | None:
+def train_street_model(
+    pairs: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE
+) -> DataFrame | None:
     """Learn pixel classes from all but the last tenth of the pairs, and return that tenth.
 
     Publishes ``checkpoints`` and the losses in ``metrics``. Returns None if there is nothing to train on.
@@ -124,58 +126,67 @@ def train_street_model(pairs: DataFrame, output: Output, schedule: Schedule = SC
     examples = with_training_flag(materialize(labelled))
     if examples is None:
         return None
-    train_segmenter(examples, SHAPE, len(COLOURS), output.metric_log(), output.path("checkpoints"), schedule)
+    train_segmenter(examples, shape, len(COLOURS), output.metric_log(), output.path("checkpoints"), schedule)
     return examples.where("NOT is_training")
 
 
-def score_stills(stills: DataFrame, output: Output) -> DataFrame:
+def score_stills(stills: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """The ``classes`` and ``colours`` of each still by the latest checkpoint.
 
     Publishes every coloured prediction beside its still, under one number, as ``predictions``.
     """
     weights = load_weights(output.spark, output.path("checkpoints"))
-    classified = with_position(stills, ["path"]).withColumn("classes", segment("pixels", SHAPE, weights))
+    classified = with_position(stills, ["path"]).withColumn("classes", segment("pixels", shape, weights))
     scored = materialize(classified.withColumn("colours", class_colours("classes", COLOURS)))
-    predictions = as_pictures(scored, "colours", SHAPE, _numbered("prediction", "position"))
-    output.pictures("predictions", predictions.union(as_pictures(scored, "pixels", SHAPE, _numbered("still", "position"))))
+    predictions = as_pictures(scored, "colours", shape, _numbered("prediction", "position"))
+    originals = as_pictures(scored, "pixels", shape, _numbered("still", "position"))
+    output.pictures("predictions", predictions.union(originals))
     return scored.select("path", "classes", "colours")
 
 
-def segment_streets(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE) -> DataFrame:
+def segment_streets(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE) -> DataFrame:
     """Train on the pairs of a collection and score its held-out stills."""
-    held_out = train_street_model(pair_by_name(files), output, schedule)
+    held_out = train_street_model(pair_by_name(files, shape), output, schedule, shape)
     if held_out is None:
         return small_table(output.spark, [], "path string, classes array<int>, colours array<int>")
-    return score_stills(held_out, output)
+    return score_stills(held_out, output, shape)
 
 
-def run_prepare_streets(spark: SparkSession, files_table: str, output_dir: str) -> None:
+def run_prepare_streets(spark: SparkSession, files_table: str, output_dir: str, shape: Shape = SHAPE) -> None:
     """Write the class masks, the training manifest and the side-by-side sheets of a street collection."""
     files, output = spark.read.parquet(files_table), Output(spark, output_dir)
     together(
         spark,
-        lambda: convert_masks(files, output),
-        lambda: list_side_by_side(files, output),
-        lambda: review_sheets(files, output),
+        lambda: convert_masks(files, output, shape),
+        lambda: list_side_by_side(files, output, shape),
+        lambda: review_sheets(files, output, shape),
     )
 
 
 def run_train_streets(
-    spark: SparkSession, manifest: str, files_table: str, output_dir: str, epochs: int = SCHEDULE.epochs
+    spark: SparkSession,
+    manifest: str,
+    files_table: str,
+    output_dir: str,
+    epochs: int = SCHEDULE.epochs,
+    shape: Shape = SHAPE,
 ) -> None:
     """Train the street model on the stills and colour masks that a manifest lists."""
-    files = spark.read.parquet(files_table).where(SHAPE.matches())
+    files = spark.read.parquet(files_table).where(shape.matches())
     masks = files.select(F.col("path").alias("label_path"), F.col("pixels").alias("mask"))
     listed = join_lookup(read_pair_manifest(spark, manifest).dropDuplicates(["path"]), masks, ["label_path"])
     pairs = attach_columns(listed, files.select("path", "pixels"), "path").dropna()
-    if train_street_model(pairs, Output(spark, output_dir), replace(SCHEDULE, epochs=epochs)) is None:
+    if train_street_model(pairs, Output(spark, output_dir), replace(SCHEDULE, epochs=epochs), shape) is None:
         raise ValueError(f"{manifest} lists too few usable pairs to train on.")
 
 
-def run_score_streets(spark: SparkSession, manifest: str, files_table: str, output_dir: str) -> DataFrame:
+def run_score_streets(
+    spark: SparkSession, manifest: str, files_table: str, output_dir: str, shape: Shape = SHAPE
+) -> DataFrame:
     """Segment the stills that a manifest lists with the latest checkpoint in the output folder."""
-    files = spark.read.parquet(files_table).where(SHAPE.matches())
-    return score_stills(files.join(read_pair_manifest(spark, manifest), "path", "left_semi"), Output(spark, output_dir))
+    files = spark.read.parquet(files_table).where(shape.matches())
+    stills = files.join(read_pair_manifest(spark, manifest), "path", "left_semi")
+    return score_stills(stills, Output(spark, output_dir), shape)
 
 
 def _numbered(prefix: str, number: str) -> Column:

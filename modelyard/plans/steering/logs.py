@@ -87,7 +87,8 @@ def split_frame_folders(log: DataFrame, frames: DataFrame, output: Output) -> Da
     files = OrderedGroups.of(materialize(numbered.dropna().distinct()), ["frame_no", "filename"], ["drive_id"])
     ranked = files.position("position").statistics({"files": (F.count("*"), [])}).rows()
     trains = F.col("position") < quotient(F.col("files") * TRAINING_FRAMES, OUT_OF_FRAMES)
-    assigned = materialize(ranked.withColumn("folder", F.when(trains, "train_data").otherwise("test_data")).drop("files"))
+    folder = F.when(trains, "train_data").otherwise("test_data")
+    assigned = materialize(ranked.withColumn("folder", folder).drop("files"))
 
     pictures = frames.select(*FRAME_KEY, "pixels").dropDuplicates(FRAME_KEY)
     copies = output.table("frames", attach_columns(assigned, pictures, *FRAME_KEY).dropna(), partition_by=["folder"])
@@ -134,7 +135,8 @@ def run_wheel_dataset(spark: SparkSession, manifest: str, output_dir: str, prefi
 
 def run_frame_split(spark: SparkSession, log_table: str, frames_table: str, output_dir: str) -> DataFrame:
     """Copy each drive's frames into a training folder and, for the tail, a test folder."""
-    return split_frame_folders(spark.read.parquet(log_table), spark.read.parquet(frames_table), Output(spark, output_dir))
+    log, frames = spark.read.parquet(log_table), spark.read.parquet(frames_table)
+    return split_frame_folders(log, frames, Output(spark, output_dir))
 
 
 def _centre_angles(log: DataFrame) -> DataFrame:

@@ -19,32 +19,31 @@ from modelyard.learning.scoring import ModelLoader, Predictor, batch_score
 from modelyard.operators.joins import attach_columns, join_lookup
 from modelyard.operators.metrics import regression_error
 from modelyard.operators.pictures import prepare_pixels
-from modelyard.plans.frames.camera import FRAME, FRAME_KEY, complete_frames, frame_file
+from modelyard.plans.frames.camera import FRAME, FRAME_KEY, below_sky, complete_frames, frame_file
 from modelyard.plans.steering.logs import frame_path, is_centre, route_role
 from modelyard.runtime import materialize, small_table
 from modelyard.sources.manifests import number_line
 from modelyard.sources.model_store import load_weights, save_model
 from modelyard.sources.output import Output
 
-# Models see only the bottom rows of a frame, below the sky, shrunk to this shape.
-ROAD_ROWS = 30
+# Models see only the rows below the sky. The network gets them shrunk to this shape.
 MODEL_INPUT = Shape(7, 20)
-CELL_HEIGHT, CELL_WIDTH = 6, 4
+CELL_ROWS, CELL_COLUMNS = 5, 16
 HEAD_PENALTY = 1.0
 # The share of the frame in a saliency overlay; the rest is the heat map.
 FRAME_OPACITY = 0.3
 
 
-def model_inputs() -> Column:
-    return prepare_pixels("pixels", FRAME, rows=slice(-ROAD_ROWS, None), size=MODEL_INPUT[:2], divisor=255)
+def model_inputs(shape: Shape = FRAME) -> Column:
+    return prepare_pixels("pixels", shape, rows=below_sky(shape), size=MODEL_INPUT[:2], divisor=255)
 
 
-def examples(log: DataFrame, frames: DataFrame, inputs: Column) -> DataFrame:
+def examples(log: DataFrame, frames: DataFrame, inputs: Column, shape: Shape = FRAME) -> DataFrame:
     """Every log line with an angle and a complete centre frame, with its ``role``, ``path`` and ``inputs``.
 
     Frames are reduced to their inputs where they are read, so whole frames are never shuffled.
     """
-    reduced = complete_frames(frames).select(*FRAME_KEY, inputs.alias("inputs")).dropDuplicates(FRAME_KEY)
+    reduced = complete_frames(frames, shape).select(*FRAME_KEY, inputs.alias("inputs")).dropDuplicates(FRAME_KEY)
     by_name = materialize(reduced.select("drive_id", _centre_file().alias("filename"), "inputs"))
     lines = log.where(is_centre() & is_finite("angle")).select("line_no", "drive_id", "filename", "route", "angle")
     joined = join_lookup(lines, by_name, ["drive_id", "filename"]).where("inputs IS NOT NULL")
@@ -65,21 +64,22 @@ def score_steering(rows: DataFrame, output: Output) -> DataFrame:
     return scored
 
 
-def saliency_overlays(log: DataFrame, frames: DataFrame, output: Output) -> DataFrame:
+def saliency_overlays(log: DataFrame, frames: DataFrame, output: Output, shape: Shape = FRAME) -> DataFrame:
     """For each validation frame, the latest checkpoint's ``prediction`` and a picture of the pixels that drove it.
 
     Publishes the ``overlays`` and the ``overlay_angles``.
     """
     weights = load_weights(output.spark, output.path("checkpoints"))
-    named = complete_frames(frames).withColumn("filename", _centre_file())
+    named = complete_frames(frames, shape).withColumn("filename", _centre_file())
     wanted = log.where(is_centre() & (route_role() == "valid")).select("drive_id", "filename").distinct()
     chosen = attach_columns(wanted, named.dropDuplicates(["drive_id", "filename"]), "drive_id", "filename").dropna()
-    explained = chosen.withColumn("inputs", model_inputs()).select(
+    overlay = map_tensors(partial(_overlay, shape=shape), "array<int>", "pixels", input_saliency("inputs", weights))
+    explained = chosen.withColumn("inputs", model_inputs(shape)).select(
         *FRAME_KEY,
         frame_file().alias("path"),
         predict_angle("inputs", weights).alias("prediction"),
-        *FRAME.columns(),
-        map_tensors(_overlay, "array<int>", "pixels", input_saliency("inputs", weights)).alias("pixels"),
+        *shape.columns(),
+        overlay.alias("pixels"),
     )
     overlays = materialize(explained)
     output.pictures("overlays", overlays)
@@ -87,25 +87,26 @@ def saliency_overlays(log: DataFrame, frames: DataFrame, output: Output) -> Data
     return overlays
 
 
-def cell_brightness() -> Predictor:
-    """The simplest frozen network: the mean brightness of each cell of a grid over the road rows."""
+def cell_brightness(shape: Shape = FRAME) -> Predictor:
+    """The simplest frozen network: the mean brightness of each cell of a grid below the sky."""
 
     def describe(values: np.ndarray) -> np.ndarray:
-        road = values.reshape(-1, *FRAME)[:, -ROAD_ROWS:]
-        cells = road.reshape(len(values), -1, CELL_HEIGHT, FRAME.width // CELL_WIDTH, CELL_WIDTH * FRAME.channels)
-        return cells.mean(axis=(2, 4)).reshape(len(values), -1) / 255
+        bands = np.array_split(values.reshape(-1, *shape)[:, below_sky(shape)], CELL_ROWS, axis=1)
+        cells = [cell for band in bands for cell in np.array_split(band, CELL_COLUMNS, axis=2)]
+        return np.column_stack([cell.mean(axis=(1, 2, 3)) for cell in cells]) / 255
 
     return describe
 
 
 def fit_transfer_head(
-    log: DataFrame, frames: DataFrame, output: Output, load_network: ModelLoader = cell_brightness
+    log: DataFrame, frames: DataFrame, output: Output, load_network: ModelLoader | None = None, shape: Shape = FRAME
 ) -> DataFrame:
     """Fit a ridge head on the features that a frozen network gives each frame, and predict the validation lines.
 
-    Publishes the ``head`` and its ``validation`` error.
+    The default network is ``cell_brightness``. Publishes the ``head`` and its ``validation`` error.
     """
-    described = examples(log, frames, batch_score("pixels", load_network, "array<double>"))
+    load_network = load_network or partial(cell_brightness, shape)
+    described = examples(log, frames, batch_score("pixels", load_network, "array<double>"), shape)
     rows = materialize(described.withColumns({"features": array_to_vector("inputs"), "label": F.col("angle")}))
     training = rows.where("role = 'train'")
     if training.isEmpty():
@@ -124,14 +125,18 @@ def linear_model(weights: Weights) -> Predictor:
 
 
 def score_frames(
-    frames: DataFrame, checkpoints: str, output: Output, build_model: Callable[[Weights], Predictor] = linear_model
+    frames: DataFrame,
+    checkpoints: str,
+    output: Output,
+    build_model: Callable[[Weights], Predictor] = linear_model,
+    shape: Shape = FRAME,
 ) -> DataFrame:
     """Score every frame with the latest checkpoint, and publish the angles as ``predictions``.
 
     ``build_model`` turns the saved weights into a model of raw frames, whose output is squashed to an angle.
     """
     raw = batch_score("pixels", partial(build_model, load_weights(output.spark, checkpoints)), "double")
-    predicted = complete_frames(frames).select(*FRAME_KEY, squash_to_angle(raw).alias("prediction"))
+    predicted = complete_frames(frames, shape).select(*FRAME_KEY, squash_to_angle(raw).alias("prediction"))
     scored = materialize(predicted.dropDuplicates(FRAME_KEY))
     named = scored.withColumn("filename", _centre_file())
     output.manifest("predictions", named, number_line(frame_path(), "prediction"), FRAME_KEY)
@@ -139,36 +144,56 @@ def score_frames(
 
 
 def run_train_steering(
-    spark: SparkSession, log_table: str, frames_table: str, output_dir: str, epochs: int = SCHEDULE.epochs
+    spark: SparkSession,
+    log_table: str,
+    frames_table: str,
+    output_dir: str,
+    epochs: int = SCHEDULE.epochs,
+    shape: Shape = FRAME,
 ) -> None:
     """Train the steering network on the training routes of Parquet tables of log lines and frames."""
-    rows = examples(spark.read.parquet(log_table), spark.read.parquet(frames_table), model_inputs())
+    rows = examples(spark.read.parquet(log_table), spark.read.parquet(frames_table), model_inputs(shape), shape)
     train_steering(rows, Output(spark, output_dir), replace(SCHEDULE, epochs=epochs))
 
 
 def run_score_steering(
-    spark: SparkSession, log_table: str, frames_table: str, output_dir: str, overlays: bool = False
+    spark: SparkSession,
+    log_table: str,
+    frames_table: str,
+    output_dir: str,
+    overlays: bool = False,
+    shape: Shape = FRAME,
 ) -> DataFrame:
     """Predict the validation route with the latest checkpoint in the output folder, optionally with overlays."""
     log, frames, output = spark.read.parquet(log_table), spark.read.parquet(frames_table), Output(spark, output_dir)
     if overlays:
-        saliency_overlays(log, frames, output)
-    return score_steering(examples(log, frames, model_inputs()), output)
+        saliency_overlays(log, frames, output, shape)
+    return score_steering(examples(log, frames, model_inputs(shape), shape), output)
 
 
-def run_transfer_head(spark: SparkSession, log_table: str, frames_table: str, output_dir: str) -> DataFrame:
+def run_score_frames(
+    spark: SparkSession, frames_table: str, checkpoints: str, output_dir: str, shape: Shape = FRAME
+) -> DataFrame:
+    """Score every frame of a Parquet table with the latest saved linear model."""
+    return score_frames(spark.read.parquet(frames_table), checkpoints, Output(spark, output_dir), shape=shape)
+
+
+def run_transfer_head(
+    spark: SparkSession, log_table: str, frames_table: str, output_dir: str, shape: Shape = FRAME
+) -> DataFrame:
     """Fit a linear steering head on coarse brightness features."""
-    return fit_transfer_head(spark.read.parquet(log_table), spark.read.parquet(frames_table), Output(spark, output_dir))
+    log, frames = spark.read.parquet(log_table), spark.read.parquet(frames_table)
+    return fit_transfer_head(log, frames, Output(spark, output_dir), shape=shape)
 
 
 def _centre_file() -> Column:
     return F.format_string("center/%d.jpg", "frame_no")
 
 
-def _overlay(values: np.ndarray, saliency: np.ndarray) -> np.ndarray:
+def _overlay(values: np.ndarray, saliency: np.ndarray, shape: Shape) -> np.ndarray:
     """The frame under a heat map that runs from black through red and yellow to white."""
-    heat = resize(saliency.reshape(-1, *MODEL_INPUT).sum(axis=-1), ROAD_ROWS, FRAME.width)
+    sky = below_sky(shape).start
+    heat = resize(saliency.reshape(-1, *MODEL_INPUT).sum(axis=-1), shape.height - sky, shape.width)
     heat /= np.maximum(heat.max(axis=(1, 2), keepdims=True), 1e-30)
-    heat = np.pad(heat, ((0, 0), (FRAME.height - ROAD_ROWS, 0), (0, 0)))
-    glow = 255 * (3 * heat[..., None] - np.arange(3)).clip(0, 1)
-    return np.rint(FRAME_OPACITY * values.reshape(-1, *FRAME) + (1 - FRAME_OPACITY) * glow)
+    glow = 255 * (3 * np.pad(heat, ((0, 0), (sky, 0), (0, 0)))[..., None] - np.arange(3)).clip(0, 1)
+    return np.rint(FRAME_OPACITY * values.reshape(-1, *shape) + (1 - FRAME_OPACITY) * glow)

@@ -31,7 +31,9 @@ def column_of(df: DataFrame, column: str, order: str) -> list:
     return [value for _, value in sorted(rows_of(df.select(order, df[column].alias("_value"))), key=lambda row: row[0])]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Sequence[tuple], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: pa.Table | Sequence[tuple], tolerance: float = 1e-9
+) -> None:
     if isinstance(expected, pa.Table):
         assert actual.schema.names == expected.schema.names
         expected = rows_of(expected)
@@ -42,7 +44,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Sequence
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, "" if value is None else _comparable(value)) for value in row if not isinstance(value, list)]
+    return [
+        (value is None, "" if value is None else _comparable(value)) for value in row if not isinstance(value, list)
+    ]
 
 
 def _comparable(value: object) -> object:

@@ -23,7 +23,9 @@ def ridge_out_of_fold(inputs: np.ndarray, labels: np.ndarray, folds: list, alpha
     penalty = np.diag([alpha] * inputs.shape[1] + [0])
     for held in sorted(set(folds) - {None}):
         used = np.array([fold not in (held, None) for fold in folds])
-        predictions.append(design @ np.linalg.solve(design[used].T @ design[used] + penalty, design[used].T @ labels[used]))
+        predictions.append(
+            design @ np.linalg.solve(design[used].T @ design[used] + penalty, design[used].T @ labels[used])
+        )
     return [np.mean(scores) if fold is None else scores[fold] for fold, scores in zip(folds, np.transpose(predictions))]
 
 
@@ -101,7 +103,9 @@ def test_nested_forest_agrees_with_mllib_at_full_size(spark, quadrants):
 
 def test_search_prefers_the_setting_that_can_fit(quadrants):
     settings = grid_settings({"depth": [1, 3], "trees": [1]})
-    trials = search(quadrants[1], settings, lambda **setting: Forest(columns="all", **setting).classifier(), accuracy, 2)
+    trials = search(
+        quadrants[1], settings, lambda **setting: Forest(columns="all", **setting).classifier(), accuracy, 2
+    )
     assert best_trial(trials).setting == {"depth": 3, "trees": 1} and best_trial(trials).mean_score > 0.9
 
 

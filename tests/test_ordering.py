@@ -121,7 +121,9 @@ def test_gaps_cut_times_to_whole_seconds_and_end_at_the_horizon(table):
 
 
 def test_chunks_pad_only_the_last_run(table):
-    chunks = sequences.sequence_chunks(table([(1, n) for n in (9, 2, 4, 30)], "key int, n int"), ["key"], "n", 3, pad=-1)
+    chunks = sequences.sequence_chunks(
+        table([(1, n) for n in (9, 2, 4, 30)], "key int, n int"), ["key"], "n", 3, pad=-1
+    )
     assert_same_rows(chunks, [(1, 0, [2, 4, 9], 3), (1, 1, [30, -1, -1], 1)])
 
 

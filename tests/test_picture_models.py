@@ -30,7 +30,9 @@ def strokes(side: int) -> np.ndarray:
 
 def image_rows(name: str, pictures: np.ndarray, first_id: int = 0) -> list[tuple]:
     labelled = zip(SPLITS.tolist(), LABELS.tolist(), pictures.reshape(len(pictures), -1).tolist())
-    return [(first_id + number, name, *row) for number, row in enumerate([*labelled, ("train", 0, [1]), ("test", 0, [])])]
+    return [
+        (first_id + number, name, *row) for number, row in enumerate([*labelled, ("train", 0, [1]), ("test", 0, [])])
+    ]
 
 
 def lines_in(folder: str) -> list[str]:
@@ -50,7 +52,9 @@ def colour_pictures(table):
 
 def test_digit_recognition_from_pixel_columns(spark, tmp_path, output):
     pixels, header = strokes(28).reshape(len(LABELS), -1), ",".join(classification.PIXEL_COLUMNS)
-    np.savetxt(tmp_path / "train.csv", np.column_stack([LABELS, pixels])[:90], "%d", ",", header=f"label,{header}", comments="")
+    np.savetxt(
+        tmp_path / "train.csv", np.column_stack([LABELS, pixels])[:90], "%d", ",", header=f"label,{header}", comments=""
+    )
     np.savetxt(tmp_path / "test.csv", pixels[90:], "%d", ",", header=header, footer="0,0,0", comments="")
     scores = classification.run_digit_recognition(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", output.root)
     assert column_of(scores, "prediction", "image_no") == LABELS[90:].tolist()
@@ -78,8 +82,12 @@ def test_softmax_descent_matches_numpy(digits, output):
         shares = np.exp(inputs @ weights)
         shares /= shares.sum(axis=1, keepdims=True)
         losses, hits = -np.log(shares[np.arange(len(LABELS)), LABELS]), shares.argmax(axis=1) == LABELS
-        expected += [(step, s, losses[SPLITS == s].mean(), hits[SPLITS == s].mean(), step == 3) for s in ("train", "valid")]
-        best, weights = weights, weights - 0.5 * inputs[training].T @ (shares - np.eye(10)[LABELS])[training] / training.sum()
+        expected += [
+            (step, s, losses[SPLITS == s].mean(), hits[SPLITS == s].mean(), step == 3) for s in ("train", "valid")
+        ]
+        best, weights = weights, weights - 0.5 * inputs[training].T @ (
+            shares - np.eye(10)[LABELS]
+        )[training] / training.sum()
     assert_same_rows(classification.train_softmax_by_descent(digits, output, steps=3), expected)
     assert np.allclose(np.vstack(load_weights(output.spark, output.path("best"))), best)
     assert classification.train_softmax_by_descent(digits.where("split = 'valid'"), output).count() == 0
@@ -90,7 +98,9 @@ def test_nearest_mean_report_matches_numpy(digits):
     means[:3] = [inputs[(SPLITS == "train") & (LABELS == label)].mean(axis=0) for label in range(3)]
     scores = -np.square(inputs[:, None] - means).sum(axis=2) / 2
     losses = np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(LABELS)), LABELS]
-    expected = [(split, rows, 1.0, 1.0, 1.0, losses[SPLITS == split].mean()) for split, rows in (("train", 72), ("valid", 24))]
+    expected = [
+        (split, rows, 1.0, 1.0, 1.0, losses[SPLITS == split].mean()) for split, rows in (("train", 72), ("valid", 24))
+    ]
     assert_same_rows(classification.nearest_mean_report(digits), expected, 1e-12)
 
 
@@ -105,7 +115,9 @@ def test_generator_reconstructs_and_samples(colour_pictures, output):
     schedule = replace(generation.COLOUR_SCHEDULE, epochs=5, batch_size=4)
     generated = generation.generate_pictures(colour_pictures, output, schedule)
     real = np.tile(strokes(32)[SPLITS == "test"].repeat(3).reshape(24, -1), (2, 1))
-    assert np.mean((np.array(column_of(generated, "reconstruction", "image_id")) - real) ** 2) < 0.5 * real.var(axis=0).mean()
+    assert np.mean(
+        (np.array(column_of(generated, "reconstruction", "image_id")) - real) ** 2
+    ) < 0.5 * real.var(axis=0).mean()
     assert len(np.unique(column_of(generated, "sample", "image_id"), axis=0)) == 48
     assert len(list(Path(output.root).glob("*/*/*/sheet_0.png"))) == 4
 
@@ -120,7 +132,9 @@ def scene(shape, number: int, still_colours: list, mask_colours: list) -> tuple[
 def test_street_model_trains_and_scores_from_manifests(spark, table, tmp_path, output):
     rows = [("street/masks/notes.txt", None, None, None, None)]
     for number in range(12):
-        still, mask = scene(street.SHAPE, number, [(90, 160, 230), (70, 70, 70)], [street.COLOURS[21], street.COLOURS[17]])
+        still, mask = scene(
+            street.SHAPE, number, [(90, 160, 230), (70, 70, 70)], [street.COLOURS[21], street.COLOURS[17]]
+        )
         rows += [(f"street/stills/frame_{number}.png", *still), (f"street/masks/frame_{number}.png", *mask)]
     files = str(tmp_path / "files")
     table(rows, FILE_SCHEMA).write.parquet(files)
@@ -129,7 +143,9 @@ def test_street_model_trains_and_scores_from_manifests(spark, table, tmp_path, o
     (tmp_path / "held_out.txt").write_text("street/stills/frame_9.png\n")
     (scored,) = street.run_score_streets(spark, str(tmp_path / "held_out.txt"), files, output.root).collect()
     assert scored.colours == next(row[-1] for row in rows if row[0] == "street/masks/frame_9.png")
-    assert {path.name for path in Path(output.latest("predictions")).glob("*.png")} == {"prediction_0.png", "still_0.png"}
+    assert {
+        path.name for path in Path(output.latest("predictions")).glob("*.png")
+    } == {"prediction_0.png", "still_0.png"}
 
 
 def test_road_model(table, output):
@@ -159,7 +175,9 @@ def drive() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def drive_tables(table, drive):
     frames, angles, validates = drive
     lines = [(n, 1, 3 if validates[n] else 1, None, f"center/{n}.jpg", angle) for n, angle in enumerate(angles)]
-    odd = [(900, 1, 3, None, "center/00.jpg", 0.0), (901, 1, 3, None, "center/0.jpg", np.nan), (902, 1, 3, None, None, 0.0)]
+    odd = [
+        (900, 1, 3, None, "center/00.jpg", 0.0), (901, 1, 3, None, "center/0.jpg", np.nan), (902, 1, 3, None, None, 0.0)
+    ]
     rows = [(1, number, frame.ravel().tolist()) for number, frame in enumerate(frames)]
     return table(lines + odd, logs.LOG_SCHEMA), table([*rows, rows[0]], FRAME_SCHEMA)
 
@@ -172,14 +190,18 @@ def test_steering_network_looks_at_the_post(drive, drive_tables, output):
     assert np.sqrt(np.mean((predicted - angles[validates]) ** 2)) < 0.3 * angles.std()
     assert lines_in(output.latest("predictions"))[0] == f"drive_1/center/0.jpg {predicted[0]:.10f}"
 
-    overlays = np.reshape(column_of(steering.saliency_overlays(*drive_tables, output), "pixels", "frame_no"), (-1, *FRAME))
+    overlays = np.reshape(
+        column_of(steering.saliency_overlays(*drive_tables, output), "pixels", "frame_no"), (-1, *FRAME)
+    )
     glow, on_post = overlays - steering.FRAME_OPACITY * frames[validates], frames[validates] == 250
     assert glow[on_post].mean() > 5 * glow[~on_post].mean()
 
 
 def test_transfer_head_matches_the_normal_equations(drive, drive_tables, output):
     frames, angles, validates = drive
-    cells = [frames[:, y : y + 6, x : x + 4].mean(axis=(1, 2, 3)) / 255 for y in range(18, 48, 6) for x in range(0, 64, 4)]
+    cells = [
+        frames[:, y : y + 6, x : x + 4].mean(axis=(1, 2, 3)) / 255 for y in range(18, 48, 6) for x in range(0, 64, 4)
+    ]
     design = np.column_stack([*cells, np.ones(len(frames))])
     training = design[~validates]
     weights = np.linalg.solve(training.T @ training + np.diag([1] * 80 + [0]), training.T @ angles[~validates])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.cli import main
 from modelyard.functions.pixels import Shape
 from modelyard.operators import masks, pictures
 from modelyard.operators.lanes import fit_lanes
@@ -77,7 +78,9 @@ def test_block_motion(table):
         before, after = grey_of(frames[earlier]), grey_of(frames[later])
         for block in product(range(3), range(4)):
             cells = [(y, x) for y, x in CELLS if (y // 16, x // 16) == block]
-            slopes = [[at(before, y, x + 1) - at(before, y, x - 1), at(before, y + 1, x) - at(before, y - 1, x)] for y, x in cells]
+            slopes = [
+                [at(before, y, x + 1) - at(before, y, x - 1), at(before, y + 1, x) - at(before, y - 1, x)] for y, x in cells
+            ]
             vector, _, rank, _ = np.linalg.lstsq(np.array(slopes) / 2, [before[cell] - after[cell] for cell in cells])
             fx, fy = np.round(vector, 12) + 0.0 if rank == 2 else (0.0, 0.0)
             codes = (math.atan2(fy, fx) + math.pi) * 90 / math.pi, min(4 * math.hypot(fx, fy), 255)
@@ -127,7 +130,9 @@ def test_model_inputs_interpolate_the_bottom_rows(table):
 
 def test_pooling_and_unpooling(table):
     rows = [(0, 3, 3, 2, list(range(1, 19))), (1, 1, 3, 1, [5, 5, 0]), (2, 2, 2, 1, [1, 7, 7, 7])]
-    pooled = pictures.max_pool(table(rows, "id int, height int, width int, channels int, pixels array<smallint>").coalesce(1))
+    pooled = pictures.max_pool(
+        table(rows, "id int, height int, width int, channels int, pixels array<smallint>").coalesce(1)
+    )
     result = pooled.select("id", "pooled", "offsets", pictures.unpool("pooled", "offsets", F.size("pixels")))
     maxima = [9, 10, 11, 12, 15, 16, 17, 18]
     first = (0, maxima, [value - 1 for value in maxima], [value * (value in maxima) for value in range(1, 19)])
@@ -143,7 +148,9 @@ def test_contact_sheets(table, columns_first):
         scaled = (tile - tiles.min()) / (tiles.max() - tiles.min())
         expected[number // 6, 3 * row + 1 : 3 * row + 3, 4 * column + 1 : 4 * column + 4] = scaled
     df = table([(10 * number, tile.ravel().tolist()) for number, tile in enumerate(tiles)], "id int, pixels array<int>")
-    sheets = pictures.contact_sheets(pictures.minmax_scale(df, "pixels"), ["id"], Shape(2, 3, 1), (2, 3), 1, columns_first)
+    sheets = pictures.contact_sheets(
+        pictures.minmax_scale(df, "pixels"), ["id"], Shape(2, 3, 1), (2, 3), 1, columns_first
+    )
     assert_same_rows(sheets, [(number, 6, 12, 1, sheet.ravel().tolist()) for number, sheet in enumerate(expected)])
 
 
@@ -151,6 +158,18 @@ def test_layouts_and_palettes_convert_both_ways(table):
     shape, colours = Shape(1, 2), [(4, 5, 6), (1, 2, 3)]
     planes = pictures.channels_first("pixels", shape)
     classes = masks.mask_classes("pixels", {(1, 2, 3): 1, (9, 9, 9): 7}, default=0)
-    converted = table([([1, 2, 3, 4, 5, 6],)], "pixels array<int>").select(planes.alias("planes"), classes.alias("classes"))
+    converted = table([([1, 2, 3, 4, 5, 6],)], "pixels array<int>").select(
+        planes.alias("planes"), classes.alias("classes")
+    )
     back = converted.select("*", pictures.channels_last("planes", shape), masks.class_colours("classes", colours))
     assert rows_of(back) == [([1, 4, 2, 5, 3, 6], [1, 0], [1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 6])]
+
+
+def test_frames_of_another_size_from_the_command_line(spark, table, tmp_path, output):
+    y, x, _ = np.indices((120, 160, 3))
+    road = np.where(abs(x - 25 - (90 - y) * 1.5) < 2, 240, 70)
+    frames_of(table, {0: road, 1: road}).write.parquet(str(tmp_path / "frames"))
+    for command in ("frames-lanes", "frames-motion"):
+        main([command, str(tmp_path / "frames"), output.root, "--shape", "120x160"])
+    assert np.abs(np.array(output.read_table("lanes").first())[2:] - (-1, 25, 67)).max() <= 2
+    assert rows_of(scan_pictures(spark, output.latest("motion")).select("height", "width")) == [(75, 126)]

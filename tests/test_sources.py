@@ -60,7 +60,9 @@ def test_files_with_swapped_columns_are_refused(spark, tmp_path):
 
 
 def test_manifests_keep_their_order_and_read_back(spark, output):
-    lines = spark.range(0, 30, 1, 4).select((-F.col("id")).alias("place"), F.format_string("%d.jpg", "id").alias("path"))
+    lines = spark.range(0, 30, 1, 4).select(
+        (-F.col("id")).alias("place"), F.format_string("%d.jpg", "id").alias("path")
+    )
     output.manifest("list", lines, manifests.number_line("path", F.col("place") / 8), ["place"])
     written = "".join(part.read_text() for part in sorted(Path(output.latest("list")).glob("part-*")))
     assert written.splitlines() == [f"{number}.jpg {-number / 8:.10f}" for number in range(29, -1, -1)]

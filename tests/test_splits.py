@@ -39,7 +39,9 @@ def test_an_id_column_is_refused_as_a_label(spark):
         splits.class_sizes(spark.range(5_000), "id")
 
 
-@pytest.mark.parametrize("start, stop, expected", [(1, 3, [7, 14]), (3, None, [21, 28]), (3, 99, [21, 28]), (9, 11, [])])
+@pytest.mark.parametrize(
+    "start, stop, expected", [(1, 3, [7, 14]), (3, None, [21, 28]), (3, 99, [21, 28]), (9, 11, [])]
+)
 def test_row_range_counts_places_not_ids(spark, start, stop, expected):
     assert column_of(splits.row_range(spark.range(0, 35, 7), "id", start, stop), "id", "id") == expected
 

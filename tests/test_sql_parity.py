@@ -10,7 +10,9 @@ from modelyard import plans
 from modelyard.runtime import concurrently
 from tests.comparison import assert_same_rows, run_sql, sql_file
 
-MODULES = [import_module(f"{plans.__name__}.{package.name}.queries") for package in pkgutil.iter_modules(plans.__path__)]
+MODULES = [
+    import_module(f"{plans.__name__}.{package.name}.queries") for package in pkgutil.iter_modules(plans.__path__)
+]
 QUERIES = [
     function
     for module in MODULES
@@ -23,4 +25,6 @@ QUERIES = [
 def test_query_matches_its_sql(spark, data_root, query):
     statement = sql_file(query).read_text(encoding="utf-8")
     folders = [data_root / "sf0.01", *data_root.glob("odd")]
-    concurrently(spark, lambda folder: assert_same_rows(query(spark, folder), run_sql(statement, folder)), map(str, folders))
+    concurrently(
+        spark, lambda folder: assert_same_rows(query(spark, folder), run_sql(statement, folder)), map(str, folders)
+    )

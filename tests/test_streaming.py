@@ -79,7 +79,9 @@ def test_frame_pairs_bridge_cut_frames_and_ignore_copies(replay):
     def frame(number: int, value: int, length: int = FRAME.size) -> tuple:
         return 1, number, [value] * length
 
-    deliveries = [[frame(0, 10), frame(1, 12)], [frame(1, 12), frame(2, 0, 9), frame(4, 9), frame(4, 9)], [frame(0, 10)]]
+    deliveries = [
+        [frame(0, 10), frame(1, 12)], [frame(1, 12), frame(2, 0, 9), frame(4, 9), frame(4, 9)], [frame(0, 10)]
+    ]
     expected = [(1, 1, 0, FRAME.size, 2.0), (1, 4, 1, FRAME.size, 3.0)]
     assert_same_rows(replay(emit_frame_changes, FRAME_SCHEMA, deliveries), expected)
 

@@ -9,16 +9,19 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.cli import COMMANDS, build_parser, main
 from modelyard.learning.trees import Boosting, Forest
+from modelyard.operators.custom import apply_rows
 from modelyard.plans.accounts import features as account_features
 from modelyard.plans.accounts import models as accounts
 from modelyard.plans.clicks.attribution import run_attribution
 from modelyard.plans.clicks.features import DISTINCT_COUNTS, estimate_distinct_counts, key_buckets
 from modelyard.plans.clicks.ingest import ingest_clicks
 from modelyard.plans.households import poverty
-from modelyard.plans.households.features import COLUMN_TYPES
+from modelyard.plans.households.features import COLUMN_TYPES, MEMBER_SCHEMA, clean_members
 from modelyard.plans.listings import models as listings
 from modelyard.plans.passengers.features import PASSENGER_SCHEMA
 from modelyard.plans.passengers.survival import predict_survival
@@ -195,7 +198,9 @@ def test_survival_model(spark, random, as_files, output):
     scores = predict_survival(passengers, output, depths=(1, 4), sizes=(5, 9)).toPandas().merge(frame)
     assert np.array_equal(*submitted(output, frame, "passengerid", "survived"))
     hits = scores.prediction == scores.survived
-    assert set(scores.max_depth) == {4} and scores.cv_accuracy[0] == pytest.approx(hits.groupby(scores.fold).mean().mean())
+    assert set(scores.max_depth) == {4} and scores.cv_accuracy[0] == pytest.approx(
+        hits.groupby(scores.fold).mean().mean()
+    )
 
 
 @pytest.fixture
@@ -251,3 +256,12 @@ def test_account_selection(spark, customers, as_files, output):
     ranking = account_features.select_columns(table, output).toPandas().set_index("column_name")
     assert set(ranking[ranking.selected].index) == {"amount", "copy"} and ranking.importance["zero"] == 0
     assert set(output.read_table("accounts").columns) == {*account_features.IDENTITY, "amount", "copy"}
+
+
+def test_cleaning_takes_a_callers_rule_and_aggregate(spark, members, as_files):
+    def flag_pupils(rows: DataFrame) -> DataFrame:
+        return apply_rows(rows, "schooled", lambda people: people.escolari > 0, ["escolari"], "boolean")
+
+    table = read_train_test(spark, *as_files(members, "target"), MEMBER_SCHEMA)
+    cleaned = clean_members(table, flag_pupils, {"schooled_members": F.count_if("schooled")})
+    assert dict(cleaned.groupBy("schooled_members").count().collect()) == {1: len(members)}

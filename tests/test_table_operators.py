@@ -31,7 +31,9 @@ def test_group_mean_fill(table, scope, fill):
 
 
 def test_mixed_answers_become_numbers(table):
-    answers = {("yes", "no"): 1, ("no", "no"): 0, ("no", "7"): 7, ("11", None): 11, ("yes", "yes"): None, (" 3", "no"): None}
+    answers = {
+        ("yes", "no"): 1, ("no", "no"): 0, ("no", "7"): 7, ("11", None): 11, ("yes", "yes"): None, (" 3", "no"): None
+    }
     merged = table(answers, "a string, b string").select("*", cleaning.merge_flag_columns("a", "b"))
     assert_same_rows(merged, [(*pair, number) for pair, number in answers.items()])
 
@@ -39,7 +41,9 @@ def test_mixed_answers_become_numbers(table):
 def test_a_saved_chain_applies_what_the_latest_fit_learned(spark, table, tmp_path):
     schema = "id int, price double, colour string, code string"
     training = table([(0, 1.0, "b", "2"), (1, 3.0, "a", "10"), (2, math.inf, None, None)], schema)
-    chain = Pipeline(stages=[encoding.MeanImputer(["price"]), encoding.ModeImputer(["colour"]), encoding.LabelEncoder(["code"])])
+    chain = Pipeline(
+        stages=[encoding.MeanImputer(["price"]), encoding.ModeImputer(["colour"]), encoding.LabelEncoder(["code"])]
+    )
     save_model(spark, str(tmp_path), PipelineModel([encoding.Fills({"price": -1.0})]))
     save_model(spark, str(tmp_path), chain.fit(training))
     fresh = table([(0, NAN, None, "2"), (1, 9.0, "z", None), (2, None, "b", "unseen")], schema)
@@ -129,7 +133,9 @@ def test_row_statistics_match_numpy(table):
         views = [np.diff(series, order) for series in (amounts, np.unique(amounts)) for order in range(3)]
         expected += [(number, place, *describe(view)) for place, view in enumerate(views)]
     df = table(enumerate(rows), "id int, values array<double>")
-    assert_same_rows(df.select("id", F.posexplode(wide.row_statistics("values"))).select("id", "pos", "col.*"), expected, 1e-6)
+    assert_same_rows(
+        df.select("id", F.posexplode(wide.row_statistics("values"))).select("id", "pos", "col.*"), expected, 1e-6
+    )
     flat, names = wide.row_statistic_features("values")
     assert len(names) == 156 and df.select(flat).first()[0] == [-99999.0] * 156
 
@@ -142,7 +148,9 @@ def test_tfidf_of_a_tiny_corpus(table):
 
 
 def test_pairs_bridge_stop_words_and_ties_go_to_the_earlier_term(table):
-    counts = text.term_counts(table(enumerate(["z of y z", "!!!"]), "id int, text string"), "id", "text", stop_words=["of"])
+    counts = text.term_counts(
+        table(enumerate(["z of y z", "!!!"]), "id int, text string"), "id", "text", stop_words=["of"]
+    )
     assert_same_rows(text.fit_vocabulary(counts, 3), [("y", 1, 1, 0), ("y z", 1, 1, 1), ("z", 2, 1, 2)])
 
 
@@ -160,6 +168,8 @@ def test_a_callers_rules_per_row_and_per_group(spark):
     df = spark.range(0, 1_000, 1, 5).withColumn("key", F.when(F.col("id") > 0, "hot"))
     doubled = apply_rows(df, "twice", lambda rows: rows["id"] * 2, ["id"], "bigint")
     totals = apply_groups(
-        doubled, ["key"], lambda rows: {"total": rows.twice.sum()}, lambda parts: {"total": parts.total.sum()}, "total long"
+        doubled, ["key"], lambda rows: {"total": rows.twice.sum()}, lambda parts: {
+            "total": parts.total.sum()
+        }, "total long"
     )
     assert_same_rows(totals, [("hot", 999_000), (None, 0)])
