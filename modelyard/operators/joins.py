@@ -45,7 +45,7 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int
         return left_join(df, F.broadcast(lookup), keys)
 
     skew = measure_skew(df, keys)
-    salts = SLICES_PER_TASK * task_count(df.sparkSession)
+    salts = SLICES_PER_TASK * task_count(df.sparkSession, skew.row_count)
     salted = df.withColumn("_salt", F.when(skew.is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(skew.is_hot, salts - 1).otherwise(0)))
     return left_join(salted, lookup.withColumn("_salt", copies).hint("merge"), [*keys, "_salt"]).drop("_salt")

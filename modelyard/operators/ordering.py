@@ -58,7 +58,7 @@ class OrderedGroups:
         if skew.hot_groups:
             hot_input = skew.with_slices(df.where(skew.is_hot))
             hot_input = stash(hot_input) if stash_hot else hot_input
-            hot = hot_input.repartitionById(task_count(df.sparkSession), SLICE)
+            hot = hot_input.repartitionById(task_count(df.sparkSession, skew.row_count), SLICE)
         return cls(tuple(keys), tuple(order), skew.row_count, ordinary, hot, hot_input)
 
     def rows(self) -> DataFrame:

@@ -54,7 +54,7 @@ def measure_skew(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     place = F.struct(group.alias("group"), *[F.col(name).alias(f"order_{i}") for i, name in enumerate(order)])
     places = df.select(place.alias("place"))
     row_count = places.count()
-    cuts = _even_cuts(places, row_count, SLICES_PER_TASK * task_count(df.sparkSession))
+    cuts = _even_cuts(places, row_count, SLICES_PER_TASK * task_count(df.sparkSession, row_count))
 
     cuts_per_group = Counter(cut.group for cut in cuts)
     hot = {key for key, count in cuts_per_group.items() if count > SLICES_PER_TASK} if keys else {0}

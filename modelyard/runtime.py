@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 10
+MIN_ROWS_PER_TASK = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +49,11 @@ def stash(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that share the work after a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """The number of tasks that share the work after a shuffle. Few ``rows`` get no more than one task per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = configured if rows is None else min(configured, rows // MIN_ROWS_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:

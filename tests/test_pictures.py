@@ -79,7 +79,8 @@ def test_block_motion(table):
         for block in product(range(3), range(4)):
             cells = [(y, x) for y, x in CELLS if (y // 16, x // 16) == block]
             slopes = [
-                [at(before, y, x + 1) - at(before, y, x - 1), at(before, y + 1, x) - at(before, y - 1, x)] for y, x in cells
+                [at(before, y, x + 1) - at(before, y, x - 1), at(before, y + 1, x) - at(before, y - 1, x)]
+                for y, x in cells
             ]
             vector, _, rank, _ = np.linalg.lstsq(np.array(slopes) / 2, [before[cell] - after[cell] for cell in cells])
             fx, fy = np.round(vector, 12) + 0.0 if rank == 2 else (0.0, 0.0)

@@ -22,8 +22,9 @@ PICTURE_SCHEMA = "path string, height int, width int, channels int, pixels array
 def test_lineage_is_cut_into_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
-    assert materialize(spark.range(3)).count() == 3
-    assert shared_folder(spark) == str(folder) and set(folder.glob("*/rdd-*")) > before
+    stored = materialize(spark.range(3))
+    assert shared_folder(spark) == str(folder) and len(set(folder.glob("*/rdd-*")) - before) == 1
+    assert stored.count() == 3
 
 
 def test_any_text_survives_csv(spark, table, tmp_path):

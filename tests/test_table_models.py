@@ -77,7 +77,7 @@ def clicks(random) -> pd.DataFrame:
 def test_click_attribution(spark, clicks, as_files, output):
     clicks.loc[: len(clicks) - TEST_ROWS - 1 : 15, "is_attributed"] = 0
     clicks.loc[500, "is_attributed"] = 7
-    scores = run_attribution(spark, *as_files(clicks, "is_attributed"), output.root, start=100, stop=1_101)
+    scores = run_attribution(spark, *as_files(clicks, "is_attributed"), output.root, start=100, stop=1_101, trees=10)
     assert dict(scores.groupBy("role").count().collect()) == {"valid": 100, "test": TEST_ROWS}
     probabilities, downloaded = submitted(output, clicks, "click_id", "is_attributed")
     assert probabilities[downloaded == 1].min() > probabilities[downloaded == 0].max()
