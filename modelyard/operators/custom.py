@@ -28,18 +28,19 @@ def apply_groups(
 ) -> DataFrame:
     """One row per group from a caller's aggregate, which comes in two halves so that no task holds a whole group.
 
-    ``summarise`` reduces some of a group's rows to a record of ``schema`` before the shuffle. ``merge`` reduces
-    the group's records to one of the same schema.
+    ``summarise`` reduces some of a group's rows to a record of ``schema``. ``merge`` reduces such records to one,
+    first within each partition and then, after the shuffle, across partitions.
     """
     keys = list(keys)
     result = StructType([*df.select(*keys).schema, *StructType.fromDDL(schema)])
 
-    def summarise_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = batch.groupby(keys, dropna=False, sort=False)
-            yield pd.DataFrame([dict(zip(keys, key)) | summarise(rows) for key, rows in parts])
+    def reduce_groups(rows: pd.DataFrame, reducer: Callable[[pd.DataFrame], dict]) -> pd.DataFrame:
+        groups = rows.groupby(keys, dropna=False, sort=False)
+        return pd.DataFrame([dict(zip(keys, key)) | reducer(group) for key, group in groups])
 
-    def merge_group(key: tuple, records: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([dict(zip(keys, key)) | merge(records)])
+    def summarise_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if records := [reduce_groups(batch, summarise) for batch in batches]:
+            yield reduce_groups(pd.concat(records), merge)
 
-    return df.mapInPandas(summarise_batches, result).groupBy(*keys).applyInPandas(merge_group, result)
+    partial_results = df.mapInPandas(summarise_partition, result)
+    return partial_results.groupBy(*keys).applyInPandas(lambda records: reduce_groups(records, merge), result)
