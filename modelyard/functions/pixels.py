@@ -55,6 +55,12 @@ def correlate(planes: np.ndarray, down: tuple[int, ...], across: tuple[int, ...]
     return sum(weight * columns[:, :, shift : shift + width] for shift, weight in enumerate(across))
 
 
+def box_sum(planes: np.ndarray, size: int) -> np.ndarray:
+    """The sum over the square around each pixel, as far as the picture reaches."""
+    down, across = (np.abs(np.arange(side)[:, None] - np.arange(side)) <= size // 2 for side in planes.shape[1:])
+    return down.astype(float) @ planes @ across.astype(float)
+
+
 def resize(pictures: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear interpolation between pixel centres, without smoothing or rounding."""
     for axis, size in ((1, height), (2, width)):

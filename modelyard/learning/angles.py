@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame
 from modelyard.functions.columns import ColumnLike
 from modelyard.functions.numbers import squash_to_angle
 from modelyard.functions.tensors import map_tensors
-from modelyard.learning.blocks import Block, Blocks, add_up
-from modelyard.learning.networks import Objective, Schedule, Weights, backward, forward, initial_weights, predict, train
+from modelyard.learning.blocks import Block, Blocks
+from modelyard.learning.networks import (
+    Objective,
+    Schedule,
+    Weights,
+    backward,
+    forward,
+    initial_weights,
+    predict,
+    train,
+    training_mean,
+)
 from modelyard.sources.metric_log import MetricLog
 
 HIDDEN_UNITS = (64, 16)
@@ -22,13 +32,10 @@ def train_angle_network(
     The first array of the weights is the mean training input, which centres the inputs and is not trained.
     """
     blocks = Blocks(examples, ["is_training", "inputs", "angle"], id_column)
-    count, total = blocks.sum(
-        lambda parts, _: add_up([used.sum(), _even_lighting(rows[used]).sum(axis=0)] for used, rows, _ in parts)
-    )
     network = initial_weights([len(total), *HIDDEN_UNITS, 1], schedule.seed)
     # An untrained network that steers straight ahead has no random answers to unlearn.
     network[-2][:] = 0
-    weights = [(total / max(count, 1)).astype(np.float32), *network]
+    weights = [training_mean(blocks, _even_lighting).astype(np.float32), *network]
     return train(blocks, weights, Objective(("loss",), _squared_error), schedule, log, checkpoints)
 
 

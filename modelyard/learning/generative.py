@@ -1,6 +1,7 @@
 """Variational autoencoders, alone (Kingma and Welling, 2014) and against a discriminator (Larsen et al., 2016).
 
-Inputs are pixel values from 0 to 255. The weights are the encoder's, the decoder's and the discriminator's, in turn.
+Inputs are pixel values from 0 to 255. The weights are the mean training picture, which is not trained,
+and then the encoder's, the decoder's and the discriminator's.
 """
 
 import numpy as np
@@ -12,14 +13,17 @@ from modelyard.functions.tensors import map_tensors
 from modelyard.learning.blocks import Block
 from modelyard.learning.networks import Objective, Weights, backward, forward, initial_weights, predict
 
-ENCODER, DECODER, DISCRIMINATOR = slice(0, 4), slice(4, 8), slice(8, 12)
+ENCODER, DECODER, DISCRIMINATOR = slice(1, 5), slice(5, 9), slice(9, 13)
 # How many nats of reconstruction error the decoder would give up for one nat of fooling the discriminator.
 ADVERSARIAL_WEIGHT = 2.0
 FULL_SCALE_INPUTS = 512
 
 
-def autoencoder_weights(pixels: int, hidden: int, latent: int, adversarial: bool = False) -> Weights:
-    weights = initial_weights([pixels, hidden, 2 * latent], 1) + initial_weights([latent, hidden, pixels], 2)
+def autoencoder_weights(mean_picture: np.ndarray, hidden: int, latent: int, adversarial: bool = False) -> Weights:
+    """Weights that start out decoding every code to the mean picture, so that training goes into the differences."""
+    pixels, mean = len(mean_picture), (mean_picture / 255).clip(0.01, 0.99).astype(np.float32)
+    weights = [mean, *initial_weights([pixels, hidden, 2 * latent], 1), *initial_weights([latent, hidden, pixels], 2)]
+    weights[-2:] = weights[-2] / 3, np.log(mean / (1 - mean))
     return weights + initial_weights([pixels, hidden // 2, 1], 3) if adversarial else weights
 
 
@@ -27,7 +31,7 @@ def reconstruct(pixels: ColumnLike, weights: Weights) -> Column:
     """A struct of ``code_mean``, ``code_sigma`` and the picture ``decoded`` from the mean, on a scale of 0 to 1."""
 
     def run(values: np.ndarray) -> tuple[np.ndarray, ...]:
-        mean, log_sigma = _code(predict(weights[ENCODER], _as_input(values / 255)))
+        mean, log_sigma = _code(predict(weights[ENCODER], _as_input(values / 255, weights)))
         return mean, np.exp(log_sigma), _decode(weights, mean)
 
     code_type = "struct<code_mean: array<double>, code_sigma: array<double>, decoded: array<double>>"
@@ -52,12 +56,16 @@ def sample(seed: ColumnLike, weights: Weights) -> Column:
 
 def realism(picture: ColumnLike, weights: Weights) -> Column:
     """The discriminator's logit that a picture on a scale of 0 to 1 is real."""
-    return map_tensors(lambda values: predict(weights[DISCRIMINATOR], _as_input(values))[:, 0], "double", picture)
+
+    def judge(values: np.ndarray) -> np.ndarray:
+        return predict(weights[DISCRIMINATOR], _as_input(values, weights))[:, 0]
+
+    return map_tensors(judge, "double", picture)
 
 
 def _variational(weights: Weights, batch: Block, random: np.random.Generator) -> tuple[list[float], Weights]:
     real, rows = batch[0] / np.float32(255), len(batch[0])
-    encoded = forward(weights[ENCODER], _as_input(real))
+    encoded = forward(weights[ENCODER], _as_input(real, weights))
     mean, log_sigma = _code(encoded[-1])
     sigma = np.exp(log_sigma)
     jitter = sigma * random.standard_normal(mean.shape, np.float32)
@@ -68,7 +76,7 @@ def _variational(weights: Weights, batch: Block, random: np.random.Generator) ->
     decoder, at_code = backward(weights[DECODER], decoded, (_sigmoid(decoded[-1]) - real) / rows)
     at_encoding = np.hstack([at_code + mean / rows, at_code * jitter + (sigma**2 - 1) / rows])
     encoder, _ = backward(weights[ENCODER], encoded, at_encoding)
-    return [reconstruction, divergence], encoder + decoder
+    return [reconstruction, divergence], [np.zeros_like(weights[0]), *encoder, *decoder]
 
 
 def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) -> tuple[list[float], Weights]:
@@ -76,7 +84,7 @@ def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) ->
     real, rows = batch[0] / np.float32(255), len(batch[0])
     generated = forward(weights[DECODER], random.standard_normal((rows, len(weights[DECODER][0]))))
     fake = _sigmoid(generated[-1])
-    judged = forward(weights[DISCRIMINATOR], _as_input(np.vstack([real, fake])))
+    judged = forward(weights[DISCRIMINATOR], _as_input(np.vstack([real, fake]), weights))
     on_real, on_fake = np.split(judged[-1], 2)
 
     at_verdicts = np.vstack([-_sigmoid(-on_real), _sigmoid(on_fake)]) / rows
@@ -85,12 +93,12 @@ def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) ->
     fooling, _ = backward(weights[DECODER], generated, ADVERSARIAL_WEIGHT * at_fake * fake * (1 - fake))
     decoder = [own + extra for own, extra in zip(gradients[DECODER], fooling)]
     losses = [np.mean(_softplus(-on_real) + _softplus(on_fake)), np.mean(_softplus(-on_fake))]
-    return figures + losses, gradients[ENCODER] + decoder + discriminator
+    return figures + losses, gradients[: DECODER.start] + decoder + discriminator
 
 
-def _as_input(pictures: np.ndarray) -> np.ndarray:
+def _as_input(pictures: np.ndarray, weights: Weights) -> np.ndarray:
     """Centred, and scaled down with the picture's size: Adam moves all of a unit's weights by a full step at once."""
-    return (pictures - 0.5) * min(1.0, FULL_SCALE_INPUTS / pictures.shape[1])
+    return (pictures - weights[0]) * min(1.0, FULL_SCALE_INPUTS / pictures.shape[1])
 
 
 def _code(encoding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

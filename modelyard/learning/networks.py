@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark import TaskContext
 
-from modelyard.learning.blocks import Block, Blocks
+from modelyard.learning.blocks import Block, Blocks, add_up
 from modelyard.sources.metric_log import MetricLog
 from modelyard.sources.model_store import save_weights
 
@@ -84,6 +84,16 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
     return np.mean(np.log(totals[:, 0]) - shifted[rows, labels]), slope / len(labels)
 
 
+def training_mean(examples: Blocks, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+    """The mean prepared input over the training rows of ``examples``, whose second column holds the inputs."""
+
+    def totals(blocks: Iterator[Block], _: None) -> Block:
+        return add_up([used.sum(), prepare(inputs[used]).sum(axis=0)] for used, inputs, *_ in blocks)
+
+    count, total = examples.sum(totals)
+    return total / max(count, 1)
+
+
 def train(
     examples: Blocks, weights: Weights, objective: Objective, schedule: Schedule, log: MetricLog, checkpoints: str
 ) -> Weights:

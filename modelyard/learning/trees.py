@@ -87,6 +87,8 @@ class Forest:
             "featureSubsetStrategy": str(self.columns),
             "maxBins": self.bins,
             "seed": self.seed,
+            # Otherwise every level ships all trees to every task and walks each row down them again.
+            "cacheNodeIds": True,
         }
 
 
@@ -101,12 +103,26 @@ def with_class_label(df: DataFrame, column: str, classes: int) -> DataFrame:
     return df.withColumn("label", F.col(column).cast("double")).withMetadata("label", described)
 
 
-def fit_early_stopped(estimator: GBTRegressor | GBTClassifier, labelled: DataFrame, fallback_trees: int = 20) -> Model:
-    """Fit with early stopping, or ``fallback_trees`` trees if no row is marked for validation."""
-    if labelled.where(estimator.getValidationIndicatorCol()).isEmpty():
-        trees = min(fallback_trees, estimator.getMaxIter())
-        estimator = estimator.copy({estimator.validationIndicatorCol: "", estimator.maxIter: trees})
-    return estimator.fit(labelled)
+def fit_early_stopped(estimator: GBTRegressor | GBTClassifier, labelled: DataFrame, patience: int = 10) -> Model:
+    """Fit with early stopping, but do not let one unlucky tree end the boosting at its very start.
+
+    A model that stopped short of ``patience`` trees is compared with one of that many, and the one with the lower
+    validation loss wins. Without any validation rows, that many trees are fitted.
+    """
+    is_valid, trees = F.col(estimator.getValidationIndicatorCol()), min(patience, estimator.getMaxIter())
+    unstopped = estimator.copy({estimator.validationIndicatorCol: "", estimator.maxIter: trees})
+    validation = labelled.where(is_valid)
+    if validation.isEmpty():
+        return unstopped.fit(labelled)
+    stopped = estimator.fit(labelled)
+    if stopped.getNumTrees >= trees:
+        return stopped
+
+    def loss(model: Model) -> float:
+        kind = ["squared"] if isinstance(model, GBTRegressionModel) else []
+        return model.evaluateEachIteration(validation, *kind)[-1]
+
+    return min(stopped, unstopped.fit(labelled.where(~is_valid)), key=loss)
 
 
 def rmse_by_tree(model: GBTRegressionModel, rows: DataFrame) -> list[float]:

@@ -36,7 +36,7 @@ def apply_groups(
 
     def reduce_groups(rows: pd.DataFrame, reducer: Callable[[pd.DataFrame], dict]) -> pd.DataFrame:
         groups = rows.groupby(keys, dropna=False, sort=False)
-        return pd.DataFrame([dict(zip(keys, key)) | reducer(group) for key, group in groups])
+        return pd.DataFrame([{key: group[key].iloc[0] for key in keys} | reducer(group) for _, group in groups])
 
     def summarise_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if records := [reduce_groups(batch, summarise) for batch in batches]:

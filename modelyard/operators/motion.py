@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike
-from modelyard.functions.pixels import Shape, correlate, to_grey
+from modelyard.functions.pixels import Shape, box_sum, correlate, resize, to_grey
 from modelyard.functions.tensors import map_tensors
 
 # The brightness code of a motion of one pixel per frame.
@@ -36,8 +36,9 @@ def block_motion(
     """One vector ``fx``, ``fy`` per pair of grey frames and block; zero where the block's texture cannot fix one."""
     down, across = range(0, shape.height, block), range(0, shape.width, block)
 
-    def block_sums(before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
-        products = np.stack(_gradient_products(before, after, shape), axis=-1)
+    def block_sums(*frames: np.ndarray) -> list[np.ndarray]:
+        before, after = (grey.reshape(-1, shape.height, shape.width).astype(np.int32) for grey in frames)
+        products = np.stack(_terms(before, after), axis=-1)
         sums = np.add.reduceat(np.add.reduceat(products, down, axis=1, dtype=np.int64), across, axis=2)
         return list(sums.reshape(len(sums), -1, 5))
 
@@ -62,17 +63,26 @@ def motion_codes(flow: DataFrame) -> DataFrame:
     return flow.withColumns({name: F.floor(code + 1e-9).cast("int") for name, code in codes.items()})
 
 
-def dense_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, window: int = 15) -> Column:
+def dense_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, window: int = 15, levels: int = 3) -> Column:
     """fx and fy for every pixel of two grey frames, fitted over the window around it.
 
-    A little damping pulls the motion to zero where the window is flat or holds a single straight edge.
+    The fit runs on ever finer copies of the frames, each starting from the one before, so it follows motions of
+    several pixels. A little damping keeps that start where the window is flat or holds a single straight edge.
     """
-    box, damping = (1,) * window, window * window
-
-    def estimate(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        xx, xy, yy, xt, yt = (correlate(p, box, box).astype(float) for p in _gradient_products(before, after, shape))
-        fx, fy, determinant = _solve(xx + damping, xy, yy + damping, xt, yt)
-        return np.stack([fx / determinant, fy / determinant], axis=-1)
+    damping = window * window
+
+    def estimate(*frames: np.ndarray) -> np.ndarray:
+        pyramid = [[grey.reshape(-1, shape.height, shape.width).astype(np.float32) for grey in frames]]
+        for _ in range(levels - 1):
+            pyramid.append([correlate(grey, (1, 2, 1), (1, 2, 1))[:, ::2, ::2] / 16 for grey in pyramid[-1]])
+        flow = np.zeros((len(frames[0]), 1, 1, 2))
+        for before, after in reversed(pyramid):
+            start = 2 * resize(flow, *before.shape[1:])
+            xx, xy, yy, xt, yt = (box_sum(term, window) for term in _terms_along(before, after, start))
+            pull_x, pull_y = np.moveaxis(start, -1, 0) * damping / 2
+            fx, fy, determinant = _solve(xx + damping, xy, yy + damping, xt - pull_x, yt - pull_y)
+            flow = np.stack([fx / determinant, fy / determinant], axis=-1)
+        return flow
 
     return map_tensors(estimate, "array<float>", earlier, later)
 
@@ -93,13 +103,23 @@ def motion_picture(flow: ColumnLike, shape: Shape, rows: slice = slice(None), co
     return map_tensors(colour, "struct<mean_speed: double, pixels: array<int>>", flow)
 
 
-def _gradient_products(before: np.ndarray, after: np.ndarray, shape: Shape) -> list[np.ndarray]:
-    """The five terms of the normal equations. Spatial gradients are doubled, which keeps them whole numbers."""
-    before, after = (grey.reshape(-1, shape.height, shape.width).astype(np.int32) for grey in (before, after))
+def _terms(before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
+    """The five terms of the normal equations. Spatial gradients are doubled, which keeps whole numbers whole."""
     gx, gy, gt = correlate(before, (1,), (-1, 0, 1)), correlate(before, (-1, 0, 1), (1,)), after - before
     return [gx * gx, gx * gy, gy * gy, gx * gt, gy * gt]
 
 
+def _terms_along(before: np.ndarray, after: np.ndarray, flow: np.ndarray) -> list[np.ndarray]:
+    """The ``_terms`` with each pixel compared to where ``flow`` takes it, as far as the frame reaches."""
+    count, height, width = before.shape
+    y, x = np.indices((height, width))
+    to_x = np.rint(x + flow[..., 0]).clip(0, width - 1).astype(int)
+    to_y = np.rint(y + flow[..., 1]).clip(0, height - 1).astype(int)
+    xx, xy, yy, xt, yt = _terms(before, after[np.arange(count)[:, None, None], to_y, to_x])
+    half_x, half_y = (to_x - x) / 2, (to_y - y) / 2
+    return [xx, xy, yy, xt - xx * half_x - xy * half_y, yt - xy * half_x - yy * half_y]
+
+
 def _solve[Sum: (Column, np.ndarray)](xx: Sum, xy: Sum, yy: Sum, xt: Sum, yt: Sum) -> tuple[Sum, Sum, Sum]:
     """The numerators of fx and fy and their common denominator."""
     return 2 * (xy * yt - yy * xt), 2 * (xy * xt - xx * yt), xx * yy - xy * xy

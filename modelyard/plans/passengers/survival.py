@@ -36,7 +36,7 @@ def predict_survival(
     people = with_class_label(assemble_features(wide, predictors).select(*identity, FEATURES), "survived", 2)
     labelled = people.where("split = 'train' AND survived IN (0, 1)")
     folded = stratified_kfold(labelled, "passengerid", "survived", FOLDS, SEED)
-    rows = training_table(with_test_rows(folded, people), "passengerid")
+    rows = training_table(with_test_rows(folded, people), "passengerid", fits=FOLDS * len(CRITERIA))
 
     ranked = mean_importances([RANKING_FOREST.classifier().fit(rows.where("role = 'valid'"))], predictors)
     output.table("importances", importance_table(passengers.sparkSession, ranked))

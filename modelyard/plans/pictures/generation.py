@@ -12,7 +12,7 @@ from modelyard.functions.columns import ColumnLike
 from modelyard.functions.pixels import Shape
 from modelyard.learning import generative
 from modelyard.learning.blocks import Blocks
-from modelyard.learning.networks import Objective, Schedule, Weights, train
+from modelyard.learning.networks import Schedule, Weights, train, training_mean
 from modelyard.operators.metrics import adversarial_loss, autoencoder_loss
 from modelyard.operators.pictures import channels_last, contact_sheets, unit_scale
 from modelyard.plans.pictures.datasets import DIGITS, NUMBERS, OBJECTS, PictureSet
@@ -21,7 +21,7 @@ from modelyard.sources.output import Output
 
 HIDDEN_UNITS = 64
 DIGIT_CODE, COLOUR_CODE = 2, 16
-DIGIT_SCHEDULE = Schedule(epochs=15, batch_size=16, learning_rate=0.01)
+DIGIT_SCHEDULE = Schedule(epochs=10, batch_size=16, learning_rate=0.01)
 COLOUR_SCHEDULE = Schedule(epochs=8, batch_size=8, learning_rate=0.02)
 MANIFOLD_SIDE = 15
 
@@ -32,8 +32,7 @@ def encode_digits(images: DataFrame, output: Output, schedule: Schedule = DIGIT_
     Publishes the ``losses`` per split and a ``manifold`` picture of what each part of the code plane decodes to.
     """
     digits = DIGITS.usable(images).where("split IN ('train', 'valid', 'test')")
-    start = generative.autoencoder_weights(DIGITS.shape.size, HIDDEN_UNITS, DIGIT_CODE)
-    weights = _train(digits, start, generative.VARIATIONAL, schedule, output)
+    weights = _train(digits, DIGIT_CODE, schedule, output, adversarial=False)
     coded = digits.withColumn("code", generative.reconstruct("pixels", weights))
     coded = coded.select("image_id", "split", unit_scale("pixels").alias("inputs"), "code.*")
     output.table("losses", autoencoder_loss(coded, "inputs", "decoded", "code_mean", "code_sigma", ["split"]))
@@ -76,8 +75,7 @@ def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, sched
     rows, shape = pictures.usable(images).where("split IN ('train', 'test')"), pictures.shape
     if pictures.planar:
         rows = rows.withColumn("pixels", channels_last("pixels", shape))
-    start = generative.autoencoder_weights(shape.size, HIDDEN_UNITS, COLOUR_CODE, adversarial=True)
-    weights = _train(rows, start, generative.ADVERSARIAL, schedule, output)
+    weights = _train(rows, COLOUR_CODE, schedule, output, adversarial=True)
 
     sampled = rows.where("split = 'test'").withColumn("sample", generative.sample("image_id", weights))
     generated = sampled.select(
@@ -95,9 +93,11 @@ def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, sched
     return generated
 
 
-def _train(pictures: DataFrame, start: Weights, objective: Objective, schedule: Schedule, output: Output) -> Weights:
+def _train(pictures: DataFrame, code_size: int, schedule: Schedule, output: Output, adversarial: bool) -> Weights:
     flagged = pictures.withColumn("is_training", F.col("split") == "train")
     examples = Blocks(flagged, ["is_training", "pixels"], "image_id")
+    start = generative.autoencoder_weights(training_mean(examples), HIDDEN_UNITS, code_size, adversarial)
+    objective = generative.ADVERSARIAL if adversarial else generative.VARIATIONAL
     return train(examples, start, objective, schedule, output.metric_log(), output.path("checkpoints"))
 
 

@@ -80,13 +80,13 @@ def test_block_sums_are_merged_in_stages(spark, monkeypatch):
 
 
 def test_autoencoder_gradients_match_finite_differences():
-    weights = [array.astype(float) for array in generative.autoencoder_weights(6, 4, 2)]
+    weights = [array.astype(float) for array in generative.autoencoder_weights(np.full(6, 128), 4, 2)]
     batch = [np.random.default_rng(0).integers(0, 256, (5, 6))]
 
     def evaluate(candidate: networks.Weights) -> tuple:
         return generative.VARIATIONAL.evaluate(candidate, batch, np.random.default_rng(1))
 
-    for place, gradient in enumerate(evaluate(weights)[1]):
+    for place, gradient in enumerate(evaluate(weights)[1][1:], start=1):
         nudge = np.random.default_rng(place).normal(0, 1e-3, gradient.shape)
         up, down = ([*weights[:place], weights[place] + step, *weights[place + 1 :]] for step in (nudge, -nudge))
         change = (sum(evaluate(up)[0]) - sum(evaluate(down)[0])) / 2
@@ -118,7 +118,13 @@ def test_random_settings_repeat_and_stay_in_range():
 
 def test_boosting_ends_without_validation_rows(quadrants):
     rows = quadrants[1].withColumn("is_valid", F.lit(False))
-    assert fit_early_stopped(Boosting(max_trees=1_000).regressor("is_valid"), rows, fallback_trees=2).getNumTrees == 2
+    assert fit_early_stopped(Boosting(max_trees=1_000).regressor("is_valid"), rows, patience=2).getNumTrees == 2
+
+
+def test_a_stop_at_the_very_start_is_overruled_by_a_better_model(quadrants):
+    rows = quadrants[1].withColumn("is_valid", F.col("fold") == 0)
+    hasty = Boosting(depth=1, tolerance=1_000).regressor("is_valid")
+    assert hasty.fit(rows).getNumTrees == 1 and fit_early_stopped(hasty, rows, patience=4).getNumTrees == 4
 
 
 def test_features_keep_their_names_and_mark_missing_values(table):

@@ -102,6 +102,11 @@ def test_dense_motion_finds_a_known_shift(spark, table, output):
     assert_same_rows(written.select("path", "pixels"), rows_of(result.select("path", "pixels")))
 
 
+def test_dense_motion_follows_a_shift_of_several_pixels(table, output):
+    frames = frames_of(table, {0: blotches(1), 1: np.roll(blotches(1), (3, -4), axis=(0, 1))})
+    assert motion.motion_pictures(frames, output).first().mean_speed == pytest.approx(5, abs=0.25)
+
+
 @pytest.mark.parametrize("paint_only", [False, True])
 def test_drawn_lanes_are_found_and_marked(spark, table, output, paint_only):
     road = np.full(FRAME, 70)
