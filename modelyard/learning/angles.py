@@ -32,10 +32,11 @@ def train_angle_network(
     The first array of the weights is the mean training input, which centres the inputs and is not trained.
     """
     blocks = Blocks(examples, ["is_training", "inputs", "angle"], id_column)
-    network = initial_weights([len(total), *HIDDEN_UNITS, 1], schedule.seed)
+    mean = training_mean(blocks, _even_lighting).astype(np.float32)
+    network = initial_weights([len(mean), *HIDDEN_UNITS, 1], schedule.seed)
     # An untrained network that steers straight ahead has no random answers to unlearn.
     network[-2][:] = 0
-    weights = [training_mean(blocks, _even_lighting).astype(np.float32), *network]
+    weights = [mean, *network]
     return train(blocks, weights, Objective(("loss",), _squared_error), schedule, log, checkpoints)
 
 

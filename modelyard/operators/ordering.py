@@ -54,7 +54,8 @@ class OrderedGroups:
         out of the whole table each time.
         """
         skew = measure_skew(df, keys, order)
-        ordinary, hot, hot_input = df.where(~skew.is_hot).repartition(*keys) if keys else None, None, None
+        ordinary = df.where(~skew.is_hot).repartition(*keys) if keys else None
+        hot = hot_input = None
         if skew.hot_groups:
             hot_input = skew.with_slices(df.where(skew.is_hot))
             hot_input = stash(hot_input) if stash_hot else hot_input

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import OrderedGroups
 from modelyard.operators.sequences import consecutive_pairs, ewma
-from modelyard.runtime import materialize, small_table
+from modelyard.runtime import materialize, small_table, together
 from modelyard.sources.filesystem import list_names
 from modelyard.sources.versions import find_latest, latest, new_version
 from modelyard.streaming.files import StreamFolder
@@ -105,10 +105,14 @@ def _run_with_last_rows(
 
         results, remembered = step(materialize(rows))
         remembered = remembered.select(*schema.names)
+        if batch_no % SNAPSHOT_EVERY == 0:
+            remembered = remembered.union(state)
         with new_version(spark, f"{batches}/{batch_no}") as version:
-            results.write.parquet(f"{version}/rows")
-            is_snapshot = batch_no % SNAPSHOT_EVERY == 0
-            last_rows(remembered.union(state) if is_snapshot else remembered).write.parquet(f"{version}/state")
+            together(
+                spark,
+                lambda: results.write.parquet(f"{version}/rows"),
+                lambda: last_rows(remembered).write.parquet(f"{version}/state"),
+            )
 
     folder.run(stream.writeStream.foreachBatch(process))
     versions = [find_latest(spark, f"{batches}/{name}") for name in list_names(spark, batches)]
