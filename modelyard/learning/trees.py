@@ -189,4 +189,4 @@ def select_by_importance(ranked: Sequence[tuple[str, float]], top: int | None =
 def importance_table(spark: SparkSession, ranked: Sequence[tuple[str, float]], top: int | None = None) -> DataFrame:
     """A ranking as ``feature``, ``importance`` and ``position`` from 1."""
     rows = [(name, importance, place) for place, (name, importance) in enumerate(ranked[:top], 1)]
-    return small_table(spark, rows, "feature string, importance double, position int")
+    return small_table(spark, rows, "feature string, importance double, position int").coalesce(1)

@@ -30,13 +30,22 @@ class RoadRegion(NamedTuple):
     far_left: int
     far_right: int
 
-    def mask(self) -> np.ndarray:
-        """Which pixels lie inside the trapezoid or on its border."""
-        y, x = np.indices(self.shape[:2])
+    def contains[Coordinate: (Column, np.ndarray)](self, x: Coordinate, y: Coordinate) -> Coordinate:
+        """Whether points lie inside the trapezoid or on its border."""
         depth, rise, width = self.y_near - self.y_far, self.y_near - y, self.shape.width
         between_sides = (x * depth >= self.far_left * rise) & ((width - x) * depth >= (width - self.far_right) * rise)
         return between_sides & (rise >= 0) & (rise <= depth)
 
+    def mask(self) -> np.ndarray:
+        """Which of a frame's pixels the region contains."""
+        y, x = np.indices(self.shape[:2])
+        return self.contains(x, y)
+
+
+def region_filter(points: DataFrame, region: RoadRegion) -> DataFrame:
+    """Keep the rows whose ``x`` and ``y`` lie in the region."""
+    return points.where(region.contains(F.col("x"), F.col("y")))
+
 
 def paint_positions(pixels: ColumnLike, region: RoadRegion) -> Column:
     """``y * width + x`` of every lane-paint pixel in the region, ascending."""

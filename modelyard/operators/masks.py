@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import argmax
 from modelyard.functions.columns import ColumnLike, as_column, constant
 from modelyard.functions.tensors import map_tensors
 
@@ -26,6 +27,12 @@ def mask_classes(pixels: ColumnLike, palette: Mapping[Colour, int], default: int
     return map_tensors(look_up, "array<int>", pixels)
 
 
+def best_classes(scores: ColumnLike, classes: int) -> Column:
+    """From a model's ``classes`` scores per pixel, each pixel's best class; the first on ties."""
+    starts = F.sequence(F.lit(1), F.size(scores), F.lit(classes))
+    return F.transform(starts, lambda start: argmax(F.slice(scores, start, classes)))
+
+
 def class_colours(classes: ColumnLike, colours: Sequence[Colour]) -> Column:
     """A picture in which each pixel has the colour of its class."""
     palette = constant(list(colours), "array<array<int>>")

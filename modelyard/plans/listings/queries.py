@@ -79,6 +79,13 @@ def listing_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_deals_without_text(read_table(spark, data_dir, "listings"), Output.scratch(spark))
 
 
+def listing_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictors of the model without text, ranked by their share of its gain."""
+    output = Output.scratch(spark)
+    models.predict_deals_without_text(read_table(spark, data_dir, "listings"), output)
+    return output.read_table("importances")
+
+
 def listing_deal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal probabilities for all labelled and test ads, from all their features."""
     return models.predict_deals(read_table(spark, data_dir, "listings"), Output.scratch(spark))

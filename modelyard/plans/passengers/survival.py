@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.learning.features import FEATURES, assemble_features, keep_features, training_table
+from modelyard.learning.features import FEATURES, assemble_features, feature_names, keep_features, training_table
 from modelyard.learning.forest_grid import search_forests
 from modelyard.learning.search import best_trial
 from modelyard.learning.trees import Forest, importance_table, mean_importances, select_by_importance, with_class_label
@@ -21,13 +21,8 @@ CRITERIA, DEPTHS, SIZES = ("gini", "entropy"), (4, 5, 6, 7, 8), (200, 210, 240,
 RANKING_FOREST = Forest(trees=50, depth=8, min_leaf_rows=2)
 
 
-def predict_survival(
-    passengers: DataFrame, output: Output, depths: Sequence[int] = DEPTHS, sizes: Sequence[int] = SIZES
-) -> DataFrame:
-    """Out-of-fold predictions for labelled passengers and refitted ones for test passengers, with the best setting.
-
-    Publishes ``importances``, ``best_setting`` and the test passengers' ``predictions``.
-    """
+def passenger_examples(passengers: DataFrame) -> DataFrame:
+    """Encode train and test together; gives labelled passengers with their ``fold``, and test passengers."""
     categories = [*features.CATEGORIES, "title_group"]
     encoded = features.encode(features.with_title_and_age(passengers))
     identity = ["passengerid", "split", "survived"]
@@ -36,9 +31,24 @@ def predict_survival(
     people = with_class_label(assemble_features(wide, predictors).select(*identity, FEATURES), "survived", 2)
     labelled = people.where("split = 'train' AND survived IN (0, 1)")
     folded = stratified_kfold(labelled, "passengerid", "survived", FOLDS, SEED)
-    rows = training_table(with_test_rows(folded, people), "passengerid", fits=FOLDS * len(CRITERIA))
+    return training_table(with_test_rows(folded, people), "passengerid", fits=FOLDS * len(CRITERIA))
+
+
+def rank_predictors(examples: DataFrame) -> list[tuple[str, float]]:
+    """The predictors by their importance in a forest of all labelled passengers."""
+    forest = RANKING_FOREST.classifier().fit(examples.where("role = 'valid'"))
+    return mean_importances([forest], feature_names(examples))
 
-    ranked = mean_importances([RANKING_FOREST.classifier().fit(rows.where("role = 'valid'"))], predictors)
+
+def predict_survival(
+    passengers: DataFrame, output: Output, depths: Sequence[int] = DEPTHS, sizes: Sequence[int] = SIZES
+) -> DataFrame:
+    """Out-of-fold predictions for labelled passengers and refitted ones for test passengers, with the best setting.
+
+    Publishes ``importances``, ``best_setting`` and the test passengers' ``predictions``.
+    """
+    rows = passenger_examples(passengers)
+    ranked = rank_predictors(rows)
     output.table("importances", importance_table(passengers.sparkSession, ranked))
     rows = keep_features(rows, select_by_importance(ranked))
 

@@ -98,16 +98,21 @@ def overlay_masks(files: DataFrame, shape: Shape = SHAPE) -> DataFrame:
 
 def review_sheets(files: DataFrame, output: Output, shape: Shape = SHAPE) -> DataFrame:
     """Join the n-th mask and the n-th still, in the order of their frame numbers. Publishes them as ``sheets``."""
-
-    def frames(folder: str, kind: str) -> DataFrame:
-        number = file_number("path", f"{folder}frame_", ".png")
-        usable = files.where(F.col("path").startswith(folder) & number.isNotNull() & shape.matches())
-        columns = [number.alias(f"{kind}_no"), F.col("path").alias(f"{kind}_path"), F.col("pixels").alias(kind)]
-        return materialize(usable.select(*columns))
-
-    pairs = zip_by_rank(
-        frames(MASKS, "mask"), frames(STILLS, "still"), ["mask_no", "mask_path"], ["still_no", "still_path"]
-    )
+    usable = files.where(is_png_under("street/") & shape.matches())
+    paths = materialize(usable.select("path"))
+
+    def listing(folder: str, kind: str) -> DataFrame:
+        number = file_number("path", f"{folder}frame_", ".png").alias(f"{kind}_no")
+        return paths.select(number, F.col("path").alias(f"{kind}_path")).dropna()
+
+    masks, stills = listing(MASKS, "mask"), listing(STILLS, "still")
+    pairs = materialize(zip_by_rank(masks, stills, ["mask_no", "mask_path"], ["still_no", "still_path"]))
+    # Masks without a still would all meet in one task, under the null path.
+    pairs, unpaired = pairs.where("still_path IS NOT NULL"), pairs.where("still_path IS NULL")
+    for folder, kind in ((MASKS, "mask"), (STILLS, "still")):
+        pictures = usable.where(is_png_under(folder)).selectExpr(f"path AS {kind}_path", f"pixels AS {kind}")
+        pairs = attach_columns(pairs, pictures, f"{kind}_path")
+    pairs = pairs.unionByName(unpaired, allowMissingColumns=True)
     pixels = side_by_side("mask", "still", shape).cast("array<int>").alias("pixels")
     sheets = materialize(pairs.select(F.col("position").alias("sheet_no"), "mask_path", "still_path", pixels))
     wide, name = shape._replace(width=2 * shape.width), _numbered("sheet", "sheet_no")

@@ -52,6 +52,11 @@ def file_origin() -> Column:
     return F.struct(file, block, F.monotonically_increasing_id().alias("line")).alias("origin")
 
 
+def infer_schema(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> str:
+    """A schema for ``read_csv``, guessed from one full pass over the files."""
+    return spark.read.options(**DIALECT, header="true", multiLine=multi_line).csv(path, inferSchema=True).schema.toDDL()
+
+
 def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
     return spark.read.options(**DIALECT, header="true").csv(path).columns
 

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.runtime import task_count
 from modelyard.sources.filesystem import folder_depth, make_folder
@@ -85,16 +86,13 @@ def scan_pictures(spark: SparkSession, folder: str, glob: str = "*.png", decoder
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=glob)
     # Spark would start a task for every few dozen files, however small they are.
     files = reader.format("binaryFile" if decoder else "image").load(folder).coalesce(task_count(spark))
-    if decoder is None:
-        decoded = files.select("image.*").select(F.col("origin").alias("uri"), _from_image_source().alias("picture"))
-    else:
-        decoded = files.select(F.col("_metadata.file_path").alias("uri"), _decode(decoder).alias("picture"))
+    decoded = _decode(files, decoder) if decoder else _from_image_source(files)
     below_folder = F.regexp_replace("uri", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
     path = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
     return decoded.select(path.alias("path"), F.col("picture").isNotNull().alias("readable"), "picture.*")
 
 
-def _from_image_source() -> Column:
+def _from_image_source(files: DataFrame) -> DataFrame:
     """The image source's blue-green-red bytes as a picture struct in red-green-blue order."""
 
     def reorder(data: pa.Array, channels: pa.Array) -> pa.Array:
@@ -109,23 +107,29 @@ def _from_image_source() -> Column:
 
     pixels = F.arrow_udf(reorder, "array<int>")("data", "nChannels")
     picture = F.struct("height", "width", F.col("nChannels").alias("channels"), pixels.alias("pixels"))
-    return F.when(F.col("height") > 0, picture)
+    readable = F.when(F.col("height") > 0, picture)
+    return files.select("image.*").select(F.col("origin").alias("uri"), readable.alias("picture"))
 
 
-def _decode(decoder: Decoder) -> Column:
+def _decode(files: DataFrame, decoder: Decoder) -> DataFrame:
+    """Pictures leave one at a time, because a batch of small files can decode to more than fits in memory."""
+    fields = zip(PICTURE_COLUMNS, [pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32())])
+    schema = pa.schema({"uri": pa.string(), "picture": pa.struct(fields)})
+
     def decode_one(content: bytes) -> tuple | None:
         try:
             picture = np.atleast_3d(decoder(content))
+            return *picture.shape, picture.astype(np.int32).ravel()
         except Exception:
-            # A caller's decoder may signal a broken file with any error.
+            # A caller's decoder may signal a broken file with any error, or by returning None.
             return None
-        return *picture.shape, picture.astype(np.int32).ravel()
 
-    def decode(contents: pa.Array) -> pa.Array:
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32())]
-        return pa.array(list(map(decode_one, contents.to_pylist())), pa.struct(zip(PICTURE_COLUMNS, types)))
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri, content in zip(*batch.columns):
+                yield pa.record_batch([[uri.as_py()], [decode_one(content.as_py())]], schema)
 
-    return F.arrow_udf(decode, "height int, width int, channels int, pixels array<int>")("content")
+    return files.select("_metadata.file_path", "content").mapInArrow(decode, from_arrow_schema(schema))
 
 
 def _inside(base: str, path: str) -> str:

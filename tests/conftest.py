@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # No result may depend on the time zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

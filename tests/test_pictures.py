@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from modelyard.cli import main
 from modelyard.functions.pixels import Shape
 from modelyard.operators import masks, pictures
-from modelyard.operators.lanes import fit_lanes
+from modelyard.operators.lanes import fit_lanes, region_filter
 from modelyard.plans.frames import lanes, motion
-from modelyard.plans.frames.camera import FRAME, FRAME_SCHEMA
+from modelyard.plans.frames.camera import FRAME, FRAME_SCHEMA, road_region
 from modelyard.plans.steering.models import model_inputs
 from modelyard.sources.picture_files import scan_pictures
 from tests.comparison import assert_same_rows, rows_of
@@ -179,3 +179,14 @@ def test_frames_of_another_size_from_the_command_line(spark, table, tmp_path, ou
         main([command, str(tmp_path / "frames"), output.root, "--shape", "120x160"])
     assert np.abs(np.array(output.read_table("lanes").first())[2:] - (-1, 25, 67)).max() <= 2
     assert rows_of(scan_pictures(spark, output.latest("motion")).select("height", "width")) == [(75, 126)]
+
+
+def test_each_pixel_gets_its_best_class(table):
+    scores = [1, 2, 3, 4, 5, 6, 8, 7, 9, 10, 11, 12, 13, 14, 16, 15, 17, 17]
+    classes = table([(scores,)], "scores array<int>").select(masks.best_classes("scores", 2))
+    assert classes.first()[0] == [1, 1, 1, 0, 1, 1, 1, 0, 0]
+
+
+def test_the_road_region_includes_its_corners(table):
+    corners, outside = [(0, 36), (24, 25), (40, 25), (64, 36)], [(23, 25), (41, 25), (32, 24), (32, 37), (2, 35)]
+    assert_same_rows(region_filter(table(corners + outside, "x int, y int"), road_region(FRAME)), corners)

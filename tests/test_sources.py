@@ -45,6 +45,12 @@ def test_columns_are_found_by_name_and_rows_numbered_in_file_order(spark, tmp_pa
     assert_same_rows(stacked, [(0, 30, 1, "train"), (1, 20, 0, "train"), (2, 10, None, "test")])
 
 
+def test_undeclared_types_can_be_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,unit price,note\n1,2.5,"a,b"\n')
+    inferred = delimited.read_csv(spark, str(tmp_path), delimited.infer_schema(spark, str(tmp_path)))
+    assert rows_of(inferred) == [(1, 2.5, "a,b")]
+
+
 def test_bad_lines_keep_their_raw_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,code,note\n1,5,x\n2,,x\n3,x,x\n4,70000,x\n5,99999999999,x\n6,5\n7,5,x,x\n")
     checked = delimited.read_checked_csv(spark, str(tmp_path), "id int, code int", {"code": (0, 65_535)}, keep=["id"])
