@@ -5,6 +5,7 @@ pass over the table thus makes many updates, and only the weights ever travel. T
 per-pixel and generative outputs for which MLlib has no network.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from modelyard.sources.model_store import save_weights
 
 # A matrix and a bias vector per layer, in turn.
 Weights = list[np.ndarray]
+# Copies that drift apart for longer than this average badly, so large partitions pool their batches into fewer updates.
+MAX_LOCAL_UPDATES = 250
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,9 @@ def train(
     The first column of ``examples`` is true on training rows; the others only validate. Training figures are
     means over an epoch's updates. Validation figures belong to the weights that the epoch ended with.
     """
+    pooled = math.ceil(examples.row_count / (examples.partitions * schedule.batch_size * MAX_LOCAL_UPDATES))
     for epoch in range(schedule.epochs + 1):
-        task = partial(_local_epoch, objective=objective, schedule=schedule, epoch=epoch)
+        task = partial(_local_epoch, objective=objective, schedule=schedule, epoch=epoch, pooled=pooled)
         trained, validated, *weighted = examples.sum(task, weights)
         log.append(
             (step, split, name, total / totals[0])
@@ -121,18 +125,41 @@ def train(
     return weights
 
 
+class _Adam:
+    """One task's copy of the weights, moved once per ``pooled`` batches (Kingma and Ba, 2015).
+
+    The mean gradient is not corrected for starting at zero, which warms up each epoch's first steps.
+    """
+
+    def __init__(self, start: Weights, rate: float, pooled: int):
+        self.weights, self.rate, self.pooled, self.batches = [array.copy() for array in start], rate, pooled, 0
+        self.sums, self.means, self.squares = ([np.zeros_like(array) for array in start] for _ in range(3))
+
+    def learn(self, gradients: Weights) -> None:
+        self.batches += 1
+        for total, gradient in zip(self.sums, gradients, strict=True):
+            total += gradient
+        updates, waiting = divmod(self.batches, self.pooled)
+        if waiting:
+            return
+        step = self.rate * (1 - 0.99**updates) ** 0.5
+        for array, total, mean, square in zip(self.weights, self.sums, self.means, self.squares):
+            mean += 0.1 * (total - mean)
+            square += 0.01 * (total * total - square)
+            array -= step * mean / (np.sqrt(square) + 1e-8)
+            total.fill(0)
+
+
 def _local_epoch(
-    blocks: Iterator[Block], start: Weights, objective: Objective, schedule: Schedule, epoch: int
+    blocks: Iterator[Block], start: Weights, objective: Objective, schedule: Schedule, epoch: int, pooled: int
 ) -> Block:
-    """One partition's Adam updates: row counts and figure sums for both splits, then its weights times its rows.
+    """One partition's updates: row counts and figure sums for both splits, then its weights times its rows.
 
     The pass after the last epoch only validates. Randomness is seeded by partition, so a retry repeats itself.
     """
     random = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
-    rate = schedule.learning_rate * (1 - epoch / schedule.epochs)
-    weights = [array.copy() for array in start]
-    means, squares = [np.zeros_like(array) for array in start], [np.zeros_like(array) for array in start]
-    trained, validated, updates = np.zeros(len(objective.figures) + 1), np.zeros(len(objective.figures) + 1), 0
+    local = _Adam(start, schedule.learning_rate * (1 - epoch / schedule.epochs), pooled)
+    trained, validated = np.zeros((2, len(objective.figures) + 1))
 
     def batches(rows: np.ndarray) -> list[np.ndarray]:
         return [rows[at : at + schedule.batch_size] for at in range(0, len(rows), schedule.batch_size)]
@@ -141,13 +168,8 @@ def _local_epoch(
         for rows in batches(np.flatnonzero(~is_training)):
             figures, _ = objective.evaluate(start, [column[rows] for column in columns], np.random.default_rng(rows))
             validated += len(rows) * np.array([1, *figures])
-        for rows in batches(random.permutation(np.flatnonzero(is_training))) if rate else []:
-            figures, gradients = objective.evaluate(weights, [column[rows] for column in columns], random)
+        for rows in batches(random.permutation(np.flatnonzero(is_training))) if local.rate else []:
+            figures, gradients = objective.evaluate(local.weights, [column[rows] for column in columns], random)
             trained += len(rows) * np.array([1, *figures])
-            updates += 1
-            step = rate * (1 - 0.99**updates) ** 0.5
-            for array, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient * gradient - square)
-                array -= step * mean / (np.sqrt(square) + 1e-8)
-    return [trained, validated, *[array * np.float32(trained[0]) for array in weights if rate]]
+            local.learn(gradients)
+    return [trained, validated, *[array * np.float32(trained[0]) for array in local.weights if local.rate]]

@@ -34,7 +34,7 @@ class Boosting:
     row_share: float = 1.0
     column_share: float = 1.0
     bins: int = 32
-    tolerance: float = 0.02
+    tolerance: float = 0.01
     seed: int = 0
 
     def regressor(self, validation: str | None = None) -> GBTRegressor:
