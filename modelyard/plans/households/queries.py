@@ -6,6 +6,7 @@ from modelyard.operators.encoding import balanced_weights
 from modelyard.operators.profiling import target_correlation
 from modelyard.operators.splits import stratified_split
 from modelyard.plans.households import features, poverty
+from modelyard.runtime import spread
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def household_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty columns most positively and the twenty most negatively correlated with the poverty level."""
-    return target_correlation(_members(spark, data_dir).where("split = 'train'"), "target")
+    return target_correlation(spread(_members(spark, data_dir).where("split = 'train'")), "target")
 
 
 def household_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

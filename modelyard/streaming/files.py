@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from modelyard.sources.filesystem import make_folder
+from modelyard.streaming.batches import BatchLog
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -36,22 +36,17 @@ class StreamFolder:
     def append(self, stream: DataFrame) -> DataFrame:
         """Add the stream's rows to the sink and return all of the sink. Its commit log hides unfinished batches."""
         self.run(stream.writeStream.format("parquet").option("path", f"{self.root}/rows"))
-        return self._read_rows(stream.schema)
+        return self.spark.read.schema(stream.schema).parquet(f"{self.root}/rows")
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a streaming aggregate's latest row per key in a table, and return that table.
-
-        A batch appends only the rows that it changed, stamped with its number, and reading takes each key's
-        highest stamp. A repeated batch appends the same rows again, which changes nothing.
-        """
+        """Keep a streaming aggregate's latest row per key in a table, and return that table."""
+        table = self.batch_log(StructType([*aggregate.schema]).add("batch_no", "long"), keys, "batch_no")
 
         def write_changes(changes: DataFrame, batch_no: int) -> None:
-            changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{self.root}/rows", "append")
+            table.publish(batch_no, changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
         self.run(aggregate.writeStream.outputMode("update").foreachBatch(write_changes))
-        changes = self._read_rows(StructType([*aggregate.schema]).add("batch_no", "long"))
-        values = [F.max_by(name, "batch_no").alias(name) for name in aggregate.columns if name not in keys]
-        return changes.groupBy(*keys).agg(*values)
+        return table.state().drop("batch_no")
 
-    def _read_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(make_folder(self.spark, f"{self.root}/rows"))
+    def batch_log(self, schema: StructType, keys: Sequence[str], order: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/batches", schema, keys, order)

@@ -7,20 +7,16 @@ goes through the ordinary operators, which split hot keys.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import OrderedGroups
 from modelyard.operators.sequences import consecutive_pairs, ewma
-from modelyard.runtime import materialize, small_table, together
-from modelyard.sources.filesystem import list_names
-from modelyard.sources.versions import find_latest, latest, new_version
+from modelyard.runtime import materialize, small_table
 from modelyard.streaming.files import StreamFolder
 
-# Batches store only the last rows that they changed. Every so many batches, all of them are stored afresh.
-SNAPSHOT_EVERY = 16
 CARRIED = "_from_state"
 
 
@@ -43,7 +39,7 @@ def stream_pairs(
         rows = rows.drop(CARRIED)
         return describe(consecutive_pairs(rows, keys, [order])), rows
 
-    no_rows = _read(folder.spark, [], stream.schema)
+    no_rows = small_table(folder.spark, [], stream.schema.toDDL())
     result_schema = describe(no_rows.withColumn("previous", F.struct(*no_rows.drop(*keys).columns))).schema
     return _run_with_last_rows(stream, keys, order, step, result_schema, folder)
 
@@ -83,40 +79,18 @@ def _run_with_last_rows(
     result_schema: StructType,
     folder: StreamFolder,
 ) -> DataFrame:
-    """Run ``step`` on each batch with its keys' last rows. It gives the results and the rows to remember.
-
-    A batch publishes its results and its state together as one version, so a batch that is repeated after a
-    stop is either skipped or redone from the same state.
-    """
-    spark, batches, schema = folder.spark, f"{folder.root}/batches", stream.schema
-
-    def last_rows(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), order).alias("last")).select("last.*")
+    """Run ``step`` on each batch with its keys' last rows. It gives the results and the rows to remember."""
+    log = folder.batch_log(stream.schema, keys, order)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        if find_latest(spark, f"{batches}/{batch_no}"):
-            return
-        since_snapshot = range(max(batch_no - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, batch_no)
-        parts = [f"{latest(spark, f'{batches}/{earlier}')}/state" for earlier in since_snapshot]
-        state = _read(batch.sparkSession, parts, schema)
         active = batch.select(F.struct(*keys).alias("_key")).distinct()
-        carried = last_rows(state.join(active, F.struct(*keys) == F.col("_key"), "left_semi"))
+        carried = log.last_rows(log.changes_before(batch_no).join(active, F.struct(*keys) == F.col("_key"), "semi"))
         rows = batch.withColumn(CARRIED, F.lit(False)).unionByName(carried.withColumn(CARRIED, F.lit(True)))
-
         results, remembered = step(materialize(rows))
-        remembered = remembered.select(*schema.names)
-        if batch_no % SNAPSHOT_EVERY == 0:
-            remembered = remembered.union(state)
-        with new_version(spark, f"{batches}/{batch_no}") as version:
-            together(
-                spark,
-                lambda: results.write.parquet(f"{version}/rows"),
-                lambda: last_rows(remembered).write.parquet(f"{version}/state"),
-            )
+        log.publish(batch_no, log.last_rows(remembered), results)
 
     folder.run(stream.writeStream.foreachBatch(process))
-    versions = [find_latest(spark, f"{batches}/{name}") for name in list_names(spark, batches)]
-    return _read(spark, [f"{version}/rows" for version in versions if version], result_schema)
+    return log.results(result_schema)
 
 
 def _without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -124,7 +98,3 @@ def _without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFr
     carried, arrived = rows.where(CARRIED), rows.where(~F.col(CARRIED)).dropDuplicates([*keys, order])
     checked = join_lookup(arrived, carried.select(*keys, F.col(order).alias("_known")), keys)
     return checked.where(F.col("_known").isNull() | (F.col(order) > F.col("_known"))).drop("_known").union(carried)
-
-
-def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema.toDDL())

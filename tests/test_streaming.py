@@ -13,7 +13,7 @@ from modelyard.plans.frames.camera import FRAME, FRAME_SCHEMA
 from modelyard.plans.frames.lanes import emit_lane_paint
 from modelyard.plans.frames.motion import emit_frame_changes
 from modelyard.plans.steering.logs import LOG_SCHEMA, emit_smoothed_angles
-from modelyard.streaming import sequences
+from modelyard.streaming import batches
 from tests.comparison import assert_same_rows
 
 START = datetime(2024, 1, 31, 23, 59)
@@ -41,14 +41,22 @@ def click(row_no: int, ip: int, seconds: float) -> tuple:
     return row_no, ip, 1, 1, 1, 1, START + timedelta(seconds=seconds), None, None
 
 
-def test_hour_counts_take_late_clicks_and_no_batch_twice(replay):
+def test_a_stream_without_arrivals_has_an_empty_sink(spark, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    for job in (maintain_hour_counts, emit_next_gaps, emit_lane_paint):
+        assert job(spark, str(tmp_path / "arrivals"), str(tmp_path / job.__name__)).count() == 0
+
+
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_hour_counts_take_late_clicks_and_no_batch_twice(replay, monkeypatch, snapshot_every):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", snapshot_every)
     deliveries = [[click(1, 7, 0), click(2, 7, 0)], [click(3, 7, 90), click(4, 8, 90)], [click(5, 7, -30)]]
     counts = Counter((ip, time.day, time.hour) for rows in deliveries for _, ip, *_, time, _, _ in rows)
     assert_same_rows(replay(maintain_hour_counts, CLICK_SCHEMA, deliveries), [(*key, n) for key, n in counts.items()])
 
 
 def test_gaps_reach_back_through_snapshots_of_the_state(replay, monkeypatch):
-    monkeypatch.setattr(sequences, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
     deliveries = [
         [click(1, 7, 0.9), click(2, 8, 5)],
         [click(3, 8, 5), click(4, 9, 6)],
@@ -93,3 +101,11 @@ def test_lane_paint_is_written_once_per_frame(replay):
     deliveries = [[(1, 0, painted), (1, 1, dark)], [(1, 0, painted), (2, 0, painted), (2, 1, painted[:-1])]]
     positions = [25 * 64 + 40, 36 * 64]
     assert_same_rows(replay(emit_lane_paint, FRAME_SCHEMA, deliveries), [(1, 0, 2, positions), (2, 0, 2, positions)])
+
+
+def test_one_run_can_work_off_a_backlog_in_several_batches(spark, table, tmp_path):
+    for row_no in range(3):
+        table([click(row_no, 7, row_no**2)], CLICK_SCHEMA).write.parquet(str(tmp_path / "arrivals"), "append")
+    gaps = emit_next_gaps(spark, str(tmp_path / "arrivals"), str(tmp_path / "output"), max_files=1)
+    assert_same_rows(gaps, [(0, 1, 1), (1, 2, 3)])
+    assert len(list((tmp_path / "output" / "batches").iterdir())) == 3
