@@ -14,9 +14,7 @@ import numpy as np
 
 from modelyard.llm.text_features import SparseRows
 
-MAX_STEPS, REMEMBERED_STEPS, TOLERANCE = 300, 10, 1e-5
-# Each feature is taken to occur in this many more rows, spread evenly over the grades.
-PRIOR_ROWS = 20
+MAX_STEPS, REMEMBERED_STEPS, TOLERANCE = 200, 10, 1e-5
 
 
 @dataclass(frozen=True)
@@ -28,13 +26,14 @@ class OrdinalModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
-        """Maximise the likelihood less a ridge penalty, which is lighter on features that tell the grades apart."""
+    def fit(cls, rows: SparseRows, ratings: np.ndarray, scales: np.ndarray) -> OrdinalModel:
+        """The likeliest model under a normal prior on each weight, whose standard deviations are ``scales``."""
         grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
-        steps = len(grades) - 1
+        steps, width = len(grades) - 1, len(scales)
         if steps < 1:
             return cls(grades, np.empty(0), np.zeros(width))
-        scales = _relevance(rows, levels, width)
+        used = np.flatnonzero(scales)
+        rows, scales = rows.with_columns(used, width), scales[used]
 
         def unpack(point: np.ndarray) -> OrdinalModel:
             """The point holds the first threshold, the logarithms of the gaps to the next ones, and the weights."""
@@ -44,13 +43,14 @@ class OrdinalModel:
             model, free = unpack(point), point[steps:]
             loss, by_score, by_threshold = _likelihood(rows.times(model.weights), levels, model.thresholds)
             by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.exp(point[1:steps])]
-            by_weight = scales * rows.column_sums(by_score, width) + penalty * free
-            return loss + penalty * (free @ free) / 2, np.concatenate([by_gap, by_weight])
+            by_weight = scales * rows.column_sums(by_score, len(used)) + free
+            return loss + _dot(free, free) / 2, np.concatenate([by_gap, by_weight])
 
         below = np.cumsum(counts)[:-1]
         base_rates = np.log(below / (len(levels) - below))
-        start = np.concatenate([base_rates[:1], np.log(np.diff(base_rates)), np.zeros(width)])
-        return unpack(_minimise(loss_and_gradient, start))
+        start = np.concatenate([base_rates[:1], np.log(np.diff(base_rates)), np.zeros(len(used))])
+        fitted = unpack(_minimise(loss_and_gradient, start))
+        return cls(grades, fitted.thresholds, np.bincount(used, fitted.weights, width))
 
     def chances(self, rows: SparseRows) -> np.ndarray:
         """For each row and grade, the chance of that grade or a higher one."""
@@ -66,29 +66,20 @@ def _likelihood(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray)
     under, over, gaps = edges[levels] - scores, scores - edges[levels + 1], np.diff(edges)[levels]
     loss = (np.logaddexp(0, under) + np.logaddexp(0, over) - np.log(-np.expm1(-gaps))).sum()
     by_lower, by_upper, by_gap = _sigmoid(under), _sigmoid(over), np.exp(-gaps) / -np.expm1(-gaps)
-    by_edge = np.bincount(levels, by_lower + by_gap, len(edges)) - np.bincount(levels + 1, by_upper + by_gap, len(edges))
+    by_edge = np.bincount(levels, by_lower + by_gap, len(edges))
+    by_edge -= np.bincount(levels + 1, by_upper + by_gap, len(edges))
     return loss, by_upper - by_lower, by_edge[1:-1]
 
 
-def _relevance(rows: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
-    """The largest log ratio of a feature's smoothed means above and below any step.
-
-    Scaling by it, after Wang and Manning (2012), lets a few telling words outweigh thousands of incidental ones.
-    """
-    totals = rows.column_sums(np.ones(len(levels)), width)
-    prior = PRIOR_ROWS * float(rows.values.mean()) / len(levels)
-    ratios = []
-    for step in range(1, levels.max() + 1):
-        is_above = levels >= step
-        above = rows.column_sums(is_above, width)
-        ratios.append(np.log((above / is_above.sum() + prior) / (np.maximum(totals - above, 0) / (~is_above).sum() + prior)))
-    return np.abs(ratios).max(axis=0)
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Without BLAS, whose threads wait for each other far longer than this takes on a machine that runs tasks."""
+    return np.einsum("i,i", one, other)
+
+
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     loss, gradient = objective(point)
@@ -96,12 +87,12 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     for _ in range(MAX_STEPS):
         move = -_newton_direction(gradient, history)
         with np.errstate(all="ignore"):
-            while not (trial := objective(point + move))[0] <= loss + 1e-4 * (gradient @ move):
+            while not (trial := objective(point + move))[0] <= loss + 1e-4 * _dot(gradient, move):
                 move /= 2
         gain, turn = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = point + move, trial
-        if turn @ move > 0:
-            history.append((move, turn, turn @ move))
+        if (curvature := _dot(turn, move)) > 0:
+            history.append((move, turn, curvature))
         if gain <= TOLERANCE * loss:
             break
     return point
@@ -109,13 +100,13 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 
 def _newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, _dot(gradient, gradient) ** 0.5)
     direction, shares = gradient.copy(), []
     for move, turn, curvature in reversed(history):
-        shares.append(move @ direction / curvature)
+        shares.append(_dot(move, direction) / curvature)
         direction -= shares[-1] * turn
     _, turn, curvature = history[-1]
-    direction *= curvature / (turn @ turn)
+    direction *= curvature / _dot(turn, turn)
     for (move, turn, curvature), share in zip(history, reversed(shares)):
-        direction += (share - turn @ direction / curvature) * move
+        direction += (share - _dot(turn, direction) / curvature) * move
     return direction

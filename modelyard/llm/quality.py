@@ -1,5 +1,7 @@
 """Grade documents by ordinal regression on hashed text, and select those that are likely to be good enough."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,9 +10,12 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.batches import map_column, per_worker, text_of, with_fields
 from modelyard.llm.ordinal import OrdinalModel
-from modelyard.llm.text_features import FEATURES_TYPE, WIDTH, SparseRows, text_features
+from modelyard.llm.text_features import FEATURES_TYPE, STYLE_COLUMNS, WIDTH, SparseRows, text_features
 
-CLEAN = 2
+CLEAN, LIKELY = 2, 0.75
+# A word is taken to occur in this many more texts, spread evenly over the grades, and needs as many real ones.
+PRIOR_TEXTS = 3
+LEAST_RELEVANCE = 0.02
 VERDICT_TYPE = "struct<expected_grade:double,tail_probability:double,kept:boolean>"
 
 
@@ -34,19 +39,19 @@ def fit_quality_model(
     that are broadcast and the feature rows that the fit holds in memory. Ratings without a grade or a text are left
     out. Of several ratings for one id the lowest counts, and of several texts the first in sort order.
     """
-    grades = ratings.select(id_column, F.col("grade").cast("double")).toDF("id", "grade").dropna()
-    lowest = grades.groupBy("id").agg(F.min("grade").alias("grade"))
+    rated = ratings.select(id_column, F.col("grade").cast("double")).toDF("id", "grade").dropna()
+    lowest = rated.groupBy("id").agg(F.min("grade").alias("grade"))
     drawn = lowest.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_examples)
     texts = documents.select(id_column, text).toDF("id", "text").dropna().join(F.broadcast(drawn), "id")
     examples = texts.groupBy("id", "grade").agg(F.min("text").alias("text"))
     featured = examples.select("id", "grade", map_column(_features, FEATURES_TYPE, text_of("text")).alias("features"))
     sample = featured.toArrow().sort_by("id")
-    rows = SparseRows.from_arrow(sample["features"].combine_chunks())
-    return OrdinalModel.fit(rows, sample["grade"].to_numpy(), WIDTH, penalty)
+    rows, grades = SparseRows.from_arrow(sample["features"].combine_chunks()), sample["grade"].to_numpy()
+    return OrdinalModel.fit(rows, grades, _relevance(rows, grades) / penalty**0.5)
 
 
 def grade_documents(
-    df: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_probability: float = 0.5, text: str = "text"
+    df: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_probability: float = LIKELY, text: str = "text"
 ) -> DataFrame:
     """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and whether that gets it ``kept``.
 
@@ -58,7 +63,7 @@ def grade_documents(
 
 
 def select_documents(
-    df: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_probability: float = 0.5, text: str = "text"
+    df: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_probability: float = LIKELY, text: str = "text"
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with their columns as they are."""
     return df.where(_verdict(df.sparkSession, model, min_grade, min_probability, text)["kept"])
@@ -68,6 +73,21 @@ def _features(texts: pa.Array) -> pa.Array:
     return text_features(texts).to_arrow()
 
 
+def _relevance(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
+    """How far each weight may stray from 0: for a word, by the log ratio of its frequency above and below a grade.
+
+    Such scaling, after Wang and Manning (2012), lets a few telling words outweigh thousands of incidental ones.
+    """
+    holders, relevance = replace(rows, values=np.ones_like(rows.values)), np.zeros(WIDTH)
+    for grade in np.unique(grades)[1:]:
+        share = np.mean(grades >= grade)
+        above, below = (holders.column_sums(side, WIDTH) for side in (grades >= grade, grades < grade))
+        log_ratio = np.log((above / share + PRIOR_TEXTS) / (below / (1 - share) + PRIOR_TEXTS))
+        relevance = np.maximum(relevance, 4 * share * (1 - share) * log_ratio**2 * (above + below >= PRIOR_TEXTS))
+    relevance[:STYLE_COLUMNS] = 1
+    return np.where(relevance >= LEAST_RELEVANCE, relevance, 0)
+
+
 def _verdict(spark: SparkSession, model: OrdinalModel, min_grade: float, min_probability: float, text: str) -> Column:
     shared, grades = per_worker(spark, lambda: model), model.grades
 
@@ -78,7 +98,8 @@ def _verdict(spark: SparkSession, model: OrdinalModel, min_grade: float, min_pro
             chances = shared().chances(text_features(texts))
             expected = np.where(is_blank, grades[0], chances @ np.diff(grades, prepend=0))
             tail = np.where(is_blank, 0.0, chances[:, grades >= min_grade].max(axis=1, initial=0))
-        columns = [pa.array(values, from_pandas=True) for values in (expected, tail, ~is_blank & ~(tail < min_probability))]
+        kept = ~is_blank & ~(tail < min_probability)
+        columns = [pa.array(values, from_pandas=True) for values in (expected, tail, kept)]
         return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability", "kept"])
 
     return map_column(judge, VERDICT_TYPE, text_of(text))

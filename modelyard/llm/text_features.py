@@ -22,7 +22,7 @@ WIDTH = STYLE_COLUMNS + WORD_BUCKETS
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix whose row i has the entries from ``bounds[i]`` to ``bounds[i + 1]``. No row is without entries."""
+    """A matrix whose row i has the entries from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     bounds: np.ndarray
     columns: np.ndarray
@@ -37,8 +37,16 @@ class SparseRows:
         entries = pa.StructArray.from_arrays([self.columns.astype(np.int32), self.values], ["column", "value"])
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), entries)
 
+    def with_columns(self, kept: np.ndarray, width: int) -> SparseRows:
+        """The matrix of only the ``kept`` columns, numbered anew."""
+        numbers = np.full(width, -1, np.int32)
+        numbers[kept] = np.arange(len(kept))
+        entries = np.flatnonzero(numbers[self.columns] >= 0)
+        return SparseRows(np.searchsorted(entries, self.bounds), numbers[self.columns[entries]], self.values[entries])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.columns] * self.values, self.bounds[:-1])
+        sums = np.add.reduceat(np.append(weights.take(self.columns) * self.values, 0), self.bounds[:-1])
+        return np.where(np.diff(self.bounds) > 0, sums, 0)
 
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.bounds)) * self.values, width)

@@ -16,7 +16,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     values, weights, thresholds = draw.random((20_000, 3)), [4.0, -3.0, 1.0], [-1.0, 0.5, 3.0]
     grades = np.searchsorted(thresholds, values @ weights + draw.logistic(size=len(values)))
     rows = SparseRows(np.arange(0, values.size + 1, 3), np.tile(np.arange(3), len(values)), values.ravel())
-    model = OrdinalModel.fit(rows, 10.0 * grades, width=3, penalty=1e-4)
+    model = OrdinalModel.fit(rows, 10.0 * grades, scales=np.full(3, 5.0))
     assert model.grades.tolist() == [0, 10, 20, 30]
     assert [*model.weights, *model.thresholds] == pytest.approx(weights + thresholds, abs=0.15)
     assert (np.diff(model.chances(rows), axis=1) < 0).all()
@@ -28,8 +28,8 @@ def test_held_out_documents_are_graded_rightly(spark, data_root, scale, least_ca
     ratings = grades_from_flags(read_table(spark, str(data_root / scale), "labels"))
     model = fit_quality_model(documents, ratings.where("doc_id % 4 > 0"))
     held_out = documents.join(ratings.where("doc_id % 4 = 0"), "doc_id")
-    grade, expected, kept = np.array(rows_of(grade_documents(held_out, model).select("grade", "expected_grade", "kept"))).T
-    print(kept[grade == CLEAN].mean(), 1 - kept[grade < CLEAN].mean(), np.abs(expected - grade).mean())
+    graded = grade_documents(held_out, model).select("grade", "expected_grade", "kept")
+    grade, expected, kept = np.array(rows_of(graded)).T
     assert kept[grade == CLEAN].mean() >= 0.97
     assert 1 - kept[grade < CLEAN].mean() >= least_caught
     assert np.abs(expected - grade).mean() < 0.15
