@@ -17,7 +17,7 @@ from modelyard.sources.tables import read_table
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than junk or toxic. Null and blank texts go."""
+    """Keep the documents that are likely to be neither junk nor toxic. Null and blank texts go."""
     model = fit_quality_model(docs, grades_from_flags(read_table(spark, sf_dir, "labels")))
     return select_documents(spread(docs), model)
 
@@ -28,7 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, plain or encoded, and bring ``n_chars`` up to date. All rows stay, and null texts stay null."""
+    """Mask every secret, plain or encoded, and bring ``n_chars`` up to date. All rows stay; null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
