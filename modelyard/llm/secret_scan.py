@@ -35,18 +35,17 @@ RULES = (
 )
 OPAQUE = "opaque"
 KINDS = (*[rule.kind for rule in RULES], OPAQUE)
-SECRETS_TYPE = "array<struct<kind:string,start:int,end:int,value_start:int,encodings:array<string>>>"
+SECRETS_TYPE = "array<struct<kind:string,start:int,end:int,encodings:array<string>>>"
 
 _WORTH_A_LOOK = "|".join(pattern.pattern for pattern in [*[rule.pattern for rule in RULES], *OUTER_ENCODINGS])
 
 
 class Secret(NamedTuple):
-    """A finding in code points of the original text, end exclusive. Its name, if any, ends at ``value_start``."""
+    """Where the secret itself lies, without any name, in code points of the original text and end exclusive."""
 
     kind: str
     start: int
     end: int
-    value_start: int
     encodings: list[str]
 
 
@@ -61,7 +60,7 @@ def scan_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> Da
 
 
 def redact_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """Replace the value of every secret in ``text`` by ``mask``; overlapping ones share a mask.
+    """Replace every secret in ``text`` by ``mask``; overlapping ones share a mask.
 
     All rows and other columns stay as they are, and so do texts without secrets, null and empty ones included.
     """
@@ -80,18 +79,16 @@ def find_secrets(text: str) -> list[Secret]:
 
 def _scan_layer(layer: Layer) -> Iterator[Secret]:
     if layer.is_opaque:
-        start, end = layer.locate(0, len(layer.content))
-        yield Secret(OPAQUE, start, end, start, layer.encodings())
+        yield Secret(OPAQUE, *layer.locate(0, len(layer.content)), layer.encodings())
     for rule in RULES:
         for match in rule.pattern.finditer(layer.content):
             if len(match[1]) >= rule.shortest:
-                value_start, _ = layer.locate(*match.span(1))
-                yield Secret(rule.kind, *layer.locate(*match.span()), value_start, layer.encodings())
+                yield Secret(rule.kind, *layer.locate(*match.span(1)), layer.encodings())
 
 
 def _redact(text: str, mask: str) -> str | None:
     pieces, done = [], 0
-    for start, end in sorted((secret.value_start, secret.end) for secret in find_secrets(text)):
+    for _, start, end, _ in find_secrets(text):
         if start >= done:
             pieces += text[done:start], mask
         done = max(done, end)
