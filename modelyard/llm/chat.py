@@ -124,11 +124,13 @@ def format_chats(
     text = F.concat(head, "body", F.lit(TURN_END + "\n"))
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "body", "held")
     offset = F.sum(F.length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length(text)
-    placed = rendered.withColumns({"offset": offset, "run": F.floor((F.row_number().over(in_order) - 1) / segment_turns)})
+    run = F.floor((F.row_number().over(in_order) - 1) / segment_turns)
+    placed = rendered.withColumns({"offset": offset, "run": run})
 
     body_start = F.col("offset") + F.length(head)
     span = F.struct(body_start.alias("start"), (body_start + F.length("body")).alias("end"))
-    turn = F.struct("offset", text.alias("text"), F.when(F.col("role").isin(*learned_roles), span).alias("loss"), "held")
+    loss = F.when(F.col("role").isin(*learned_roles), span)
+    turn = F.struct("offset", text.alias("text"), loss.alias("loss"), "held")
     segments = placed.groupBy("conv_id", "stretch", "run").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.min("offset").alias("origin")
     )

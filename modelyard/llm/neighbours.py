@@ -50,8 +50,8 @@ def nearest_neighbours(
     spark, load = corpus.sparkSession, [F.count("*"), F.zeroifnull(F.sum(F.array_size(vector) + projections))]
     (_, row_values), (query_count, query_values) = together(spark, corpus.agg(*load).first, queries.agg(*load).first)
     shards = max(1, math.ceil(row_values / VALUES_PER_SHARD))
-    to_fill_cores = min(math.ceil(2 * spark.sparkContext.defaultParallelism / shards), query_count // MIN_QUERIES_PER_TASK)
-    blocks = max(1, math.ceil(query_values / VALUES_PER_SHARD), to_fill_cores)
+    to_fill_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
+    blocks = max(1, math.ceil(query_values / VALUES_PER_SHARD), min(to_fill_cores, query_count // MIN_QUERIES_PER_TASK))
 
     def own(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")

@@ -71,7 +71,7 @@ def pack_documents(
 
 
 def best_fit(sizes: Sequence[int], marks: Sequence[int], capacity: int) -> list[tuple[int, int]]:
-    """The bin and offset of each item in turn: the tightest bin that has none of its ``marks``, the oldest of equals."""
+    """The bin and offset of each item in turn: the tightest bin without its ``marks``, the oldest of equals."""
     open_bins, bin_count, places = [], 0, []
     for size, mark in zip(sizes, marks, strict=True):
         at = bisect_left(open_bins, (size,))

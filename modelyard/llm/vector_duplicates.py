@@ -98,7 +98,7 @@ def near_duplicate_vectors(
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.size("vector"), "vector").alias("low"))
     rows = rows.withColumn("digest", F.when(F.col("id").isNotNull() & has_direction(F.col("vector")), digest))
     copies = rows.where("digest IS NOT NULL").groupBy("digest")
-    distinct = stash(copies.agg(F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies")))
+    distinct = stash(copies.agg(F.min("id"), F.first("vector"), F.count("*")).toDF("digest", "id", "vector", "copies"))
 
     items = distinct.select("id", F.col("vector").alias("item"))
     components = confirmed_components(_candidate_cells(distinct, passes), items, passes.are_linked)

@@ -40,7 +40,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``length`` hashed words, sorted. Fewer words make one shingle, and none make none."""
+    """Each text's distinct runs of ``length`` hashed words, sorted. Fewer words, if any, make one shingle."""
     shingles, counts = hashes.copy(), np.diff(bounds)
     words_left = np.repeat(bounds[1:], counts) - np.arange(len(hashes))
     for ahead in range(1, length):

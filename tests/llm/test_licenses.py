@@ -15,13 +15,15 @@ NOTHING = ([], None, False)
 def test_variants_match_and_changed_clauses_do_not(table):
     british = MIT.replace("sublicense", "sub-licence").replace('"', "”").replace("HOLDERS", "OWNERS")
     commented = textwrap.indent(textwrap.fill(british.upper(), 50), " * ")
+    bulleted = re.sub(r"\d\.", "*", BSD)
+    header = textwrap.indent(WORDINGS["Apache-2.0"][0], "# ", lambda _: True)
     cases = [
         (f"The MIT Licence\r\n\r\n * Copyright © 2031 Nobody Ltd\r\n{commented}", (["MIT"], "permissive", True)),
-        ("(c) 1999 A. Person. All rights reserved.\n" + re.sub(r"\d\.", "*", BSD), (["BSD-3-Clause"], "permissive", True)),
+        ("(c) 1999 A. Person. All rights reserved.\n" + bulleted, (["BSD-3-Clause"], "permissive", True)),
         (MIT.replace("free of charge", "for a fee"), NOTHING),
         (MIT + "It shall be used for good.", NOTHING),
         ("This is not released under the MIT License.", NOTHING),
-        (textwrap.indent(WORDINGS["Apache-2.0"][0], "# ", lambda _: True) + "\nx = 1", (["Apache-2.0"], "permissive", False)),
+        (header + "\nx = 1", (["Apache-2.0"], "permissive", False)),
         ("Copyright 2020 Nobody. Licensed under the MIT License.\nint x;", (["MIT"], "permissive", False)),
         ("// SPDX-License-Identifier: GPL-2.0-only\nLicense: MIT", (["GPL-2.0", "MIT"], "copyleft", False)),
         ("word " * 300_000 + "\nALL RIGHTS RESERVED!!", ([PROPRIETARY], "proprietary", False)),

@@ -36,7 +36,7 @@ def test_held_out_documents_are_graded_rightly(spark, data_root, scale, least_ca
 
 
 def test_odd_rows_a_bounded_sample_and_clashing_columns(table):
-    documents = table([*[(at, STYLES[at % 3]) for at in range(90)], (0, STYLES[0]), (90, None)], "doc_id int, text string")
+    documents = table([*enumerate(STYLES * 30), (0, STYLES[0]), (90, None)], "doc_id int, text string")
     odd_ratings = [(0, 5), (1, None), (None, 5), (90, 9), (999, 9)]
     ratings = table([(at, 1 + 2 * (at % 3)) for at in range(90)] + odd_ratings, "doc_id int, grade int")
     model = fit_quality_model(documents.selectExpr("*", "1 id", "2 grade"), ratings, max_examples=60)
