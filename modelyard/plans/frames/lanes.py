@@ -9,7 +9,7 @@ from modelyard.operators.lanes import draw_lanes, edge_points, fit_lanes, line_s
 from modelyard.plans.frames.camera import FRAME, FRAME_KEY, FRAME_SCHEMA, complete_frames, frame_file, road_region
 from modelyard.runtime import materialize
 from modelyard.sources.output import Output
-from modelyard.streaming.files import StreamFolder, arriving_files
+from modelyard.streaming.files import StreamFolder, arriving_files, first_copies
 
 
 def edge_table(frames: DataFrame, shape: Shape = FRAME) -> DataFrame:
@@ -70,4 +70,4 @@ def emit_lane_paint(
     frames = complete_frames(arriving_files(spark, arrivals, FRAME_SCHEMA, max_files), shape)
     paint = frames.select(*FRAME_KEY, paint_positions("pixels", road_region(shape)).alias("positions"))
     painted = paint.select(*FRAME_KEY, F.size("positions").alias("paint_count"), "positions").where("paint_count > 0")
-    return StreamFolder(spark, output_dir, interval).append(painted.dropDuplicates(FRAME_KEY))
+    return StreamFolder(spark, output_dir, interval).append(first_copies(painted, FRAME_KEY))

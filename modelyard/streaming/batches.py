@@ -1,25 +1,30 @@
 """What each batch of a stream has published: its result rows and its changes to a keyed state table."""
 
-from collections.abc import Iterable, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.runtime import concurrently, small_table
-from modelyard.sources.filesystem import list_names
+from modelyard.runtime import concurrently, small_table, task_count
+from modelyard.sources.filesystem import list_names, read_bytes, write_bytes
 from modelyard.sources.versions import find_latest, latest, new_version
 
-# Batches store only the state rows that they changed. Every so many batches, all of them are stored afresh, so
-# that reading the state never goes further back than that.
-SNAPSHOT_EVERY = 16
+BUCKET = "state_bucket"
+# A bucket that this many batches have changed is stored afresh, so that reading it never goes further back.
+COMPACT_AFTER = 16
 
 
 @dataclass(frozen=True)
 class BatchLog:
     """The state holds one row of ``schema`` per ``keys``: the one that is last by ``order``.
 
+    Keys are hashed to buckets, one per task of the stream's first run. A batch reads only the buckets of its own keys
+    and stores only the rows that it changed, with a layout that lists the folders of every bucket.
+
     A batch publishes its results and its state together as one version. A batch that is repeated after a stop
     starts from the same state again, and its new version replaces the old.
     """
@@ -32,36 +37,67 @@ class BatchLog:
 
     def publish(self, batch_no: int, changes: DataFrame, results: DataFrame | None = None) -> None:
         """Upsert ``changes``, which hold one row per key, into the state."""
-        if batch_no > 0 and batch_no % SNAPSHOT_EVERY == 0:
-            changes = self.last_rows(changes.unionByName(self.changes_before(batch_no)))
-        tables = {"state": changes} | ({} if results is None else {"rows": results})
+        layout = self._layout_before(batch_no)
+        crowded = [part for parts in layout if len(parts) >= COMPACT_AFTER for part in parts]
+        if crowded:
+            changes = self.last_rows(changes.unionByName(self._read_state(crowded)))
+        bucketed = changes.withColumn(BUCKET, self._bucket(layout)).repartitionById(len(layout), BUCKET)
+        writers = {"state": bucketed.write.partitionBy(BUCKET)} | ({} if results is None else {"rows": results.write})
+
         with new_version(self.spark, f"{self.root}/{batch_no}") as folder:
-            concurrently(self.spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+            concurrently(self.spark, lambda name: writers[name].parquet(f"{folder}/{name}"), writers)
+            layout = [parts if len(parts) < COMPACT_AFTER else [] for parts in layout]
+            for name in list_names(self.spark, f"{folder}/state"):
+                if name.startswith(f"{BUCKET}="):
+                    layout[int(name.partition("=")[2])].append(f"{folder.removeprefix(self.root)}/state/{name}")
+            write_bytes(self.spark, f"{folder}/layout.json", json.dumps(layout).encode())
 
-    def changes_before(self, batch_no: int) -> DataFrame:
-        """Rows whose ``last_rows`` are the state in which a batch starts."""
-        snapshot = max(batch_no - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        return self._read("state", range(snapshot, batch_no), self.schema)
+    def state_of(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """The state in which a batch finds the keys of some rows."""
+        layout, key = self._layout_before(batch_no), F.struct(*self.keys)
+        buckets = rows.select(self._bucket(layout)).distinct().collect()
+        stored = self._read_state([part for (bucket,) in buckets for part in layout[bucket]])
+        return self.last_rows(stored.join(rows.select(key.alias("_key")).distinct(), key == F.col("_key"), "semi"))
 
     def last_rows(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, self.order).alias(name) for name in self.schema.names if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*values).select(*self.schema.names)
 
     def state(self) -> DataFrame:
-        """The state after the last published batch."""
-        return self.last_rows(self.changes_before(self._published()))
+        """The whole state after the last published batch."""
+        layout = self._layout_before(self._published())
+        return self.last_rows(self._read_state([part for parts in layout for part in parts]))
 
     def results(self, schema: StructType) -> DataFrame:
         """The result rows of all published batches."""
-        return self._read("rows", range(self._published()), schema)
+        return self._read([f"{self._folder(batch_no)}/rows" for batch_no in range(self._published())], schema)
+
+    def _bucket(self, layout: list[list[str]]) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(len(layout))).cast("int")
+
+    def _layout_before(self, batch_no: int) -> list[list[str]]:
+        if batch_no == 0:
+            return [[] for _ in range(task_count(self.spark))]
+        return json.loads(read_bytes(self.spark, f"{self._folder(batch_no - 1)}/layout.json"))
+
+    def _folder(self, batch_no: int) -> str:
+        return latest(self.spark, f"{self.root}/{batch_no}")
 
     def _published(self) -> int:
-        """Batches run in turn, so only the newest one can be unfinished."""
-        started = len(list_names(self.spark, self.root))
-        return started if find_latest(self.spark, f"{self.root}/{started - 1}") else max(started - 1, 0)
+        """Batches finish in turn, so their number is found by bisection without listing them."""
+
+        def is_missing(batch_no: int) -> bool:
+            return find_latest(self.spark, f"{self.root}/{batch_no}") is None
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _read_state(self, parts: Sequence[str]) -> DataFrame:
+        return self._read([self.root + part for part in parts], self.schema)
 
-    def _read(self, name: str, batch_nos: Iterable[int], schema: StructType) -> DataFrame:
-        folders = [latest(self.spark, f"{self.root}/{batch_no}") + f"/{name}" for batch_no in batch_nos]
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema.toDDL())
         return self.spark.read.schema(schema).parquet(*folders)

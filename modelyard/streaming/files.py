@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from modelyard.runtime import task_count
 from modelyard.streaming.batches import BatchLog
 
 
@@ -17,6 +18,16 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int
     return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
+def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, however late its copies come.
+
+    Spark's streaming deduplication has no partial step. Doing it per input partition first lets at most one copy per
+    task through to the place where a key's copies meet.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % task_count(stream.sparkSession))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """Where a stream keeps its results and its progress. Running again on the same folder resumes.

@@ -5,6 +5,7 @@ batch. Here the state is a table with each key's last row. A batch is stacked on
 goes through the ordinary operators, which split hot keys.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from modelyard.streaming.files import StreamFolder
 
 CARRIED = "_from_state"
 
+logger = logging.getLogger(__name__)
+
 
 def stream_pairs(
     stream: DataFrame,
@@ -31,11 +34,12 @@ def stream_pairs(
     """Write ``describe(pairs)`` for the ``consecutive_pairs`` of a stream, and return all of the sink.
 
     Each key's rows must first arrive in ``order``. With ``repeats``, copies may follow at any time and are ignored.
+    A row that comes too late looks like such a copy, so each batch logs how many rows it passed over.
     """
 
     def step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         if repeats:
-            rows = materialize(_without_repeats(rows, keys, order))
+            rows = _without_repeats(rows, keys, order)
         rows = rows.drop(CARRIED)
         return describe(consecutive_pairs(rows, keys, [order])), rows
 
@@ -83,8 +87,7 @@ def _run_with_last_rows(
     log = folder.batch_log(stream.schema, keys, order)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        active = batch.select(F.struct(*keys).alias("_key")).distinct()
-        carried = log.last_rows(log.changes_before(batch_no).join(active, F.struct(*keys) == F.col("_key"), "semi"))
+        carried = log.state_of(batch, batch_no)
         rows = batch.withColumn(CARRIED, F.lit(False)).unionByName(carried.withColumn(CARRIED, F.lit(True)))
         results, remembered = step(materialize(rows))
         log.publish(batch_no, log.last_rows(remembered), results)
@@ -96,5 +99,8 @@ def _run_with_last_rows(
 def _without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's last known row, and one copy of every row beyond it."""
     carried, arrived = rows.where(CARRIED), rows.where(~F.col(CARRIED)).dropDuplicates([*keys, order])
-    checked = join_lookup(arrived, carried.select(*keys, F.col(order).alias("_known")), keys)
-    return checked.where(F.col("_known").isNull() | (F.col(order) > F.col("_known"))).drop("_known").union(carried)
+    checked = materialize(join_lookup(arrived, carried.select(*keys, F.col(order).alias("_known")), keys))
+    is_new = F.col("_known").isNull() | (F.col(order) > F.col("_known"))
+    if passed_over := checked.where(~is_new).count():
+        logger.warning("Passed over %d rows that repeat earlier ones or came after their successor.", passed_over)
+    return checked.where(is_new).drop("_known").union(carried)

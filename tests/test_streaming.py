@@ -47,16 +47,16 @@ def test_a_stream_without_arrivals_has_an_empty_sink(spark, tmp_path):
         assert job(spark, str(tmp_path / "arrivals"), str(tmp_path / job.__name__)).count() == 0
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_hour_counts_take_late_clicks_and_no_batch_twice(replay, monkeypatch, snapshot_every):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", snapshot_every)
+@pytest.mark.parametrize("compact_after", [2, 16])
+def test_hour_counts_take_late_clicks_and_no_batch_twice(replay, monkeypatch, compact_after):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", compact_after)
     deliveries = [[click(1, 7, 0), click(2, 7, 0)], [click(3, 7, 90), click(4, 8, 90)], [click(5, 7, -30)]]
     counts = Counter((ip, time.day, time.hour) for rows in deliveries for _, ip, *_, time, _, _ in rows)
     assert_same_rows(replay(maintain_hour_counts, CLICK_SCHEMA, deliveries), [(*key, n) for key, n in counts.items()])
 
 
-def test_gaps_reach_back_through_snapshots_of_the_state(replay, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+def test_gaps_reach_back_through_compactions_of_the_state(replay, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
     deliveries = [
         [click(1, 7, 0.9), click(2, 8, 5)],
         [click(3, 8, 5), click(4, 9, 6)],
@@ -67,6 +67,22 @@ def test_gaps_reach_back_through_snapshots_of_the_state(replay, monkeypatch):
     assert_same_rows(replay(emit_next_gaps, CLICK_SCHEMA, deliveries), expected)
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+    everyone = spark.range(4_000).selectExpr("id", "0 AS version")
+    log = batches.BatchLog(spark, str(tmp_path), everyone.schema, ["id"], "version")
+    log.publish(0, everyone)
+    one = everyone.where("id = 7")
+    for batch_no in (1, 2):
+        log.publish(batch_no, one.selectExpr("id", f"{batch_no} AS version"))
+
+    carried = log.state_of(one, 3)
+    assert_same_rows(carried, [(7, 2)])
+    assert 1 < spark.read.parquet(*carried.inputFiles()).count() < 1_000
+    assert len(list(tmp_path.glob("2/*/state/*/*.parquet"))) == 1
+    assert_same_rows(log.state(), [(key, 2 * (key == 7)) for key in range(4_000)])
+
+
 def test_smoothing_drops_stale_lines_and_carries_on(replay):
     random = np.random.default_rng(3)
     lines = [
@@ -83,7 +99,7 @@ def test_smoothing_drops_stale_lines_and_carries_on(replay):
     assert_same_rows(replay(emit_smoothed_angles, LOG_SCHEMA, [lines[:41], lines[41:], ignored]), expected, 1e-13)
 
 
-def test_frame_pairs_bridge_cut_frames_and_ignore_copies(replay):
+def test_frame_pairs_bridge_cut_frames_and_ignore_copies(replay, caplog):
     def frame(number: int, value: int, length: int = FRAME.size) -> tuple:
         return 1, number, [value] * length
 
@@ -92,6 +108,7 @@ def test_frame_pairs_bridge_cut_frames_and_ignore_copies(replay):
     ]
     expected = [(1, 1, 0, FRAME.size, 2.0), (1, 4, 1, FRAME.size, 3.0)]
     assert_same_rows(replay(emit_frame_changes, FRAME_SCHEMA, deliveries), expected)
+    assert "Passed over 1 rows" in caplog.text
 
 
 def test_lane_paint_is_written_once_per_frame(replay):
