@@ -1,19 +1,22 @@
 """Pictures as loose files. A picture row has ``path``, ``height``, ``width``, ``channels`` and ``pixels``."""
 
 import posixpath
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
+from functools import reduce
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from modelyard.runtime import task_count
+from modelyard.runtime import materialize, scratch_path, small_table, task_count
 from modelyard.sources.filesystem import folder_depth, make_folder
 
 Encoder = Callable[[np.ndarray], bytes]
@@ -23,6 +26,8 @@ PICTURE_COLUMNS = ("height", "width", "channels", "pixels")
 # The PNG signature, and the PNG colour types of grey, RGB and RGBA pictures by channel count.
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_COLOUR_TYPES = {1: 0, 3: 2, 4: 6}
+# The paths that Spark takes for hidden files or unfinished copies.
+HIDDEN_NAME = r"(^|/)[._]|\._COPYING_(/|$)"
 
 
 def encode_png(picture: np.ndarray) -> bytes:
@@ -57,8 +62,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     root = make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = urlparse(root).scheme == "file"
-        system, base = (fs.LocalFileSystem(), root.removeprefix("file:")) if local else fs.FileSystem.from_uri(root)
+        system, base = _open(root)
         for batch in batches:
             targets = [_inside(base, path) for path in batch["path"].to_pylist()]
             for parent in set(map(posixpath.dirname, targets)):
@@ -80,9 +84,63 @@ def scan_pictures(spark: SparkSession, folder: str, glob: str = "*.png", decoder
     """Picture rows for the matching files in a folder and its subfolders, with a ``readable`` flag.
 
     Spark's image source decodes the common formats. A ``decoder`` replaces it and returns a height x width x
-    channels array. A file that does not decode gets nulls. As in any Spark scan, names that start with a full
-    stop or an underscore are hidden.
+    channels array. A file that does not decode gets nulls.
+
+    Spark's scans pass over empty files and hidden names. Tasks therefore list the folder, and copy any hidden
+    pictures to the shared scratch folder under visible names, to be scanned there.
     """
+    scans = [_scan_visible(spark, folder, glob, decoder).where(~F.col("path").rlike(HIDDEN_NAME))]
+    root = make_folder(spark, folder)
+    overlooked = _overlooked_files(spark, root, glob)
+    hidden = overlooked.where("size > 0")
+    if not hidden.isEmpty():
+        copies, visible_name = scratch_path(spark, "hidden"), F.regexp_replace("path", "([^/]+)", "x$1x")
+        write_files(hidden.select(visible_name.alias("path"), _content(root, "path").alias("content")), copies)
+        copied = _scan_visible(spark, copies, "*", decoder)
+        scans.append(copied.withColumn("path", F.regexp_replace("path", "x([^/]+)x", "$1")))
+    scans.append(overlooked.where("size = 0").select("path", F.lit(False).alias("readable")))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
+
+
+def _overlooked_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """The ``path`` and ``size`` of the matching files that are hidden or empty, listed level by level."""
+    schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open(root)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            wanted = []
+            for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+                path = posixpath.join(folder, entry.base_name)
+                is_overlooked = fnmatchcase(entry.base_name, glob) and (not entry.size or re.search(HIDDEN_NAME, path))
+                if entry.type == fs.FileType.Directory or (entry.is_file and is_overlooked):
+                    wanted.append({"path": path, "size": entry.size if entry.is_file else None})
+            yield pa.RecordBatch.from_pylist(wanted, schema)
+
+    folders, levels = small_table(spark, [("",)], "path string"), []
+    while count := folders.count():
+        dealt = folders.repartition(min(count, task_count(spark)))
+        levels.append(materialize(dealt.mapInArrow(list_folders, from_arrow_schema(schema))))
+        folders = levels[-1].where("size IS NULL")
+    return reduce(DataFrame.union, levels).where("size IS NOT NULL")
+
+
+def _content(root: str, path: str) -> Column:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = _open(root)
+        for name in (name for batch in batches for name in batch.to_pylist()):
+            with system.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                yield pa.array([stream.read()], pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)
+
+
+def _open(root: str) -> tuple[fs.FileSystem, str]:
+    is_local = urlparse(root).scheme == "file"
+    return (fs.LocalFileSystem(), root.removeprefix("file:")) if is_local else fs.FileSystem.from_uri(root)
+
+
+def _scan_visible(spark: SparkSession, folder: str, glob: str, decoder: Decoder | None) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=glob)
     # Spark would start a task for every few dozen files, however small they are.
     files = reader.format("binaryFile" if decoder else "image").load(folder).coalesce(task_count(spark))

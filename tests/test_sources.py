@@ -152,3 +152,15 @@ def test_a_path_in_the_data_cannot_leave_the_folder(table, tmp_path):
     with pytest.raises(PySparkException, match="plain relative path"):
         picture_files.write_pictures(table([("../out.png", 1, 1, 1, [0])], PICTURE_SCHEMA), str(tmp_path / "in"))
     assert not (tmp_path / "out.png").exists()
+
+
+def test_hidden_and_empty_picture_files_get_rows_too(spark, tmp_path):
+    (tmp_path / "_d").mkdir()
+    readable = ["a.png", "_b.png", ".c.png", "_d/e.png", "_x=1.png"]
+    for shade, name in enumerate(readable):
+        (tmp_path / name).write_bytes(picture_files.encode_png(np.full((1, 1, 3), shade)))
+    for name in ("empty.png", "_d/.empty.png", "_notes.txt"):
+        (tmp_path / name).touch()
+    expected = [(name, True, 1, 1, 3, [shade] * 3) for shade, name in enumerate(readable)]
+    expected += [(name, False, None, None, None, None) for name in ("empty.png", "_d/.empty.png")]
+    assert_same_rows(picture_files.scan_pictures(spark, str(tmp_path)), expected)
