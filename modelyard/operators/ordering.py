@@ -258,15 +258,38 @@ def _statistics_by_window(df: DataFrame, levels: Mapping[tuple[str, ...], _Level
 
 
 def _statistics_by_join(df: DataFrame, sliced: DataFrame, levels: Mapping[tuple[str, ...], _Level]) -> DataFrame:
-    """Aggregate each set of keys, and join a group's result to each of the slices in which the group occurs."""
-    for keys, level in levels.items():
-        totals = sliced.groupBy(*keys).agg(
-            F.collect_set(SLICE).alias(SLICE),
-            *[F.count_distinct(counted).alias(name) for name, counted in level.distinct.items()],
-            *[aggregate.alias(name) for name, aggregate in level.aggregates.items()],
-        )
-        df = left_join(df, totals.withColumn(SLICE, F.explode(SLICE)), [*keys, SLICE])
-    return df
+    """Aggregate all sets of keys in one pass, gather their results per finest cell and slice, and join those once.
+
+    A part is a set of keys with at most one column whose distinct values are counted.
+    """
+    parts = [(keys, counted) for keys, level in levels.items() for counted in level.distinct.values() or [None]]
+    finest = list(dict.fromkeys(key for keys in levels for key in keys))
+    every_counted = sorted({counted for _, counted in parts if counted})
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("_part", F.explode(F.lit(list(range(len(parts))))))
+        shown = [_only_in(key, [at for at, (keys, _) in enumerate(parts) if key in keys]) for key in finest]
+        return numbered.withColumn("_group", F.struct("_part", *shown))
+
+    values = [_only_in(name, [at for at, part in enumerate(parts) if part[1] == name]) for name in every_counted]
+    is_counted = reduce(Column.__or__, [value.isNotNull() for value in values], F.lit(False))
+    totals = in_parts(sliced).groupBy("_group").agg(
+        F.collect_set(SLICE).alias(SLICE),
+        F.count_distinct(F.when(is_counted, F.struct(F.lit(0), *values))).alias("_distinct"),
+        *[aggregate.alias(name) for level in levels.values() for name, aggregate in level.aggregates.items()],
+    )
+
+    picked = {}
+    for at, (keys, counted) in enumerate(parts):
+        picked |= {name: _only_in("_distinct", [at]) for name, own in levels[keys].distinct.items() if own == counted}
+        picked |= {name: _only_in(name, [at]) for name in levels[keys].aggregates}
+    cells = in_parts(sliced.select(*finest, SLICE).distinct())
+    gathered = cells.join(totals.withColumn(SLICE, F.explode(SLICE)), ["_group", SLICE]).groupBy(*finest, SLICE)
+    return left_join(df, gathered.agg(*[F.max(value).alias(name) for name, value in picked.items()]), [*finest, SLICE])
+
+
+def _only_in(column: str, parts: list[int]) -> Column:
+    return F.when(F.col("_part").isin(parts), F.col(column)).alias(column)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import join_lookup
 from modelyard.plans.accounts.queries import account_row_statistics
 from modelyard.plans.clicks.features import with_click_features
+from modelyard.plans.clicks.queries import click_features
 from modelyard.plans.frames.queries import lane_edge_points, lane_fit, lane_paint_segments
 from modelyard.plans.households.queries import household_ratios, household_rollup
 from modelyard.plans.listings.queries import listing_description_tfidf, listing_ordered_splits, listing_text_stats
 from modelyard.plans.parcels.queries import deal_error_curve
 from modelyard.plans.scenes.queries import street_mask_overlay
+from tests.comparison import assert_same_rows, run_sql, sql_file
 
 
 def plan_of(df: DataFrame) -> str:
@@ -25,10 +27,22 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+def clicks_from(spark, ip: str) -> DataFrame:
+    codes = [f"int(id % {levels}) AS {name}" for levels, name in zip((7, 2, 5, 11), ("app", "device", "os", "channel"))]
+    moment = "timestamp_ntz'2024-01-31' + make_dt_interval(0, 0, id) AS click_time"
+    return spark.range(5_000).selectExpr("id AS row_no", f"{ip} AS ip", *codes, moment)
+
+
 def test_all_click_features_take_two_shuffles(spark):
-    codes = [f"int(id % 7) AS {name}" for name in ("app", "device", "os", "channel")]
-    clicks = spark.range(5_000).selectExpr("id AS row_no", "id % 999 AS ip", *codes, "localtimestamp() AS click_time")
-    assert len(re.findall(r"\bExchange ", plan_of(with_click_features(clicks)))) == 2
+    assert len(re.findall(r"\bExchange ", plan_of(with_click_features(clicks_from(spark, "id % 999"))))) == 2
+
+
+def test_a_hot_address_gets_all_group_statistics_from_one_join(spark, tmp_path, without_broadcasts):
+    clicks_from(spark, "if(id % 3 = 0, 0, id % 999)").write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    featured = click_features(spark, str(tmp_path))
+    # The other four carry two positions and the next click across slices, and add the channels per app.
+    assert len(re.findall("Join .*LeftOuter", plan_of(featured))) == 5
+    assert_same_rows(featured, run_sql(sql_file(click_features).read_text(), str(tmp_path)))
 
 
 @pytest.mark.parametrize(
