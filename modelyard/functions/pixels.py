@@ -57,8 +57,12 @@ def correlate(planes: np.ndarray, down: tuple[int, ...], across: tuple[int, ...]
 
 def box_sum(planes: np.ndarray, size: int) -> np.ndarray:
     """The sum over the square around each pixel, as far as the picture reaches."""
-    down, across = (np.abs(np.arange(side)[:, None] - np.arange(side)) <= size // 2 for side in planes.shape[1:])
-    return down.astype(float) @ planes @ across.astype(float)
+    for axis in (1, 2):
+        places = np.arange(planes.shape[axis])
+        running = np.cumulative_sum(planes, axis=axis, dtype=float, include_initial=True)
+        starts, ends = (places - size // 2).clip(min=0), (places + size // 2 + 1).clip(max=len(places))
+        planes = running.take(ends, axis) - running.take(starts, axis)
+    return planes
 
 
 def resize(pictures: np.ndarray, height: int, width: int) -> np.ndarray:
