@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_type_hints
 
 from modelyard.functions.pixels import Shape
@@ -20,6 +20,7 @@ from modelyard.plans.pictures import classification, datasets, generation
 from modelyard.plans.scenes import files, road, street
 from modelyard.plans.steering import logs
 from modelyard.plans.steering import models as steering
+from modelyard.plans.stopping.curves import run_learning_curves
 from modelyard.session import build_session
 
 COMMANDS: dict[str, Callable] = {
@@ -28,8 +29,10 @@ COMMANDS: dict[str, Callable] = {
     "clicks-stream-hour-counts": streams.maintain_hour_counts,
     "clicks-stream-gaps": streams.emit_next_gaps,
     "listings-ingest": ingest_listings,
+    "listings-features": listings.run_feature_matrix,
     "listings-baseline": listings.run_baseline_model,
     "listings-deals": listings.run_deal_model,
+    "learning-curves": run_learning_curves,
     "households-poverty": poverty.run_poverty_model,
     "households-search": poverty.run_poverty_search,
     "passengers-survival": survival.run_survival_model,
@@ -65,20 +68,22 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="modelyard", description="Run a job on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "modelyard") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, program: str = "modelyard"
+) -> None:
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
-    COMMANDS[arguments.pop("command")](build_session(), **arguments)
+    jobs[arguments.pop("command")](build_session(), **arguments)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:

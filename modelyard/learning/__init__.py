@@ -1 +1 @@
-"""Training and scoring: MLlib learners with folds and searches around them, and small data-parallel networks."""
+"""Training and scoring: MLlib learners with boosting, folds and searches around them."""

@@ -1,73 +1,56 @@
-"""A network that regresses an angle, and shows which of its inputs drove the answer."""
+"""A linear model of an angle from a picture, which shows the inputs that drove its answer."""
+
+import math
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike
-from modelyard.functions.numbers import squash_to_angle
+from modelyard.functions.numbers import clip
 from modelyard.functions.tensors import map_tensors
-from modelyard.learning.blocks import Block, Blocks
-from modelyard.learning.networks import (
-    Objective,
-    Schedule,
-    Weights,
-    backward,
-    forward,
-    initial_weights,
-    predict,
-    train,
-    training_mean,
-)
+from modelyard.learning.features import FEATURES
+from modelyard.learning.linear import Ridge
+from modelyard.operators.metrics import regression_error
+from modelyard.runtime import materialize, together
 from modelyard.sources.metric_log import MetricLog
+from modelyard.sources.model_store import Weights, save_weights
 
-HIDDEN_UNITS = (64, 16)
-SCHEDULE = Schedule(epochs=8, batch_size=16, learning_rate=0.003)
+PENALTY = 10.0
+WIDEST_ANGLE = math.pi - 1e-6
 
 
-def train_angle_network(
-    examples: DataFrame, id_column: str, log: MetricLog, checkpoints: str, schedule: Schedule = SCHEDULE
-) -> Weights:
-    """Fit ``2 * atan(network(inputs))`` to the squared error of ``angle`` on the rows with ``is_training``.
+def train_angle_model(examples: DataFrame, log: MetricLog, checkpoints: str, penalty: float = PENALTY) -> None:
+    """Fit the ``angle`` to the ``inputs`` of the rows of ``role`` train, log each role's loss and save the weights.
 
-    The first array of the weights is the mean training input, which centres the inputs and is not trained.
+    The weights are the mean training input, a coefficient per input and the intercept.
     """
-    blocks = Blocks(examples, ["is_training", "inputs", "angle"], id_column)
-    mean = training_mean(blocks, _even_lighting).astype(np.float32)
-    network = initial_weights([len(mean), *HIDDEN_UNITS, 1], schedule.seed)
-    # An untrained network that steers straight ahead has no random answers to unlearn.
-    network[-2][:] = 0
-    weights = [mean, *network]
-    return train(blocks, weights, Objective(("loss",), _squared_error), schedule, log, checkpoints)
+    evened = array_to_vector(map_tensors(_even_lighting, "array<double>", "inputs"))
+    rows = materialize(examples.select("role", evened.alias(FEATURES), F.col("angle").alias("label")))
+    training = rows.where("role = 'train'")
+    model, (mean,) = together(
+        log.spark, lambda: Ridge(penalty).fit(training), training.agg(Summarizer.mean(F.col(FEATURES))).first
+    )
+    errors = regression_error(model.transform(rows), "label", "prediction", ["role"]).collect()
+    log.append((1, error.role, "loss", error.rmse**2) for error in errors)
+    save_weights(log.spark, checkpoints, [mean.toArray(), model.coefficients.toArray(), np.array(model.intercept)])
 
 
 def predict_angle(inputs: ColumnLike, weights: Weights) -> Column:
     """The angle in radians, strictly between -pi and pi."""
-    outputs = map_tensors(lambda rows: predict(weights[1:], _centred(rows, weights))[:, 0], "double", inputs)
-    return squash_to_angle(outputs)
+    _, coefficients, intercept = weights
+    angle = map_tensors(lambda rows: (_even_lighting(rows) * coefficients).sum(axis=1) + intercept, "double", inputs)
+    return clip(angle, -WIDEST_ANGLE, WIDEST_ANGLE)
 
 
 def input_saliency(inputs: ColumnLike, weights: Weights) -> Column:
-    """How much each input moved the output: the output's slope times the input's distance from its mean."""
-
-    def attribute(rows: np.ndarray) -> np.ndarray:
-        layers = forward(weights[1:], _centred(rows, weights))
-        return np.abs(backward(weights[1:], layers, np.ones_like(layers[-1]))[1] * layers[0])
-
-    return map_tensors(attribute, "array<double>", inputs)
+    """How far each input moved the angle from where its mean would have left it."""
+    mean, coefficients, _ = weights
+    return map_tensors(lambda rows: np.abs((_even_lighting(rows) - mean) * coefficients), "array<double>", inputs)
 
 
 def _even_lighting(rows: np.ndarray) -> np.ndarray:
     """Each row at the same brightness and contrast, so that a dark frame looks like a bright one."""
     return (rows - rows.mean(axis=1, keepdims=True)) / (2 * rows.std(axis=1, keepdims=True) + 0.02)
-
-
-def _centred(rows: np.ndarray, weights: Weights) -> np.ndarray:
-    return _even_lighting(rows) - weights[0]
-
-
-def _squared_error(weights: Weights, batch: Block, _: np.random.Generator) -> tuple[list[float], Weights]:
-    rows, angles = batch
-    layers = forward(weights[1:], _centred(rows, weights))
-    error = 2 * np.arctan(layers[-1]) - angles[:, None]
-    slope = 4 * error / (1 + layers[-1] ** 2) / len(rows)
-    return [np.mean(error**2)], [np.zeros_like(weights[0]), *backward(weights[1:], layers, slope.astype(np.float32))[0]]

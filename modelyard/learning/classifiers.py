@@ -15,10 +15,9 @@ from modelyard.functions.columns import ColumnLike
 from modelyard.functions.pixels import Shape, correlate
 from modelyard.functions.tensors import map_tensors
 from modelyard.learning.blocks import Block, Blocks
-from modelyard.learning.networks import Weights, cross_entropy
 from modelyard.operators.pictures import position_means
 from modelyard.sources.metric_log import MetricLog
-from modelyard.sources.model_store import save_model
+from modelyard.sources.model_store import Weights, save_model
 
 DIRECTIONS = 8
 POOLING_GRIDS = (1, 2, 4)
@@ -94,11 +93,13 @@ def softmax_descent(
                 if rows := chosen.sum():
                     scaled = values[chosen] / divisor
                     logits = scaled @ weights[0] + weights[1]
-                    loss, slope = cross_entropy(logits, labels[chosen])
-                    figures[side] += rows, rows * loss, np.sum(logits.argmax(axis=1) == labels[chosen])
+                    logs = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+                    is_own = labels[chosen, None] == np.arange(classes)
+                    figures[side] += rows, -logs[is_own].sum(), np.sum(logits.argmax(axis=1) == labels[chosen])
                     if side == 0:
-                        gradients[0] += rows * (scaled.T @ slope)
-                        gradients[1] += rows * slope.sum(axis=0)
+                        errors = np.exp(logs) - is_own
+                        gradients[0] += scaled.T @ errors
+                        gradients[1] += errors.sum(axis=0)
         return [figures, *gradients]
 
     weights = [np.zeros((inputs, classes)), np.zeros(classes)]

@@ -16,7 +16,8 @@ FEATURES = "features"
 # Stands for a missing predictor. It lies below any real one, so that one split can set those rows apart.
 MISSING = -1e18
 MIN_VALUES_PER_TASK = 25_000
-MAX_VALUES_PER_TASK = 16_000_000
+MAX_VALUES_PER_TASK = 4_000_000
+TASKS_FOR_SMALL_TABLES = 8
 
 
 def assemble_features(
@@ -39,10 +40,21 @@ def assemble_features(
         else:
             attributes["numeric"].append({"idx": place, "name": name})
     described = {"attrs": {kind: found for kind, found in attributes.items() if found}, "num_attrs": len(names)}
+    values = F.concat(marked_numbers(columns), *blocks)
+    return df.drop(FEATURES).select("*", array_to_vector(values).alias(FEATURES, metadata={"ml_attr": described}))
+
+
+def marked_numbers(columns: Sequence[str]) -> Column:
+    """The columns as an array of doubles, with ``MISSING`` for what is not finite."""
     numbers = (f"CAST({quoted(name)} AS double)" for name in columns)
     filled = ", ".join(f"if(abs({number}) < double('inf'), {number}, {MISSING}D)" for number in numbers)
-    values = F.concat(F.expr(f"array({filled})"), *blocks)
-    return df.drop(FEATURES).select("*", array_to_vector(values).alias(FEATURES, metadata={"ml_attr": described}))
+    return F.expr(f"array({filled})").cast("array<double>")
+
+
+def most_levels(df: DataFrame) -> int:
+    """The number of levels of the largest category in ``features``. Trees need at least as many bins."""
+    categories = df.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
+    return max((category["num_vals"] for category in categories), default=0)
 
 
 def feature_names(df: DataFrame) -> list[str]:
@@ -51,9 +63,10 @@ def feature_names(df: DataFrame) -> list[str]:
     return [name for _, name in sorted((attribute["idx"], attribute["name"]) for kind in kinds for attribute in kind)]
 
 
-def keep_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Reduce ``features`` to the named elements."""
-    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", names=list(names)).transform(df)
+def keep_features(df: DataFrame, names: Sequence[str], among: Sequence[str] | None = None) -> DataFrame:
+    """Reduce ``features`` to the named elements. ``among`` lists all names if the vector does not carry them."""
+    places = {name: place for place, name in enumerate(among or feature_names(df))}
+    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=[places[name] for name in names]).transform(df)
     return sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES)
 
 
@@ -62,25 +75,22 @@ def training_table(df: DataFrame, id_column: str, row_count: int | None = None,
 
     Rows are placed and ordered by id, so that bagging draws the same rows on a rerun or after a lost executor.
     Without ``row_count`` the rows are stored once more, to count them without computing them twice.
-    ``fits`` is the number of learners that will share the cores.
+    ``fits`` is the number of learners that will run side by side.
     """
     if row_count is None:
         df = materialize(df)
         row_count = df.count()
-    partitions = partitions_for(df, row_count * len(feature_names(df)), fits)
+    partitions = partitions_for(row_count * df.schema[FEATURES].metadata["ml_attr"]["num_attrs"], fits)
     return materialize(df.repartition(partitions, id_column).sortWithinPartitions(id_column))
 
 
-def partitions_for(df: DataFrame, values: int, fits: int = 1, min_values: int = MIN_VALUES_PER_TASK) -> int:
-    """Enough partitions to fill one fit's share of the cores; fewer if they would be tiny, more if too large."""
-    cores = max(2, df.sparkSession.sparkContext.defaultParallelism // fits)
-    return max(1, min(math.ceil(values / min_values), cores), math.ceil(values / MAX_VALUES_PER_TASK))
+def partitions_for(values: int, fits: int = 1, min_values: int = MIN_VALUES_PER_TASK) -> int:
+    """A few partitions; fewer if they would be tiny, and more if too large.
 
-
-def scatter(entries: Column, width: int) -> Column:
-    """A map from places to values as an array of ``width`` with zeros elsewhere. A null map gives all zeros."""
-    places = F.slice(F.sequence(F.lit(0), F.lit(width)), 1, width)
-    return F.transform(places, lambda place: F.coalesce(F.try_element_at(entries, place), F.lit(0.0)))
+    Bagging depends on the partitions, so they follow from the data alone and any cluster fits the same model.
+    """
+    few = max(2, TASKS_FOR_SMALL_TABLES // fits)
+    return max(1, min(math.ceil(values / min_values), few), math.ceil(values / MAX_VALUES_PER_TASK))
 
 
 class Branches(Estimator):

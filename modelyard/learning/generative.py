@@ -1,123 +1,119 @@
-"""Variational autoencoders, alone (Kingma and Welling, 2014) and against a discriminator (Larsen et al., 2016).
+"""A linear autoencoder with a Gaussian code, and a sampler for it that is tuned against a discriminator.
 
-Inputs are pixel values from 0 to 255. The weights are the mean training picture, which is not trained,
-and then the encoder's, the decoder's and the discriminator's.
+The autoencoder is probabilistic PCA (Tipping and Bishop, 1999). Among linear variational autoencoders it has the
+least reconstruction error plus divergence, and two passes over the pictures give it exactly. Pictures are on a
+scale of 0 to 1.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike
-from modelyard.functions.tensors import map_tensors
-from modelyard.learning.blocks import Block
-from modelyard.learning.networks import Objective, Weights, backward, forward, initial_weights, predict
-
-ENCODER, DECODER, DISCRIMINATOR = slice(1, 5), slice(5, 9), slice(9, 13)
-# How many nats of reconstruction error the decoder would give up for one nat of fooling the discriminator.
-ADVERSARIAL_WEIGHT = 2.0
-FULL_SCALE_INPUTS = 512
-
-
-def autoencoder_weights(mean_picture: np.ndarray, hidden: int, latent: int, adversarial: bool = False) -> Weights:
-    """Weights that start out decoding every code to the mean picture, so that training goes into the differences."""
-    pixels, mean = len(mean_picture), (mean_picture / 255).clip(0.01, 0.99).astype(np.float32)
-    weights = [mean, *initial_weights([pixels, hidden, 2 * latent], 1), *initial_weights([latent, hidden, pixels], 2)]
-    weights[-2:] = weights[-2] / 3, np.log(mean / (1 - mean))
-    return weights + initial_weights([pixels, hidden // 2, 1], 3) if adversarial else weights
-
-
-def reconstruct(pixels: ColumnLike, weights: Weights) -> Column:
-    """A struct of ``code_mean``, ``code_sigma`` and the picture ``decoded`` from the mean, on a scale of 0 to 1."""
-
-    def run(values: np.ndarray) -> tuple[np.ndarray, ...]:
-        mean, log_sigma = _code(predict(weights[ENCODER], _as_input(values / 255, weights)))
-        return mean, np.exp(log_sigma), _decode(weights, mean)
+from modelyard.functions.pixels import Shape
+from modelyard.functions.tensors import map_tensors, rowwise_product
+from modelyard.learning.components import PrincipalComponents
+from modelyard.learning.features import FEATURES
+from modelyard.runtime import materialize
+from modelyard.sources.metric_log import MetricLog
 
-    code_type = "struct<code_mean: array<double>, code_sigma: array<double>, decoded: array<double>>"
-    return map_tensors(run, code_type, pixels)
+LEAST_NOISE = 1e-6
+# Decoded values stay this far from 0 and 1, so that their logarithms exist.
+MARGIN = 1e-3
+DISCRIMINATOR_STEPS, DISCRIMINATOR_PENALTY = 15, 0.05
 
 
-def decode(code: ColumnLike, weights: Weights) -> Column:
-    """The picture of a code, on a scale of 0 to 1."""
-    return map_tensors(lambda codes: _decode(weights, codes), "array<double>", code)
+class Autoencoder(NamedTuple):
+    """A picture is ``mean + code @ loadings`` plus Gaussian noise of the variance ``noise``."""
 
+    mean: np.ndarray
+    loadings: np.ndarray
+    noise: np.ndarray
 
-def sample(seed: ColumnLike, weights: Weights) -> Column:
-    """A new picture on a scale of 0 to 1, decoded from standard normal noise that depends only on the row's seed."""
-    latent = len(weights[DECODER][0])
 
-    def run(seeds: np.ndarray) -> np.ndarray:
-        noise = [np.random.default_rng(row).normal(size=latent) for row in seeds.astype(np.uint64)]
-        return _decode(weights, np.array(noise))
+class Sampler(NamedTuple):
+    """The Gaussian that new codes are drawn from."""
 
-    return map_tensors(run, "array<double>", F.array(seed))
+    centre: np.ndarray
+    spread: np.ndarray
 
 
-def realism(picture: ColumnLike, weights: Weights) -> Column:
-    """The discriminator's logit that a picture on a scale of 0 to 1 is real."""
+def fit_autoencoder(pictures: DataFrame, id_column: str, column: str, code_size: int) -> Autoencoder:
+    leading = PrincipalComponents(id_column, column, code_size, "scores").fit(pictures)
+    noise = max(leading.variances[code_size:].mean(), LEAST_NOISE)
+    strengths = np.sqrt(np.maximum(leading.variances[:code_size] - noise, 0))
+    return Autoencoder(leading.mean, (leading.axes * strengths).T, np.array(noise))
 
-    def judge(values: np.ndarray) -> np.ndarray:
-        return predict(weights[DISCRIMINATOR], _as_input(values, weights))[:, 0]
 
-    return map_tensors(judge, "double", picture)
+def reconstruct(picture: ColumnLike, autoencoder: Autoencoder) -> Column:
+    """A struct of ``code_mean``, ``code_sigma`` and the picture ``decoded`` from the mean."""
+    mean, loadings, noise = autoencoder
+    variances = (loadings * loadings).sum(axis=1) + noise
 
+    def run(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        codes = rowwise_product(values - mean, loadings.T) / variances
+        return codes, np.broadcast_to(np.sqrt(noise / variances), codes.shape), _decode(codes, autoencoder)
 
-def _variational(weights: Weights, batch: Block, random: np.random.Generator) -> tuple[list[float], Weights]:
-    real, rows = batch[0] / np.float32(255), len(batch[0])
-    encoded = forward(weights[ENCODER], _as_input(real, weights))
-    mean, log_sigma = _code(encoded[-1])
-    sigma = np.exp(log_sigma)
-    jitter = sigma * random.standard_normal(mean.shape, np.float32)
-    decoded = forward(weights[DECODER], mean + jitter)
+    code_type = "struct<code_mean: array<double>, code_sigma: array<double>, decoded: array<double>>"
+    return map_tensors(run, code_type, picture)
 
-    reconstruction = np.sum(_softplus(decoded[-1]) - real * decoded[-1]) / rows
-    divergence = np.sum((mean**2 + sigma**2 - 1) / 2 - log_sigma) / rows
-    decoder, at_code = backward(weights[DECODER], decoded, (_sigmoid(decoded[-1]) - real) / rows)
-    at_encoding = np.hstack([at_code + mean / rows, at_code * jitter + (sigma**2 - 1) / rows])
-    encoder, _ = backward(weights[ENCODER], encoded, at_encoding)
-    return [reconstruction, divergence], [np.zeros_like(weights[0]), *encoder, *decoder]
 
+def decode(code: ColumnLike, autoencoder: Autoencoder) -> Column:
+    return map_tensors(lambda codes: _decode(codes, autoencoder), "array<double>", code)
 
-def _adversarial(weights: Weights, batch: Block, random: np.random.Generator) -> tuple[list[float], Weights]:
-    figures, gradients = _variational(weights, batch, random)
-    real, rows = batch[0] / np.float32(255), len(batch[0])
-    generated = forward(weights[DECODER], random.standard_normal((rows, len(weights[DECODER][0]))))
-    fake = _sigmoid(generated[-1])
-    judged = forward(weights[DISCRIMINATOR], _as_input(np.vstack([real, fake]), weights))
-    on_real, on_fake = np.split(judged[-1], 2)
 
-    at_verdicts = np.vstack([-_sigmoid(-on_real), _sigmoid(on_fake)]) / rows
-    discriminator, _ = backward(weights[DISCRIMINATOR], judged, at_verdicts)
-    _, at_fake = backward(weights[DISCRIMINATOR], [layer[rows:] for layer in judged], -_sigmoid(-on_fake) / rows)
-    fooling, _ = backward(weights[DECODER], generated, ADVERSARIAL_WEIGHT * at_fake * fake * (1 - fake))
-    decoder = [own + extra for own, extra in zip(gradients[DECODER], fooling)]
-    losses = [np.mean(_softplus(-on_real) + _softplus(on_fake)), np.mean(_softplus(-on_fake))]
-    return figures + losses, gradients[: DECODER.start] + decoder + discriminator
+def draw_code(seed: ColumnLike, sampler: Sampler) -> Column:
+    """A new code that depends only on the row's seed."""
 
+    def run(seeds: np.ndarray) -> np.ndarray:
+        return np.array([np.random.default_rng(row).normal(*sampler) for row in seeds.astype(np.uint64)])
 
-def _as_input(pictures: np.ndarray, weights: Weights) -> np.ndarray:
-    """Centred, and scaled down with the picture's size: Adam moves all of a unit's weights by a full step at once."""
-    return (pictures - weights[0]) * min(1.0, FULL_SCALE_INPUTS / pictures.shape[1])
+    return map_tensors(run, "array<double>", F.array(seed))
 
 
-def _code(encoding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mean, log_sigma = np.split(encoding, 2, axis=1)
-    return mean, log_sigma.clip(-20, 5)
+def tune_sampler(
+    pictures: DataFrame, id_column: str, autoencoder: Autoencoder, shape: Shape, rounds: int, log: MetricLog
+) -> tuple[Sampler, LogisticRegressionModel]:
+    """In turn, learn to tell each rebuilt ``picture`` from a sample, and move to the codes that pass for real."""
+    rebuilt = _appearance(reconstruct("picture", autoencoder)["decoded"], shape)
+    real = materialize(pictures.select(rebuilt.alias(FEATURES), F.lit(1.0).alias("label")))
+    sampler = Sampler(np.zeros(len(autoencoder.loadings)), np.ones(len(autoencoder.loadings)))
+    learner = LogisticRegression(maxIter=DISCRIMINATOR_STEPS, regParam=DISCRIMINATOR_PENALTY)
+    for number in range(1, rounds + 1):
+        codes = pictures.select(draw_code(F.xxhash64(id_column, F.lit(number)), sampler).alias("code"))
+        drawn = materialize(codes.withColumn(FEATURES, _appearance(decode("code", autoencoder), shape)))
+        discriminator = learner.fit(real.union(drawn.select(FEATURES, F.lit(0.0))))
+        log.append([(number, "train", "discriminator_loss", discriminator.summary.objectiveHistory[-1])])
+        if number < rounds:
+            passes_for_real = vector_to_array("probability")[1]
+            moments = Summarizer.metrics("mean", "std").summary(array_to_vector("code"), passes_for_real)
+            sampler = Sampler(*[vector.toArray() for vector in discriminator.transform(drawn).agg(moments).first()[0]])
+    return sampler, discriminator
 
 
-def _decode(weights: Weights, code: np.ndarray) -> np.ndarray:
-    """Strictly between 0 and 1, so that its logarithms exist."""
-    return _sigmoid(predict(weights[DECODER], code).astype(float).clip(-30, 30))
+def realism(picture: ColumnLike, shape: Shape, discriminator: LogisticRegressionModel) -> Column:
+    """The discriminator's logit that a decoded picture stems from a real one."""
+    weights, bias = discriminator.coefficients.toArray(), discriminator.intercept
+    return map_tensors(lambda values: (_describe(values, shape) * weights).sum(axis=1) + bias, "double", picture)
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+def _decode(codes: np.ndarray, autoencoder: Autoencoder) -> np.ndarray:
+    return (autoencoder.mean + rowwise_product(codes, autoencoder.loadings)).clip(MARGIN, 1 - MARGIN)
 
 
-def _softplus(logits: np.ndarray) -> np.ndarray:
-    return np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
+def _appearance(picture: ColumnLike, shape: Shape) -> Column:
+    return array_to_vector(map_tensors(lambda values: _describe(values, shape), "array<double>", picture))
 
 
-VARIATIONAL = Objective(("reconstruction", "divergence"), _variational)
-ADVERSARIAL = Objective((*VARIATIONAL.figures, "discriminator_loss", "generator_loss"), _adversarial)
+def _describe(values: np.ndarray, shape: Shape) -> np.ndarray:
+    """Per channel, the level, spread and peak of the values and of their steps down and across."""
+    pictures = values.reshape(-1, *shape)
+    planes = (pictures, np.abs(np.diff(pictures, axis=1)), np.abs(np.diff(pictures, axis=2)))
+    return np.hstack([statistic(plane, axis=(1, 2)) for plane in planes for statistic in (np.mean, np.std, np.max)])

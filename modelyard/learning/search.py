@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.learning.folds import FoldEnsemble
+from modelyard.runtime import concurrently
 
 Setting = dict[str, object]
+# Each setting already fits all its folds side by side.
+SETTINGS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,15 @@ def search(
 
     ``metric`` is an evaluation operator whose last column is the score. A fold without rows scores 0.
     """
-    labelled, trials = df.where(F.col("fold").isNotNull()), []
-    for setting in settings:
+    labelled = df.where(F.col("fold").isNotNull())
+
+    def try_out(setting: Setting) -> Trial:
         voted = FoldEnsemble.fit(labelled, build(**setting), folds).votes(labelled)
         measured = metric(voted.withColumn("prediction", F.col("votes")[0]), "label", "prediction", ["fold"])
         scores = {row.fold: row[-1] for row in measured.collect()}
-        trials.append(Trial(setting, [scores.get(fold, 0.0) for fold in range(folds)]))
-    return trials
+        return Trial(setting, [scores.get(fold, 0.0) for fold in range(folds)])
+
+    return concurrently(df.sparkSession, try_out, settings, SETTINGS_AT_ONCE)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -1,66 +1,70 @@
-"""A per-pixel classifier: one small network looks at each pixel's colour, surroundings and position."""
+"""A per-pixel classifier: a decision tree on one row per pixel, with its colour, surroundings and position."""
 
-import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from modelyard.functions.columns import ColumnLike
-from modelyard.functions.pixels import Shape, correlate
-from modelyard.functions.tensors import map_tensors
-from modelyard.learning.blocks import Block, Blocks
-from modelyard.learning.networks import (
-    Objective,
-    Schedule,
-    Weights,
-    backward,
-    cross_entropy,
-    forward,
-    initial_weights,
-    train,
-)
+from modelyard.functions.arrays import array_mean
+from modelyard.functions.pixels import Shape
+from modelyard.learning.features import FEATURES, partitions_for
+from modelyard.learning.trees import with_class_label
+from modelyard.operators.joins import attach_columns
+from modelyard.runtime import materialize
 from modelyard.sources.metric_log import MetricLog
+from modelyard.sources.model_store import load_model, save_model
 
-PIXEL_FEATURES = 18
-HIDDEN_UNITS = 48
-SCHEDULE = Schedule(epochs=4, batch_size=1, learning_rate=0.03, checkpoint_every=2)
+DEPTH, MIN_LEAF_PIXELS = 12, 5
+# A leaf gives no chance to a class that it never saw; the loss counts this much instead.
+LEAST_PROBABILITY = 1e-6
 
 
 def train_segmenter(
-    pairs: DataFrame, shape: Shape, classes: int, log: MetricLog, checkpoints: str, schedule: Schedule = SCHEDULE
-) -> Weights:
-    """Learn from rows of ``path``, ``is_training``, a still's ``pixels`` and its true ``classes``."""
+    pairs: DataFrame, shape: Shape, classes: int, log: MetricLog, checkpoints: str, depth: int = DEPTH
+) -> None:
+    """Learn from rows of ``path``, ``is_training``, a still's ``pixels`` and its true ``classes``, and save the tree.
 
-    def evaluate(weights: Weights, batch: Block, _: np.random.Generator) -> tuple[list[float], Weights]:
-        stills, labels = batch
-        layers = forward(weights, _pixel_features(stills, shape).reshape(-1, PIXEL_FEATURES))
-        loss, slope = cross_entropy(layers[-1], labels.ravel())
-        return [loss], backward(weights, layers, slope)[0]
+    The mean cross-entropy per pixel is logged for the training rows and for the others.
+    """
+    examples = pairs.select("path", "is_training", "pixels", "classes")
+    placed = examples.repartition(partitions_for(examples.count() * shape.size), "path").sortWithinPartitions("path")
+    labelled = _pixel_rows(placed, shape).select("is_training", FEATURES, F.get("classes", "place").alias("class"))
+    rows = with_class_label(labelled, "class", classes)
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=MIN_LEAF_PIXELS, impurity="entropy", seed=0)
+    tree = learner.fit(rows.where("is_training"))
+    save_model(log.spark, checkpoints, tree)
 
-    examples = Blocks(pairs, ["is_training", "pixels", "classes"], "path")
-    weights = initial_weights([PIXEL_FEATURES, HIDDEN_UNITS, classes], schedule.seed)
-    return train(examples, weights, Objective(("loss",), evaluate), schedule, log, checkpoints)
+    chance = F.greatest(F.get(vector_to_array("probability"), "class"), F.lit(LEAST_PROBABILITY))
+    losses = tree.transform(rows).groupBy("is_training").agg(F.avg(-F.log(chance))).collect()
+    log.append((1, "train" if is_training else "valid", "loss", loss) for is_training, loss in losses)
 
 
-def segment(pixels: ColumnLike, shape: Shape, weights: Weights) -> Column:
-    """The best-scoring class of every pixel."""
+def segment(stills: DataFrame, shape: Shape, checkpoints: str) -> DataFrame:
+    """Add to rows of ``path`` and ``pixels`` the best-scoring ``classes`` of all pixels, by the latest saved tree."""
+    tree = load_model(stills.sparkSession, checkpoints, DecisionTreeClassificationModel)
+    classified = tree.transform(_pixel_rows(stills.select("path", "pixels"), shape))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.col("prediction").cast("int").alias("class"))))
+    classes = classified.groupBy("path").agg(in_order["class"].alias("classes"))
+    return attach_columns(stills.drop("classes"), classes, "path")
 
-    def classify(stills: np.ndarray) -> np.ndarray:
-        return np.array([forward(weights, still)[-1].argmax(axis=1) for still in _pixel_features(stills, shape)])
 
-    return map_tensors(classify, "array<int>", pixels)
+def _pixel_rows(stills: DataFrame, shape: Shape) -> DataFrame:
+    """One row per ``place`` in a still. The stills are stored first, and the far larger rows are made on the fly."""
+    lit = materialize(stills.withColumn("lighting", 3 * array_mean("pixels") + 1))
+    place, last = F.col("place"), shape.height * shape.width - 1
 
+    def colour(at: Column) -> list[Column]:
+        return [F.get("pixels", 3 * at + channel).cast("double") for channel in range(3)]
 
-def _pixel_features(stills: np.ndarray, shape: Shape) -> np.ndarray:
-    """Per pixel: its colour, its tint, its contrast with its neighbours, the picture's lighting and its position."""
-    colour = stills.reshape(-1, *shape) / np.float32(255)
-    planes = colour.transpose(0, 3, 1, 2)
-    around = correlate(planes.reshape(-1, *shape[:2]), (1,) * 5, (1,) * 5).reshape(planes.shape) / 25
-    y, x = np.meshgrid(np.linspace(-2, 2, shape.height), np.linspace(-2, 2, shape.width), indexing="ij")
-    parts = [
-        6 * (colour - 0.5),
-        20 * ((colour + 0.01) / (colour.sum(axis=-1, keepdims=True) + 0.03) - 1 / 3),
-        6 * (colour - around.transpose(0, 2, 3, 1)),
-        6 * (colour[:, :1].mean(axis=2, keepdims=True) - 0.5),
-        6 * (colour[:, -1:].mean(axis=2, keepdims=True) - 0.5),
-        np.stack([y, x, np.abs(x) - 1], axis=-1).astype(np.float32),
+    own, x = colour(place), place % shape.width
+    neighbours = [F.least(F.greatest(place + step, F.lit(0)), F.lit(last)) for step in (-shape.width, shape.width, 1)]
+    features = [
+        *own,
+        *[(channel + 1) / (sum(own) + 3) for channel in own],
+        sum(own) / F.col("lighting"),
+        *[sum(own) - sum(colour(neighbour)) for neighbour in neighbours],
+        (place - x) / shape.width,
+        F.abs(x - (shape.width - 1) / 2),
     ]
-    return np.concatenate(np.broadcast_arrays(*parts), axis=-1).reshape(len(colour), -1, PIXEL_FEATURES)
+    places = lit.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    return places.withColumn(FEATURES, array_to_vector(F.array(*features)))

@@ -1,65 +1,16 @@
-"""Boosted trees and forests from MLlib. All read the columns ``features`` and ``label``."""
-
-from __future__ import annotations
+"""Forests from MLlib, and the importances of any tree model. All read the columns ``features`` and ``label``."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import argmax
-from modelyard.operators.encoding import balanced_weights
-from modelyard.runtime import concurrently, small_table
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees.
-
-    MLlib grows trees level by level, so a limit on leaves is met through ``depth_for``. With a validation
-    column, boosting stops at the first tree that gains too little: less than ``tolerance`` times the learning
-    rate, as a share of the validation loss, since what one tree can gain is proportional to that rate.
-    """
-
-    learning_rate: float = 0.1
-    max_trees: int = 100
-    depth: int = 3
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    column_share: float = 1.0
-    bins: int = 32
-    tolerance: float = 0.01
-    seed: int = 0
-
-    def regressor(self, validation: str | None = None) -> GBTRegressor:
-        """Boosting on squared error. ``validation`` names a boolean column that marks the rows to stop on."""
-        return GBTRegressor(**self._params(validation, None))
-
-    def classifier(self, validation: str | None = None, weight: str | None = None) -> GBTClassifier:
-        """Boosting on the logistic loss of 0/1 labels."""
-        return GBTClassifier(**self._params(validation, weight))
-
-    def _params(self, validation: str | None, weight: str | None) -> dict:
-        params = {
-            "stepSize": self.learning_rate,
-            "maxIter": self.max_trees,
-            "maxDepth": self.depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.column_share)),
-            "maxBins": self.bins,
-            "validationTol": self.tolerance * self.learning_rate,
-            "seed": self.seed,
-            "validationIndicatorCol": validation,
-            "weightCol": weight,
-        }
-        return {name: value for name, value in params.items() if value is not None}
+from modelyard.runtime import small_table
 
 
 @dataclass(frozen=True)
@@ -103,78 +54,11 @@ def with_class_label(df: DataFrame, column: str, classes: int) -> DataFrame:
     return df.withColumn("label", F.col(column).cast("double")).withMetadata("label", described)
 
 
-def fit_early_stopped(estimator: GBTRegressor | GBTClassifier, labelled: DataFrame, patience: int = 10) -> Model:
-    """Fit with early stopping, but do not let one unlucky tree end the boosting at its very start.
-
-    A model that stopped short of ``patience`` trees is compared with one of that many, and the one with the lower
-    validation loss wins. Without any validation rows, that many trees are fitted.
-    """
-    is_valid, trees = F.col(estimator.getValidationIndicatorCol()), min(patience, estimator.getMaxIter())
-    unstopped = estimator.copy({estimator.validationIndicatorCol: "", estimator.maxIter: trees})
-    validation = labelled.where(is_valid)
-    if validation.isEmpty():
-        return unstopped.fit(labelled)
-    stopped = estimator.fit(labelled)
-    if stopped.getNumTrees >= trees:
-        return stopped
-
-    def loss(model: Model) -> float:
-        kind = ["squared"] if isinstance(model, GBTRegressionModel) else []
-        return model.evaluateEachIteration(validation, *kind)[-1]
-
-    return min(stopped, unstopped.fit(labelled.where(~is_valid)), key=loss)
-
-
-def rmse_by_tree(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The RMSE on ``rows`` after each tree of a boosted model."""
-    return [] if rows.isEmpty() else np.sqrt(model.evaluateEachIteration(rows, "squared")).tolist()
-
-
-class OneVersusAll(Estimator):
-    """One boosted classifier per class against the rest, with weights that balance the classes."""
-
-    def __init__(self, boosting: Boosting, classes: Sequence[int]):
-        super().__init__()
-        self.boosting, self.classes = boosting, list(classes)
-
-    def _fit(self, df: DataFrame) -> OneVersusAllModel:
-        weighted = balanced_weights(df, "label")
-
-        def fit(level: int) -> GBTClassificationModel:
-            return self.boosting.classifier(weight="weight").fit(_against_the_rest(weighted, level))
-
-        return OneVersusAllModel(self.classes, concurrently(df.sparkSession, fit, self.classes))
-
-
-class OneVersusAllModel(Model):
-    """Adds ``prediction``: the class whose model is the most confident."""
-
-    def __init__(self, classes: Sequence[int], models: Sequence[GBTClassificationModel]):
-        super().__init__()
-        self.classes, self.models = list(classes), models
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        scored, margins = df, [f"_margin_{level}" for level in self.classes]
-        for model, margin in zip(self.models, margins):
-            scored = model.transform(scored).withColumn(margin, vector_to_array("rawPrediction")[1])
-            scored = scored.drop("rawPrediction", "probability", "prediction")
-        return scored.withColumn("prediction", F.lit(self.classes)[argmax(F.array(*margins))]).drop(*margins)
-
-    def best_tree_count(self, held_out: DataFrame) -> int:
-        """The number of trees per class at which the summed logistic loss on ``held_out`` is lowest."""
-        weighted = balanced_weights(held_out, "label")
-        binaries = (_against_the_rest(weighted, level) for level in self.classes)
-        losses = [model.evaluateEachIteration(rows) for model, rows in zip(self.models, binaries)]
-        return int(np.sum(losses, axis=0).argmin()) + 1
-
-
-def _against_the_rest(df: DataFrame, level: int) -> DataFrame:
-    return df.withColumn("label", (F.col("label") == level).cast("double"))
-
-
 def mean_importances(models: Sequence[Model], names: Sequence[str]) -> list[tuple[str, float]]:
     """Each feature's mean share of the tree models' gain, from the most important; ties go by name."""
-    shares = np.mean([model.featureImportances.toArray() for model in models], axis=0)
+    # A model's list may end with the last feature that it splits on.
+    listed = [model.featureImportances.toArray() for model in models]
+    shares = np.mean([np.pad(own, (0, len(names) - len(own))) for own in listed], axis=0)
     return sorted(zip(names, shares.tolist(), strict=True), key=lambda entry: (-entry[1], entry[0]))
 
 

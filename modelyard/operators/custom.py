@@ -1,12 +1,36 @@
 """A caller's own logic per row and per group, run in Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.operators.joins import join_lookup
+from modelyard.runtime import materialize
+
+
+class RowRule(NamedTuple):
+    """The arguments of ``apply_rows``."""
+
+    name: str
+    rule: Callable[[pd.DataFrame], pd.Series]
+    columns: Sequence[str]
+    return_type: str
+
+
+class GroupRule(NamedTuple):
+    """An aggregate of ``columns`` as ``apply_groups`` takes it. Its result is the field ``name`` of ``schema``."""
+
+    name: str
+    keys: Sequence[str]
+    columns: Sequence[str]
+    summarise: Callable[[pd.DataFrame], dict]
+    merge: Callable[[pd.DataFrame], dict]
+    schema: str
+
 
 def apply_rows(
     df: DataFrame, name: str, rule: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str], return_type: str
@@ -44,3 +68,10 @@ def apply_groups(
 
     partial_results = df.mapInPandas(summarise_partition, result)
     return partial_results.groupBy(*keys).applyInPandas(lambda records: reduce_groups(records, merge), result)
+
+
+def attach_group_rule(df: DataFrame, rule: GroupRule) -> DataFrame:
+    """Add the result of a caller's aggregate to every row of its group."""
+    inputs = df.select(*dict.fromkeys([*rule.keys, *rule.columns]))
+    results = apply_groups(inputs, rule.keys, rule.summarise, rule.merge, rule.schema)
+    return join_lookup(df, materialize(results.select(*rule.keys, rule.name)), rule.keys)

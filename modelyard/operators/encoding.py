@@ -5,26 +5,23 @@ Stages that learn something are MLlib estimators, so ``pyspark.ml.Pipeline`` cha
 
 from __future__ import annotations
 
-import json
 import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import constant
 from modelyard.functions.numbers import finite, quotient
 from modelyard.functions.strings import recode
 from modelyard.operators.joins import join_lookup, row_bytes
 from modelyard.operators.ordering import with_position
 from modelyard.operators.splits import class_sizes, number_rows
-from modelyard.runtime import concurrently, materialize
-
-MAX_DUMMY_COLUMNS = 10_000
+from modelyard.runtime import materialize
 
 
 class Step(Transformer):
@@ -139,40 +136,29 @@ class LabelEncoder(Estimator):
         return LabelCodes(codes, {name: sizes.get(name, 0) for name in self.columns}, self.null_text)
 
 
-def category_slots(
-    df: DataFrame, training: DataFrame, columns: Sequence[str], slots: int, min_rows: int
-) -> tuple[DataFrame, dict[str, int]]:
-    """Replace categories by small codes that a tree can split by set; also gives each column's number of codes.
+def category_codes(df: DataFrame, training: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Replace categories by codes that a tree can split by set; also gives each column's number of codes.
 
-    The commonest training levels with at least ``min_rows`` rows get the codes from 1, null among them. All
-    other levels, which are too rare to fill a leaf, share code 0.
+    Every training level has its own code, null included, from 0 for the commonest. A level that training never saw
+    is treated like the rarest. Trees hold a bin per level, so this is not for ids.
     """
-    levels = training.select(*[F.to_json(F.array(name)).alias(name) for name in columns])
-    counts = levels.unpivot([], None, "column", "level").groupBy("column", "level").count()
-    common = materialize(counts.where(F.col("count") >= max(min_rows, 2)))
-
-    def commonest(name: str) -> list:
-        ranked = common.where(F.col("column") == name).orderBy(F.desc("count"), "level")
-        return [json.loads(row.level)[0] for row in ranked.take(slots - 1)]
-
-    def slot(name: str, kept: list) -> Column:
-        place = F.array_position(constant(kept, f"array<{dict(df.dtypes)[name]}>"), F.col(name))
-        return F.coalesce(place, F.lit(kept.index(None) + 1 if None in kept else 0))
-
-    chosen = dict(zip(columns, concurrently(df.sparkSession, commonest, columns)))
-    slotted = df.withColumns({name: slot(name, kept) for name, kept in chosen.items()})
-    return slotted, {name: len(kept) + 1 for name, kept in chosen.items()}
+    texts = {name: F.to_json(F.array(name)) for name in columns}
+    coded = [f"_{name}_code" for name in columns]
+    indexer = StringIndexer(inputCols=list(columns), outputCols=coded, handleInvalid="keep")
+    fitted = indexer.fit(training.withColumns(texts))
+    levels = {name: max(len(labels), 1) for name, labels in zip(columns, fitted.labelsArray)}
+    codes = {name: F.least(code, F.lit(levels[name] - 1)) for name, code in zip(columns, coded)}
+    return fitted.transform(df.withColumns(texts)).withColumns(codes).drop(*coded), levels
 
 
 def dummy_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by one 0/1 column ``<column>_<level>`` per level. Null gives all zeros.
 
     Spark ignores case in column names, so levels that differ only in case or punctuation get a running number.
+    The levels become the schema; learners take ``SparseBlock.one_hot`` instead, which keeps them in a table.
     """
     texts = df.select(*[F.col(name).cast("string") for name in columns])
-    levels = texts.unpivot([], None, "column", "level").dropna().distinct().take(MAX_DUMMY_COLUMNS + 1)
-    if len(levels) > MAX_DUMMY_COLUMNS:
-        raise ValueError(f"{list(columns)} have over {MAX_DUMMY_COLUMNS} levels; encode them with LabelEncoder.")
+    levels = texts.unpivot([], None, "column", "level").dropna().distinct().collect()
     flags, uses = {}, Counter()
     for column, level in sorted(levels):
         name = re.sub(r"[\W_]+", "_", f"{column}_{level}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.operators.encoding import balanced_weights
 from modelyard.operators.profiling import target_correlation
 from modelyard.operators.splits import stratified_split
-from modelyard.plans.households import features, poverty
+from modelyard.plans.households import features, poverty, rules
 from modelyard.runtime import spread
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
@@ -36,6 +36,11 @@ def household_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_rollup(features.repair_answers(_members(spark, data_dir))).select("id", *features.ROLLUP)
 
 
+def household_caller_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's schooling beyond that of the head, and its median in the household, from two custom rules."""
+    return rules.apply_rules(_members(spark, data_dir), rules.SCHOOLING_GAP, rules.MEDIAN_GAP)
+
+
 def household_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty columns most positively and the twenty most negatively correlated with the poverty level."""
     return target_correlation(spread(_members(spark, data_dir).where("split = 'train'")), "target")

@@ -10,6 +10,8 @@ from modelyard.runtime import scratch_path, spread
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
 
+DERIVED_STOP_WORDS = 20
+
 
 def listing_dense_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log price, date parts and sorted category codes for every ad."""
@@ -40,6 +42,20 @@ def listing_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("item_id", "term", "term_index", "term_count")
 
 
+def listing_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of every ad's named feature vector, with the twenty commonest words as stop words."""
+    listings = read_table(spark, data_dir, "listings")
+    text = features.text_block(listings, features.commonest_words(listings, DERIVED_STOP_WORDS))
+    entries = features.feature_matrix(listings, text).entries("item_id", "split")
+    return entries.withColumnsRenamed({"feature": "feature_index", "name": "feature_name"})
+
+
+def listing_category_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, the two sets of levels that best separate the deal probability."""
+    labelled = read_table(spark, data_dir, "listings").where(validation.is_labelled())
+    return features.category_splits(labelled, validation.LABEL)
+
+
 def listing_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ads, filled and encoded by stages that were fitted on the training ads, saved and reloaded."""
     listings = read_table(spark, data_dir, "listings").select("item_id", "split", "price", "param_1", "city")

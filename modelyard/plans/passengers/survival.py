@@ -1,18 +1,22 @@
 """Predict survival with a random forest that is tuned by grid search."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from statistics import fmean
+from typing import NamedTuple
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.learning.features import FEATURES, assemble_features, feature_names, keep_features, training_table
-from modelyard.learning.forest_grid import search_forests
-from modelyard.learning.search import best_trial
+from modelyard.learning.features import FEATURES, keep_features, training_table
+from modelyard.learning.folds import out_of_fold
+from modelyard.learning.search import best_trial, grid_settings, search
+from modelyard.learning.sparse import SparseBlock, assemble_matrix
 from modelyard.learning.trees import Forest, importance_table, mean_importances, select_by_importance, with_class_label
-from modelyard.operators.encoding import dummy_columns
+from modelyard.operators.metrics import accuracy
 from modelyard.operators.splits import stratified_kfold, with_test_rows
 from modelyard.plans.passengers import features
+from modelyard.runtime import materialize, together
 from modelyard.sources.delimited import read_train_test
 from modelyard.sources.output import Output
 
@@ -21,23 +25,36 @@ CRITERIA, DEPTHS, SIZES = ("gini", "entropy"), (4, 5, 6, 7, 8), (200, 210, 240,
 RANKING_FOREST = Forest(trees=50, depth=8, min_leaf_rows=2)
 
 
-def passenger_examples(passengers: DataFrame) -> DataFrame:
-    """Encode train and test together; gives labelled passengers with their ``fold``, and test passengers."""
-    categories = [*features.CATEGORIES, "title_group"]
-    encoded = features.encode(features.with_title_and_age(passengers))
-    identity = ["passengerid", "split", "survived"]
-    wide = dummy_columns(encoded.select(*identity, "age", *features.NUMBERS, *categories), categories)
-    predictors = wide.drop(*identity).columns
-    people = with_class_label(assemble_features(wide, predictors).select(*identity, FEATURES), "survived", 2)
+class Examples(NamedTuple):
+    """Labelled passengers with their ``fold``, and test passengers. Levels too ``rare`` to split on are no features."""
+
+    rows: DataFrame
+    names: list[str]
+    rare: list[str]
+
+
+def passenger_examples(passengers: DataFrame) -> Examples:
+    """Encode train and test together, with the categories as one sparse block."""
+    encoded = materialize(features.encode(features.with_title_and_age(passengers)))
+    levels = SparseBlock.one_hot(encoded, "passengerid", [*features.CATEGORIES, "title_group"])
+    usable = levels.splittable(RANKING_FOREST.min_leaf_rows)
+    matrix = assemble_matrix(encoded, "passengerid", ["age", *features.NUMBERS], usable)
+    people = with_class_label(matrix.rows.select("passengerid", "split", "survived", FEATURES), "survived", 2)
     labelled = people.where("split = 'train' AND survived IN (0, 1)")
     folded = stratified_kfold(labelled, "passengerid", "survived", FOLDS, SEED)
-    return training_table(with_test_rows(folded, people), "passengerid", fits=FOLDS * len(CRITERIA))
+    rows = training_table(with_test_rows(folded, people), "passengerid", encoded.count(), FOLDS)
+    rare = levels.names.join(usable.names, "name", "anti")
+    return Examples(rows, matrix.name_list(), [level.name for level in rare.collect()])
 
 
-def rank_predictors(examples: DataFrame) -> list[tuple[str, float]]:
+def rank_predictors(examples: Examples) -> list[tuple[str, float]]:
     """The predictors by their importance in a forest of all labelled passengers."""
-    forest = RANKING_FOREST.classifier().fit(examples.where("role = 'valid'"))
-    return mean_importances([forest], feature_names(examples))
+    ranking = RANKING_FOREST.classifier().fit(examples.rows.where("role = 'valid'"))
+    return mean_importances([ranking], examples.names + examples.rare)
+
+
+def forest(criterion: str, max_depth: int, trees: int) -> RandomForestClassifier:
+    return Forest(trees, max_depth, seed=SEED).classifier(criterion)
 
 
 def predict_survival(
@@ -47,21 +64,23 @@ def predict_survival(
 
     Publishes ``importances``, ``best_setting`` and the test passengers' ``predictions``.
     """
-    rows = passenger_examples(passengers)
-    ranked = rank_predictors(rows)
-    output.table("importances", importance_table(passengers.sparkSession, ranked))
-    rows = keep_features(rows, select_by_importance(ranked))
-
-    forest = Forest(seed=SEED)
-    searched = search_forests(rows, forest, CRITERIA, depths, sizes, FOLDS)
-    best = best_trial(searched.trials)
-    summary = {name: best.setting[name] for name in ("max_depth", "trees", "criterion")}
-    summary["cv_accuracy"] = best.mean_score
+    examples = passenger_examples(passengers)
+    ranked = rank_predictors(examples)
+    output.table("importances", importance_table(output.spark, ranked))
+    rows = materialize(keep_features(examples.rows, select_by_importance(ranked), examples.names))
+    labelled = rows.where("role = 'valid'")
+
+    settings = grid_settings({"max_depth": depths, "trees": sizes, "criterion": CRITERIA})
+    best = best_trial(search(labelled, settings, forest, accuracy, FOLDS)).setting
+    validated, tested = together(
+        output.spark,
+        lambda: out_of_fold(labelled, forest(**best), FOLDS, "prediction"),
+        lambda: forest(**best).fit(labelled).transform(rows.where("role = 'test'")),
+    )
+    by_fold = accuracy(validated, "label", "prediction", ["fold"]).collect()
+    summary = best | {"cv_accuracy": fmean(fold.accuracy for fold in by_fold)}
     output.report("best_setting", **summary)
 
-    winner = replace(forest, depth=summary["max_depth"], trees=summary["trees"]).classifier(summary["criterion"])
-    tested = winner.fit(rows.where("role = 'valid'")).transform(rows.where("role = 'test'"))
-    validated = searched.rows.withColumn("prediction", searched.prediction(best.setting))
     columns = ["passengerid", "role", "fold", F.col("prediction").cast("int")]
     predicted = validated.select(*columns).union(tested.select(*columns))
     scores = output.table("scores", predicted.withColumns({name: F.lit(value) for name, value in summary.items()}))

@@ -1,6 +1,5 @@
 """Learn short codes for pictures, and decode pictures from them."""
 
-from dataclasses import replace
 from functools import reduce
 from statistics import NormalDist
 
@@ -11,101 +10,94 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import ColumnLike
 from modelyard.functions.pixels import Shape
 from modelyard.learning import generative
-from modelyard.learning.blocks import Blocks
-from modelyard.learning.networks import Schedule, Weights, train, training_mean
 from modelyard.operators.metrics import adversarial_loss, autoencoder_loss
-from modelyard.operators.pictures import channels_last, contact_sheets, unit_scale
+from modelyard.operators.pictures import channels_last, contact_sheets, prepare_pixels, unit_scale
 from modelyard.plans.pictures.datasets import DIGITS, NUMBERS, OBJECTS, PictureSet
 from modelyard.runtime import concurrently, materialize, small_table
+from modelyard.sources.model_store import save_weights
 from modelyard.sources.output import Output
 
-HIDDEN_UNITS = 64
-DIGIT_CODE, COLOUR_CODE = 2, 16
-DIGIT_SCHEDULE = Schedule(epochs=10, batch_size=16, learning_rate=0.01)
-COLOUR_SCHEDULE = Schedule(epochs=8, batch_size=8, learning_rate=0.02)
+DIGIT_CODE, COLOUR_CODE = 2, 32
+# Colour pictures are modelled at this size, since a covariance matrix grows with the square of the pixel count.
+MODELLED_SHAPE = Shape(16, 16)
+ROUNDS = 3
 MANIFOLD_SIDE = 15
 
 
-def encode_digits(images: DataFrame, output: Output, schedule: Schedule = DIGIT_SCHEDULE) -> DataFrame:
+def encode_digits(images: DataFrame, output: Output) -> DataFrame:
     """Learn a two-number code without labels, and rebuild every validation and test digit from its code.
 
-    Publishes the ``losses`` per split and a ``manifold`` picture of what each part of the code plane decodes to.
+    Publishes ``checkpoints``, the ``losses`` per split and a ``manifold`` picture of what the code plane decodes to.
     """
-    digits = DIGITS.usable(images).where("split IN ('train', 'valid', 'test')")
-    weights = _train(digits, DIGIT_CODE, schedule, output, adversarial=False)
-    coded = digits.withColumn("code", generative.reconstruct("pixels", weights))
-    coded = coded.select("image_id", "split", unit_scale("pixels").alias("inputs"), "code.*")
+    usable = DIGITS.usable(images).where("split IN ('train', 'valid', 'test')")
+    digits = usable.select("image_id", "split", unit_scale("pixels").alias("inputs"))
+    autoencoder = generative.fit_autoencoder(digits.where("split = 'train'"), "image_id", "inputs", DIGIT_CODE)
+    save_weights(output.spark, output.path("checkpoints"), autoencoder)
+    coded = digits.withColumn("code", generative.reconstruct("inputs", autoencoder)).select(*digits.columns, "code.*")
     output.table("losses", autoencoder_loss(coded, "inputs", "decoded", "code_mean", "code_sigma", ["split"]))
-    output.pictures("manifold", _manifold(output.spark, weights))
+    output.pictures("manifold", _manifold(output.spark, autoencoder))
     return coded.where("split != 'train'").drop("inputs")
 
 
-def generate_pictures(images: DataFrame, output: Output, schedule: Schedule = COLOUR_SCHEDULE) -> DataFrame:
-    """Train an autoencoder against a discriminator on each set of colour pictures.
+def generate_pictures(images: DataFrame, output: Output, rounds: int = ROUNDS) -> DataFrame:
+    """Fit an autoencoder to each set of colour pictures, and tune its samples against a discriminator.
 
     Every test picture gets its ``reconstruction`` and a new ``sample`` from noise, as RGB values from 0 to 255,
-    with the discriminator's logits for the real picture and the sample. Each set's folder holds its
-    ``checkpoints``, its ``losses`` and contact sheets of ``reconstructions`` and ``samples``.
+    with the discriminator's logits for the two. Each set's folder holds its ``checkpoints``, its ``losses`` and
+    contact sheets of ``reconstructions`` and ``samples``.
     """
 
     def generate(pictures: PictureSet) -> DataFrame:
-        return _generate_set(images, pictures, Output(output.spark, output.path(pictures.name)), schedule)
+        return _generate_set(images, pictures, Output(output.spark, output.path(pictures.name)), rounds)
 
     return reduce(DataFrame.union, concurrently(output.spark, generate, [OBJECTS, NUMBERS]))
 
 
-def run_digit_autoencoder(
-    spark: SparkSession, images_table: str, output_dir: str, epochs: int = DIGIT_SCHEDULE.epochs
-) -> DataFrame:
+def run_digit_autoencoder(spark: SparkSession, images_table: str, output_dir: str) -> DataFrame:
     """Learn a two-number code for the digits of a Parquet table."""
     output = Output(spark, output_dir)
-    coded = encode_digits(spark.read.parquet(images_table), output, replace(DIGIT_SCHEDULE, epochs=epochs))
-    return output.table("codes", coded)
+    return output.table("codes", encode_digits(spark.read.parquet(images_table), output))
 
 
-def run_picture_generator(
-    spark: SparkSession, images_table: str, output_dir: str, epochs: int = COLOUR_SCHEDULE.epochs
-) -> DataFrame:
+def run_picture_generator(spark: SparkSession, images_table: str, output_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Learn to generate pictures like the colour pictures of a Parquet table."""
-    schedule = replace(COLOUR_SCHEDULE, epochs=epochs)
-    return generate_pictures(spark.read.parquet(images_table), Output(spark, output_dir), schedule)
+    return generate_pictures(spark.read.parquet(images_table), Output(spark, output_dir), rounds)
 
 
-def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, schedule: Schedule) -> DataFrame:
-    rows, shape = pictures.usable(images).where("split IN ('train', 'test')"), pictures.shape
+def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, rounds: int) -> DataFrame:
+    usable, shape = pictures.usable(images).where("split IN ('train', 'test')"), pictures.shape
     if pictures.planar:
-        rows = rows.withColumn("pixels", channels_last("pixels", shape))
-    weights = _train(rows, COLOUR_CODE, schedule, output, adversarial=True)
-
-    sampled = rows.where("split = 'test'").withColumn("sample", generative.sample("image_id", weights))
-    generated = sampled.select(
+        usable = usable.withColumn("pixels", channels_last("pixels", shape))
+    shrunk = prepare_pixels("pixels", shape, size=MODELLED_SHAPE[:2], divisor=255)
+    rows = materialize(usable.select("image_id", "image_set", "split", shrunk.alias("picture")))
+    training, log = rows.where("split = 'train'"), output.metric_log()
+    autoencoder = generative.fit_autoencoder(training, "image_id", "picture", COLOUR_CODE)
+    sampler, discriminator = generative.tune_sampler(training, "image_id", autoencoder, MODELLED_SHAPE, rounds, log)
+    save_weights(output.spark, output.path("checkpoints"), [*autoencoder, *sampler])
+
+    decoded = {
+        "reconstruction": generative.reconstruct("picture", autoencoder)["decoded"],
+        "sample": generative.decode(generative.draw_code("image_id", sampler), autoencoder),
+    }
+    generated = materialize(rows.where("split = 'test'").withColumns(decoded)).select(
         "image_id",
         "image_set",
-        _as_bytes(generative.reconstruct("pixels", weights)["decoded"]).alias("reconstruction"),
-        _as_bytes("sample").alias("sample"),
-        generative.realism(unit_scale("pixels"), weights).alias("real_logit"),
-        generative.realism("sample", weights).alias("sample_logit"),
+        *[_as_bytes(prepare_pixels(kind, MODELLED_SHAPE, size=shape[:2])).alias(kind) for kind in decoded],
+        generative.realism("reconstruction", MODELLED_SHAPE, discriminator).alias("real_logit"),
+        generative.realism("sample", MODELLED_SHAPE, discriminator).alias("sample_logit"),
     )
     generated = materialize(generated)
     output.table("losses", adversarial_loss(generated, "real_logit", "sample_logit"))
-    for kind in ("reconstruction", "sample"):
+    for kind in decoded:
         output.pictures(f"{kind}s", _sheets(generated.withColumnRenamed(kind, "pixels"), "image_id", shape, 8))
     return generated
 
 
-def _train(pictures: DataFrame, code_size: int, schedule: Schedule, output: Output, adversarial: bool) -> Weights:
-    flagged = pictures.withColumn("is_training", F.col("split") == "train")
-    examples = Blocks(flagged, ["is_training", "pixels"], "image_id")
-    start = generative.autoencoder_weights(training_mean(examples), HIDDEN_UNITS, code_size, adversarial)
-    objective = generative.ADVERSARIAL if adversarial else generative.VARIATIONAL
-    return train(examples, start, objective, schedule, output.metric_log(), output.path("checkpoints"))
-
-
-def _manifold(spark: SparkSession, weights: Weights) -> DataFrame:
+def _manifold(spark: SparkSession, autoencoder: generative.Autoencoder) -> DataFrame:
     """One sheet of the digits decoded from an even grid of the code's quantiles."""
     axis = [NormalDist().inv_cdf(share) for share in np.linspace(0.05, 0.95, MANIFOLD_SIDE)]
     codes = small_table(spark, enumerate([x, y] for y in axis for x in axis), "tile int, code array<double>")
-    decoded = codes.withColumn("pixels", _as_bytes(generative.decode("code", weights)))
+    decoded = codes.withColumn("pixels", _as_bytes(generative.decode("code", autoencoder)))
     return _sheets(decoded, "tile", DIGITS.shape, MANIFOLD_SIDE)
 
 

@@ -1,15 +1,12 @@
 """Road stills with masks that tell road from everything else."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.functions.pixels import Shape
 from modelyard.functions.strings import capture, file_name, recode
-from modelyard.learning.networks import Schedule
-from modelyard.learning.segmentation import SCHEDULE, segment, train_segmenter
+from modelyard.learning.segmentation import DEPTH, segment, train_segmenter
 from modelyard.operators.joins import attach_columns, stack_tables
 from modelyard.operators.masks import UNKNOWN, class_colours, error_map, mask_classes, threshold_mask
 from modelyard.operators.metrics import mask_counts, mask_scores, pooled_mask_scores
@@ -19,7 +16,6 @@ from modelyard.operators.sequences import zip_by_rank
 from modelyard.plans.scenes.files import as_pictures, is_png_under, with_training_flag
 from modelyard.runtime import concurrently, materialize, small_table, spread
 from modelyard.sources.manifests import path_line
-from modelyard.sources.model_store import load_weights
 from modelyard.sources.output import Output
 
 STILLS, MASKS, TESTING = "road/stills/", "road/masks/", "road/testing/"
@@ -123,7 +119,7 @@ def score_predictions(pairs: DataFrame, output: Output, shape: Shape = SHAPE) ->
     return scored
 
 
-def segment_roads(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE) -> DataFrame:
+def segment_roads(files: DataFrame, output: Output, depth: int = DEPTH, shape: Shape = SHAPE) -> DataFrame:
     """Learn which pixels are road, and give the held-out and the unlabelled pictures their ``classes``.
 
     Publishes the ``stills_without_mask``, ``checkpoints``, ``metrics``, coloured ``predictions`` and the held-out
@@ -136,20 +132,19 @@ def segment_roads(files: DataFrame, output: Output, schedule: Schedule = SCHEDUL
         return small_table(output.spark, [], "path string, role string, classes array<int>")
     truth = F.transform(is_road("mask"), lambda road: F.when(road, ROAD).otherwise(NOT_ROAD))
     log, checkpoints = output.metric_log(), output.path("checkpoints")
-    train_segmenter(pairs.withColumn("classes", truth), shape, len(COLOURS), log, checkpoints, schedule)
+    train_segmenter(pairs.withColumn("classes", truth), shape, len(COLOURS), log, checkpoints, depth)
 
     held_out = pairs.where("NOT is_training").select("path", "pixels", "mask")
     unlabelled = files.where(is_png_under(TESTING) & shape.matches()).select("path", "pixels")
     stills = stack_tables({"valid": held_out, "test": unlabelled}, tag="role")
-    weights = load_weights(output.spark, checkpoints)
-    scored = materialize(stills.withColumn("classes", segment("pixels", shape, weights)))
+    scored = materialize(segment(stills, shape, checkpoints))
     target = F.concat_ws("/", "role", file_name("path"))
     output.pictures("predictions", as_pictures(scored, class_colours("classes", COLOURS), shape, target))
 
     predicted = F.transform("classes", lambda class_id: class_id == ROAD)
     score_predictions(scored.where("role = 'valid'").withColumn("predicted", predicted), output, shape)
     pooled = output.read_report("pooled_scores")
-    log.append((schedule.epochs, "valid", name, pooled[name]) for name in ("precision", "recall", "f1"))
+    log.append((1, "valid", name, pooled[name]) for name in ("precision", "recall", "f1"))
     return scored.select("path", "role", "classes")
 
 
@@ -161,8 +156,7 @@ def run_prepare_roads(spark: SparkSession, files_table: str, output_dir: str, sh
 
 
 def run_segment_roads(
-    spark: SparkSession, files_table: str, output_dir: str, epochs: int = SCHEDULE.epochs, shape: Shape = SHAPE
+    spark: SparkSession, files_table: str, output_dir: str, depth: int = DEPTH, shape: Shape = SHAPE
 ) -> DataFrame:
     """Train the road model, and segment the held-out and unlabelled pictures of a road collection."""
-    schedule = replace(SCHEDULE, epochs=epochs)
-    return segment_roads(spark.read.parquet(files_table), Output(spark, output_dir), schedule, shape)
+    return segment_roads(spark.read.parquet(files_table), Output(spark, output_dir), depth, shape)

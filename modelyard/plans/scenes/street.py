@@ -1,14 +1,11 @@
 """Street stills with hand-labelled masks in 32 classes."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.pixels import Shape
 from modelyard.functions.strings import file_name, file_number
-from modelyard.learning.networks import Schedule
-from modelyard.learning.segmentation import SCHEDULE, segment, train_segmenter
+from modelyard.learning.segmentation import DEPTH, segment, train_segmenter
 from modelyard.operators.joins import attach_columns, join_lookup
 from modelyard.operators.masks import UNKNOWN, class_colours, mask_classes
 from modelyard.operators.ordering import with_position
@@ -17,7 +14,6 @@ from modelyard.operators.sequences import zip_by_rank
 from modelyard.plans.scenes.files import as_pictures, is_png_under, with_training_flag
 from modelyard.runtime import materialize, small_table, spread, together
 from modelyard.sources.manifests import path_line, read_manifest
-from modelyard.sources.model_store import load_weights
 from modelyard.sources.output import Output
 
 STILLS, MASKS = "street/stills/", "street/masks/"
@@ -121,7 +117,7 @@ def review_sheets(files: DataFrame, output: Output, shape: Shape = SHAPE) -> Dat
 
 
 def train_street_model(
-    pairs: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE
+    pairs: DataFrame, output: Output, depth: int = DEPTH, shape: Shape = SHAPE
 ) -> DataFrame | None:
     """Learn pixel classes from all but the last tenth of the pairs, and return that tenth.
 
@@ -131,7 +127,7 @@ def train_street_model(
     examples = with_training_flag(materialize(labelled))
     if examples is None:
         return None
-    train_segmenter(examples, shape, len(COLOURS), output.metric_log(), output.path("checkpoints"), schedule)
+    train_segmenter(examples, shape, len(COLOURS), output.metric_log(), output.path("checkpoints"), depth)
     return examples.where("NOT is_training")
 
 
@@ -140,8 +136,7 @@ def score_stills(stills: DataFrame, output: Output, shape: Shape = SHAPE) -> Dat
 
     Publishes every coloured prediction beside its still, under one number, as ``predictions``.
     """
-    weights = load_weights(output.spark, output.path("checkpoints"))
-    classified = with_position(stills, ["path"]).withColumn("classes", segment("pixels", shape, weights))
+    classified = segment(materialize(with_position(stills, ["path"])), shape, output.path("checkpoints"))
     scored = materialize(classified.withColumn("colours", class_colours("classes", COLOURS)))
     predictions = as_pictures(scored, "colours", shape, _numbered("prediction", "position"))
     originals = as_pictures(scored, "pixels", shape, _numbered("still", "position"))
@@ -149,9 +144,9 @@ def score_stills(stills: DataFrame, output: Output, shape: Shape = SHAPE) -> Dat
     return scored.select("path", "classes", "colours")
 
 
-def segment_streets(files: DataFrame, output: Output, schedule: Schedule = SCHEDULE, shape: Shape = SHAPE) -> DataFrame:
+def segment_streets(files: DataFrame, output: Output, depth: int = DEPTH, shape: Shape = SHAPE) -> DataFrame:
     """Train on the pairs of a collection and score its held-out stills."""
-    held_out = train_street_model(pair_by_name(files, shape), output, schedule, shape)
+    held_out = train_street_model(pair_by_name(files, shape), output, depth, shape)
     if held_out is None:
         return small_table(output.spark, [], "path string, classes array<int>, colours array<int>")
     return score_stills(held_out, output, shape)
@@ -173,7 +168,7 @@ def run_train_streets(
     manifest: str,
     files_table: str,
     output_dir: str,
-    epochs: int = SCHEDULE.epochs,
+    depth: int = DEPTH,
     shape: Shape = SHAPE,
 ) -> None:
     """Train the street model on the stills and colour masks that a manifest lists."""
@@ -181,7 +176,7 @@ def run_train_streets(
     masks = files.select(F.col("path").alias("label_path"), F.col("pixels").alias("mask"))
     listed = join_lookup(read_pair_manifest(spark, manifest).dropDuplicates(["path"]), masks, ["label_path"])
     pairs = attach_columns(listed, files.select("path", "pixels"), "path").dropna()
-    if train_street_model(pairs, Output(spark, output_dir), replace(SCHEDULE, epochs=epochs), shape) is None:
+    if train_street_model(pairs, Output(spark, output_dir), depth, shape) is None:
         raise ValueError(f"{manifest} lists too few usable pairs to train on.")
 
 

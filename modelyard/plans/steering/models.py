@@ -1,7 +1,6 @@
 """Predict the steering angle from the centre camera's frame."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,21 +11,20 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import is_finite, squash_to_angle
 from modelyard.functions.pixels import Shape, resize
 from modelyard.functions.tensors import map_tensors, rowwise_product
-from modelyard.learning.angles import SCHEDULE, input_saliency, predict_angle, train_angle_network
+from modelyard.learning.angles import PENALTY, input_saliency, predict_angle, train_angle_model
 from modelyard.learning.linear import Ridge
-from modelyard.learning.networks import Schedule, Weights
 from modelyard.learning.scoring import ModelLoader, Predictor, batch_score
-from modelyard.operators.joins import attach_columns, join_lookup
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.metrics import regression_error
 from modelyard.operators.pictures import prepare_pixels
 from modelyard.plans.frames.camera import FRAME, FRAME_KEY, below_sky, complete_frames, frame_file
 from modelyard.plans.steering.logs import frame_path, is_centre, route_role
 from modelyard.runtime import materialize, small_table
 from modelyard.sources.manifests import number_line
-from modelyard.sources.model_store import load_weights, save_model
+from modelyard.sources.model_store import Weights, load_weights, save_model
 from modelyard.sources.output import Output
 
-# Models see only the rows below the sky. The network gets them shrunk to this shape.
+# Models see only the rows below the sky. The angle model gets them shrunk to this shape.
 MODEL_INPUT = Shape(7, 20)
 CELL_ROWS, CELL_COLUMNS = 5, 16
 HEAD_PENALTY = 1.0
@@ -50,10 +48,9 @@ def examples(log: DataFrame, frames: DataFrame, inputs: Column, shape: Shape = F
     return joined.select("line_no", route_role().alias("role"), frame_path().alias("path"), "angle", "inputs")
 
 
-def train_steering(rows: DataFrame, output: Output, schedule: Schedule = SCHEDULE) -> None:
-    """Fit the angle network to ``examples``. Publishes ``checkpoints`` and the losses in ``metrics``."""
-    flagged = rows.where("role IS NOT NULL").withColumn("is_training", F.col("role") == "train")
-    train_angle_network(flagged, "line_no", output.metric_log(), output.path("checkpoints"), schedule)
+def train_steering(rows: DataFrame, output: Output, penalty: float = PENALTY) -> None:
+    """Fit the angle model to ``examples``. Publishes ``checkpoints`` and the losses in ``metrics``."""
+    train_angle_model(rows.where("role IS NOT NULL"), output.metric_log(), output.path("checkpoints"), penalty)
 
 
 def score_steering(rows: DataFrame, output: Output) -> DataFrame:
@@ -72,7 +69,8 @@ def saliency_overlays(log: DataFrame, frames: DataFrame, output: Output, shape:
     weights = load_weights(output.spark, output.path("checkpoints"))
     named = complete_frames(frames, shape).withColumn("filename", _centre_file())
     wanted = log.where(is_centre() & (route_role() == "valid")).select("drive_id", "filename").distinct()
-    chosen = attach_columns(wanted, named.dropDuplicates(["drive_id", "filename"]), "drive_id", "filename").dropna()
+    marked = join_lookup(named, materialize(wanted.withColumn("is_wanted", F.lit(True))), wanted.columns)
+    chosen = marked.where("is_wanted").dropDuplicates(FRAME_KEY)
     overlay = map_tensors(partial(_overlay, shape=shape), "array<int>", "pixels", input_saliency("inputs", weights))
     explained = chosen.withColumn("inputs", model_inputs(shape)).select(
         *FRAME_KEY,
@@ -148,12 +146,12 @@ def run_train_steering(
     log_table: str,
     frames_table: str,
     output_dir: str,
-    epochs: int = SCHEDULE.epochs,
+    penalty: float = PENALTY,
     shape: Shape = FRAME,
 ) -> None:
-    """Train the steering network on the training routes of Parquet tables of log lines and frames."""
+    """Train the steering model on the training routes of Parquet tables of log lines and frames."""
     rows = examples(spark.read.parquet(log_table), spark.read.parquet(frames_table), model_inputs(shape), shape)
-    train_steering(rows, Output(spark, output_dir), replace(SCHEDULE, epochs=epochs))
+    train_steering(rows, Output(spark, output_dir), penalty)
 
 
 def run_score_steering(

@@ -40,7 +40,7 @@ def steering_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def steering_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The angles that a network predicts for the held-out route."""
+    """The angles that a linear model of the frame predicts for the held-out route."""
     rows, output = _examples(spark, data_dir), Output.scratch(spark)
     models.train_steering(rows, output)
     return models.score_steering(rows, output)

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="modelyard-")
     if context.getCheckpointDir() is None:
@@ -70,10 +70,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Submit the independent Spark jobs of ``action(item)`` side by side. Results keep the items' order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from modelyard.sources.filesystem import read_bytes, write_bytes
 from modelyard.sources.versions import latest, new_version
 
+Weights = list[np.ndarray]
+
 
 def save_model(spark: SparkSession, path: str, model: MLWritable) -> None:
     """Save an MLlib model, or a fitted chain of stages, as the next checkpoint."""
@@ -29,6 +31,6 @@ def save_weights(spark: SparkSession, path: str, weights: Sequence[np.ndarray])
         write_bytes(spark, f"{folder}/weights.npz", archive.getvalue())
 
 
-def load_weights(spark: SparkSession, path: str) -> list[np.ndarray]:
+def load_weights(spark: SparkSession, path: str) -> Weights:
     with np.load(io.BytesIO(read_bytes(spark, f"{latest(spark, path)}/weights.npz"))) as archive:
         return [archive[name] for name in archive.files]

@@ -1,21 +1,22 @@
-"""Learners against closed-form answers, numerical gradients and MLlib's own predictions."""
+"""Learners against closed-form answers and MLlib's own predictions."""
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from modelyard.learning import blocks, generative, networks
+from modelyard.learning import blocks
+from modelyard.learning.boosting import METRICS, Boosting, Metric
 from modelyard.learning.components import PrincipalComponents
 from modelyard.learning.features import MISSING, assemble_features, feature_names, keep_features
 from modelyard.learning.folds import out_of_fold
-from modelyard.learning.forest_grid import NestedForest
-from modelyard.learning.linear import MAX_VECTOR_WIDTH, Ridge, sparse_ridge_out_of_fold
+from modelyard.learning.linear import Ridge, sparse_ridge_out_of_fold
 from modelyard.learning.scoring import batch_score
 from modelyard.learning.search import best_trial, grid_settings, random_settings, search
-from modelyard.learning.trees import Boosting, Forest, depth_for, fit_early_stopped, select_by_importance
-from modelyard.operators.metrics import accuracy
-from tests.comparison import column_of
+from modelyard.learning.sparse import SparseBlock, assemble_matrix
+from modelyard.learning.trees import Forest, depth_for, select_by_importance
+from modelyard.operators.metrics import accuracy, roc_auc
+from tests.comparison import assert_same_rows, column_of
 
 
 def ridge_out_of_fold(inputs: np.ndarray, labels: np.ndarray, folds: list, alpha: float) -> list[float]:
@@ -45,15 +46,15 @@ def test_dense_ridge_matches_the_normal_equations(table):
     assert column_of(scored, "score", "id") == pytest.approx(ridge_out_of_fold(inputs, labels, folds, 30), abs=1e-8)
 
 
-@pytest.mark.parametrize("width, max_vector_width", [(400, MAX_VECTOR_WIDTH), (3, 0)], ids=["vectors", "joins"])
-def test_sparse_ridge_matches_the_normal_equations(table, width, max_vector_width):
-    random = np.random.default_rng(1)
+def test_sparse_ridge_matches_the_normal_equations(table):
+    random, width = np.random.default_rng(1), 400
     inputs = random.random((150, width)) * (random.random((150, width)) < 1 / np.arange(2, width + 2) ** 0.7)
     inputs[:3] = 0
     labels, folds = inputs[:, 0] + random.random(150), [0, 1, None] * 50
     rows = table(zip(range(150), labels, folds), "id int, label double, fold int")
     cells = table([(*cell, inputs[cell]) for cell in zip(*np.nonzero(inputs))], "id int, feature int, value double")
-    scored = sparse_ridge_out_of_fold(rows, cells, "id", width, 3.0, 2, max_vector_width)
+    names = table([(feature, str(feature)) for feature in range(width)], "feature int, name string")
+    scored = sparse_ridge_out_of_fold(rows, SparseBlock(cells, names, width), "id", 3.0, 2)
     assert column_of(scored, "score", "id") == pytest.approx(ridge_out_of_fold(inputs, labels, folds, 3.0), abs=2e-3)
 
 
@@ -79,28 +80,6 @@ def test_block_sums_are_merged_in_stages(spark, monkeypatch):
     assert total.tolist() == [150, 60]
 
 
-def test_autoencoder_gradients_match_finite_differences():
-    weights = [array.astype(float) for array in generative.autoencoder_weights(np.full(6, 128), 4, 2)]
-    batch = [np.random.default_rng(0).integers(0, 256, (5, 6))]
-
-    def evaluate(candidate: networks.Weights) -> tuple:
-        return generative.VARIATIONAL.evaluate(candidate, batch, np.random.default_rng(1))
-
-    for place, gradient in enumerate(evaluate(weights)[1][1:], start=1):
-        nudge = np.random.default_rng(place).normal(0, 1e-3, gradient.shape)
-        up, down = ([*weights[:place], weights[place] + step, *weights[place + 1 :]] for step in (nudge, -nudge))
-        change = (sum(evaluate(up)[0]) - sum(evaluate(down)[0])) / 2
-        assert change == pytest.approx(np.sum(gradient * nudge), rel=0.02, abs=1e-6)
-
-
-def test_nested_forest_agrees_with_mllib_at_full_size(spark, quadrants):
-    points, rows = quadrants
-    model = Forest(trees=7, depth=4).classifier().fit(rows)
-    stumps, _, _, whole = NestedForest.of(spark, model).predict(points, [1, 4], [1, 7]).T
-    assert whole.tolist() == column_of(model.transform(rows), "prediction", "id")
-    assert stumps.tolist() != whole.tolist()
-
-
 def test_search_prefers_the_setting_that_can_fit(quadrants):
     settings = grid_settings({"depth": [1, 3], "trees": [1]})
     trials = search(
@@ -118,13 +97,45 @@ def test_random_settings_repeat_and_stay_in_range():
 
 def test_boosting_ends_without_validation_rows(quadrants):
     rows = quadrants[1].withColumn("is_valid", F.lit(False))
-    assert fit_early_stopped(Boosting(max_trees=1_000).regressor("is_valid"), rows, patience=2).getNumTrees == 2
+    model = Boosting(max_trees=1_000, patience=2).regressor("is_valid").fit(rows)
+    assert (model.ensemble.getNumTrees, model.best_round) == (2, None)
+
+
+def test_each_round_shrinks_the_residuals_by_its_trees_learning_rates(spark):
+    steps = assemble_features(spark.range(0, 40, 1, 2).selectExpr("id", "id DIV 10 AS x", "id DIV 10 AS label"), ["x"])
+    model = Boosting(learning_rate=0.1, max_trees=5, trees_per_round=2).regressor().fit(steps)
+    labels = np.arange(40) // 10
+    residuals = labels - column_of(model.transform(steps), "prediction", "id")
+    assert residuals == pytest.approx((labels - 1.5) * 0.8 * 0.8 * 0.9)
+
+
+def test_boosting_outlasts_flat_rounds_and_ends_exactly_with_its_patience(table, quadrants):
+    script = iter([5.0, 5.0, 6.0, 4.0, 4.0, 7.0, 4.0, 1.0])
+
+    def scripted(scored, *_):
+        stretch = range(scored.select("pos").distinct().count())
+        return table([(at, True, next(script)) for at in stretch], "pos int, is_valid boolean, loss double")
+
+    rows = quadrants[1].withColumn("is_valid", F.col("fold") == 0)
+    model = Boosting(depth=1, patience=3).regressor("is_valid", Metric("loss", scripted)).fit(rows)
+    assert (len(model.curve), model.best_round, model.ensemble.getNumTrees) == (7, 4, 4)
 
 
-def test_a_stop_at_the_very_start_is_overruled_by_a_better_model(quadrants):
+def test_the_kept_classifier_scores_as_its_best_round_did(quadrants):
     rows = quadrants[1].withColumn("is_valid", F.col("fold") == 0)
-    hasty = Boosting(depth=1, tolerance=1_000).regressor("is_valid")
-    assert hasty.fit(rows).getNumTrees == 1 and fit_early_stopped(hasty, rows, patience=4).getNumTrees == 4
+    model = Boosting(0.5, max_trees=4, depth=1).classifier("is_valid", metric=METRICS["auc"]).fit(rows)
+    scored = model.transform(rows.where("is_valid")).withColumn("score", vector_to_array("probability")[1])
+    assert roc_auc(scored, "label", "score").first().auc == pytest.approx(model.best_score(), abs=1e-12)
+    assert model.best_score() > max(model.curve[0].valid_score, 0.97)
+
+
+def test_a_matrix_names_dense_columns_and_the_levels_that_can_fill_a_leaf(table):
+    df = table([(1, 2.0, "b"), (2, None, "b"), (3, 0.0, "a"), (4, 0.0, None)], "id int, x double, c string")
+    levels = SparseBlock.one_hot(df, "id", ["c"])
+    matrix = assemble_matrix(df, "id", ["x"], levels.splittable(2))
+    assert (levels.width, matrix.name_list()) == (2, ["x", "c_b"])
+    expected = [(1, 0, "x", 2.0), (1, 1, "c_b", 1.0), (2, 0, "x", None), (2, 1, "c_b", 1.0)]
+    assert_same_rows(matrix.entries("id"), expected)
 
 
 def test_features_keep_their_names_and_mark_missing_values(table):

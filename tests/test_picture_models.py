@@ -1,12 +1,10 @@
 """Picture models on small drawn pictures, judged on pictures that they never saw. Some inputs are cut short."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from modelyard.learning.networks import Schedule
 from modelyard.plans.frames.camera import FRAME, FRAME_SCHEMA
 from modelyard.plans.pictures import classification, generation
 from modelyard.plans.scenes import road, street
@@ -105,15 +103,14 @@ def test_nearest_mean_report_matches_numpy(digits):
 
 
 def test_two_numbers_rebuild_unseen_digits(digits, output):
-    coded = generation.encode_digits(digits, output, Schedule(epochs=6, batch_size=4, learning_rate=0.01))
+    coded = generation.encode_digits(digits, output)
     real = strokes(28).reshape(len(LABELS), -1)[SPLITS != "train"] / 255
     assert np.mean((np.array(column_of(coded, "decoded", "image_id")) - real) ** 2) < 0.5 * real.var(axis=0).mean()
     assert output.read_table("losses").count() == 3
 
 
 def test_generator_reconstructs_and_samples(colour_pictures, output):
-    schedule = replace(generation.COLOUR_SCHEDULE, epochs=5, batch_size=4)
-    generated = generation.generate_pictures(colour_pictures, output, schedule)
+    generated = generation.generate_pictures(colour_pictures, output, rounds=2)
     real = np.tile(strokes(32)[SPLITS == "test"].repeat(3).reshape(24, -1), (2, 1))
     assert np.mean(
         (np.array(column_of(generated, "reconstruction", "image_id")) - real) ** 2
@@ -139,7 +136,7 @@ def test_street_model_trains_and_scores_from_manifests(spark, table, tmp_path, o
     files = str(tmp_path / "files")
     table(rows, FILE_SCHEMA).write.parquet(files)
     street.run_prepare_streets(spark, files, output.root)
-    street.run_train_streets(spark, output.latest("manifest"), files, output.root, epochs=3)
+    street.run_train_streets(spark, output.latest("manifest"), files, output.root)
     (tmp_path / "held_out.txt").write_text("street/stills/frame_9.png\n")
     (scored,) = street.run_score_streets(spark, str(tmp_path / "held_out.txt"), files, output.root).collect()
     assert scored.colours == next(row[-1] for row in rows if row[0] == "street/masks/frame_9.png")
@@ -156,7 +153,7 @@ def test_road_model(table, output):
     files = table([*rows, ("road/testing/uu_0.png", *still)], FILE_SCHEMA)
     classes = [int(blue == 0) for blue in mask[-1][2::3]]
     expected = [("road/stills/uu_19.png", "valid", classes), ("road/testing/uu_0.png", "test", classes)]
-    assert_same_rows(road.segment_roads(files, output, replace(road.SCHEDULE, epochs=3)), expected)
+    assert_same_rows(road.segment_roads(files, output), expected)
     assert rows_of(output.read_table("stills_without_mask")) == [("road/stills/um_99.png",)]
     assert road.segment_roads(table(rows[:3], FILE_SCHEMA), output).count() == 0
 
@@ -182,7 +179,7 @@ def drive_tables(table, drive):
     return table(lines + odd, logs.LOG_SCHEMA), table([*rows, rows[0]], FRAME_SCHEMA)
 
 
-def test_steering_network_looks_at_the_post(drive, drive_tables, output):
+def test_steering_model_looks_at_the_post(drive, drive_tables, output):
     frames, angles, validates = drive
     examples = steering.examples(*drive_tables, steering.model_inputs())
     steering.train_steering(examples, output)

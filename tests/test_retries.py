@@ -5,9 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from modelyard.learning.blocks import Blocks
-from modelyard.learning.networks import Objective, Schedule, train
+from modelyard.learning.boosting import Boosting
+from modelyard.learning.features import assemble_features, training_table
 from modelyard.operators.sequences import global_lag
 from modelyard.operators.splits import random_split
 from modelyard.runtime import materialize
@@ -15,18 +16,22 @@ from modelyard.sources.picture_files import encode_png, scan_pictures, write_pic
 from tests.comparison import assert_same_rows, rows_of
 
 
-def test_ranks_and_lags(spark):
+def flaky(df: DataFrame) -> DataFrame:
     def die_after_one_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
             if TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError
 
+    return df.mapInArrow(die_after_one_batch, df.schema)
+
+
+def test_ranks_and_lags(spark):
     def job(source) -> list[tuple]:
         return rows_of(random_split(materialize(global_lag(source, "id", "id", "before")), "id", 0.1, seed=0))
 
     steady = spark.range(0, 2_000, 1, 2)
-    assert sorted(job(steady.mapInArrow(die_after_one_batch, steady.schema))) == sorted(job(steady))
+    assert sorted(job(flaky(steady))) == sorted(job(steady))
 
 
 def test_picture_files(spark, tmp_path):
@@ -41,16 +46,10 @@ def test_picture_files(spark, tmp_path):
     assert_same_rows(scan_pictures(spark, str(tmp_path)).drop("readable"), rows_of(pictures))
 
 
-def test_network_training(spark, output):
-    examples = Blocks(spark.range(50).selectExpr("id", "true AS is_training"), ["is_training", "id"], "id")
-
-    def fit(dies: bool) -> float:
-        def evaluate(weights, batch, random):
-            if dies and weights[0][0] > 0 and TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError
-            return [0.0], [weights[0] - batch[0].mean() - random.normal()]
-
-        schedule, start = Schedule(epochs=2, batch_size=5, learning_rate=1), [np.zeros(1)]
-        return train(examples, start, Objective(("loss",), evaluate), schedule, output.metric_log(), output.root)[0][0]
+def test_bagged_boosting(spark):
+    def job(source) -> list[tuple]:
+        rows = training_table(assemble_features(source.selectExpr("id", "sin(id / 9) AS label"), ["id"]), "id", 200)
+        model = Boosting(max_trees=4, row_share=0.5, trees_per_round=2).regressor().fit(rows)
+        return rows_of(model.transform(rows).select("id", "prediction"))
 
-    assert fit(dies=True) == fit(dies=False) > 0
+    assert sorted(job(flaky(spark.range(0, 200, 1, 3)))) == sorted(job(spark.range(0, 200, 1, 2)))

@@ -4,29 +4,39 @@ Each job must find the signal in rows whose labels it never saw.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.cli import COMMANDS, build_parser, main
-from modelyard.learning.trees import Boosting, Forest
+from modelyard.learning.boosting import Boosting
+from modelyard.learning.features import keep_features
+from modelyard.learning.trees import Forest, select_by_importance
+from modelyard.operators.cleaning import merge_flag_columns
 from modelyard.operators.custom import apply_rows
 from modelyard.plans.accounts import features as account_features
 from modelyard.plans.accounts import models as accounts
-from modelyard.plans.clicks.attribution import run_attribution
+from modelyard.plans.clicks.attribution import BOOSTING, predict_downloads, run_attribution
 from modelyard.plans.clicks.features import DISTINCT_COUNTS, estimate_distinct_counts, key_buckets
 from modelyard.plans.clicks.ingest import ingest_clicks
-from modelyard.plans.households import poverty
+from modelyard.plans.households import poverty, rules
 from modelyard.plans.households.features import COLUMN_TYPES, MEMBER_SCHEMA, clean_members
 from modelyard.plans.listings import models as listings
+from modelyard.plans.listings.ingest import read_listings
+from modelyard.plans.passengers import survival
 from modelyard.plans.passengers.features import PASSENGER_SCHEMA
-from modelyard.plans.passengers.survival import predict_survival
+from modelyard.plans.stopping.curves import learning_curves
 from modelyard.sources.delimited import read_train_test
+from modelyard.sources.model_store import load_model
 from modelyard.sources.output import Output
+from modelyard.sources.tables import read_table
+from tests.comparison import assert_same_rows, rows_of
 
 TEST_ROWS = 60
 
@@ -77,13 +87,36 @@ def clicks(random) -> pd.DataFrame:
 def test_click_attribution(spark, clicks, as_files, output):
     clicks.loc[: len(clicks) - TEST_ROWS - 1 : 15, "is_attributed"] = 0
     clicks.loc[500, "is_attributed"] = 7
-    scores = run_attribution(spark, *as_files(clicks, "is_attributed"), output.root, start=100, stop=1_101, trees=10)
+    scores = run_attribution(spark, *as_files(clicks, "is_attributed"), output.root, start=100, stop=1_101, trees=4)
     assert dict(scores.groupBy("role").count().collect()) == {"valid": 100, "test": TEST_ROWS}
     probabilities, downloaded = submitted(output, clicks, "click_id", "is_attributed")
     assert probabilities[downloaded == 1].min() > probabilities[downloaded == 0].max()
     assert output.read_report("validation")["auc"] > 0.95
 
 
+def test_the_click_model_finds_signal_in_the_rarest_of_200_channels(spark, output):
+    channel = "int(if(id % 399 = 398, 199, id % 399 % 199))"
+    clicks = spark.range(80_000).selectExpr(
+        *["id AS row_no", "id AS click_id", "id AS ip", "1 AS app", "1 AS device", "1 AS os", f"{channel} AS channel"],
+        *["'train' AS split", "timestamp_ntz'2024-01-31' AS click_time", f"int({channel} = 199) AS is_attributed"],
+    )
+    predict_downloads(clicks, output, replace(BOOSTING, max_trees=2))
+    assert output.read_report("validation")["auc"] == 1
+
+
+def test_learning_curves_end_with_the_patience_and_keep_the_best_model(spark, data_root, output):
+    ads, clicks = (read_table(spark, str(data_root / "sf0.001"), name) for name in ("listings", "ad_clicks"))
+    curve = learning_curves(ads, clicks.where("is_attributed = 0"), output, patience=2, max_rounds=12).toPandas()
+    (best,) = curve[curve.is_best].itertuples()
+    assert set(curve.job) == {"listing_baseline_model"} and best.valid_score == curve.valid_score.min()
+    assert curve.round_no.tolist() == list(range(1, min(best.round_no + 2, 12) + 1))
+    assert curve.train_score.is_monotonic_decreasing
+
+    kept = load_model(spark, output.path(f"models/{best.job}"), GBTRegressionModel)
+    errors = kept.transform(listings.baseline_examples(ads).where("is_valid")).selectExpr("prediction - label")
+    assert np.sqrt(np.mean(np.square(rows_of(errors)))) == pytest.approx(best.valid_score, abs=1e-12)
+
+
 def test_ingesting_clicks_twice_adds_no_rows(spark, clicks, as_files, output):
     clicks.loc[1, "os"] = 65_536
     for _ in range(2):
@@ -128,16 +161,21 @@ def ads(random) -> pd.DataFrame:
     return frame
 
 
-def test_deal_model_reads_both_text_and_price(spark, ads, as_files, output):
-    scores = listings.run_deal_model(spark, *as_files(ads, "deal_probability"), output.root)
-    assert dict(scores.groupBy("role").count().collect()) == {"train": 575, "valid": 64, "test": TEST_ROWS}
+def test_deal_model_reads_price_and_every_term_and_can_refit_on_all_rows(spark, ads, as_files, output, random):
+    fillers = [" ".join(f"слово{number}" for number in random.integers(150, size=40)) for _ in ads.index]
+    ads["description"] += " " + pd.Series(fillers)
+    table, boosting = read_listings(spark, *as_files(ads, "deal_probability")), listings.DEAL_BOOSTING
+    scores = listings.predict_deals(table, output, replace(boosting, max_trees=120), ["совсем"], all_rows=True)
+    assert dict(scores.groupBy("role").count().collect()) == {"train": 639, "test": TEST_ROWS}
     assert relative_error(*submitted(output, ads, "item_id", "deal_probability")) < 0.3
-    assert output.read_report("ridge")["out_of_fold_rmse"] < 0.3
-    assert "description:новый" in [row.feature for row in output.read_table("importances").collect()]
+    assert output.read_report("validation")["tree_count"] > boosting.trees_per_round
+    leading = {row.feature for row in output.read_table("importances").where("importance > 0.001").collect()}
+    assert "log_price" in leading and any(name.startswith("description__") for name in leading)
+    assert not any("совсем" in name for name in leading)
 
 
 def test_baseline_deal_model_from_the_command_line(spark, ads, as_files, output):
-    main(["listings-baseline", *as_files(ads, "deal_probability"), output.root])
+    main(["listings-baseline", *as_files(ads, "deal_probability"), output.root, "--patience", "2"])
     assert 0.5 < relative_error(*submitted(output, ads, "item_id", "deal_probability")) < 0.9
     assert output.read_table("importances").orderBy("position").first().feature == "price"
 
@@ -195,13 +233,30 @@ def test_survival_model(spark, random, as_files, output):
     )
     frame["survived"] = ((frame.sex == "female") | (frame.pclass == 1)).astype(int)
     passengers = read_train_test(spark, *as_files(frame, "survived"), PASSENGER_SCHEMA)
-    scores = predict_survival(passengers, output, depths=(1, 4), sizes=(5, 9)).toPandas().merge(frame)
+    predicted = survival.predict_survival(passengers, output, depths=(1, 4), sizes=(9,))
+    scores = predicted.toPandas().merge(frame)
     assert np.array_equal(*submitted(output, frame, "passengerid", "survived"))
     hits = scores.prediction == scores.survived
     assert set(scores.max_depth) == {4} and scores.cv_accuracy[0] == pytest.approx(
         hits.groupby(scores.fold).mean().mean()
     )
 
+    examples = survival.passenger_examples(passengers)
+    rows = keep_features(examples.rows, select_by_importance(survival.rank_predictors(examples)), examples.names)
+    direct = survival.forest(scores.criterion[0], 4, 9).fit(rows.where("fold != 2")).transform(rows.where("fold = 2"))
+    answers = ["passengerid", "prediction"]
+    assert_same_rows(predicted.where("fold = 2").select(answers), rows_of(direct.select(answers)))
+
+
+def test_twenty_thousand_ticket_levels_do_not_stop_the_ranking(spark):
+    passengers = spark.range(20_100).selectExpr(
+        *["id AS passengerid", "'train' AS split", "int(id >= 20000) AS survived", "1 AS pclass", "'Doe' AS name"],
+        *["'male' AS sex", "30D AS age", "0 AS sibsp", "0 AS parch", "'T' || least(id, 20000) AS ticket"],
+        *["1D AS fare", "'A1' AS cabin", "'S' AS embarked"],
+    )
+    ranked = survival.rank_predictors(survival.passenger_examples(passengers))
+    assert ranked[0] == ("ticket_T20000", pytest.approx(1)) and len(ranked) > 20_000
+
 
 @pytest.fixture
 def customers(random) -> pd.DataFrame:
@@ -223,12 +278,14 @@ def customers(random) -> pd.DataFrame:
 
 
 def test_account_baseline(spark, customers, as_files, output):
-    accounts.run_baseline_model(spark, *as_files(customers, "target"), output.root, trees=2)
+    accounts.run_baseline_model(spark, *as_files(customers, "target"), output.root, trees=25)
     assert relative_error(*submitted(output, customers, "id", "target")) < 0.3
 
 
 def test_account_blend(spark, customers, as_files, output):
-    scores = accounts.run_blend_model(spark, *as_files(customers, "target"), output.root, trees=1).toPandas()
+    table = account_features.read_accounts(spark, *as_files(customers, "target"))
+    learners = {name: Boosting(0.2, 9, depth, trees_per_round=3) for name, depth in (("score_a", 3), ("score_b", 4))}
+    scores = accounts.predict_by_blending(table, output, learners).toPandas()
     assert relative_error(*np.log1p(submitted(output, customers, "id", "target"))) < 0.3
     assert np.allclose(scores.prediction, np.expm1((scores.score_a + scores.score_b) / 2))
     assert customers.merge(scores).fold.dropna().is_monotonic_increasing
@@ -236,7 +293,7 @@ def test_account_blend(spark, customers, as_files, output):
 
 def test_account_stack(spark, customers, as_files, output):
     table = account_features.read_accounts(spark, *as_files(customers, "target"))
-    accounts.predict_by_stacking(table, output, Boosting(max_trees=2), Forest(trees=2, depth=2))
+    accounts.predict_by_stacking(table, output, Boosting(0.4, max_trees=4, trees_per_round=2), Forest(trees=2, depth=2))
     assert relative_error(*np.log1p(submitted(output, customers, "id", "target"))) < 0.3
     assert len(output.read_report("folds")["rmse"]) == 10
 
@@ -265,3 +322,14 @@ def test_cleaning_takes_a_callers_rule_and_aggregate(spark, members, as_files):
     table = read_train_test(spark, *as_files(members, "target"), MEMBER_SCHEMA)
     cleaned = clean_members(table, flag_pupils, {"schooled_members": F.count_if("schooled")})
     assert dict(cleaned.groupBy("schooled_members").count().collect()) == {1: len(members)}
+
+
+def test_a_callers_rules_equal_built_in_functions_in_one_huge_household(spark):
+    members = spark.range(0, 30_000, 1, 3).selectExpr(
+        *["id", "'train' AS split", "if(id < 300, id DIV 2, -1) AS idhogar", "nullif(int(id % 23), 5) AS escolari"],
+        "array('yes', 'no', '12', 'No', NULL)[id % 5] AS edjefe",
+        "array('yes', 'no', '3', ' 4', NULL, '7', 'no')[id % 7] AS edjefa",
+    )
+    gap = F.col("escolari") - merge_flag_columns("edjefe", "edjefa")
+    expected = members.select("id", gap, F.median(gap).over(Window.partitionBy("idhogar")))
+    assert_same_rows(rules.apply_rules(members, rules.SCHOOLING_GAP, rules.MEDIAN_GAP), rows_of(expected))
