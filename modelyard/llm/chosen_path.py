@@ -8,31 +8,36 @@ thus share one child on average at every level, while others soon part. A node e
 - A dense node, where many sets resemble a random pivot, would never get small. Those sets stop branching, and
   form a cell with all that are near enough to the pivot to resemble one of them.
 
-Nodes that fit into a task are followed to their ends there. Larger ones advance by joins, a few levels at a time.
+A node that fits into a task is followed to its ends there. A larger one is cut into slices, which all get the same
+random panel of its sets to judge its density by, and advances a few levels before its children are gathered again.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import bytes_of, cut_bytes, map_batches, map_column, map_whole_groups
+from modelyard.llm.batches import bytes_of, cut_bytes, map_batches, map_whole_groups
 from modelyard.llm.linking import CELLS_SCHEMA, cells_of
 from modelyard.llm.words import mix
 from modelyard.runtime import materialize
 
 TOKENS = 128
-SMALL_NODE, TASK_NODE = 32, 1_024
+# A task holds the sketches of a node of this size, about 2 MB, several times over as it branches.
+TASK_NODE = 8_192
+SMALL_NODE = PANEL = 32
 LEVELS_PER_SHUFFLE = 4
 DENSE_SHARE = 0.25
 # Trees are counted for the depth at which nodes become small if each level keeps this share of a node together.
 BACKGROUND_SHARE, LEAST_DEPTH = 0.25, 8
 SETS_PER_STEP = 128
+# A row is either a member of a cell, or a set that goes on in a node.
+GROWTH_SCHEMA = f"{CELLS_SCHEMA}, node bigint, sketch binary"
 
 
 def minwise_sketches(sets: list[np.ndarray], seed: int) -> pa.Array:
@@ -76,7 +81,7 @@ class ChosenPaths:
         return math.sqrt(self.threshold * (1 - self.threshold) / TOKENS)
 
     @property
-    def halo(self) -> float:
+    def _halo(self) -> float:
         """The least likeness to a pivot of a set that resembles one which resembles the pivot."""
         return 2 * self.threshold - 1 - self._noise
 
@@ -91,17 +96,43 @@ class ChosenPaths:
             members.append(chosen)
         return np.concatenate(children), np.concatenate(members)
 
-    def descend(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        tokens, nodes = _tokens(batch["sketch"]), batch["nodes"].flatten().to_numpy().view(np.uint64)
-        rows = np.repeat(np.arange(len(batch)), batch["nodes"].value_lengths().to_numpy())
+    def _descend(self, nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(LEVELS_PER_SHUFFLE):
             nodes, rows = self._branch(nodes, rows, tokens)
-        yield nodes.view(np.int64), batch["id"].to_numpy()[rows]
-
-    def finish(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Follow whole nodes to their ends, all of them level by level."""
-        ids, sizes, tokens = batch["id"].to_numpy(), batch["size"].to_numpy(), _tokens(batch["sketch"])
-        nodes, rows = batch["node"].to_numpy().view(np.uint64), np.arange(len(batch))
+        return nodes.view(np.int64), rows
+
+    def plant(self, batch: pa.RecordBatch, trees: int) -> Iterator[tuple]:
+        """The nodes that each id has reached after the first levels of all trees."""
+        ids, tokens = batch["id"].to_numpy(), _tokens(batch["sketch"])
+        for root in np.random.default_rng(self.seed).integers(2**64, size=trees, dtype=np.uint64):
+            nodes, rows = self._descend(np.full(len(ids), root), np.arange(len(ids)), tokens)
+            yield nodes, ids[rows]
+
+    def grow(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Rows of ``GROWTH_SCHEMA`` for whole nodes and for slices of larger ones."""
+        ids, sizes, parts, slices = (batch[name].to_numpy() for name in ("id", "size", "part", "slices"))
+        nodes, tokens = batch["node"].to_numpy().view(np.uint64), _tokens(batch["sketch"])
+        on_panel, is_guest = (batch[name].to_numpy(zero_copy_only=False) for name in ("on_panel", "is_guest"))
+
+        whole = np.flatnonzero(slices == 1)
+        for rows, pairs in self._finish(nodes[whole], whole, ids, tokens):
+            yield _as_growth(cells_of(ids[rows], sizes[rows], *pairs))
+        for part in np.unique(parts[slices > 1]):
+            panel, rows = (np.flatnonzero((parts == part) & chosen) for chosen in (on_panel, ~is_guest))
+            if (pivot := self._dense_pivot(panel, tokens)) is not None:
+                likeness = _likeness(tokens[rows], tokens[pivot])
+                near, rows = rows[likeness >= self._halo], rows[likeness < self.threshold]
+                yield _as_growth((np.full(len(near), ids[pivot]), ids[near], sizes[near]))
+            children, rows = self._descend(nodes[rows], rows, tokens)
+            yield pa.nulls(len(rows), pa.int64()), ids[rows], sizes[rows], children, batch["sketch"].take(rows)
+
+    def _dense_pivot(self, panel: np.ndarray, tokens: np.ndarray) -> int | None:
+        """The member of a panel that most others resemble, if enough do."""
+        cores = [np.mean(_likeness(tokens[panel], tokens[row]) >= self.threshold) for row in panel]
+        return panel[np.argmax(cores)] if max(cores, default=0) >= DENSE_SHARE else None
+
+    def _finish(self, nodes: np.ndarray, rows: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> Iterator[tuple]:
+        """Follow whole nodes to their ends. Yields each level's rows and the candidate pairs of places among them."""
         while len(rows):
             order = np.lexsort((mix(nodes ^ ids[rows].view(np.uint64)), nodes))
             nodes, rows = nodes[order], rows[order]
@@ -114,8 +145,8 @@ class ChosenPaths:
             likeness = _likeness(tokens[rows[crowd]], tokens[rows[pivots]])
             is_core = likeness >= self.threshold
             is_dense = (np.bincount(node_of[crowd], is_core, len(counts)) >= DENSE_SHARE * counts)[node_of[crowd]]
-            pairs.append(np.stack([crowd, pivots])[:, is_dense & (likeness >= self.halo)])
-            yield cells_of(ids[rows], sizes[rows], *np.concatenate(pairs, axis=1))
+            pairs.append(np.stack([crowd, pivots])[:, is_dense & (likeness >= self._halo)])
+            yield rows, np.concatenate(pairs, axis=1)
 
             going_on = crowd[~(is_dense & is_core)]
             nodes, rows = self._branch(nodes[going_on], rows[going_on], tokens)
@@ -130,36 +161,37 @@ class ChosenPaths:
 
 
 def candidate_cells(sketches: DataFrame, forest: ChosenPaths) -> DataFrame:
-    """The cells of candidates among rows of ``id``, ``size`` and ``sketch``, which are read several times."""
-    trees = range(forest.tree_count(sketches.count()))
-    roots = F.array(*[F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in trees])
-    growing, found = sketches.withColumn("nodes", roots), []
+    """The cells of candidates among stored rows of ``id``, ``size`` and ``sketch``.
+
+    Most sets are alone after the first levels, so these are shuffled as bare ids, and only the rest get their sketch.
+    """
+    plant = partial(forest.plant, trees=forest.tree_count(sketches.count()))
+    paths = map_batches(sketches.select("id", "sketch"), plant, "node bigint, id bigint")
+    members, found = _in_shared_nodes(paths).join(sketches, "id"), []
     while True:
-        paths = map_batches(growing.select("id", "sketch", "nodes"), forest.descend, "node bigint, id bigint")
-        shared = materialize(paths.join(paths.groupBy("node").count().where("count > 1"), "node"))
-        fitting, large = (shared.where(f"count {test} {TASK_NODE}").drop("count") for test in ("<=", ">"))
-        found.append(map_whole_groups(fitting.join(sketches, "id"), "node", forest.finish, CELLS_SCHEMA))
-        if large.isEmpty():
+        grown = materialize(map_whole_groups(_in_slices(members), "part", forest.grow, GROWTH_SCHEMA, order=["id"]))
+        found.append(grown.where("node IS NULL").drop("node", "sketch"))
+        going_on = grown.where("node IS NOT NULL").drop("cell")
+        if going_on.isEmpty():
             return reduce(DataFrame.union, found)
-        dense_cells, growing = _thin(large.join(sketches, "id"), forest)
-        found.append(dense_cells)
-
-
-def _thin(members: DataFrame, forest: ChosenPaths) -> tuple[DataFrame, DataFrame]:
-    """The rule for dense nodes, where no task can hold one: their cells, and the sets that branch further."""
-    pivot = F.min_by(F.struct("id", "sketch"), F.xxhash64("node", "id")).alias("pivot")
-    likeness = map_column(
-        lambda pairs: pa.array(_likeness(*map(_tokens, pairs.flatten()))),
-        "double",
-        F.struct("sketch", F.col("pivot.sketch").alias("other")),
-    )
-    measured = members.join(members.groupBy("node").agg(pivot), "node").withColumn("likeness", likeness)
-    measured = materialize(measured.withColumn("pivot", F.col("pivot.id")))
-    is_core, is_dense = F.col("likeness") >= forest.threshold, F.col("is_dense")
-    density = measured.groupBy("node").agg((F.count_if(is_core) >= DENSE_SHARE * F.count("*")).alias("is_dense"))
-    judged = measured.join(density, "node")
-    cells = judged.where(is_dense & (F.col("likeness") >= forest.halo)).select("pivot", "id", "size")
-    return cells, judged.where(~(is_dense & is_core)).withColumn("nodes", F.array("node"))
+        members = _in_shared_nodes(going_on)
+
+
+def _in_shared_nodes(paths: DataFrame) -> DataFrame:
+    return paths.join(paths.groupBy("node").count().where("count > 1"), "node")
+
+
+def _in_slices(members: DataFrame) -> DataFrame:
+    """Give each set the ``part`` of its node that it is in, and the sets ``on_panel`` a guest's place in all others."""
+    draw, slices = F.xxhash64("node", "id"), F.ceil(F.col("count") / TASK_NODE)
+    own, on_panel = F.pmod(draw, slices), F.pmod(draw, F.col("count")) < PANEL
+    visited = F.when(on_panel, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(own))
+    marks = {"slices": slices, "on_panel": on_panel, "is_guest": F.col("slice") != own}
+    return members.withColumn("slice", F.explode(visited)).withColumns(marks | {"part": F.xxhash64("node", "slice")})
+
+
+def _as_growth(cells: tuple[np.ndarray, ...]) -> tuple:
+    return *cells, pa.nulls(len(cells[0]), pa.int64()), pa.nulls(len(cells[0]), pa.binary())
 
 
 def _tokens(sketches: pa.Array) -> np.ndarray:

@@ -40,6 +40,7 @@ def confirmed_components(cells: DataFrame, items: DataFrame, are_linked: Compari
     """
     members = _pool(cells)
     members = materialize(members.join(members.groupBy("group").agg(blocks_needed().alias("blocks")), "group"))
+    items = materialize(items.join(members, "id", "semi"))
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("blocks")))
     components = connected_components(_spanning_links(dealt.withColumn("tile", tile), items, are_linked))
