@@ -14,6 +14,8 @@ from modelyard.llm.words import hash_strings, shingle_sets, split_words
 FEATURES_TYPE = "array<struct<column:int,value:float>>"
 LONGEST_WORD, MOST_MARKS, LETTER_CASES = 15, 3, 5
 REPEATED_RUN = 3
+# Words that begin with the same so many letters share a feature, which pools inflected forms in any language.
+STEM_LETTERS = 6
 # The columns ahead of the hashed words: word lengths, word shapes, and the repetition and brevity of the text.
 STYLE_COLUMNS = (LONGEST_WORD + 1) + (MOST_MARKS + 1) * LETTER_CASES + 2
 WORD_BUCKETS = 2**18
@@ -53,13 +55,14 @@ class SparseRows:
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Every feature is the square root of a share of the text's words, so that long and short texts compare."""
+    """Shares of a text's words, so that long and short texts compare. Stems take the root, which lifts rare ones."""
     distinct, codes, bounds = split_words(texts)
-    stems = pc.ascii_trim(distinct, string.punctuation)
-    hashes, lengths = hash_strings(pc.utf8_lower(stems))[codes], pc.utf8_length(stems).to_numpy()
+    bare = pc.ascii_trim(distinct, string.punctuation)
+    stems = pc.utf8_slice_codeunits(pc.utf8_lower(bare), 0, STEM_LETTERS)
+    hashes, lengths = hash_strings(stems)[codes], pc.utf8_length(bare).to_numpy()
     marks = np.minimum(pc.utf8_length(distinct).to_numpy() - lengths, MOST_MARKS)
     tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_numeric)
-    cases = np.select([test(stems).to_numpy(zero_copy_only=False) for test in tests], range(len(tests)), len(tests))
+    cases = np.select([test(bare).to_numpy(zero_copy_only=False) for test in tests], range(len(tests)), len(tests))
     sizes = np.diff(bounds)
     rows = np.repeat(np.arange(len(texts)), sizes)
 
@@ -82,5 +85,6 @@ def text_features(texts: pa.Array) -> SparseRows:
     cells = np.insert(word_cells, places, style_rows * WIDTH + style_columns)
     counts = np.insert(word_counts, places, style[style_rows, style_columns])
     owners, columns = np.divmod(cells, WIDTH)
-    values = np.sqrt(counts / np.maximum(sizes, 1)[owners]).astype(np.float32)
+    shares = counts / np.maximum(sizes, 1)[owners]
+    values = np.where(columns < STYLE_COLUMNS, shares, np.sqrt(shares)).astype(np.float32)
     return SparseRows(np.searchsorted(owners, np.arange(len(texts) + 1)), columns, values)
