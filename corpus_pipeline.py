@@ -18,8 +18,8 @@ from modelyard.sources.tables import read_table
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are likely to be neither junk nor toxic. Null and blank texts go."""
-    model = fit_quality_model(docs, grades_from_flags(read_table(spark, sf_dir, "labels")))
-    return select_documents(spread(docs), model)
+    rated, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return select_documents(spread(docs), fit_quality_model(rated, grades_from_flags(labels)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
