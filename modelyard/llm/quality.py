@@ -16,7 +16,7 @@ CLEAN, LIKELY = 2, 0.75
 # A word is taken to occur in this many more texts, spread evenly over the grades, and needs as many real ones.
 PRIOR_TEXTS = 3
 LEAST_RELEVANCE = 0.02
-VERDICT_TYPE = "struct<expected_grade:double,tail_probability:double,kept:boolean>"
+ASSESSMENT_TYPE = "struct<expected_grade:double,tail_probability:double,kept:boolean>"
 
 
 def grades_from_flags(labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -59,14 +59,14 @@ def grade_documents(
     that saw no ratings has no opinion: it gives nulls and keeps all other texts. Every row stays, repeated or not, and
     columns of these three names are replaced.
     """
-    return with_fields(df, _verdict(df.sparkSession, model, min_grade, min_probability, text))
+    return with_fields(df, _assess(df.sparkSession, model, min_grade, min_probability, text))
 
 
 def select_documents(
     df: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_probability: float = LIKELY, text: str = "text"
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with their columns as they are."""
-    return df.where(_verdict(df.sparkSession, model, min_grade, min_probability, text)["kept"])
+    return df.where(_assess(df.sparkSession, model, min_grade, min_probability, text)["kept"])
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -88,7 +88,7 @@ def _relevance(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
     return np.where(relevance >= LEAST_RELEVANCE, relevance, 0)
 
 
-def _verdict(spark: SparkSession, model: OrdinalModel, min_grade: float, min_probability: float, text: str) -> Column:
+def _assess(spark: SparkSession, model: OrdinalModel, min_grade: float, min_probability: float, text: str) -> Column:
     shared, grades = per_worker(spark, lambda: model), model.grades
 
     def judge(texts: pa.Array) -> pa.Array:
@@ -102,4 +102,4 @@ def _verdict(spark: SparkSession, model: OrdinalModel, min_grade: float, min_pro
         columns = [pa.array(values, from_pandas=True) for values in (expected, tail, kept)]
         return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability", "kept"])
 
-    return map_column(judge, VERDICT_TYPE, text_of(text))
+    return map_column(judge, ASSESSMENT_TYPE, text_of(text))
