@@ -162,6 +162,9 @@ def ads(random) -> pd.DataFrame:
 
 
 def test_deal_model_reads_price_and_every_term_and_can_refit_on_all_rows(spark, ads, as_files, output, random):
+    """The telling words help cheap ads and harm dear ones, so on their own they look like the 150 fillers."""
+    is_new, is_cheap = ads.description.str.contains("новый", na=False), ads.price == 100
+    ads["deal_probability"] = ads.deal_probability.where(ads.index == 1, 0.6 * is_cheap + 0.4 * (is_new == is_cheap))
     fillers = [" ".join(f"слово{number}" for number in random.integers(150, size=40)) for _ in ads.index]
     ads["description"] += " " + pd.Series(fillers)
     table, boosting = read_listings(spark, *as_files(ads, "deal_probability")), listings.DEAL_BOOSTING
