@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import bytes_of, cut_bytes, map_batches, map_whole_groups
+from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import CELLS_SCHEMA, cells_of
 from modelyard.llm.words import mix
 from modelyard.runtime import materialize
@@ -178,7 +179,7 @@ def candidate_cells(sketches: DataFrame, forest: ChosenPaths) -> DataFrame:
 
 
 def _in_shared_nodes(paths: DataFrame) -> DataFrame:
-    return paths.join(paths.groupBy("node").count().where("count > 1"), "node")
+    return join_back(paths, paths.groupBy("node").count().where("count > 1"), "node")
 
 
 def _in_slices(members: DataFrame) -> DataFrame:

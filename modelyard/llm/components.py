@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.hot_keys import join_back
 from modelyard.runtime import materialize
 
 
@@ -45,14 +46,14 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each vertex's larger neighbours to its smallest one."""
-    joined = edges.join(_lowest_neighbours(edges, "component"), "component", "left")
+    joined = join_back(edges, _lowest_neighbours(edges, "component"), "component", "left")
     return joined.select("id", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each vertex and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("component") == F.col("lowest"), F.col("id")).otherwise(F.col("component"))
-    return edges.join(_lowest_neighbours(edges, "id"), "id").select(moved, "lowest").toDF("id", "component")
+    return join_back(edges, _lowest_neighbours(edges, "id"), "id").select(moved, "lowest").toDF("id", "component")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.batches import map_groups
 from modelyard.llm.components import connected_components, local_components, with_component
+from modelyard.llm.hot_keys import join_back
 from modelyard.llm.tiles import blocks_needed, open_tiles
 from modelyard.runtime import materialize
 
@@ -39,7 +40,7 @@ def confirmed_components(cells: DataFrame, items: DataFrame, are_linked: Compari
     time. Only its members that remain outside its largest component are then compared with all the others.
     """
     members = _pool(cells)
-    members = materialize(members.join(members.groupBy("group").agg(blocks_needed().alias("blocks")), "group"))
+    members = materialize(join_back(members, members.groupBy("group").agg(blocks_needed().alias("blocks")), "group"))
     items = materialize(items.join(members, "id", "semi"))
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("blocks")))
@@ -58,13 +59,13 @@ def _pool(cells: DataFrame) -> DataFrame:
     """Merge each cell into the ``group`` of the first cell that its namesake is in. One step cannot snowball."""
     cells = materialize(cells.distinct())
     first_cells = cells.groupBy("id").agg(F.min("cell")).toDF("cell", "group")
-    return cells.join(first_cells, "cell").select("group", "id", "size").distinct()
+    return join_back(cells, first_cells, "cell").select("group", "id", "size").distinct()
 
 
 def _settle_largest(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    return members.join(largest, "group").withColumn("is_settled", F.col("component") == F.col("largest"))
+    return join_back(members, largest, "group").withColumn("is_settled", F.col("component") == F.col("largest"))
 
 
 def _spanning_links(tiles: DataFrame, items: DataFrame, are_linked: Comparison) -> DataFrame:

@@ -6,6 +6,8 @@ The tables here have a ``group``, an ``id``, and the ``size`` of that member in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.hot_keys import join_back
+
 # A block holds about this many members, or fewer if they would hold more than this many numbers.
 BLOCK_MEMBERS, BLOCK_VALUES = 512, 2**19
 
@@ -27,7 +29,7 @@ def open_tiles(members: DataFrame) -> DataFrame:
     draw, open_blocks, shut_blocks = F.xxhash64("id"), F.col("open"), F.col("shut")
     block = F.when(settled, open_blocks + F.pmod(draw, shut_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + shut_blocks)
-    placed = members.join(counts.where(open_blocks > 0), "group").withColumn("block", block)
+    placed = join_back(members, counts.where(open_blocks > 0), "group").withColumn("block", block)
     copies = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     is_diagonal = F.col("block") == F.col("partner")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import let
 from modelyard.functions.tensors import to_numpy
 from modelyard.llm.batches import map_batches, map_groups
+from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import CELLS_SCHEMA, cells_of, confirmed_components
 from modelyard.llm.tiles import open_tiles
 from modelyard.llm.vectors import Vectors, has_direction, random_directions
@@ -148,7 +149,7 @@ def _count_links(members: DataFrame, passes: SortedPasses) -> DataFrame:
     members = materialize(_settle_centres(members, math.cos(math.acos(passes.threshold) / 2) + ROUNDING_MARGIN))
     compared = map_groups(open_tiles(members), "tile", count, "id bigint, group bigint, reach bigint", order=["id"])
     central = members.where("is_settled")
-    summed = central.join(central.groupBy("group").agg(F.sum("copies").alias("reach")), "group")
+    summed = join_back(central, central.groupBy("group").agg(F.sum("copies").alias("reach")), "group")
     return compared.union(summed.select(*compared.columns)).groupBy("id", "group").agg(F.sum("reach").alias("reach"))
 
 
@@ -156,7 +157,7 @@ def _settle_centres(members: DataFrame, least_cosine: float) -> DataFrame:
     units = members.withColumn("unit", _unit(F.col("vector")))
     sums = units.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("total"))
     totals = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("total"))
-    joined = units.join(totals.select("group", _unit(F.col("total")).alias("centre")), "group")
+    joined = join_back(units, totals.select("group", _unit(F.col("total")).alias("centre")), "group")
     is_central = F.coalesce(_dot(F.col("unit"), F.col("centre")) >= least_cosine, F.lit(False))
     return joined.select(*members.columns, F.size("vector").alias("size"), is_central.alias("is_settled"))
 
