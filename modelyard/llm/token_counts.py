@@ -40,7 +40,8 @@ class TokenCounter:
         self.ranks = [{} for _ in range(len(vocabulary.tokens) + 1)]
         for rank, (left, right, _) in enumerate(self.merges):
             self.ranks[left][right] = rank << PLACE_BITS
-        self.remembered = lru_cache(REMEMBERED_PHRASES)(self.count_phrase)
+        # A count takes less room than a list of ids.
+        self.remembered = lru_cache(3 * REMEMBERED_PHRASES // 2)(self.count_phrase)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         distinct, codes, bounds = self.splitter.phrases(texts)

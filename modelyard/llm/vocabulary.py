@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
@@ -26,7 +27,6 @@ _STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256
 _ASCII_SPACE = b" \t\n\v\f\r"
 # The first UTF-8 bytes of all other white space characters.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_CLAUSE_MARKS = b".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -82,17 +82,22 @@ class WordSplitter:
         self.is_space = _byte_set(_ASCII_SPACE) & ~_byte_set(in_specials)
         self.opens_word = ~_byte_set(_ASCII_SPACE + _SPACE_LEADS + bytes(text.encode()[0] for text in specials))
         self.is_letter = _byte_set(byte for byte in range(128) if chr(byte).isalpha())
-        self.is_mark = _byte_set(_CLAUSE_MARKS) & ~_byte_set(in_specials)
+        self.is_mark = _byte_set(string.punctuation.encode()) & ~_byte_set(in_specials)
 
     def phrases(self, texts: pa.Array) -> Phrases:
-        """Cut where a word ends whatever the context: before the last of some spaces, and from a letter to a mark."""
+        """Cut only where a word ends whatever the context.
+
+        That is before the white space character that precedes a word, after it unless it is a plain space, and between
+        a letter and a mark.
+        """
         data, offsets = bytes_of(texts)
         before, after = data[:-1], data[1:]
         is_cut = np.zeros(len(data) + 2, bool)
         is_cut[: len(before)] = self.is_space[before] & self.opens_word[after]
         # What follows a text's last byte belongs to another text.
         is_cut[offsets - 1] = False
-        is_cut[1 : len(before) + 1] |= self.is_letter[before] & self.is_mark[after]
+        stands_alone = is_cut[: len(before)] & (before != ord(" "))
+        is_cut[1 : len(before) + 1] |= stands_alone | (self.is_letter[before] & self.is_mark[after])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = cut_bytes(data, cuts).dictionary_encode()
