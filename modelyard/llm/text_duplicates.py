@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.batches import map_column, text_of, with_fields
 from modelyard.llm.chosen_path import ChosenPaths, candidate_cells, minwise_sketches
 from modelyard.llm.components import with_component
+from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import confirmed_components
 from modelyard.llm.words import hash_strings, shingle_sets, split_words
 from modelyard.runtime import stash
@@ -90,14 +91,22 @@ def near_duplicate_texts(
 def drop_near_duplicates(
     df: DataFrame, resemblance: Resemblance = Resemblance(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row of each component of ``near_duplicate_texts``, with all its columns. Rows without an id stay."""
-    dropped = near_duplicate_texts(df, resemblance, id_column, text).where("NOT kept").select(id_column)
-    rows = df.select(id_column, F.struct("*")).toDF("id", "row")
-    # Rows without an id get a scattered key instead, so that they do not all meet in one task.
-    keyed = rows.withColumn("key", F.coalesce("id", F.xxhash64(F.col("row")[text])))
-    staying = keyed.join(dropped.toDF("key"), "key", "left_anti")
-    numbered = staying.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    return numbered.where("copy = 1 OR id IS NULL").select("row.*")
+    """Keep one row of each component of ``near_duplicate_texts``, with all its columns.
+
+    Rows without an id all stay. Of rows that share an id, the first by text stays, null last and ties by the other
+    columns. Only those rows are ranked, within each partition first, so that the copies of one never meet in a task.
+    """
+    verdicts = near_duplicate_texts(df, resemblance, id_column, text).select(id_column, "kept").toDF("id", "kept")
+    by_id = verdicts.dropna().groupBy("id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    affected = stash(by_id.where("NOT kept OR copies > 1"))
+
+    rows = df.select(F.col(id_column).cast("bigint"), F.struct("*")).toDF("id", "row")
+    staying, repeated = rows.join(affected, "id", "anti"), affected.where("kept")
+    if not repeated.isEmpty():
+        in_order = Window.partitionBy("id").orderBy(F.col("row")[text].asc_nulls_last(), F.col("row").cast("string"))
+        ranked = join_back(rows, repeated, "id", "semi").withColumn("copy", F.row_number().over(in_order))
+        staying = staying.union(ranked.where("copy = 1").drop("copy"))
+    return staying.select("row.*")
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:

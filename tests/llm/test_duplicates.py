@@ -100,3 +100,18 @@ def test_odd_vectors_repeats_and_clashing_columns(table):
     alone = [(number, 0, number, True) for number in (3, 5, *range(20, 28))]
     assert_same_rows(near_duplicate_vectors(rows), [*linked, *alone, (None, 0, None, None)])
     assert near_duplicate_vectors(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("first_text", ["alpha beta", "gamma delta"])
+def test_rows_without_an_id_stay_and_displace_no_document(table, first_text):
+    # Spark hashes a null to 42, so a document with that id is the one that a blank row could be taken for.
+    rows = [(None, None), (None, None), (None, "gamma delta"), (1, first_text), (42, "gamma delta")]
+    staying = drop_near_duplicates(table(rows, TEXTS))
+    assert Counter(map(tuple, staying.collect())) == Counter(rows if first_text == "alpha beta" else rows[:-1])
+
+
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order(table, without_broadcasts):
+    rows = [(1, None, "a"), (1, "two", "a"), *[(1, "one", "c")] * 50, (1, "one", "b"), (2, "one", "a"), (3, "", "a")]
+    for ordered in (rows, rows[::-1]):
+        staying = drop_near_duplicates(table(ordered, "doc_id bigint, text string, row string"))
+        assert sorted(map(tuple, staying.collect())) == [(1, "one", "b"), (3, "", "a")]
