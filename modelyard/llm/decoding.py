@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import html
 import lzma
 import re
 import sys
@@ -19,15 +20,17 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
+import zstandard
+
 type Span = tuple[int, int]
 type Decoded = tuple[str, str, Callable[[int, int], Span]]
 
 PERCENT_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
-# Numbered characters in source code and markup, backslashed quotes, full-width ASCII, and invisible characters.
-# Dropping NUL also unwraps ASCII that is stored as UTF-16 or UTF-32.
+# Numbered and named characters in source code and markup, backslashed quotes, full-width ASCII, and invisible
+# characters. Dropping NUL also unwraps ASCII that is stored as UTF-16 or UTF-32.
 UNICODE_ESCAPE = re.compile(
     r"(?P<hex>[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[xX][0-9A-Fa-f]{1,6};)"
-    r"""|&#(?P<decimal>[0-9]{1,7});|\\(?P<quoted>["'/\\])"""
+    r"""|&#(?P<decimal>[0-9]{1,7});|(?P<named>&(?:amp|apos|colon|equals|quot);)|\\(?P<quoted>["'/\\])"""
     "|(?P<wide>[\uff01-\uff5e])|[\\x00\u00ad\u200b-\u200d\u2060\ufeff]"
 )
 # Either alphabet, possibly wrapped over lines. The shortest secret has 14 bytes, which take 19 characters.
@@ -36,6 +39,7 @@ LINE_BREAK = re.compile(r"\r?\n")
 # The opening bytes of compressed streams.
 COMPRESSED_START = re.compile(
     "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01^\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
+    "|(?P<zstd>[(]\xb5/\xfd)"
 )
 # A text in which none of these occurs has no layer but itself.
 OUTER_ENCODINGS = (PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN)
@@ -44,7 +48,7 @@ OUTER_ENCODINGS = (PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN)
 BASE_ALLOWANCE, ALLOWANCE_PER_CHARACTER = 2**24, 64
 LAYER_COST = 64
 INFLATE_STEP = 256
-XZ_MEMORY = 2**27
+DECOMPRESSOR_MEMORY = 2**27
 
 
 @dataclass(frozen=True)
@@ -134,6 +138,8 @@ def _unicode_character(escape: re.Match) -> str:
     if escape["hex"] or escape["decimal"]:
         number = int(escape["hex"].strip("\\%uUxX&#;"), 16) if escape["hex"] else int(escape["decimal"])
         return chr(number) if number <= sys.maxunicode else "\ufffd"
+    if escape["named"]:
+        return html.unescape(escape["named"])
     return unicodedata.normalize("NFKC", escape["wide"]) if escape["wide"] else escape["quoted"] or ""
 
 
@@ -156,10 +162,12 @@ def _compressed_streams(content: str, room: Callable[[], int]) -> Iterator[Decod
     end = 0
     while opening := COMPRESSED_START.search(content, end):
         stream, output, limit, end = _decompressor(opening.lastgroup), bytearray(), room(), opening.start()
-        with suppress(zlib.error, lzma.LZMAError, OSError):
+        with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             while end < len(content) and len(output) < limit and not stream.eof:
                 step = content[end : end + INFLATE_STEP].encode("latin-1", errors="replace")
-                output += stream.decompress(step, limit - len(output))
+                # Zstandard takes no limit, but one step cannot give it more than about 8 MB.
+                bound = () if opening["zstd"] else (limit - len(output),)
+                output += stream.decompress(step, *bound)
                 end += len(step) - len(stream.unused_data)
         end = len(content) if len(output) >= limit else max(end, opening.end())
         yield opening.lastgroup, output.decode("latin-1"), lambda *_, whole=(opening.start(), end): whole
@@ -168,4 +176,6 @@ def _compressed_streams(content: str, room: Callable[[], int]) -> Iterator[Decod
 def _decompressor(kind: str) -> object:
     if kind in ("gzip", "zlib"):
         return zlib.decompressobj(zlib.MAX_WBITS + (16 if kind == "gzip" else 0))
-    return bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=XZ_MEMORY)
+    if kind == "zstd":
+        return zstandard.ZstdDecompressor(max_window_size=DECOMPRESSOR_MEMORY).decompressobj()
+    return bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=DECOMPRESSOR_MEMORY)
