@@ -3,13 +3,16 @@
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, pairwise, product
 from statistics import fmean
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import argmax, elementwise_mean
 from modelyard.learning.folds import FoldEnsemble
 from modelyard.runtime import concurrently
 
@@ -65,6 +68,40 @@ def search(
     return concurrently(df.sparkSession, try_out, settings, SETTINGS_AT_ONCE)
 
 
+def search_forests(
+    df: DataFrame,
+    settings: Sequence[Setting],
+    sizes: Sequence[int],
+    build: Callable[..., RandomForestClassifier],
+    metric: Callable[[DataFrame, str, str, Sequence[str]], DataFrame],
+    folds: int,
+) -> list[Trial]:
+    """Like ``search``, for each setting with each of the ``sizes`` as its number of ``trees``.
+
+    The trees of a forest are independent, so each size is the one before it with more trees added under a new seed.
+    Every trial thus has a whole forest of its own setting, and no tree is grown twice.
+    """
+    labelled, sizes = df.where(F.col("fold").isNotNull()), sorted(set(sizes))
+
+    def try_out(setting: Setting) -> list[Trial]:
+        voted, tallies, forests = labelled, [], []
+        for grown, size in pairwise([0, *sizes]):
+            addition = build(**setting, trees=size - grown)
+            if grown:
+                addition.setSeed(hash((addition.getSeed(), grown)))
+            tallies.append(f"_tally_{size}")
+            added = FoldEnsemble.fit(labelled, addition, folds)
+            voted = added.votes(voted, vector_to_array("rawPrediction"), tallies[-1])
+            prediction = argmax(elementwise_mean(F.concat(*tallies)))
+            forests.append(F.struct(F.lit(size).alias("trees"), prediction.alias("prediction")))
+        predicted = voted.select("fold", "label", F.inline(F.array(*forests)))
+        measured = metric(predicted, "label", "prediction", ["trees", "fold"])
+        scores = {(row.trees, row.fold): row[-1] for row in measured.collect()}
+        return [Trial(setting | {"trees": it}, [scores.get((it, fold), 0.0) for fold in range(folds)]) for it in sizes]
+
+    return list(chain.from_iterable(concurrently(df.sparkSession, try_out, settings, SETTINGS_AT_ONCE)))
+
+
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial with the highest mean score; the earliest on ties."""
     return max(trials, key=lambda trial: trial.mean_score)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard.learning.features import FEATURES, keep_features, training_table
 from modelyard.learning.folds import out_of_fold
-from modelyard.learning.search import best_trial, grid_settings, search
+from modelyard.learning.search import best_trial, grid_settings, search_forests
 from modelyard.learning.sparse import SparseBlock, assemble_matrix
 from modelyard.learning.trees import Forest, importance_table, mean_importances, select_by_importance, with_class_label
 from modelyard.operators.metrics import accuracy
@@ -70,8 +70,8 @@ def predict_survival(
     rows = materialize(keep_features(examples.rows, select_by_importance(ranked), examples.names))
     labelled = rows.where("role = 'valid'")
 
-    settings = grid_settings({"max_depth": depths, "trees": sizes, "criterion": CRITERIA})
-    best = best_trial(search(labelled, settings, forest, accuracy, FOLDS)).setting
+    settings = grid_settings({"max_depth": depths, "criterion": CRITERIA})
+    best = best_trial(search_forests(labelled, settings, sizes, forest, accuracy, FOLDS)).setting
     validated, tested = together(
         output.spark,
         lambda: out_of_fold(labelled, forest(**best), FOLDS, "prediction"),

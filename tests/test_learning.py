@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from modelyard.learning.features import MISSING, assemble_features, feature_name
 from modelyard.learning.folds import out_of_fold
 from modelyard.learning.linear import Ridge, sparse_ridge_out_of_fold
 from modelyard.learning.scoring import batch_score
-from modelyard.learning.search import best_trial, grid_settings, random_settings, search
+from modelyard.learning.search import best_trial, grid_settings, random_settings, search, search_forests
 from modelyard.learning.sparse import SparseBlock, assemble_matrix
 from modelyard.learning.trees import Forest, depth_for, select_by_importance
 from modelyard.operators.metrics import accuracy, roc_auc
@@ -88,6 +89,24 @@ def test_search_prefers_the_setting_that_can_fit(quadrants):
     assert best_trial(trials).setting == {"depth": 3, "trees": 1} and best_trial(trials).mean_score > 0.9
 
 
+def test_each_searched_forest_is_the_smaller_one_with_trees_added(quadrants):
+    rows, built = quadrants[1], []
+
+    def stumps(trees: int) -> RandomForestClassifier:
+        built.append(Forest(trees, depth=1, columns=0.5).classifier())
+        return built[-1]
+
+    trials = search_forests(rows, [{}], [7, 1], stumps, accuracy, 2)
+    assert [trial.setting for trial in trials] == [{"trees": 1}, {"trees": 7}]
+    assert [part.getNumTrees() for part in built] == [1, 6] and built[0].getSeed() != built[1].getSeed()
+    for fold in range(2):
+        held_out = rows.where(f"fold = {fold}").collect()
+        models = [part.fit(rows.where(f"fold != {fold}")) for part in built]
+        tallies = np.cumsum([[it.predictRaw(row.features).toArray() for row in held_out] for it in models], axis=0)
+        expected = (tallies.argmax(axis=2) == [row.label for row in held_out]).mean(axis=1)
+        assert [trial.fold_scores[fold] for trial in trials] == pytest.approx(expected)
+
+
 def test_random_settings_repeat_and_stay_in_range():
     space = {"leaves": range(20, 23), "share": (0.5, 0.6)}
     draws = random_settings(space, 50, seed=1)
