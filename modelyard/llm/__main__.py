@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from modelyard.cli import main
 from modelyard.llm import chat, licenses, neighbours, packing, quality, secret_scan, token_counts
+from modelyard.llm.chunked_encoding import ChunkedCoder
+from modelyard.llm.hard_negatives import Mining, mine_hard_negatives
+from modelyard.llm.prefix_trie import build_prefix_trie
+from modelyard.llm.ranks import STANDARD_PATTERN, Ranks
 from modelyard.llm.text_duplicates import Resemblance, near_duplicate_texts
 from modelyard.llm.token_ids import Tokenizer
 from modelyard.llm.vector_duplicates import SortedPasses, near_duplicate_vectors
@@ -72,7 +76,33 @@ def pack(spark: SparkSession, documents: str, tokenizer_file: str, result: str,
     packing.pack_texts(spark.read.parquet(documents), Vocabulary.load(tokenizer_file), capacity).write.parquet(result)
 
 
-JOBS = count_tokens, encode, scan_secrets, scan_licenses, grade, group_texts, group_vectors, search, format_chats, pack
+def encode_by_rank(
+    spark: SparkSession, documents: str, rank_file: str, result: str, pattern: str = STANDARD_PATTERN
+) -> None:
+    """Encode each document's text by a file of token ranks."""
+    ChunkedCoder(spark, Ranks.load(rank_file, pattern)).encode(spark.read.parquet(documents)).write.parquet(result)
+
+
+def mine_negatives(
+    spark: SparkSession, anchors: str, embeddings: str, result: str, positives: int = 5, negatives: int = 3
+) -> None:
+    """Find positives and hard negatives among labelled embeddings for each row of a table of anchors."""
+    tables = map(spark.read.parquet, (anchors, embeddings))
+    mine_hard_negatives(*tables, Mining(positives, negatives)).write.parquet(result)
+
+
+def prefix_trie(spark: SparkSession, turns: str, result: str) -> None:
+    """Write the nodes of the trie of conversation prefixes, and the endings of the conversations."""
+    for name, table in build_prefix_trie(spark.read.parquet(turns))._asdict().items():
+        table.write.parquet(f"{result}/{name}")
+
+
+JOBS = [
+    *(count_tokens, encode, encode_by_rank, pack),
+    *(scan_secrets, scan_licenses, grade, group_texts),
+    *(group_vectors, search, mine_negatives),
+    *(format_chats, prefix_trie),
+]
 COMMANDS = {job.__name__.replace("_", "-"): job for job in JOBS}
 
 if __name__ == "__main__":

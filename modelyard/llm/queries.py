@@ -1,4 +1,4 @@
-"""The operators applied to whole tables. Each function takes a session and a folder of Parquet tables."""
+"""The operators applied to whole tables. A function takes the table, or a session and a folder of Parquet tables."""
 
 import hashlib
 import os
@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import map_column, text_of
+from modelyard.llm.chat import content_part, format_chats
+from modelyard.llm.chunked_encoding import ChunkedCoder
+from modelyard.llm.digests import digest_chats, digest_trie
+from modelyard.llm.hard_negatives import mine_hard_negatives
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.neighbours import nearest_neighbours
 from modelyard.llm.packing import pack_texts
+from modelyard.llm.prefix_trie import build_prefix_trie
 from modelyard.llm.quality import fit_quality_model, grade_documents, grades_from_flags
+from modelyard.llm.ranks import Ranks
 from modelyard.llm.secret_scan import RULES, scan_secrets
 from modelyard.llm.text_duplicates import Resemblance, near_duplicate_texts
 from modelyard.llm.token_counts import count_tokens
@@ -31,6 +37,11 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def standard_ranks(folder: str | None = None) -> Ranks:
+    """The ``standard_vocabulary`` as ranks, which leave out its special token."""
+    return Ranks.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     sized = _texts(spark, data_dir).withColumn("n_bytes", F.octet_length(text_of("text")).cast("bigint"))
@@ -99,6 +110,32 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def document_byte_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens by rank, and digests of its ids in decimal and of the bytes they decode to."""
+    coder = ChunkedCoder(spark, standard_ranks())
+    return coder.encode(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(coder.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and digest the turns and the learned text that are read back."""
+    return digest_chats(format_chats(turns.withColumn("parts", F.array(content_part("text", text="text")))))
+
+
+def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every embedding whose id is a multiple of 50."""
+    return mine_hard_negatives(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings)
+
+
+def prefix_trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of every prefix of the conversations, and a digest of those that end with it."""
+    return digest_trie(build_prefix_trie(turns, conversations))
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 

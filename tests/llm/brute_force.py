@@ -1,12 +1,18 @@
 """Slow and plain versions of what the operators compute."""
 
+import hashlib
+import math
+import operator
 import re
 import string
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
 
+from modelyard.llm.hard_negatives import Mining
+
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -49,3 +55,48 @@ def vector_classes(vectors: np.ndarray) -> list[tuple]:
     linked = cosines(vectors) >= 0.95
     roots = components(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
     return [(row, int(linked[row].sum()) - 1, root, root == row) for row, root in roots.items()]
+
+
+def triplets(anchors: Sequence[tuple], candidates: Sequence[tuple], mining: Mining = Mining()) -> list[tuple]:
+    """Hard negatives among usable rows of id, vector and label."""
+
+    def whole(vector: Sequence[float]) -> list[int]:
+        return [math.floor(mining.scale * value) for value in vector]
+
+    others, found = [(number, whole(vector), label) for number, vector, label in candidates], []
+    for anchor, vector, own in ((number, whole(vector), label) for number, vector, label in anchors):
+        scored = [(sum(map(operator.mul, vector, other)), number, label) for number, other, label in others]
+        ranked = sorted((row for row in scored if row[1] != anchor), key=lambda row: (-row[0], row[1]))
+        for high, positive, _ in [row for row in ranked if row[2] == own][: mining.positives]:
+            lowest, highest = mining.lowest_percent * high, mining.highest_percent * high
+            inside = [row for row in ranked if row[2] != own and lowest <= 100 * row[0] <= highest][: mining.negatives]
+            found += [(anchor, positive, rank, row[1], high, row[0]) for rank, row in enumerate(inside, 1)]
+    return found
+
+
+def turns_in_order(rows: Sequence[tuple]) -> dict[int, tuple]:
+    """The roles and texts of each conversation, from rows of id, turn, role and text."""
+    said = defaultdict(tuple)
+    filled = ((at, -math.inf if turn is None else turn, role or "", text or "") for at, turn, role, text in rows)
+    for number, _, role, text in sorted(filled):
+        said[number] += ((role, text),)
+    return dict(said)
+
+
+def trie_nodes(conversations: dict[int, tuple]) -> list[tuple]:
+    """Every distinct prefix with the figures of its subtree, added up from the leaves."""
+    members, children, leaves, saved, nodes = defaultdict(list), Counter(), Counter(), Counter(), []
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(number)
+    for prefix in sorted(members, key=len, reverse=True):
+        own, parent = members[prefix], prefix[:-1]
+        leaves[prefix] += not children[prefix]
+        saved[prefix] += (len(own) - 1) * len(prefix[-1][1]) if prefix else 0
+        ends = ",".join(str(number) for number in own if len(conversations[number]) == len(prefix))
+        figures = len(own), children[prefix], leaves[prefix], saved[prefix], hashlib.sha256(ends.encode()).hexdigest()
+        nodes.append((own[0], len(prefix), members[parent][0] if prefix else None, *figures))
+        children[parent] += 1
+        leaves[parent] += leaves[prefix]
+        saved[parent] += saved[prefix]
+    return nodes
