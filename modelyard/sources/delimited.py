@@ -1,5 +1,6 @@
 """Headered CSV files with declared types."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -7,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from modelyard.functions.columns import quoted
 from modelyard.functions.strings import fixed_decimals
-from modelyard.operators.joins import stack_tables
+from modelyard.operators.joins import join_lookup, stack_tables
 from modelyard.operators.ordering import with_position
 from modelyard.runtime import stash
+from modelyard.sources.inference import infer_types
+from modelyard.sources.records import read_records
 
 # Fields are quoted as needed and inner quotes are doubled. Backslash and NUL are ordinary characters.
 DIALECT = {
@@ -20,6 +24,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def read_csv(
     spark: SparkSession,
@@ -34,16 +40,27 @@ def read_csv(
     Other columns are skipped, and declared ones that the files lack are null. An empty field is null and a
     quoted empty field is empty text. Bad values and short lines raise, or give nulls if ``lenient``.
 
-    With ``multi_line``, quoted fields may span lines, but each file is then read by one task, so keep such data
-    in many files. ``origin`` adds the ``file_origin``.
+    With ``multi_line``, quoted fields may span lines. A large file is still read by many tasks, unless its quoting is
+    irregular. ``origin`` adds the ``file_origin``.
     """
     declared = StructType.fromDDL(schema)
+    layout = _file_layout(read_header(spark, path, multi_line), declared)
     # Spark reads both kinds of empty field as null unless its null marker is something that never occurs.
-    options = DIALECT | {"header": "true", "multiLine": str(multi_line), "nullValue": uuid.uuid4().hex}
-    layout = _file_layout(read_header(spark, path), declared)
-    mode = "PERMISSIVE" if lenient else "FAILFAST"
-    rows = spark.read.options(**options, mode=mode, enforceSchema="false").csv(path, layout)
-    return rows.select(*_declared_columns(layout, declared), *([file_origin()] if origin else []))
+    options = DIALECT | {"nullValue": uuid.uuid4().hex, "mode": "PERMISSIVE" if lenient else "FAILFAST"}
+    if multi_line and (records := read_records(spark, path)) is not None:
+        rows, place = _parse_records(records, layout, options), F.col("_origin").alias("origin")
+    else:
+        if multi_line:
+            logger.warning("%s has irregular quotes, so each of its files is read by one task.", path)
+        reader = spark.read.options(**options, header="true", multiLine=multi_line, enforceSchema="false")
+        rows, place = reader.csv(path, layout), file_origin()
+    return rows.select(*_declared_columns(layout, declared), *([place] if origin else []))
+
+
+def read_texts(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Every column of the header, as text."""
+    schema = ", ".join(f"{quoted(name)} string" for name in read_header(spark, path, multi_line))
+    return read_csv(spark, path, schema, multi_line)
 
 
 def file_origin() -> Column:
@@ -53,24 +70,31 @@ def file_origin() -> Column:
 
 
 def infer_schema(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> str:
-    """A schema for ``read_csv``, guessed from one full pass over the files."""
-    return spark.read.options(**DIALECT, header="true", multiLine=multi_line).csv(path, inferSchema=True).schema.toDDL()
+    """A schema for ``read_csv``, found from all values of the files."""
+    types = infer_types(read_texts(spark, path, multi_line))
+    return ", ".join(f"{quoted(name)} {kind or 'string'}" for name, kind in types.items())
 
 
-def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
-    return spark.read.options(**DIALECT, header="true").csv(path).columns
+def read_header(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> list[str]:
+    """The column names. Spark numbers those that are repeated or empty."""
+    return spark.read.options(**DIALECT, header="true", multiLine=multi_line).csv(path).columns
 
 
 def read_train_test(
-    spark: SparkSession, train_path: str, test_path: str, schema: str, multi_line: bool = False, lenient: bool = False
+    spark: SparkSession,
+    train_path: str,
+    test_path: str | None,
+    schema: str,
+    multi_line: bool = False,
+    lenient: bool = False,
 ) -> DataFrame:
-    """Read a training and a test set into one table, told apart by ``split``.
+    """Read a training set, and a test set if there is one, into one table, told apart by ``split``.
 
     If the schema has a ``row_no`` and the files do not, rows are numbered in file order, training rows first.
     The table is stored once, so that later passes do not parse the text again.
     """
     numbered = "row_no" in StructType.fromDDL(schema).names and "row_no" not in read_header(spark, train_path)
-    paths = {"train": train_path, "test": test_path}
+    paths = {"train": train_path} | ({"test": test_path} if test_path else {})
     sets = {split: read_csv(spark, path, schema, multi_line, lenient, numbered) for split, path in paths.items()}
     rows = stack_tables(sets)
     if numbered:
@@ -112,6 +136,18 @@ def write_csv(df: DataFrame, path: str, digits: int | None = None) -> None:
     df.withColumns(moments).write.options(**DIALECT, header="true").csv(path)
 
 
+def _parse_records(records: DataFrame, layout: StructType, options: Mapping[str, str]) -> DataFrame:
+    """The fields and ``_origin`` of all records but each file's first, which must be the same header in all files."""
+    firsts = records.groupBy("origin.file").agg(F.min(F.struct("origin", "record")).alias("header")).select("header.*")
+    headers = stash(firsts)
+    if headers.select(F.lower(F.translate("record", '"', ""))).distinct().count() > 1:
+        raise ValueError("CSV files differ in their columns or in column order.")
+    marked = join_lookup(records, headers.select("origin", F.lit(True).alias("is_header")), ["origin"])
+    # A generator keeps the parser from running once per field.
+    fields = F.inline(F.array(F.from_csv("record", layout.toDDL(), dict(options))))
+    return marked.where("is_header IS NULL").select(F.col("origin").alias("_origin"), fields)
+
+
 def _file_layout(header: Sequence[str], declared: StructType) -> StructType:
     """The files' columns in their order: typed and named as declared, or plain text if undeclared."""
     by_name = {field.name.lower(): field for field in declared}
@@ -120,9 +156,7 @@ def _file_layout(header: Sequence[str], declared: StructType) -> StructType:
 
 def _declared_columns(layout: StructType, declared: StructType) -> list[Column | str]:
     found = set(layout.names)
-    return [
-        field.name if field.name in found else F.lit(None).cast(field.dataType).alias(field.name) for field in declared
-    ]
+    return [quoted(it.name) if it.name in found else F.lit(None).cast(it.dataType).alias(it.name) for it in declared]
 
 
 def _is_header(line: Column, header: Sequence[str]) -> Column:

@@ -11,7 +11,9 @@ from modelyard.runtime import concurrently
 from tests.comparison import assert_same_rows, run_sql, sql_file
 
 MODULES = [
-    import_module(f"{plans.__name__}.{package.name}.queries") for package in pkgutil.iter_modules(plans.__path__)
+    import_module(module.name)
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    if module.name.endswith(".queries")
 ]
 QUERIES = [
     function
