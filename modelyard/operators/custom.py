@@ -1,16 +1,43 @@
-"""A caller's own logic per row and per group, run in Arrow batches."""
+"""A caller's own logic per row and per group, run on whole batches.
+
+The caller's functions get pandas frames on Arrow-backed types, so 64-bit integers stay exact beside nulls.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from modelyard.operators.joins import join_lookup
 from modelyard.runtime import materialize
 
+GROUP = "group"
+
+# Takes the rows of many groups, in a frame whose ascending index ``GROUP`` numbers them, and gives such a frame back.
+type Reducer = Callable[[pd.DataFrame], pd.DataFrame]
+
+
+class Aggregate(NamedTuple):
+    """A caller's aggregate, in steps so that no task ever holds a whole group.
+
+    ``summarise`` turns some rows of a group into one or a few rows of ``summary_schema``, and ``merge`` turns several
+    summaries into one. ``finish`` turns the last summary into one row of ``result_schema``; without it, that summary is
+    the result.
+    """
+
+    summarise: Reducer
+    merge: Reducer
+    summary_schema: str
+    finish: Reducer | None = None
+    result_schema: str | None = None
+
 
 class RowRule(NamedTuple):
     """The arguments of ``apply_rows``."""
@@ -22,56 +49,110 @@ class RowRule(NamedTuple):
 
 
 class GroupRule(NamedTuple):
-    """An aggregate of ``columns`` as ``apply_groups`` takes it. Its result is the field ``name`` of ``schema``."""
+    """An ``aggregate`` of some ``columns`` by ``keys``, whose result has a field ``name``."""
 
     name: str
     keys: Sequence[str]
     columns: Sequence[str]
-    summarise: Callable[[pd.DataFrame], dict]
-    merge: Callable[[pd.DataFrame], dict]
-    schema: str
+    aggregate: Aggregate
 
 
 def apply_rows(
     df: DataFrame, name: str, rule: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str], return_type: str
 ) -> DataFrame:
     """Add a column computed by ``rule``, which gets a batch of ``columns`` and returns one value per row."""
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
-    def apply(rows: pd.DataFrame) -> pd.Series:
-        return rule(rows)
+    def apply(rows: pa.Array) -> pa.Array:
+        return _to_arrow(rule(_to_pandas(pa.Table.from_struct_array(rows))), arrow_type)
 
-    return df.withColumn(name, F.pandas_udf(apply, return_type)(F.struct(*columns)))
+    return df.withColumn(name, F.arrow_udf(apply, return_type)(F.struct(*columns)))
 
 
-def apply_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    summarise: Callable[[pd.DataFrame], dict],
-    merge: Callable[[pd.DataFrame], dict],
-    schema: str,
-) -> DataFrame:
-    """One row per group from a caller's aggregate, which comes in two halves so that no task holds a whole group.
+def apply_groups(df: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """The ``keys`` and the result of each group. The keys are of plain types, and null is a key like any other.
 
-    ``summarise`` reduces some of a group's rows to a record of ``schema``. ``merge`` reduces such records to one,
-    first within each partition and then, after the shuffle, across partitions.
+    Every task summarises its own rows before the shuffle, so a hot group sends one summary per task. Rows are sorted by
+    key on both sides, which lets each call take a whole batch of groups and lets a task hold just one batch.
     """
-    keys = list(keys)
-    result = StructType([*df.select(*keys).schema, *StructType.fromDDL(schema)])
+    keys, key_fields = list(keys), df.select(*keys).schema.toNullable()
+    summary, result = (
+        StructType([*key_fields, *StructType.fromDDL(schema)])
+        for schema in (aggregate.summary_schema, aggregate.result_schema or aggregate.summary_schema)
+    )
+    summarise, merge = (_on_groups(step, keys, summary) for step in (aggregate.summarise, aggregate.merge))
+    finish = _on_groups(aggregate.finish or (lambda summaries: summaries), keys, result)
+
+    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge_across(map(summarise, batches), keys, merge)
+
+    def after_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(finish, _merge_across(batches, keys, merge))
+
+    summaries = df.sortWithinPartitions(*keys).mapInArrow(before_shuffle, summary)
+    return summaries.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(after_shuffle, result)
+
 
-    def reduce_groups(rows: pd.DataFrame, reducer: Callable[[pd.DataFrame], dict]) -> pd.DataFrame:
-        groups = rows.groupby(keys, dropna=False, sort=False)
-        return pd.DataFrame([{key: group[key].iloc[0] for key in keys} | reducer(group) for _, group in groups])
+def one_by_one(reduce_group: Callable[[pd.DataFrame], dict]) -> Reducer:
+    """A ``Reducer`` from a function that gives a single group one record. It is simple, but costs a call per group."""
 
-    def summarise_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if records := [reduce_groups(batch, summarise) for batch in batches]:
-            yield reduce_groups(pd.concat(records), merge)
+    def reduce_each(rows: pd.DataFrame) -> pd.DataFrame:
+        records = {number: reduce_group(group) for number, group in rows.groupby(level=GROUP)}
+        return pd.DataFrame(list(records.values()), index=list(records), dtype=object)
 
-    partial_results = df.mapInPandas(summarise_partition, result)
-    return partial_results.groupBy(*keys).applyInPandas(lambda records: reduce_groups(records, merge), result)
+    return reduce_each
 
 
 def attach_group_rule(df: DataFrame, rule: GroupRule) -> DataFrame:
     """Add the result of a caller's aggregate to every row of its group."""
-    inputs = df.select(*dict.fromkeys([*rule.keys, *rule.columns]))
-    results = apply_groups(inputs, rule.keys, rule.summarise, rule.merge, rule.schema)
+    results = apply_groups(df.select(*dict.fromkeys([*rule.keys, *rule.columns])), rule.keys, rule.aggregate)
     return join_lookup(df, materialize(results.select(*rule.keys, rule.name)), rule.keys)
+
+
+def _on_groups(reducer: Reducer, keys: list[str], schema: StructType) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A reducer as a function of sorted batches. Results get their keys by group number, never through pandas."""
+    fields = to_arrow_schema(schema)
+
+    def reduce_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        is_first = _opens_group(rows, keys)
+        reduced = reducer(_to_pandas(rows).set_axis(pd.Index(is_first.cumsum() - 1, name=GROUP)))
+        reduced = reduced.sort_index(kind="stable")
+        own_keys = rows.select(keys).filter(is_first).take(reduced.index.to_numpy(np.int64))
+        values = [_to_arrow(reduced[field.name], field.type) for field in list(fields)[len(keys) :]]
+        return pa.record_batch([*own_keys.columns, *values], schema=fields)
+
+    return reduce_batch
+
+
+def _merge_across(
+    summaries: Iterator[pa.RecordBatch], keys: list[str], merge: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge sorted summaries. The last group of a batch may go on, so its summary waits for the next batch."""
+    waiting = []
+    for batch in filter(len, summaries):
+        merged = merge(pa.concat_batches([*waiting, batch]))
+        last = np.flatnonzero(_opens_group(merged, keys)).max(initial=0)
+        waiting = [merged[last:].cast(batch.schema)]
+        yield from filter(len, [merged[:last]])
+    yield from filter(len, waiting)
+
+
+def _opens_group(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Whether each sorted row differs from the one before. As in Spark, nulls are equal, and so are NaNs."""
+    is_first = np.arange(len(rows)) == 0
+    for column in rows.select(keys).columns:
+        is_null, is_nan = np.asarray(column.is_null()), np.asarray(pc.not_equal(column, column).fill_null(False))
+        differs = np.asarray(pc.not_equal(column[1:], column[:-1]).fill_null(False)) & ~(is_nan[1:] & is_nan[:-1])
+        is_first[1:] |= differs | (is_null[1:] != is_null[:-1])
+    return is_first
+
+
+def _to_pandas(rows: pa.RecordBatch | pa.Table) -> pd.DataFrame:
+    return rows.to_pandas(types_mapper=pd.ArrowDtype)
+
+
+def _to_arrow(values: pd.Series | pd.DataFrame, arrow_type: pa.DataType) -> pa.Array:
+    if isinstance(values, pd.DataFrame):
+        children = [_to_arrow(values[field.name], field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(children, fields=list(arrow_type))
+    return pa.chunked_array(pa.array(values, arrow_type, from_pandas=True)).combine_chunks().cast(arrow_type)

@@ -1,12 +1,9 @@
 """Run a caller's own rules on a household survey, and two such rules about schooling."""
 
-from collections import Counter
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from modelyard.operators.custom import GroupRule, RowRule, apply_rows, attach_group_rule
+from modelyard.operators.custom import GROUP, Aggregate, GroupRule, RowRule, apply_rows, attach_group_rule
 from modelyard.plans.households.features import HOUSEHOLD
 from modelyard.runtime import materialize
 
@@ -22,25 +19,26 @@ def _schooling_gap(people: pd.DataFrame) -> pd.Series:
     """Years of school beyond those of the household's head, whose two answers are each yes, no or a number."""
     male, female = people.edjefe.fillna(""), people.edjefa.fillna("")
     answer = female.where(male.isin(["yes", "no"]), male)
-    stated = pd.to_numeric(answer.where(answer.str.fullmatch("[0-9]{1,9}")))
-    flagged = (male + "/" + female).map({"yes/no": 1, "no/yes": 1, "no/no": 0})
-    return (people.escolari - flagged.fillna(stated)).astype("Int64")
+    stated = answer.where(answer.str.fullmatch("[0-9]{1,9}")).astype("int64[pyarrow]")
+    flagged = (male + "/" + female).map({"yes/no": 1, "no/yes": 1, "no/no": 0}).astype("int64[pyarrow]")
+    return people.escolari - flagged.fillna(stated)
 
 
-def _tally_gaps(people: pd.DataFrame) -> dict:
-    return _describe_gaps(Counter(map(int, people.schooling_gap.dropna())))
+def _tally_gaps(people: pd.DataFrame) -> pd.DataFrame:
+    """How many people have each gap, which stays short in any household and still gives the exact median."""
+    return _merge_tallies(people.dropna(subset="schooling_gap").assign(people=1))
 
 
-def _merge_tallies(tallies: pd.DataFrame) -> dict:
-    return _describe_gaps(sum((Counter(dict(zip(*parts))) for parts in zip(tallies.gaps, tallies.people)), Counter()))
+def _merge_tallies(tallies: pd.DataFrame) -> pd.DataFrame:
+    return tallies.groupby([GROUP, "schooling_gap"]).people.sum().reset_index("schooling_gap")
 
 
-def _describe_gaps(tally: Counter) -> dict:
-    """How many people have each gap, which stays short in any household and still gives the exact median."""
-    gaps = sorted(tally)
-    people = [tally[gap] for gap in gaps]
-    middle = np.searchsorted(np.cumsum(people), [(tally.total() - 1) // 2, tally.total() // 2], side="right")
-    return {"gaps": gaps, "people": people, "median_gap": np.take(gaps, middle).mean() if gaps else None}
+def _median_gaps(tallies: pd.DataFrame) -> pd.DataFrame:
+    """The mean of the first gaps, in ascending order, that reach and that pass half of a household."""
+    people = tallies.people.groupby(GROUP)
+    beyond_half = 2 * people.cumsum() - people.transform("sum")
+    lower, upper = (tallies.schooling_gap[far].groupby(GROUP).first() for far in (beyond_half >= 0, beyond_half > 0))
+    return ((lower + upper) / 2).to_frame("median_gap")
 
 
 SCHOOLING_GAP = RowRule("schooling_gap", _schooling_gap, ["escolari", "edjefe", "edjefa"], "bigint")
@@ -48,7 +46,5 @@ MEDIAN_GAP = GroupRule(
     "median_gap",
     HOUSEHOLD,
     ["schooling_gap"],
-    _tally_gaps,
-    _merge_tallies,
-    "gaps array<bigint>, people array<bigint>, median_gap double",
+    Aggregate(_tally_gaps, _merge_tallies, "schooling_gap bigint, people bigint", _median_gaps, "median_gap double"),
 )
