@@ -52,6 +52,11 @@ class BatchLog:
                     layout[int(name.partition("=")[2])].append(f"{folder.removeprefix(self.root)}/state/{name}")
             write_bytes(self.spark, f"{folder}/layout.json", json.dumps(layout).encode())
 
+    def publish_results(self, batch_no: int, results: DataFrame) -> None:
+        """For a stream that keeps its state elsewhere."""
+        with new_version(self.spark, f"{self.root}/{batch_no}") as folder:
+            results.write.parquet(f"{folder}/rows")
+
     def state_of(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """The state in which a batch finds the keys of some rows."""
         layout, key = self._layout_before(batch_no), F.struct(*self.keys)

@@ -9,8 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from modelyard.runtime import task_count
+from modelyard.sources.filesystem import read_bytes, write_bytes
+from modelyard.sources.versions import find_latest, latest, new_version
 from modelyard.streaming.batches import BatchLog
 
+# A task calls Python once for each of its groups that a batch touches, which takes seconds at the most.
+STATE_GROUPS_PER_TASK = 8_192
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
     """The rows of files as they appear in a folder, oldest file first and at most ``max_files`` per batch."""
@@ -59,5 +64,14 @@ class StreamFolder:
         self.run(aggregate.writeStream.outputMode("update").foreachBatch(write_changes))
         return table.state().drop("batch_no")
 
+    def state_groups(self) -> int:
+        """The number of entries that keyed state is hashed to. The tasks of the first run fix it for good."""
+        path = f"{self.root}/state_groups"
+        if find_latest(self.spark, path) is None:
+            groups = STATE_GROUPS_PER_TASK * task_count(self.spark)
+            with new_version(self.spark, path) as folder:
+                write_bytes(self.spark, f"{folder}/count", str(groups).encode())
+        return int(read_bytes(self.spark, f"{latest(self.spark, path)}/count"))
+
     def batch_log(self, schema: StructType, keys: Sequence[str], order: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/batches", schema, keys, order)

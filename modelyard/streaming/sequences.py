@@ -1,8 +1,8 @@
 """Sequence operators on streams.
 
-Spark's per-key state functions hand all of a key's new rows to one task, so one busy key would stall every
-batch. Here the state is a table with each key's last row. A batch is stacked on the last rows of its keys and
-goes through the ordinary operators, which split hot keys.
+A batch is stacked on the last rows that its keys had before it, and goes through the ordinary operators, which split
+hot keys. For pairs, those rows are plain input and come from Spark's state store. A smoothed value is known only after
+the batch is done, so it is kept in a table beside the results.
 """
 
 import logging
@@ -17,6 +17,7 @@ from modelyard.operators.ordering import OrderedGroups
 from modelyard.operators.sequences import consecutive_pairs, ewma
 from modelyard.runtime import materialize, small_table
 from modelyard.streaming.files import StreamFolder
+from modelyard.streaming.last_rows import earlier_rows
 
 CARRIED = "_from_state"
 
@@ -36,16 +37,16 @@ def stream_pairs(
     Each key's rows must first arrive in ``order``. With ``repeats``, copies may follow at any time and are ignored.
     A row that comes too late looks like such a copy, so each batch logs how many rows it passed over.
     """
+    log = folder.batch_log(stream.schema, keys, order)
 
-    def step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        if repeats:
-            rows = _without_repeats(rows, keys, order)
-        rows = rows.drop(CARRIED)
-        return describe(consecutive_pairs(rows, keys, [order])), rows
+    def process(batch: DataFrame, batch_no: int) -> None:
+        rows = _without_repeats(materialize(batch), keys, order) if repeats else materialize(batch)
+        log.publish_results(batch_no, describe(consecutive_pairs(rows.drop(CARRIED), keys, [order])))
 
+    carried = earlier_rows(stream, keys, order, folder.state_groups())
+    folder.run(_stacked(stream, carried).writeStream.foreachBatch(process))
     no_rows = small_table(folder.spark, [], stream.schema.toDDL())
-    result_schema = describe(no_rows.withColumn("previous", F.struct(*no_rows.drop(*keys).columns))).schema
-    return _run_with_last_rows(stream, keys, order, step, result_schema, folder)
+    return log.results(describe(no_rows.withColumn("previous", F.struct(*no_rows.drop(*keys).columns))).schema)
 
 
 def stream_ewma(
@@ -63,37 +64,23 @@ def stream_ewma(
     Rows arrive in the order of ``arrival``. One whose ``moment`` is not later than all before it is stale and
     dropped.
     """
+    log = folder.batch_log(stream.schema, keys, arrival)
 
-    def step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def process(batch: DataFrame, batch_no: int) -> None:
+        rows = materialize(_stacked(batch, log.state_of(batch, batch_no)))
         timed = OrderedGroups.of(rows, [arrival], keys).max_before("_newest", moment).rows()
         fresh = materialize(timed.where(F.col("_newest").isNull() | (F.col(moment) > F.col("_newest"))).drop("_newest"))
         smoothed = materialize(ewma(fresh, keys, [arrival], column, name, keep))
         # A series starts at its first value, so a last row that holds the smoothed value continues it.
-        return smoothed.where(~F.col(CARRIED)).drop(CARRIED), smoothed.withColumn(column, F.col(name))
-
-    result_schema = StructType([*stream.schema]).add(name, "double")
-    return _run_with_last_rows(stream, keys, arrival, step, result_schema, folder)
+        remembered = log.last_rows(smoothed.withColumn(column, F.col(name)))
+        log.publish(batch_no, remembered, smoothed.where(~F.col(CARRIED)).drop(CARRIED))
 
+    folder.run(stream.writeStream.foreachBatch(process))
+    return log.results(StructType([*stream.schema]).add(name, "double"))
 
-def _run_with_last_rows(
-    stream: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    step: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    result_schema: StructType,
-    folder: StreamFolder,
-) -> DataFrame:
-    """Run ``step`` on each batch with its keys' last rows. It gives the results and the rows to remember."""
-    log = folder.batch_log(stream.schema, keys, order)
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        carried = log.state_of(batch, batch_no)
-        rows = batch.withColumn(CARRIED, F.lit(False)).unionByName(carried.withColumn(CARRIED, F.lit(True)))
-        results, remembered = step(materialize(rows))
-        log.publish(batch_no, log.last_rows(remembered), results)
 
-    folder.run(stream.writeStream.foreachBatch(process))
-    return log.results(result_schema)
+def _stacked(arrived: DataFrame, carried: DataFrame) -> DataFrame:
+    return arrived.withColumn(CARRIED, F.lit(False)).unionByName(carried.withColumn(CARRIED, F.lit(True)))
 
 
 def _without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

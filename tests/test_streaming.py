@@ -14,6 +14,8 @@ from modelyard.plans.frames.lanes import emit_lane_paint
 from modelyard.plans.frames.motion import emit_frame_changes
 from modelyard.plans.steering.logs import LOG_SCHEMA, emit_smoothed_angles
 from modelyard.streaming import batches
+from modelyard.streaming.files import StreamFolder, arriving_files
+from modelyard.streaming.last_rows import earlier_rows
 from tests.comparison import assert_same_rows
 
 START = datetime(2024, 1, 31, 23, 59)
@@ -55,8 +57,7 @@ def test_hour_counts_take_late_clicks_and_no_batch_twice(replay, monkeypatch, co
     assert_same_rows(replay(maintain_hour_counts, CLICK_SCHEMA, deliveries), [(*key, n) for key, n in counts.items()])
 
 
-def test_gaps_reach_back_through_compactions_of_the_state(replay, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+def test_gaps_reach_back_over_batches_without_their_key(replay):
     deliveries = [
         [click(1, 7, 0.9), click(2, 8, 5)],
         [click(3, 8, 5), click(4, 9, 6)],
@@ -67,6 +68,24 @@ def test_gaps_reach_back_through_compactions_of_the_state(replay, monkeypatch):
     assert_same_rows(replay(emit_next_gaps, CLICK_SCHEMA, deliveries), expected)
 
 
+def test_a_restarted_batch_touches_state_in_proportion_to_its_keys_and_thins_out_a_hot_one(spark, tmp_path):
+    arrivals, groups = str(tmp_path / "arrivals"), StreamFolder(spark, str(tmp_path)).state_groups()
+
+    def deliver(first: int, stop: int, key: str) -> int:
+        rows = spark.range(first, stop).selectExpr(f"{key} AS key", "id AS place", "timestamp_micros(id) AS moment")
+        rows.write.parquet(arrivals, "append")
+        carried = earlier_rows(arriving_files(spark, arrivals, rows.schema), ["key"], "place", groups)
+        writer = carried.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+        query = writer.trigger(availableNow=True).start(str(tmp_path / "carried"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert deliver(0, 8_000, "nullif(id, 3)") > 7_000
+    assert deliver(8_000, 100_000, "if(id < 9000, id - 8000, NULL)") <= 1_001
+    carried = spark.read.parquet(str(tmp_path / "carried")).selectExpr("key", "place", "unix_micros(moment)")
+    assert_same_rows(carried, [(None if key == 3 else key, key, key) for key in range(1_000)])
+
+
 def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
     everyone = spark.range(4_000).selectExpr("id", "0 AS version")
