@@ -1,8 +1,8 @@
 """A linear autoencoder with a Gaussian code, and a sampler for it that is tuned against a discriminator.
 
 The autoencoder is probabilistic PCA (Tipping and Bishop, 1999). Among linear variational autoencoders it has the
-least reconstruction error plus divergence, and two passes over the pictures give it exactly. Pictures are on a
-scale of 0 to 1.
+least reconstruction error plus divergence, and the leading principal components give it. Pictures are on a scale of
+0 to 1.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from modelyard.runtime import materialize
 from modelyard.sources.metric_log import MetricLog
 
 LEAST_NOISE = 1e-6
+# Weak axes of nearly equal variance rebuild a picture equally well, so they need not be told apart.
+AXIS_TOLERANCE = 1e-4
 # Decoded values stay this far from 0 and 1, so that their logarithms exist.
 MARGIN = 1e-3
 DISCRIMINATOR_STEPS, DISCRIMINATOR_PENALTY = 15, 0.05
@@ -46,9 +48,9 @@ class Sampler(NamedTuple):
 
 
 def fit_autoencoder(pictures: DataFrame, id_column: str, column: str, code_size: int) -> Autoencoder:
-    leading = PrincipalComponents(id_column, column, code_size, "scores").fit(pictures)
-    noise = max(leading.variances[code_size:].mean(), LEAST_NOISE)
-    strengths = np.sqrt(np.maximum(leading.variances[:code_size] - noise, 0))
+    leading = PrincipalComponents(id_column, column, code_size, "scores", AXIS_TOLERANCE).fit(pictures)
+    noise = max((leading.total_variance - leading.variances.sum()) / (len(leading.mean) - code_size), LEAST_NOISE)
+    strengths = np.sqrt(np.maximum(leading.variances - noise, 0))
     return Autoencoder(leading.mean, (leading.axes * strengths).T, np.array(noise))
 
 

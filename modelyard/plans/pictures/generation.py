@@ -11,15 +11,13 @@ from modelyard.functions.columns import ColumnLike
 from modelyard.functions.pixels import Shape
 from modelyard.learning import generative
 from modelyard.operators.metrics import adversarial_loss, autoencoder_loss
-from modelyard.operators.pictures import channels_last, contact_sheets, prepare_pixels, unit_scale
+from modelyard.operators.pictures import channels_last, contact_sheets, unit_scale
 from modelyard.plans.pictures.datasets import DIGITS, NUMBERS, OBJECTS, PictureSet
 from modelyard.runtime import concurrently, materialize, small_table
 from modelyard.sources.model_store import save_weights
 from modelyard.sources.output import Output
 
 DIGIT_CODE, COLOUR_CODE = 2, 32
-# Colour pictures are modelled at this size, since a covariance matrix grows with the square of the pixel count.
-MODELLED_SHAPE = Shape(16, 16)
 ROUNDS = 3
 MANIFOLD_SIDE = 15
 
@@ -68,11 +66,10 @@ def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, round
     usable, shape = pictures.usable(images).where("split IN ('train', 'test')"), pictures.shape
     if pictures.planar:
         usable = usable.withColumn("pixels", channels_last("pixels", shape))
-    shrunk = prepare_pixels("pixels", shape, size=MODELLED_SHAPE[:2], divisor=255)
-    rows = materialize(usable.select("image_id", "image_set", "split", shrunk.alias("picture")))
+    rows = materialize(usable.select("image_id", "image_set", "split", unit_scale("pixels").alias("picture")))
     training, log = rows.where("split = 'train'"), output.metric_log()
     autoencoder = generative.fit_autoencoder(training, "image_id", "picture", COLOUR_CODE)
-    sampler, discriminator = generative.tune_sampler(training, "image_id", autoencoder, MODELLED_SHAPE, rounds, log)
+    sampler, discriminator = generative.tune_sampler(training, "image_id", autoencoder, shape, rounds, log)
     save_weights(output.spark, output.path("checkpoints"), [*autoencoder, *sampler])
 
     decoded = {
@@ -82,9 +79,9 @@ def _generate_set(images: DataFrame, pictures: PictureSet, output: Output, round
     generated = materialize(rows.where("split = 'test'").withColumns(decoded)).select(
         "image_id",
         "image_set",
-        *[_as_bytes(prepare_pixels(kind, MODELLED_SHAPE, size=shape[:2])).alias(kind) for kind in decoded],
-        generative.realism("reconstruction", MODELLED_SHAPE, discriminator).alias("real_logit"),
-        generative.realism("sample", MODELLED_SHAPE, discriminator).alias("sample_logit"),
+        *[_as_bytes(kind).alias(kind) for kind in decoded],
+        generative.realism("reconstruction", shape, discriminator).alias("real_logit"),
+        generative.realism("sample", shape, discriminator).alias("sample_logit"),
     )
     generated = materialize(generated)
     output.table("losses", adversarial_loss(generated, "real_logit", "sample_logit"))
