@@ -25,6 +25,7 @@ from modelyard.operators.pictures import unit_scale
 from modelyard.plans.pictures.datasets import CLASSES, DIGITS, OBJECTS, centred_objects
 from modelyard.runtime import materialize, small_table
 from modelyard.sources.delimited import read_train_test
+from modelyard.sources.metric_log import best_steps
 from modelyard.sources.model_store import load_model, save_weights
 from modelyard.sources.output import Output
 
@@ -81,16 +82,17 @@ def train_softmax_by_descent(images: DataFrame, output: Output, steps: int = 20,
     """
     digits = _labelled_digits(images).withColumn("is_training", F.col("split") == "train")
     examples, log = Blocks(digits, ["is_training", "pixels", "label"], "image_id"), output.metric_log()
-    history, best_loss, best_step, best_weights = [], float("inf"), None, None
+    history, weights_by_step = [], []
     for step, (weights, splits) in enumerate(softmax_descent(examples, DIGITS.shape.size, CLASSES, steps, rate, 255)):
         history += [(step, split, *figures) for split, figures in splits.items()]
         log.append(
             (step, split, name, value) for split in splits for name, value in zip(("loss", "accuracy"), splits[split])
         )
-        if "valid" in splits and splits["valid"][0] < best_loss:
-            best_loss, best_step, best_weights = splits["valid"][0], step, weights
-    if best_weights is not None:
-        save_weights(output.spark, output.path("best"), best_weights)
+        weights_by_step.append(weights)
+    best = best_steps(log.read().where(F.col("run") == log.run), "loss", "min").first()
+    best_step = best.step if best else None
+    if best:
+        save_weights(output.spark, output.path("best"), weights_by_step[best_step])
     return small_table(output.spark, [(*entry, entry[0] == best_step) for entry in history], DESCENT_SCHEMA)
 
 
