@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import quoted
-from modelyard.runtime import concurrently, materialize
+from modelyard.runtime import concurrently, materialize, small_table
 
 FEATURES = "features"
 # Stands for a missing predictor. It lies below any real one, so that one split can set those rows apart.
@@ -51,10 +51,10 @@ def marked_numbers(columns: Sequence[str]) -> Column:
     return F.expr(f"array({filled})").cast("array<double>")
 
 
-def most_levels(df: DataFrame) -> int:
-    """The number of levels of the largest category in ``features``. Trees need at least as many bins."""
-    categories = df.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
-    return max((category["num_vals"] for category in categories), default=0)
+def category_levels(df: DataFrame) -> dict[int, int]:
+    """The place and the number of levels of each category in ``features``."""
+    attributes = df.schema[FEATURES].metadata.get("ml_attr", {}).get("attrs", {})
+    return {category["idx"]: category["num_vals"] for category in attributes.get("nominal", [])}
 
 
 def feature_names(df: DataFrame) -> list[str]:
@@ -63,10 +63,20 @@ def feature_names(df: DataFrame) -> list[str]:
     return [name for _, name in sorted((attribute["idx"], attribute["name"]) for kind in kinds for attribute in kind)]
 
 
-def keep_features(df: DataFrame, names: Sequence[str], among: Sequence[str] | None = None) -> DataFrame:
-    """Reduce ``features`` to the named elements. ``among`` lists all names if the vector does not carry them."""
-    places = {name: place for place, name in enumerate(among or feature_names(df))}
-    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=[places[name] for name in names]).transform(df)
+def name_table(df: DataFrame) -> DataFrame:
+    """The ``feature_names`` as a table of each ``feature``'s place and ``name``."""
+    return small_table(df.sparkSession, enumerate(feature_names(df)), "feature bigint, name string")
+
+
+def keep_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Reduce ``features`` to the named elements."""
+    places = {name: place for place, name in enumerate(feature_names(df))}
+    return keep_places(df, [places[name] for name in names])
+
+
+def keep_places(df: DataFrame, places: Sequence[int]) -> DataFrame:
+    """Reduce ``features`` to the elements at some places."""
+    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=list(places)).transform(df)
     return sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES)
 
 
@@ -89,7 +99,7 @@ def partitions_for(values: int, fits: int = 1, min_values: int = MIN_VALUES_PER_
 
     Bagging depends on the partitions, so they follow from the data alone and any cluster fits the same model.
     """
-    few = max(2, TASKS_FOR_SMALL_TABLES // fits)
+    few = math.ceil(TASKS_FOR_SMALL_TABLES / fits)
     return max(1, min(math.ceil(values / min_values), few), math.ceil(values / MAX_VALUES_PER_TASK))
 
 

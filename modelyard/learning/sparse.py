@@ -5,7 +5,7 @@ The names stay a table, so a block may have as many features as its vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
@@ -20,11 +20,15 @@ from modelyard.runtime import materialize, small_table
 
 
 class SparseBlock(NamedTuple):
-    """``cells`` has an id, a ``feature`` below ``width`` and a ``value``; ``names`` has each feature's ``name``."""
+    """``cells`` has an id, a ``feature`` below ``width`` and a ``value``; ``names`` has each feature's ``name``.
+
+    If the values are category codes, ``levels`` gives each feature's number of them.
+    """
 
     cells: DataFrame
     names: DataFrame
     width: int
+    levels: Mapping[int, int] | None = None
 
     @classmethod
     def one_hot(cls, df: DataFrame, id_column: str, columns: Sequence[str]) -> SparseBlock:
@@ -59,10 +63,6 @@ class FeatureMatrix(NamedTuple):
     rows: DataFrame
     names: DataFrame
 
-    def name_list(self) -> list[str]:
-        """The names in order, for a learner that holds something per feature in memory anyway."""
-        return [name for _, name in sorted(self.names.collect())]
-
     def entries(self, *columns: str) -> DataFrame:
         """The ``columns`` with each stored ``feature``, its ``name`` and its ``value``, which is null if missing."""
         stored = F.unwrap_udt(FEATURES)
@@ -82,24 +82,26 @@ def assemble_matrix(df: DataFrame, id_column: str, columns: Sequence[str], block
     joined = joined.withColumn("_entries", F.filter(entries, lambda entry: entry["value"] != 0))
 
     width = len(columns) + block.width
-    vector = _sparse_vector(F.col("_entries.feature"), F.col("_entries.value"), width)
-    rows = joined.select("*", vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": width}})).drop("_entries")
+    vector = sparse_vector(F.col("_entries.feature"), F.col("_entries.value"), width)
+    nominal = [{"idx": len(columns) + feature, "num_vals": count} for feature, count in (block.levels or {}).items()]
+    described = {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})
+    rows = joined.select("*", vector.alias(FEATURES, metadata={"ml_attr": described})).drop("_entries")
     dense_names = small_table(df.sparkSession, enumerate(columns), "feature bigint, name string")
     return FeatureMatrix(materialize(rows), dense_names.union(_shifted(block.names, len(columns))))
 
 
 def single_entry(place: Column, value: float, width: int) -> Column:
     """A sparse vector that is zero but for one place."""
-    return _sparse_vector(F.array(place), F.lit([value]), width)
-
-
-def _shifted(table: DataFrame, by: int) -> DataFrame:
-    return table.withColumn("feature", F.col("feature").cast("bigint") + by)
+    return sparse_vector(F.array(place), F.lit([value]), width)
 
 
-def _sparse_vector(indices: Column, values: Column, size: int) -> Column:
+def sparse_vector(indices: Column, values: Column, size: int) -> Column:
     """An MLlib sparse vector. Its JSON form is the only way to build one without a Python worker."""
     parts = F.struct(
         F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
     )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _shifted(table: DataFrame, by: int) -> DataFrame:
+    return table.withColumn("feature", F.col("feature").cast("bigint") + by)

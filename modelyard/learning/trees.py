@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.learning.importance import gain_shares
 from modelyard.runtime import small_table
 
 
@@ -55,11 +55,9 @@ def with_class_label(df: DataFrame, column: str, classes: int) -> DataFrame:
 
 
 def mean_importances(models: Sequence[Model], names: Sequence[str]) -> list[tuple[str, float]]:
-    """Each feature's mean share of the tree models' gain, from the most important; ties go by name."""
-    # A model's list may end with the last feature that it splits on.
-    listed = [model.featureImportances.toArray() for model in models]
-    shares = np.mean([np.pad(own, (0, len(names) - len(own))) for own in listed], axis=0)
-    return sorted(zip(names, shares.tolist(), strict=True), key=lambda entry: (-entry[1], entry[0]))
+    """Each column's mean share of the tree models' gain, from the most important; ties go by name."""
+    shares = gain_shares(models)
+    return sorted(((name, shares.get(at, 0.0)) for at, name in enumerate(names)), key=lambda it: (-it[1], it[0]))
 
 
 def select_by_importance(ranked: Sequence[tuple[str, float]], top: int | None = None) -> list[str]:
@@ -70,7 +68,7 @@ def select_by_importance(ranked: Sequence[tuple[str, float]], top: int | None =
     return [name for name, importance in ranked if importance >= min(mean, ranked[0][1])]
 
 
-def importance_table(spark: SparkSession, ranked: Sequence[tuple[str, float]], top: int | None = None) -> DataFrame:
+def importance_table(spark: SparkSession, ranked: Sequence[tuple[str, float]]) -> DataFrame:
     """A ranking as ``feature``, ``importance`` and ``position`` from 1."""
-    rows = [(name, importance, place) for place, (name, importance) in enumerate(ranked[:top], 1)]
+    rows = [(name, importance, place) for place, (name, importance) in enumerate(ranked, 1)]
     return small_table(spark, rows, "feature string, importance double, position int").coalesce(1)

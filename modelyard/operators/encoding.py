@@ -5,9 +5,7 @@ Stages that learn something are MLlib estimators, so ``pyspark.ml.Pipeline`` cha
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import StringIndexer
@@ -21,18 +19,21 @@ from modelyard.functions.strings import recode
 from modelyard.operators.joins import join_lookup, row_bytes
 from modelyard.operators.ordering import with_position
 from modelyard.operators.splits import class_sizes, number_rows
-from modelyard.runtime import materialize
+from modelyard.runtime import materialize, stash
+from modelyard.sources.stages import Saveable
 
+DUMMIES_PER_PAGE = 2_000
 
-class Step(Transformer):
-    """A stage that learns nothing: any function from table to table."""
 
-    def __init__(self, function: Callable[[DataFrame], DataFrame]):
+class Step(Transformer, Saveable):
+    """A stage that learns nothing: ``function(table, **options)``. To be saved, the function must have a name."""
+
+    def __init__(self, function: Callable[..., DataFrame], options: Mapping[str, object] | None = None):
         super().__init__()
-        self.function = function
+        self.function, self.options = function, dict(options or {})
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.function(df)
+        return self.function(df, **self.options)
 
 
 class Fills(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -151,21 +152,26 @@ def category_codes(df: DataFrame, training: DataFrame, columns: Sequence[str]) -
     return fitted.transform(df.withColumns(texts)).withColumns(codes).drop(*coded), levels
 
 
-def dummy_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def dummy_pages(df: DataFrame, columns: Sequence[str], page_size: int = DUMMIES_PER_PAGE) -> Iterator[DataFrame]:
     """Replace each column by one 0/1 column ``<column>_<level>`` per level. Null gives all zeros.
 
+    A schema lives in the session's memory, so the levels stay a table and are taken a page at a time. Every page has
+    all other columns and up to ``page_size`` of the new ones. Learners take ``SparseBlock.one_hot`` instead.
+
     Spark ignores case in column names, so levels that differ only in case or punctuation get a running number.
-    The levels become the schema; learners take ``SparseBlock.one_hot`` instead, which keeps them in a table.
     """
     texts = df.select(*[F.col(name).cast("string") for name in columns])
-    levels = texts.unpivot([], None, "column", "level").dropna().distinct().collect()
-    flags, uses = {}, Counter()
-    for column, level in sorted(levels):
-        name = re.sub(r"[\W_]+", "_", f"{column}_{level}")
-        uses[name.lower()] += 1
-        suffix = "" if uses[name.lower()] == 1 else f"__{uses[name.lower()]}"
-        flags[name + suffix] = F.col(column).cast("string").eqNullSafe(level).cast("int")
-    return df.withColumns(flags).drop(*columns)
+    levels = texts.unpivot([], None, "column", "level").dropna().distinct()
+    stem = F.regexp_replace(F.concat_ws("_", "column", "level"), r"[^\p{L}\p{N}]+", "_")
+    stemmed = materialize(levels.withColumns({"stem": stem, "folded": F.lower(stem)}))
+    counted = with_position(stemmed, ["column", "level"], ["folded"], "earlier")
+    named = counted.selectExpr("column", "level", "stem || if(earlier > 0, '__' || (earlier + 1), '') AS name")
+    numbered = number_rows(materialize(named), ["column", "level"])
+    stored = stash(numbered.rows)
+    for first in range(0, max(numbered.count, 1), page_size):
+        page = sorted(stored.where(F.col("position").between(first, first + page_size - 1)).collect())
+        flags = {it.name: F.col(it.column).cast("string").eqNullSafe(it.level).cast("int") for it in page}
+        yield df.withColumns(flags).drop(*columns)
 
 
 def max_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -189,9 +195,9 @@ def target_bins(df: DataFrame, target: str, class_counts: Sequence[int]) -> Data
     return ranked.withColumns({f"class_{k}": classes(k) for k in class_counts})
 
 
-def balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """Add a ``weight`` that gives every class the same total, and all rows together a total of n."""
-    sizes = class_sizes(df, label)
+def balanced_weights(df: DataFrame, label: str, among: Column | None = None) -> DataFrame:
+    """Add a ``weight`` that gives every class the same total, and all together n, ``among`` some rows or all."""
+    sizes = class_sizes(df if among is None else df.where(among), label)
     weights = {level: sum(sizes.values()) / (len(sizes) * size) for level, size in sizes.items()}
     return df.withColumn("weight", recode(label, weights) if weights else F.lit(1.0))
 

@@ -51,7 +51,9 @@ def macro_f1(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ())
     mentions = confusion.withColumn("_class", F.explode(F.array(label, prediction)))
     # A hit mentions its class twice and a miss mentions two classes once, which makes this 2TP / (2TP + FP + FN).
     f1 = F.sum(F.when(F.col(label) == F.col(prediction), F.col("count")).otherwise(0)) / F.sum("count")
-    return mentions.groupBy(*by, "_class").agg(f1.alias("f1")).groupBy(*by).agg(F.avg("f1").alias("macro_f1"))
+    # Decimals add up alike in any order, so equal predictions tie exactly.
+    mean = F.avg(F.col("f1").cast("decimal(22, 20)")).cast("double").alias("macro_f1")
+    return mentions.groupBy(*by, "_class").agg(f1.alias("f1")).groupBy(*by).agg(mean)
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -61,6 +61,11 @@ def household_poverty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return poverty.predict_poverty(_members(spark, data_dir), Output.scratch(spark))
 
 
+def household_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every head's predicted poverty level after each boosting round, and the round with the best macro F1."""
+    return poverty.compare_rounds(_members(spark, data_dir), Output.scratch(spark))
+
+
 def household_fold_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold poverty levels for heads, and the vote of five fold models for test people."""
     return poverty.vote_over_folds(_members(spark, data_dir), Output.scratch(spark))

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -49,6 +50,15 @@ def stash(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table in the executors' memory for the length of a block."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def task_count(spark: SparkSession, rows: int | None = None) -> int:
     """The number of tasks that share the work after a shuffle. Few ``rows`` get no more than one task per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

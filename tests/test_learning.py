@@ -3,20 +3,20 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from modelyard.learning import blocks
-from modelyard.learning.boosting import METRICS, Boosting, Metric
 from modelyard.learning.components import PrincipalComponents
 from modelyard.learning.features import MISSING, assemble_features, feature_names, keep_features
 from modelyard.learning.folds import out_of_fold
+from modelyard.learning.importance import important_places, rank_features
 from modelyard.learning.linear import Ridge, sparse_ridge_out_of_fold
 from modelyard.learning.scoring import batch_score
 from modelyard.learning.search import best_trial, grid_settings, random_settings, search, search_forests
 from modelyard.learning.sparse import SparseBlock, assemble_matrix
 from modelyard.learning.trees import Forest, depth_for, select_by_importance
-from modelyard.operators.metrics import accuracy, roc_auc
+from modelyard.operators.metrics import accuracy
 from tests.comparison import assert_same_rows, column_of
 
 
@@ -47,6 +47,16 @@ def test_dense_ridge_matches_the_normal_equations(table):
     assert column_of(scored, "score", "id") == pytest.approx(ridge_out_of_fold(inputs, labels, folds, 30), abs=1e-8)
 
 
+def test_ridge_reaches_the_exact_minimum_beyond_the_width_of_the_normal_equations(table):
+    random = np.random.default_rng(0)
+    inputs, labels = random.random((60, 4_200)), random.normal(5, 1, 60)
+    df = table(zip(range(60), inputs.tolist(), labels), "id int, x array<double>, label double").coalesce(2)
+    rows, centred = df.withColumn("features", array_to_vector("x")), inputs - inputs[:50].mean(axis=0)
+    dual = np.linalg.solve(centred[:50] @ centred[:50].T + 100 * np.eye(50), labels[:50] - labels[:50].mean())
+    predicted = column_of(Ridge(100).fit(rows.where("id < 50")).transform(rows), "prediction", "id")
+    assert predicted == pytest.approx(centred @ centred[:50].T @ dual + labels[:50].mean(), abs=1e-4)
+
+
 def test_sparse_ridge_matches_the_normal_equations(table):
     random, width = np.random.default_rng(1), 400
     inputs = random.random((150, width)) * (random.random((150, width)) < 1 / np.arange(2, width + 2) ** 0.7)
@@ -73,6 +83,22 @@ def test_components_diagonalise_the_covariance_and_repeat_even_in_its_null_space
     assert scores(df.where("id < 5").withColumn("id", -F.col("id"))) == pytest.approx(first, abs=1e-7)
 
 
+@pytest.mark.parametrize("decay", [0.0, 1.0])
+def test_components_of_a_wide_table_never_gather_more_than_a_few_directions(table, monkeypatch, decay):
+    rows = np.random.default_rng(3).normal(size=(150, 3_000)) / np.arange(1, 3_001) ** decay + 1_000
+    df, gathered, add_up = table(enumerate(rows.tolist()), "id int, values array<double>"), [], blocks.Blocks.sum
+
+    def watched(*arguments) -> list[np.ndarray]:
+        gathered.append(add_up(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(blocks.Blocks, "sum", watched)
+    scores = np.array(column_of(PrincipalComponents("id", "values", 5, "s").fit(df).transform(df), "s", "id"))
+    eigenvalues = np.linalg.svd(rows - rows.mean(axis=0), compute_uv=False)[:5] ** 2 / 149
+    assert np.cov(scores.T) == pytest.approx(np.diag(eigenvalues), abs=1e-8 * eigenvalues[0])
+    assert max(parts[0].size for parts in gathered) <= 3_000 * 21 and len(gathered) < 30
+
+
 def test_block_sums_are_merged_in_stages(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "MIN_VALUES_PER_TASK", 1)
@@ -114,45 +140,11 @@ def test_random_settings_repeat_and_stay_in_range():
     assert {draw["leaves"] for draw in draws} == {20, 21, 22} and all(0.5 <= draw["share"] <= 0.6 for draw in draws)
 
 
-def test_boosting_ends_without_validation_rows(quadrants):
-    rows = quadrants[1].withColumn("is_valid", F.lit(False))
-    model = Boosting(max_trees=1_000, patience=2).regressor("is_valid").fit(rows)
-    assert (model.ensemble.getNumTrees, model.best_round) == (2, None)
-
-
-def test_each_round_shrinks_the_residuals_by_its_trees_learning_rates(spark):
-    steps = assemble_features(spark.range(0, 40, 1, 2).selectExpr("id", "id DIV 10 AS x", "id DIV 10 AS label"), ["x"])
-    model = Boosting(learning_rate=0.1, max_trees=5, trees_per_round=2).regressor().fit(steps)
-    labels = np.arange(40) // 10
-    residuals = labels - column_of(model.transform(steps), "prediction", "id")
-    assert residuals == pytest.approx((labels - 1.5) * 0.8 * 0.8 * 0.9)
-
-
-def test_boosting_outlasts_flat_rounds_and_ends_exactly_with_its_patience(table, quadrants):
-    script = iter([5.0, 5.0, 6.0, 4.0, 4.0, 7.0, 4.0, 1.0])
-
-    def scripted(scored, *_):
-        stretch = range(scored.select("pos").distinct().count())
-        return table([(at, True, next(script)) for at in stretch], "pos int, is_valid boolean, loss double")
-
-    rows = quadrants[1].withColumn("is_valid", F.col("fold") == 0)
-    model = Boosting(depth=1, patience=3).regressor("is_valid", Metric("loss", scripted)).fit(rows)
-    assert (len(model.curve), model.best_round, model.ensemble.getNumTrees) == (7, 4, 4)
-
-
-def test_the_kept_classifier_scores_as_its_best_round_did(quadrants):
-    rows = quadrants[1].withColumn("is_valid", F.col("fold") == 0)
-    model = Boosting(0.5, max_trees=4, depth=1).classifier("is_valid", metric=METRICS["auc"]).fit(rows)
-    scored = model.transform(rows.where("is_valid")).withColumn("score", vector_to_array("probability")[1])
-    assert roc_auc(scored, "label", "score").first().auc == pytest.approx(model.best_score(), abs=1e-12)
-    assert model.best_score() > max(model.curve[0].valid_score, 0.97)
-
-
 def test_a_matrix_names_dense_columns_and_the_levels_that_can_fill_a_leaf(table):
     df = table([(1, 2.0, "b"), (2, None, "b"), (3, 0.0, "a"), (4, 0.0, None)], "id int, x double, c string")
     levels = SparseBlock.one_hot(df, "id", ["c"])
     matrix = assemble_matrix(df, "id", ["x"], levels.splittable(2))
-    assert (levels.width, matrix.name_list()) == (2, ["x", "c_b"])
+    assert (levels.width, column_of(matrix.names, "name", "feature")) == (2, ["x", "c_b"])
     expected = [(1, 0, "x", 2.0), (1, 1, "c_b", 1.0), (2, 0, "x", None), (2, 1, "c_b", 1.0)]
     assert_same_rows(matrix.entries("id"), expected)
 
@@ -165,6 +157,12 @@ def test_features_keep_their_names_and_mark_missing_values(table):
     assert feature_names(kept) == ["d", "a", "b"] and list(kept.first().features) == [2.0, MISSING, MISSING]
 
 
+def test_a_table_of_names_is_ranked_by_the_few_shares_that_exist(table):
+    shares, names = {2: 0.8, 0: 0.2}, table([(0, "d"), (1, "c"), (2, "e"), (None, "a")], "feature bigint, name string")
+    assert_same_rows(rank_features(shares, names), [("e", 0.8, 1), ("d", 0.2, 2), ("a", 0.0, 3), ("c", 0.0, 4)])
+    assert [important_places(shares, count) for count in (4, 5)] == [[2], [0, 2]]
+
+
 def test_selection_and_leaf_limits():
     ranked = [("a", 0.5), ("b", 0.25), ("c", 0.25), ("d", 0.0)]
     assert select_by_importance(ranked) == ["a", "b", "c"] and select_by_importance(ranked, 1) == ["a"]

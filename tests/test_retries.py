@@ -49,7 +49,7 @@ def test_picture_files(spark, tmp_path):
 def test_bagged_boosting(spark):
     def job(source) -> list[tuple]:
         rows = training_table(assemble_features(source.selectExpr("id", "sin(id / 9) AS label"), ["id"]), "id", 200)
-        model = Boosting(max_trees=4, row_share=0.5, trees_per_round=2).regressor().fit(rows)
+        model = Boosting(max_trees=4, row_share=0.5, rounds_per_search=2).regressor().fit(rows)
         return rows_of(model.transform(rows).select("id", "prediction"))
 
     assert sorted(job(flaky(spark.range(0, 200, 1, 3)))) == sorted(job(spark.range(0, 200, 1, 2)))
