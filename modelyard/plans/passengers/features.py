@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.strings import code_prefix, extract_between, first_letter, recode
 from modelyard.operators.cleaning import fill_from_lookup, range_flags
-from modelyard.operators.encoding import MeanImputer, dummy_columns, max_scale
+from modelyard.operators.encoding import MeanImputer, dummy_pages, max_scale
 from modelyard.runtime import small_table
 from modelyard.sources.output import Output
 
@@ -65,9 +65,13 @@ def encode(passengers: DataFrame) -> DataFrame:
 
 
 def encoded_features(passengers: DataFrame, output: Output) -> DataFrame:
-    """Twelve rows of ``feature`` and ``value`` per passenger. Publishes ``features`` with a column per level."""
+    """Twelve rows of ``feature`` and ``value`` per passenger.
+
+    Publishes ``features`` with a column per level. Levels beyond one table's width go on in ``features_2`` and up.
+    """
     encoded = encode(passengers).select("passengerid", *NUMBERS, *CATEGORIES)
-    output.table("features", dummy_columns(encoded, CATEGORIES))
+    for number, page in enumerate(dummy_pages(encoded, CATEGORIES), 1):
+        output.table("features" if number == 1 else f"features_{number}", page)
     numbers = [(F.lit(name), F.col(name)) for name in NUMBERS]
     levels = [(F.concat(F.lit(f"{name}_"), F.col(name).cast("string")), F.lit(1.0)) for name in CATEGORIES]
     entries = [F.struct(feature.alias("feature"), value.alias("value")) for feature, value in numbers + levels]

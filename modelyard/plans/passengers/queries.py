@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.learning.trees import importance_table
 from modelyard.plans.passengers import features, survival
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
@@ -22,7 +21,7 @@ def passenger_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encoded passenger feature, ranked by how much it tells a forest about survival."""
     examples = survival.passenger_examples(read_table(spark, data_dir, "passengers"))
-    return importance_table(spark, survival.rank_predictors(examples))
+    return survival.rank_predictors(examples).predictors
 
 
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.learning.features import FEATURES, keep_features, training_table
+from modelyard.learning.features import FEATURES, keep_places, training_table
 from modelyard.learning.folds import out_of_fold
+from modelyard.learning.importance import gain_shares, important_places, rank_features
 from modelyard.learning.search import best_trial, grid_settings, search_forests
 from modelyard.learning.sparse import SparseBlock, assemble_matrix
-from modelyard.learning.trees import Forest, importance_table, mean_importances, select_by_importance, with_class_label
+from modelyard.learning.trees import Forest, with_class_label
 from modelyard.operators.metrics import accuracy
 from modelyard.operators.splits import stratified_kfold, with_test_rows
 from modelyard.plans.passengers import features
@@ -26,11 +27,17 @@ RANKING_FOREST = Forest(trees=50, depth=8, min_leaf_rows=2)
 
 
 class Examples(NamedTuple):
-    """Labelled passengers with their ``fold``, and test passengers. Levels too ``rare`` to split on are no features."""
+    """Labelled passengers with their ``fold``, and test passengers. Levels too rare to split on have only a name."""
 
     rows: DataFrame
-    names: list[str]
-    rare: list[str]
+    names: DataFrame
+
+
+class Ranking(NamedTuple):
+    """A table of all ``predictors`` by importance, and the places in ``features`` of those that reach the mean."""
+
+    predictors: DataFrame
+    selected: list[int]
 
 
 def passenger_examples(passengers: DataFrame) -> Examples:
@@ -44,13 +51,13 @@ def passenger_examples(passengers: DataFrame) -> Examples:
     folded = stratified_kfold(labelled, "passengerid", "survived", FOLDS, SEED)
     rows = training_table(with_test_rows(folded, people), "passengerid", encoded.count(), FOLDS)
     rare = levels.names.join(usable.names, "name", "anti")
-    return Examples(rows, matrix.name_list(), [level.name for level in rare.collect()])
+    return Examples(rows, materialize(matrix.names.union(rare.select(F.lit(None), "name"))))
 
 
-def rank_predictors(examples: Examples) -> list[tuple[str, float]]:
+def rank_predictors(examples: Examples) -> Ranking:
     """The predictors by their importance in a forest of all labelled passengers."""
-    ranking = RANKING_FOREST.classifier().fit(examples.rows.where("role = 'valid'"))
-    return mean_importances([ranking], examples.names + examples.rare)
+    shares = gain_shares([RANKING_FOREST.classifier().fit(examples.rows.where("role = 'valid'"))])
+    return Ranking(rank_features(shares, examples.names), important_places(shares, examples.names.count()))
 
 
 def forest(criterion: str, max_depth: int, trees: int) -> RandomForestClassifier:
@@ -65,9 +72,9 @@ def predict_survival(
     Publishes ``importances``, ``best_setting`` and the test passengers' ``predictions``.
     """
     examples = passenger_examples(passengers)
-    ranked = rank_predictors(examples)
-    output.table("importances", importance_table(output.spark, ranked))
-    rows = materialize(keep_features(examples.rows, select_by_importance(ranked), examples.names))
+    ranking = rank_predictors(examples)
+    output.table("importances", ranking.predictors)
+    rows = materialize(keep_places(examples.rows, ranking.selected))
     labelled = rows.where("role = 'valid'")
 
     settings = grid_settings({"max_depth": depths, "criterion": CRITERIA})

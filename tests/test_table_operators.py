@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from modelyard.operators import cleaning, encoding, metrics, profiling, text, wide
-from modelyard.operators.custom import apply_groups, apply_rows
 from modelyard.sources.model_store import load_model, save_model
 from tests.comparison import assert_same_rows, column_of, rows_of
 
@@ -53,8 +52,14 @@ def test_a_saved_chain_applies_what_the_latest_fit_learned(spark, table, tmp_pat
     )
 
 
+def test_pages_of_dummy_columns_omit_no_level(spark):
+    pages = list(encoding.dummy_pages(spark.range(5).withColumn("c", F.col("id")), ["c"], page_size=2))
+    assert [page.columns for page in pages] == [["id", "c_0", "c_1"], ["id", "c_2", "c_3"], ["id", "c_4"]]
+    assert column_of(pages[1], "c_3", "id") == [0, 0, 0, 1, 0]
+
+
 def test_dummy_columns_keep_levels_apart_that_spark_would_confuse(table):
-    dummies = encoding.dummy_columns(table(enumerate(["A", "a", "a.", None]), "id int, c string"), ["c"])
+    (dummies,) = encoding.dummy_pages(table(enumerate(["A", "a", "a.", None]), "id int, c string"), ["c"])
     assert dummies.columns == ["id", "c_A", "c_a__2", "c_a_"]
     assert_same_rows(dummies, [(0, 1, 0, 0), (1, 0, 1, 0), (2, 0, 0, 1), (3, 0, 0, 0)])
 
@@ -164,12 +169,11 @@ def test_macro_f1_includes_classes_that_are_never_predicted(table):
     assert_same_rows(metrics.macro_f1(df, "y", "p"), [(7 / 18,)])
 
 
-def test_a_callers_rules_per_row_and_per_group(spark):
-    df = spark.range(0, 1_000, 1, 5).withColumn("key", F.when(F.col("id") > 0, "hot"))
-    doubled = apply_rows(df, "twice", lambda rows: rows["id"] * 2, ["id"], "bigint")
-    totals = apply_groups(
-        doubled, ["key"], lambda rows: {"total": rows.twice.sum()}, lambda parts: {
-            "total": parts.total.sum()
-        }, "total long"
-    )
-    assert_same_rows(totals, [("hot", 999_000), (None, 0)])
+def test_a_step_is_saved_by_the_name_of_its_function(spark, table, tmp_path):
+    lookup = table([(1, 5.0)], "key int, value double")
+    step = encoding.Step(cleaning.fill_from_lookup, {"name": "value", "lookup": lookup, "keys": ["key"]})
+    save_model(spark, str(tmp_path), step)
+    with pytest.raises(TypeError, match="cannot be saved"):
+        save_model(spark, str(tmp_path), encoding.Step(lambda rows: rows))
+    restored = load_model(spark, str(tmp_path), encoding.Step)
+    assert_same_rows(restored.transform(table([(1, None), (2, None)], "key int, value double")), [(1, 5.0), (2, None)])
