@@ -56,6 +56,16 @@ def listing_category_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.category_splits(labelled, validation.LABEL)
 
 
+def listing_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's categories as the mean deal probability of their levels among the ads of other folds."""
+    return features.deal_rates(read_table(spark, data_dir, "listings"), "code")
+
+
+def listing_term_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All terms of the descriptions and titles, in bundles of which no ad holds two terms."""
+    return features.bundle_terms(read_table(spark, data_dir, "listings"), Output.scratch(spark))
+
+
 def listing_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ads, filled and encoded by stages that were fitted on the training ads, saved and reloaded."""
     listings = read_table(spark, data_dir, "listings").select("item_id", "split", "price", "param_1", "city")
