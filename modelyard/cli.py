@@ -7,9 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_type_hints
 
 from modelyard.functions.pixels import Shape
+from modelyard.plans.accounts import chain
 from modelyard.plans.accounts import models as accounts
 from modelyard.plans.clicks import attribution, streams
 from modelyard.plans.clicks.ingest import ingest_clicks
+from modelyard.plans.files.ingest import ingest_csv
 from modelyard.plans.frames import lanes, motion
 from modelyard.plans.households import poverty
 from modelyard.plans.listings import models as listings
@@ -24,21 +26,26 @@ from modelyard.plans.stopping.curves import run_learning_curves
 from modelyard.session import build_session
 
 COMMANDS: dict[str, Callable] = {
+    "csv-ingest": ingest_csv,
     "clicks-ingest": ingest_clicks,
     "clicks-attribution": attribution.run_attribution,
     "clicks-stream-hour-counts": streams.maintain_hour_counts,
     "clicks-stream-gaps": streams.emit_next_gaps,
     "listings-ingest": ingest_listings,
     "listings-features": listings.run_feature_matrix,
+    "listings-bundles": listings.run_term_bundles,
     "listings-baseline": listings.run_baseline_model,
     "listings-deals": listings.run_deal_model,
     "learning-curves": run_learning_curves,
     "households-poverty": poverty.run_poverty_model,
+    "households-rounds": poverty.run_round_comparison,
     "households-search": poverty.run_poverty_search,
     "passengers-survival": survival.run_survival_model,
     "accounts-baseline": accounts.run_baseline_model,
     "accounts-blend": accounts.run_blend_model,
     "accounts-stack": accounts.run_stacked_model,
+    "accounts-fit": chain.run_fit_chain,
+    "accounts-score": chain.run_score_accounts,
     "parcels-explore": run_exploration,
     "pictures-prepare": datasets.run_prepare_pictures,
     "pictures-digits": classification.run_digit_recognition,

@@ -7,7 +7,7 @@ from modelyard.functions.arrays import pack
 from modelyard.learning.components import PrincipalComponents
 from modelyard.operators.encoding import target_bins
 from modelyard.operators.wide import row_statistics
-from modelyard.plans.accounts import features, models
+from modelyard.plans.accounts import chain, features, models
 from modelyard.runtime import small_table, spread
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
@@ -60,6 +60,11 @@ def account_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_by_stacking(_accounts(spark, data_dir), Output.scratch(spark))
 
 
+def account_saved_chain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of held-back and test customers, from the stacked model after it was saved and restored."""
+    return chain.rehearse_deployment(_accounts(spark, data_dir), Output.scratch(spark))
+
+
 def account_blend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer values from the mean of two boosted models."""
     return models.predict_by_blending(_accounts(spark, data_dir), Output.scratch(spark))

@@ -3,6 +3,9 @@
 Each job must find the signal in rows whose labels it never saw.
 """
 
+import subprocess
+import sys
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
@@ -10,16 +13,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.cli import COMMANDS, build_parser, main
-from modelyard.learning.boosting import Boosting
-from modelyard.learning.features import keep_features
-from modelyard.learning.trees import Forest, select_by_importance
+from modelyard.learning.boosting import BoostedModel, Boosting
+from modelyard.learning.features import keep_places
+from modelyard.learning.trees import Forest
 from modelyard.operators.cleaning import merge_flag_columns
 from modelyard.operators.custom import apply_rows
+from modelyard.plans.accounts import chain
 from modelyard.plans.accounts import features as account_features
 from modelyard.plans.accounts import models as accounts
 from modelyard.plans.clicks.attribution import BOOSTING, predict_downloads, run_attribution
@@ -28,6 +31,7 @@ from modelyard.plans.clicks.ingest import ingest_clicks
 from modelyard.plans.households import poverty, rules
 from modelyard.plans.households.features import COLUMN_TYPES, MEMBER_SCHEMA, clean_members
 from modelyard.plans.listings import models as listings
+from modelyard.plans.listings.features import deal_rates
 from modelyard.plans.listings.ingest import read_listings
 from modelyard.plans.passengers import survival
 from modelyard.plans.passengers.features import PASSENGER_SCHEMA
@@ -39,6 +43,7 @@ from modelyard.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
 TEST_ROWS = 60
+FEW_ROUNDS = Boosting(0.4, max_trees=4, rounds_per_search=2)
 
 
 @pytest.fixture
@@ -112,7 +117,7 @@ def test_learning_curves_end_with_the_patience_and_keep_the_best_model(spark, da
     assert curve.round_no.tolist() == list(range(1, min(best.round_no + 2, 12) + 1))
     assert curve.train_score.is_monotonic_decreasing
 
-    kept = load_model(spark, output.path(f"models/{best.job}"), GBTRegressionModel)
+    kept = load_model(spark, output.path(f"models/{best.job}"), BoostedModel)
     errors = kept.transform(listings.baseline_examples(ads).where("is_valid")).selectExpr("prediction - label")
     assert np.sqrt(np.mean(np.square(rows_of(errors)))) == pytest.approx(best.valid_score, abs=1e-12)
 
@@ -171,12 +176,31 @@ def test_deal_model_reads_price_and_every_term_and_can_refit_on_all_rows(spark,
     scores = listings.predict_deals(table, output, replace(boosting, max_trees=120), ["совсем"], all_rows=True)
     assert dict(scores.groupBy("role").count().collect()) == {"train": 639, "test": TEST_ROWS}
     assert relative_error(*submitted(output, ads, "item_id", "deal_probability")) < 0.3
-    assert output.read_report("validation")["tree_count"] > boosting.trees_per_round
+    assert output.read_report("validation")["tree_count"] > 20
     leading = {row.feature for row in output.read_table("importances").where("importance > 0.001").collect()}
     assert "log_price" in leading and any(name.startswith("description__") for name in leading)
     assert not any("совсем" in name for name in leading)
 
 
+def test_one_split_finds_a_planted_set_of_cities_whatever_their_names(spark, ads, as_files, output, random):
+    """Good and bad cities alternate in the alphabet, so no cut of their sorted codes gains anything."""
+    city = random.integers(60, size=len(ads))
+    ads = ads.assign(city=[f"город {number:02d}" for number in city], deal_probability=city % 2 * 1.0)
+    table = read_listings(spark, *as_files(ads, "deal_probability"))
+    listings.predict_deals(table, output, Boosting(learning_rate=1.0, max_trees=1, depth=1, bins=256))
+    assert relative_error(*submitted(output, ads, "item_id", "deal_probability")) < 0.1
+    assert rows_of(output.read_table("importances").where("position = 1")) == [("city_rate", 1.0, 1)]
+
+
+def test_an_ads_own_label_changes_no_digit_of_its_codes(spark, ads, as_files):
+    table = read_listings(spark, *as_files(ads, "deal_probability"))
+    changed = table.withColumn("deal_probability", F.expr("if(item_id = 'ad7', 0.123456789, deal_probability)"))
+    before, after = ({row.item_id: row for row in deal_rates(it, "code").collect()} for it in (table, changed))
+    assert all((before[ad] == row) == (row.fold == after["ad7"].fold) for ad, row in after.items())
+    alone = deal_rates(table.where("item_id IN ('ad7', 'ad699')"), "code").select("item_id", "fold", "city_code")
+    assert_same_rows(alone, [("ad7", 0, None), ("ad699", None, ads.deal_probability[7])])
+
+
 def test_baseline_deal_model_from_the_command_line(spark, ads, as_files, output):
     main(["listings-baseline", *as_files(ads, "deal_probability"), output.root, "--patience", "2"])
     assert 0.5 < relative_error(*submitted(output, ads, "item_id", "deal_probability")) < 0.9
@@ -213,6 +237,25 @@ def test_poverty_model_uses_the_whole_household(spark, members, as_files, output
         assert (scores.votes.map(len) == np.where(scores.role == "test", 5, 1)).all()
 
 
+def test_the_best_poverty_round_and_its_score_equal_a_direct_rescoring(spark, members, as_files, output, random):
+    members["escolari"] += random.integers(7, size=len(members))
+    train_csv, _ = as_files(members, "target")
+    heads = poverty.run_round_comparison(spark, train_csv, output.root, max_rounds=12, patience=3).toPandas()
+    by_round, reported = np.stack(heads.by_round), output.read_table("rounds").orderBy("round_no").toPandas()
+
+    def macro_f1(role: str) -> list[float]:
+        true, rounds = heads.target[heads.role == role].to_numpy(), by_round[heads.role == role].T
+        counts = [(Counter(true[true == found]), Counter([*true, *found])) for found in rounds]
+        return [np.mean([2 * hits[level] / mentions[level] for level in mentions]) for hits, mentions in counts]
+
+    scores = macro_f1("valid")
+    best = int(np.argmax(np.round(scores, 12))) + 1
+    assert len(scores) == min(best + 3, 12) and heads.role.value_counts().to_dict() == {"train": 513, "valid": 57}
+    assert (heads.best_round == best).all() and np.allclose(heads.best_score, max(scores))
+    assert np.array_equal(heads.prediction, by_round[:, best - 1])
+    assert np.allclose(reported.valid_score, scores) and np.allclose(reported.train_score, macro_f1("train"))
+
+
 def test_poverty_search(spark, members, as_files, output):
     trials = poverty.run_poverty_search(spark, *as_files(members, "target"), output.root, draws=2, trees=1).toPandas()
     (best,) = trials[trials.is_best].itertuples()
@@ -245,7 +288,7 @@ def test_survival_model(spark, random, as_files, output):
     )
 
     examples = survival.passenger_examples(passengers)
-    rows = keep_features(examples.rows, select_by_importance(survival.rank_predictors(examples)), examples.names)
+    rows = keep_places(examples.rows, survival.rank_predictors(examples).selected)
     direct = survival.forest(scores.criterion[0], 4, 9).fit(rows.where("fold != 2")).transform(rows.where("fold = 2"))
     answers = ["passengerid", "prediction"]
     assert_same_rows(predicted.where("fold = 2").select(answers), rows_of(direct.select(answers)))
@@ -257,8 +300,8 @@ def test_twenty_thousand_ticket_levels_do_not_stop_the_ranking(spark):
         *["'male' AS sex", "30D AS age", "0 AS sibsp", "0 AS parch", "'T' || least(id, 20000) AS ticket"],
         *["1D AS fare", "'A1' AS cabin", "'S' AS embarked"],
     )
-    ranked = survival.rank_predictors(survival.passenger_examples(passengers))
-    assert ranked[0] == ("ticket_T20000", pytest.approx(1)) and len(ranked) > 20_000
+    ranked = survival.rank_predictors(survival.passenger_examples(passengers)).predictors
+    assert rows_of(ranked.where("position = 1")) == [("ticket_T20000", pytest.approx(1), 1)] and ranked.count() > 20_000
 
 
 @pytest.fixture
@@ -287,7 +330,7 @@ def test_account_baseline(spark, customers, as_files, output):
 
 def test_account_blend(spark, customers, as_files, output):
     table = account_features.read_accounts(spark, *as_files(customers, "target"))
-    learners = {name: Boosting(0.2, 9, depth, trees_per_round=3) for name, depth in (("score_a", 3), ("score_b", 4))}
+    learners = {name: Boosting(0.2, 9, depth, rounds_per_search=3) for name, depth in (("score_a", 3), ("score_b", 4))}
     scores = accounts.predict_by_blending(table, output, learners).toPandas()
     assert relative_error(*np.log1p(submitted(output, customers, "id", "target"))) < 0.3
     assert np.allclose(scores.prediction, np.expm1((scores.score_a + scores.score_b) / 2))
@@ -296,11 +339,29 @@ def test_account_blend(spark, customers, as_files, output):
 
 def test_account_stack(spark, customers, as_files, output):
     table = account_features.read_accounts(spark, *as_files(customers, "target"))
-    accounts.predict_by_stacking(table, output, Boosting(0.4, max_trees=4, trees_per_round=2), Forest(trees=2, depth=2))
+    accounts.predict_by_stacking(table, output, FEW_ROUNDS, Forest(trees=2, depth=2))
     assert relative_error(*np.log1p(submitted(output, customers, "id", "target"))) < 0.3
     assert len(output.read_report("folds")["rmse"]) == 10
 
 
+def test_a_fresh_session_scores_raw_rows_from_the_saved_chain_alone(spark, customers, as_files, output, tmp_path):
+    """The new file gives the values of the test rows the ids of training rows, and lacks the pruned columns."""
+    table = account_features.read_accounts(spark, *as_files(customers, "target"))
+    scores = chain.rehearse_deployment(table, output, FEW_ROUNDS, Forest(trees=2, depth=2)).toPandas()
+    assert scores.role.value_counts().to_dict() == {"holdout": 107, "test": TEST_ROWS}
+    assert np.array_equal(scores.prediction, scores.fitted_prediction)
+    assert np.allclose(scores.prediction, np.expm1(np.stack(scores.fold_scores) @ np.full(10, 0.1)))
+    expected, true = submitted(output, customers, "id", "target")
+    assert relative_error(np.log1p(expected), np.log1p(true)) < 0.3
+
+    renamed, elsewhere = customers[-TEST_ROWS:].assign(id=list(customers.id[:TEST_ROWS])), str(tmp_path / "elsewhere")
+    renamed[["amount", "id", "noise"]].to_csv(tmp_path / "new.csv", index=False)
+    command = [sys.executable, "-m", "modelyard", "accounts-score", output.root, str(tmp_path / "new.csv"), elsewhere]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], capture_output=True)
+    assert np.array_equal(submitted(Output(spark, elsewhere), renamed, "id", "target")[0], expected)
+    assert chain.rehearse_deployment(table.where("row_no < 11"), output).count() == 0
+
+
 def test_class_features_cannot_see_their_own_label(spark, customers, as_files, random):
     """Deep forests would recall an unrelated target perfectly if a row's own forest had seen it."""
     customers["target"] = random.permutation(customers.target)
