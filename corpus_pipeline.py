@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: select by quality, deduplicate, redact secrets and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last return
-documents with the columns they were given. An empty table passes through every stage as an empty table.
+documents with the columns they were given. Texts of any length count whole, and extra columns do no harm whatever their
+names. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,42 @@ from modelyard.llm.quality import fit_quality_model, grades_from_flags, select_d
 from modelyard.llm.queries import standard_vocabulary
 from modelyard.llm.secret_scan import redact_secrets
 from modelyard.llm.text_duplicates import drop_near_duplicates
-from modelyard.runtime import spread, stash
+from modelyard.runtime import scratch_path, spread
+from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likely to be neither junk nor toxic. Null and blank texts go."""
+    """Keep the documents that are likely to be neither junk nor toxic. Null and blank texts go.
+
+    Every row is judged on its own text, so repeated rows stay or go together.
+    """
     rated, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return select_documents(spread(docs), fit_quality_model(rated, grades_from_flags(labels)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles. Blank texts all stay."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles. Blank texts all stay.
+
+    So do null texts and rows without an id. Of repeated rows, or rows that share an id, the first by text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, plain or encoded, and bring ``n_chars`` up to date. All rows stay; null texts stay null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask every secret, plain or encoded, and bring ``n_chars`` up to date if there is such a column.
+
+    All rows stay, repeated or not, and null or empty texts stay as they are.
+    """
+    sizes = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return redact_secrets(docs).withColumns(sizes)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens into sequences of 2,048. A null or empty text gets one row without a sequence."""
+    """Place every document's tokens into sequences of 2,048. A null or empty text gets one row without a sequence.
+
+    Equally long documents go by id, a null source conflicts with none, and repeated rows are each placed.
+    """
     return pack_texts(spread(docs), standard_vocabulary())
 
 
@@ -45,9 +60,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is published as Parquet under the stage's name and read again.
+
+    The returned places point into the texts of ``secrets``. Without ``output_dir``, the tables go to the shared folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), Output(spark, output_dir or scratch_path(spark, "corpus"))
+    for name, stage in STAGES:
+        docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
