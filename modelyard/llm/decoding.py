@@ -9,21 +9,23 @@ import base64
 import bz2
 import html
 import lzma
+import math
 import re
 import sys
 import unicodedata
 import zlib
 from bisect import bisect_left
-from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import regex
+import xxhash
 import zstandard
 
 type Span = tuple[int, int]
-type Decoded = tuple[str, str, Callable[[int, int], Span]]
+# An encoding, the content under it, the way back for its spans, and any flags of its ``Layer``.
+type Decoded = tuple[str, str, Callable[[int, int], Span], *tuple[bool, ...]]
 
 PERCENT_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 # Numbered and named characters in source code and markup, backslashed quotes, full-width ASCII, and invisible
@@ -44,23 +46,31 @@ COMPRESSED_START = re.compile(
 # A text in which none of these occurs has no layer but itself.
 OUTER_ENCODINGS = (PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN)
 
-# All layers of a text may hold this many characters, and this many more per character of the text.
-BASE_ALLOWANCE, ALLOWANCE_PER_CHARACTER = 2**24, 64
-LAYER_COST = 64
-INFLATE_STEP = 256
-DECOMPRESSOR_MEMORY = 2**27
+# A character of a secret, of its name or of an escape. Name, sign and value lie at most two such words apart.
+_PART = r"""[A-Za-z0-9+/_.=:"'%\\&#;\x00\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e-]"""
+WORDS_AFTER = regex.compile(f"{_PART}*+(?: ++{_PART}++){{0,2}}")
+WORDS_BEFORE = regex.compile(f"(?r)(?:{_PART}++ ++){{0,2}}{_PART}*+")
+
+MAX_INFLATED = 2**28
+# A stream is fed in steps, and what comes out is scanned in overlapping chunks.
+INFLATE_STEP, CHUNK_BYTES, CHUNK_OVERLAP = 256, 2**24, 2**16
+# The most that Zstandard allows. A window takes memory only as it fills.
+LARGEST_WINDOW = 2**31
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, or what ``encoding`` hid in a part of the ``parent`` layer. ``is_opaque`` if it was not unwrapped."""
+    """A text, or what ``encoding`` hid in a part of the ``parent`` layer.
+
+    It ``is_opaque`` if more lies behind it that could not be unwrapped, and ``is_cut`` if it goes on in another chunk.
+    """
 
     content: str
     parent: Layer | None = None
     encoding: str = ""
     to_parent: Callable[[int, int], Span] | None = None
     is_opaque: bool = False
-    depth: int = 0
+    is_cut: bool = False
 
     def locate(self, start: int, end: int) -> Span:
         """The span of the original text from which a span of this layer was decoded."""
@@ -72,6 +82,9 @@ class Layer:
         """What was unwrapped to reach this layer, the outermost first."""
         return [layer.encoding for layer in self._outwards()][::-1]
 
+    def may_go_on(self) -> bool:
+        return any(layer.is_cut for layer in self._outwards())
+
     def _outwards(self) -> Iterator[Layer]:
         layer = self
         while layer.parent is not None:
@@ -79,42 +92,58 @@ class Layer:
             layer = layer.parent
 
 
-def unwrap(text: str) -> Iterator[Layer]:
-    """The text and every layer within it, shallow ones first, until no decoder finds anything new.
+@dataclass
+class _Allowance:
+    """The bytes that a text's compressed streams may still give."""
+
+    left: float
+
+
+def unwrap(text: str, max_inflated: int | None = MAX_INFLATED) -> Iterator[Layer]:
+    """The text and every layer within it, until no decoder finds anything new. Only one path of layers is held.
 
-    The same content from the same span of the text is a cycle, or another route to a known layer, and is passed
-    over. A decompression bomb exhausts the allowance; the layers beyond it are marked opaque instead of followed.
+    The same content from the same span of the text is a cycle, or another route to a known layer, and is passed over.
+    Only decompression makes a layer longer than its source. As a guard against bombs, streams are marked opaque instead
+    of followed once all of them together have given ``max_inflated`` bytes; None lifts that guard.
     """
-    allowance = BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * len(text)
-    waiting, seen = deque([Layer(text)]), {(text, (0, len(text)))}
-    yield waiting[0]
-    while waiting:
-        outer = waiting.popleft()
-        for encoding, content, to_parent in _decodings(outer, lambda: max(allowance, 0) + 1):
-            allowance -= len(content) + LAYER_COST * (outer.depth + 1)
-            inner = Layer(content, outer, encoding, to_parent, allowance < 0, outer.depth + 1)
-            identity = content, inner.locate(0, len(content))
-            if content and identity not in seen:
+    allowance, outermost = _Allowance(math.inf if max_inflated is None else max_inflated), Layer(text)
+    worklist, seen = [(outermost, iter(_decodings(outermost, allowance)))], {_identity(outermost)}
+    yield outermost
+    while worklist:
+        outer, decodings = worklist[-1]
+        for encoding, content, *rest in decodings:
+            inner = Layer(content, outer, encoding, *rest)
+            if (content or inner.is_opaque) and (identity := _identity(inner)) not in seen:
                 yield inner
-                if not inner.is_opaque:
-                    seen.add(identity)
-                    waiting.append(inner)
+                seen.add(identity)
+                worklist.append((inner, iter(_decodings(inner, allowance))))
+                break
+        else:
+            worklist.pop()
 
 
-def _decodings(layer: Layer, room: Callable[[], int]) -> Iterator[Decoded]:
-    if layer.parent is not None:
-        yield from _compressed_streams(layer.content, room)
-    yield from _escaped_lines("url", layer.content, PERCENT_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
-    yield from _escaped_lines("unicode", layer.content, UNICODE_ESCAPE, _unicode_character)
-    yield from _base64_runs(layer.content)
+def _identity(layer: Layer) -> tuple:
+    digest = xxhash.xxh3_128_digest(layer.content.encode(errors="surrogatepass"))
+    return digest, layer.locate(0, len(layer.content)), layer.is_opaque
 
 
-def _escaped_lines(encoding: str, content: str, pattern: re.Pattern, decode: Callable) -> Iterator[Decoded]:
-    """Whole lines are decoded, because a secret may be escaped only in part."""
+def _decodings(layer: Layer, allowance: _Allowance) -> Iterator[Decoded]:
     end = 0
-    while found := pattern.search(content, end):
-        start, end = content.rfind("\n", 0, found.start()) + 1, content.find("\n", found.end())
-        end = len(content) if end < 0 else end
+    while layer.parent is not None and (opening := COMPRESSED_START.search(layer.content, end)):
+        end = yield from _compressed_stream(layer, opening, allowance)
+    yield from _escaped_words("url", layer.content, PERCENT_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
+    yield from _escaped_words("unicode", layer.content, UNICODE_ESCAPE, _unicode_character)
+    yield from _base64_runs(layer.content)
+
+
+def _escaped_words(encoding: str, content: str, pattern: re.Pattern, decode: Callable) -> Iterator[Decoded]:
+    """The words around escapes are decoded with them, because a secret may be escaped only in part."""
+    found = pattern.search(content)
+    while found:
+        start, end = WORDS_BEFORE.match(content, 0, found.start()).start(), found.end()
+        while found and found.start() <= end:
+            found = pattern.search(content, end)
+            end = WORDS_AFTER.match(content, end).end()
         yield encoding, *_substitute(content, start, end, pattern, decode)
 
 
@@ -157,25 +186,56 @@ def _base64_span(to_content: Callable[[int, int], Span], skipped: int, first: in
     return to_content(skipped + first * 4 // 3, skipped + (last * 4 + 2) // 3)
 
 
-def _compressed_streams(content: str, room: Callable[[], int]) -> Iterator[Decoded]:
-    """Any span within a stream maps to the whole stream. A damaged one gives what came out before the damage."""
-    end = 0
-    while opening := COMPRESSED_START.search(content, end):
-        stream, output, limit, end = _decompressor(opening.lastgroup), bytearray(), room(), opening.start()
-        with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            while end < len(content) and len(output) < limit and not stream.eof:
-                step = content[end : end + INFLATE_STEP].encode("latin-1", errors="replace")
-                # Zstandard takes no limit, but one step cannot give it more than about 8 MB.
-                bound = () if opening["zstd"] else (limit - len(output),)
-                output += stream.decompress(step, *bound)
-                end += len(step) - len(stream.unused_data)
-        end = len(content) if len(output) >= limit else max(end, opening.end())
-        yield opening.lastgroup, output.decode("latin-1"), lambda *_, whole=(opening.start(), end): whole
-
-
-def _decompressor(kind: str) -> object:
-    if kind in ("gzip", "zlib"):
-        return zlib.decompressobj(zlib.MAX_WBITS + (16 if kind == "gzip" else 0))
-    if kind == "zstd":
-        return zstandard.ZstdDecompressor(max_window_size=DECOMPRESSOR_MEMORY).decompressobj()
-    return bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=DECOMPRESSOR_MEMORY)
+def _compressed_stream(layer: Layer, opening: re.Match, allowance: _Allowance) -> Generator[Decoded, None, int]:
+    """Give a stream in overlapping chunks, and return where it ends.
+
+    Any span within a chunk maps to all of the stream up to there. A damaged one gives what precedes the damage.
+    """
+    stream, output = _Inflater(opening.lastgroup, layer.content, opening.start()), bytearray()
+
+    def chunk(end: int, is_opaque: bool, is_cut: bool) -> Decoded:
+        return opening.lastgroup, output.decode("latin-1"), lambda *_: (opening.start(), end), is_opaque, is_cut
+
+    for piece in stream:
+        allowance.left -= len(piece)
+        if allowance.left < 0:
+            break
+        if len(output) >= CHUNK_BYTES:
+            yield chunk(stream.place, is_opaque=False, is_cut=True)
+            del output[:-CHUNK_OVERLAP]
+        output += piece
+    is_opaque = allowance.left < 0 or stream.lacks_memory or (stream.lacks_input and layer.may_go_on())
+    end = len(layer.content) if is_opaque else max(stream.place, opening.end())
+    yield chunk(end, is_opaque, is_cut=False)
+    return end
+
+
+class _Inflater:
+    """The bounded pieces that come out of a compressed stream, the ``place`` it was read to, and why it ended early."""
+
+    def __init__(self, kind: str, content: str, start: int):
+        self.kind, self.content, self.place = kind, content, start
+        self.lacks_memory = self.lacks_input = False
+
+    def __iter__(self) -> Iterator[bytes]:
+        stream = self._decompressor()
+        # Zstandard takes no limit, but one step cannot give it more than about 8 MB.
+        limit = () if self.kind == "zstd" else (CHUNK_BYTES,)
+        try:
+            while self.place < len(self.content) and not stream.eof:
+                step = self.content[self.place : self.place + INFLATE_STEP].encode("latin-1", errors="replace")
+                piece = stream.decompress(step, *limit)
+                self.place += len(step)
+                yield piece
+                while limit and len(piece) == CHUNK_BYTES and not stream.eof:
+                    yield (piece := stream.decompress(getattr(stream, "unconsumed_tail", b""), *limit))
+            self.place, self.lacks_input = self.place - len(stream.unused_data), not stream.eof
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError, MemoryError) as error:
+            self.lacks_memory = "memory" in repr(error).lower()
+
+    def _decompressor(self) -> object:
+        if self.kind in ("gzip", "zlib"):
+            return zlib.decompressobj(zlib.MAX_WBITS + (16 if self.kind == "gzip" else 0))
+        if self.kind == "zstd":
+            return zstandard.ZstdDecompressor(max_window_size=LARGEST_WINDOW).decompressobj()
+        return bz2.BZ2Decompressor() if self.kind == "bzip2" else lzma.LZMADecompressor(memlimit=LARGEST_WINDOW)

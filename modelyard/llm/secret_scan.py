@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from modelyard.llm.batches import map_column, text_of
-from modelyard.llm.decoding import OUTER_ENCODINGS, Layer, unwrap
+from modelyard.llm.decoding import MAX_INFLATED, OUTER_ENCODINGS, Layer, unwrap
 
 
 class Rule(NamedTuple):
@@ -49,31 +49,37 @@ class Secret(NamedTuple):
     encodings: list[str]
 
 
-def scan_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> DataFrame:
+def scan_secrets(
+    df: DataFrame, text: str = "text", name: str = "secrets", max_inflated: int | None = MAX_INFLATED
+) -> DataFrame:
     """Add the array of each whole text's ``Secret``s, by start and then kind, without a shuffle.
 
-    Secrets in plain sight have no ``encodings``. Content that expands beyond all reason is reported as ``opaque``,
-    so nothing goes unexamined in silence. A null or empty text has no secrets. Every row stays, repeated or not; a
-    column called ``name`` is replaced.
+    Secrets in plain sight have no ``encodings``. Texts of any length are unwrapped to any depth. Compressed content is
+    reported as ``opaque`` if it cannot be followed to its end, as when a text's streams give more than ``max_inflated``
+    bytes, so nothing goes unexamined in silence. A null or empty text has no secrets. Every row stays, repeated or not,
+    and an empty table stays empty. A column called ``name`` is replaced.
     """
-    return df.withColumn(name, _map_suspects(find_secrets, [], SECRETS_TYPE, text))
+    return df.withColumn(name, _map_suspects(lambda it: find_secrets(it, max_inflated), [], SECRETS_TYPE, text))
 
 
-def redact_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``; overlapping ones share a mask.
+def redact_secrets(
+    df: DataFrame, text: str = "text", mask: str = "[SECRET]", max_inflated: int | None = MAX_INFLATED
+) -> DataFrame:
+    """Replace everything that ``scan_secrets`` finds in ``text`` by ``mask``; overlapping spans share a mask.
 
     All rows and other columns stay as they are, and so do texts without secrets, null and empty ones included.
     """
-    changed = _map_suspects(lambda content: _redact(content, mask), None, "string", text)
+    changed = _map_suspects(lambda it: _redact(it, find_secrets(it, max_inflated), mask), None, "string", text)
     return df.withColumn(text, F.coalesce(changed, F.col(text)))
 
 
-def find_secrets(text: str) -> list[Secret]:
+def find_secrets(text: str, max_inflated: int | None = MAX_INFLATED) -> list[Secret]:
     """The secrets in all layers of a text. One that shows in several layers is given with the shallowest."""
     found = {}
-    for layer in unwrap(text):
+    for layer in unwrap(text, max_inflated):
         for secret in _scan_layer(layer):
-            found.setdefault((secret.start, KINDS.index(secret.kind), secret.end), secret)
+            place = secret.start, KINDS.index(secret.kind), secret.end
+            found[place] = min(found.get(place, secret), secret, key=lambda it: len(it.encodings))
     return [found[place] for place in sorted(found)]
 
 
@@ -86,9 +92,9 @@ def _scan_layer(layer: Layer) -> Iterator[Secret]:
                 yield Secret(rule.kind, *layer.locate(*match.span(1)), layer.encodings())
 
 
-def _redact(text: str, mask: str) -> str | None:
+def _redact(text: str, secrets: list[Secret], mask: str) -> str | None:
     pieces, done = [], 0
-    for _, start, end, _ in find_secrets(text):
+    for _, start, end, _ in secrets:
         if start >= done:
             pieces += text[done:start], mask
         done = max(done, end)

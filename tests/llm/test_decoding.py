@@ -1,10 +1,15 @@
-"""Secrets under markup and Zstandard layers. The credentials are made up for the test."""
+"""Secrets under markup, in long lines and in large streams. The credentials are made up for the test."""
 
 import base64
+import gzip
 import html
+import lzma
+import random
 
+import pytest
 import zstandard
 
+from modelyard.llm import decoding
 from modelyard.llm.secret_scan import OPAQUE, find_secrets, redact_secrets, scan_secrets
 
 VALUE = "made-up-value-1"
@@ -29,5 +34,40 @@ def test_a_secret_in_a_zstandard_frame_maps_to_the_whole_frame(table):
 
 
 def test_a_zstandard_bomb_is_opaque_and_a_damaged_frame_is_harmless():
-    assert OPAQUE in {secret.kind for secret in find_secrets(packed(b" " * 2**26))}
+    assert OPAQUE in {secret.kind for secret in find_secrets(packed(b" " * 2**26), max_inflated=2**24)}
     assert find_secrets(base64.b64encode(zstandard.FRAME_HEADER + b"\xff" * 40).decode()) == []
+
+
+def test_deep_escapes_in_a_harmless_megabyte_line_cost_only_their_own_words():
+    words = "plain words " * 45_000
+    line = f"{words} a%{'25' * 6}20b &{'amp;' * 7} {words}"
+    assert find_secrets(line) == []
+    assert sum(len(layer.content) for layer in decoding.unwrap(line)) < len(line) + 10_000
+
+
+@pytest.mark.parametrize("setting", ["pass%77ord  =  {}", "password %20 %20 %3D %20 {}", "token : %22{}"])
+def test_an_escape_anywhere_in_a_setting_reaches_its_name_and_value(setting):
+    text = f"one two three {setting.format(VALUE)} four five"
+    assert [text[secret.start : secret.end] for secret in find_secrets(text)] == [VALUE]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, lzma.compress, zstandard.compress])
+@pytest.mark.parametrize("padding", [2**17 - 5, 1_000_000])
+def test_a_key_is_found_behind_many_chunks_and_across_two(monkeypatch, compress, padding):
+    monkeypatch.setattr(decoding, "CHUNK_BYTES", 2**17)
+    blob = base64.b64encode(compress(b" " * padding + b"AKIA" + b"MADEUP" * 9 + b" " * 2**17)).decode()
+    assert {secret.kind for secret in find_secrets(blob, max_inflated=None)} == {"access"}
+
+
+def test_a_stream_that_a_chunk_cuts_off_is_reported(monkeypatch):
+    monkeypatch.setattr(decoding, "CHUNK_BYTES", 2**17)
+    blob = base64.b64encode(gzip.compress(base64.b64encode(gzip.compress(random.Random(0).randbytes(2**17))))).decode()
+    assert OPAQUE in {secret.kind for secret in find_secrets(blob)}
+
+
+@pytest.mark.parametrize(("window_bits", "kind"), [(20, "assign"), (28, "assign"), (35, OPAQUE)])
+def test_a_frame_with_a_large_window_is_decoded_or_reported(window_bits, kind):
+    stream = zstandard.ZstdCompressor().compressobj()
+    frame = bytearray(stream.compress(f"{[number**3 for number in range(300)]} {SETTING}".encode()) + stream.flush())
+    frame[5] = (window_bits - 10) << 3
+    assert [secret.kind for secret in find_secrets(base64.b64encode(frame).decode())] == [kind]
