@@ -37,7 +37,7 @@ def scan_licenses(spark: SparkSession, documents: str, result: str, more_license
     """Find each document's licences. A table of license, category and text adds to the known ones."""
     catalogue = licenses.known_licenses(spark)
     if more_licenses:
-        catalogue = catalogue.unionByName(spark.read.parquet(more_licenses))
+        catalogue = catalogue.unionByName(spark.read.parquet(more_licenses), allowMissingColumns=True)
     licenses.scan_licenses(spark.read.parquet(documents), catalogue).write.parquet(result)
 
 

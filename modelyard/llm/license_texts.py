@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 RESERVED = "All rights reserved."
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
+OTHER_TERMS = "LicenseRef-Other-Terms"
 # The kinds of terms, from the most to the least permissive.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
@@ -84,6 +85,27 @@ WORDINGS = {
     "AGPL-3.0": [_GNU_OPENING.format("GNU Affero General Public License", 3)],
 }
 
+# The canonical digests of long licences in full. Apache's also occurs without its appendix, and without its last line.
+DIGESTS = {
+    "Apache-2.0": [
+        "cb3fccef5e9104de44a4776a1ba44a6cbe322f4da37d0082142ad9791ab751b5",
+        "e801bfaaebbeff6ff08c7523eb45f9384b88fa8f7ad1e0a0d695b120efc460a3",
+        "84c24b0f9bcc682a6aba27280c8ac409db43da67aa3760bb4e88c8bd0eef2b44",
+    ],
+    "Artistic-1.0-Perl": ["072bf4c90ccc93c1f11a7e3286c57d8cf392ea99942ddb3816c299cfebbc6100"],
+    "CC0-1.0": ["6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"],
+    "GFDL-1.2": ["addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"],
+    "GFDL-1.3": ["01ec3873ddc8f40c2b3117d3ffe2de0cab035e8aaaa7c2313b9227e86969239b"],
+    "GPL-1.0": ["7bcde6b4c99e14054e8d660732134ac3fe2d851de69b625bf26fb62b787aef1a"],
+    "GPL-2.0": ["f1a158bcae1cb1ae1aac9fc2747d7a66bd63a4c9b523f323ece91ef501704e35"],
+    "GPL-3.0": ["dd9a68db066ec99799a081f5ed4b12f40d0c01c19f5d7e220bf37856f13fb631"],
+    "LGPL-2.0": ["23ea9e4eaaf4fc7e9f4e487ec5e40db438eb3506aad3c21bc596ee6d7b132056"],
+    "LGPL-2.1": ["e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685"],
+    "LGPL-3.0": ["b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"],
+    "MPL-1.1": ["2e2d83d9361f8e3afecfe6dbf0c4ea6e37984781070191b98beab954ce602c42"],
+    "MPL-2.0": ["9acd3336f8eda2e6fe9edb9608192525f872edd4609daf444bd2f4f32eb7d07a"],
+}
+
 # Each licence's category and the names it goes by besides its identifier, without the version.
 LICENSES = {
     "CC0-1.0": ("public-domain", ["Creative Commons Zero"]),
@@ -97,9 +119,16 @@ LICENSES = {
     "Apache-2.0": ("permissive", ["Apache License"]),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution"]),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike"]),
+    "Artistic-1.0-Perl": ("copyleft", []),
+    "MPL-1.1": ("copyleft", []),
     "MPL-2.0": ("copyleft", ["Mozilla Public License"]),
+    "GFDL-1.2": ("copyleft", []),
+    "GFDL-1.3": ("copyleft", []),
+    "GPL-1.0": ("copyleft", []),
     "GPL-2.0": ("copyleft", ["GNU General Public License", "GNU GPL", "GPL"]),
     "GPL-3.0": ("copyleft", ["GNU General Public License", "GNU GPL", "GPL"]),
+    "LGPL-2.0": ("copyleft", ["GNU Library General Public License"]),
+    "LGPL-2.1": ("copyleft", []),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License", "LGPL"]),
     "AGPL-3.0": ("copyleft", ["GNU Affero General Public License", "AGPL"]),
     "CC-BY-NC-4.0": ("restricted", ["Creative Commons Attribution-NonCommercial"]),
@@ -123,6 +152,11 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         yield from ((identifier, category, text) for text in texts)
 
 
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """The identifier, category and canonical digest of every long licence."""
+    return ((name, LICENSES[name][0], digest) for name, digests in DIGESTS.items() for digest in digests)
+
+
 def _versions(identifier: str) -> list[str]:
     if not identifier.endswith(".0"):
         return [""]

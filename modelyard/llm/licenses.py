@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import ColumnLike, constant
+from modelyard.functions.columns import ColumnLike, constant, let
 from modelyard.llm.batches import text_of
-from modelyard.llm.license_texts import CATEGORIES, known_texts
+from modelyard.llm.license_texts import CATEGORIES, OTHER_TERMS, PROPRIETARY, known_digests, known_texts
 from modelyard.runtime import materialize
 
 # Spellings that do not change a licence's meaning, without their spaces, and the form that stands for each.
@@ -25,13 +25,19 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# At the start of a line, after any comment marks: a claim of copyright up to the terms that may follow it on the
-# same line, or the number of a list item.
-_COPYRIGHT_OR_NUMBER = (
-    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:"
-    r"(?:copyright\h*+(?:\(c\)|[©\d\[<])|\(c\)\h*+\d|©).*?(?=all rights reserved|(?:licen[sc]ed|released) under|$)"
-    r"|\d{1,2}[.)](?=\h))"
-)
+# The start of a line up to the end of any comment marks, and how a claim of copyright opens.
+_MARGIN = r"(?md)^[^\p{L}\p{N}\n(©]*+"
+_CLAIM = r"(?:copyright\h*+(?:\(c\)|[©\d\[<{])|\(c\)\h*+\d|©)"
+# Words that restrict use, and other words of terms. No holder is taken to have them in their name.
+_RESTRICTING = r"not?|never|only|except|(?:non-?)?commercial|forbidden|prohibited|confidential|proprietary"
+_OF_TERMS = r"all rights|licen[sc]\w+|permi\w+|(?:re)?distribut\w+|released|everyone|this|is|are|may|must|shall|use"
+# A claim's years and holder, or the number of a list item.
+_CLAIM_OR_NUMBER = rf"{_MARGIN}(?:{_CLAIM}.{{0,200}}?(?=\h(?:{_RESTRICTING}|{_OF_TERMS})\b|$)|\d{{1,2}}[.)](?=\h))"
+_RESTRICTED_CLAIM = rf"{_MARGIN}{_CLAIM}.{{0,200}}?\h(?:{_RESTRICTING})\b"
+# Where the standard clauses name the holder, once spaces are gone.
+_NAMED_HOLDER = r"(neitherthenames?of|softwareisprovidedby|innoeventshall).{1,150}?(maybeused|asisand|beliable)"
+# A licence within other text starts at a paragraph with one of these words, and has at most this many paragraphs.
+_OPENING_WORDS, MOST_PARAGRAPHS = "licens|permi|rightsreserved", 10
 # The many ways to open a notice, once spaces are gone.
 _NOTICE_OPENING = (
     r"^(?:this(?:work|file|project|software|code|content)is)?"
@@ -42,15 +48,16 @@ MAX_BROADCAST_DIGESTS = 100_000
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``license``, ``category`` and ``text``. Append rows to recognise more."""
+    """The built-in catalogue: ``license``, ``category``, and the ``text`` or, if it is long, only its ``digest``."""
     entries = [dict(zip(("license", "category", "text"), entry)) for entry in known_texts()]
-    catalogue = constant(entries, "array<struct<license:string,category:string,text:string>>")
+    entries += [dict(zip(("license", "category", "digest"), entry)) for entry in known_digests()]
+    catalogue = constant(entries, "array<struct<license:string,category:string,text:string,digest:string>>")
     return spark.range(1, numPartitions=1).select(F.inline(catalogue))
 
 
 def canonical_lines(text: ColumnLike) -> Column:
     """A text in lower case and standard spelling, without copyright claims, list numbers, punctuation or spaces."""
-    unclaimed = F.regexp_replace(F.lower(text_of(text)), _COPYRIGHT_OR_NUMBER, "")
+    unclaimed = F.regexp_replace(F.lower(text_of(text)), _CLAIM_OR_NUMBER, "")
     squeezed = F.regexp_replace(unclaimed, r"[^a-z\p{L}\p{N}\n&]++", "")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         squeezed = F.replace(squeezed, F.lit(variant), F.lit(standard))
@@ -58,8 +65,9 @@ def canonical_lines(text: ColumnLike) -> Column:
 
 
 def canonical_digest(lines: ColumnLike) -> Column:
-    """The SHA-256 of some ``canonical_lines``, wherever they were broken and however a notice opens."""
-    return F.sha2(F.regexp_replace(F.replace(lines, F.lit("\n")), _NOTICE_OPENING, "licensedunder"), 256)
+    """The SHA-256 of some ``canonical_lines``, wherever they were broken, whomever they name and however they open."""
+    unnamed = F.regexp_replace(F.replace(lines, F.lit("\n")), _NAMED_HOLDER, "$1$2")
+    return F.sha2(F.regexp_replace(unnamed, _NOTICE_OPENING, "licensedunder"), 256)
 
 
 def scan_licenses(
@@ -67,36 +75,33 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per id: its ``licenses``, their strictest ``category``, and the ``digest`` of the entire text.
 
-    If the entire text is a known licence or notice, ``is_license`` is true. Otherwise each of its entire paragraphs
-    and lines is looked up, which finds a notice within other text. Only exact canonical matches count, so a licence
-    with a changed clause is never mistaken for the original. Texts are not shuffled; one short row per document is.
+    If the entire text is a known licence or notice, ``is_license`` is true. Otherwise its lines, paragraphs and runs of
+    paragraphs are looked up, which finds a licence within a text of any length. Only exact canonical matches count, so
+    a licence with a changed clause is not mistaken for the original. A restriction on a copyright line is reported as
+    other terms, and "All rights reserved" counts only where no licence is found. Texts are not shuffled.
 
     Null and empty texts match nothing; without a match the category is null. Rows that share an id, null or not, are
-    one document with the licences of all and the smallest digest. Other columns are ignored.
+    one document with the licences of all and the smallest digest. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    catalogue = known_licenses(df.sparkSession) if catalogue is None else catalogue
-    worded = catalogue.select("license", "category", canonical_lines("text").alias("lines"))
-    digests = worded.where(F.col("lines").rlike(r"[^\n]")).select(canonical_digest("lines"), "license", "category")
-    known = materialize(digests.toDF("digest", "license", "category").distinct())
-    known = F.broadcast(known) if known.count() <= MAX_BROADCAST_DIGESTS else known.hint("shuffle_hash")
-
-    whole = df.select(F.col(id_column).alias("id"), canonical_lines(text).alias("lines"))
-    paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n+")).otherwise(F.array())
-    passages = whole.select("id", F.posexplode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))))
-    looked_up = passages.select("id", "pos", canonical_digest("col").alias("digest")).join(known, "digest", "left")
+    known = _digests(known_licenses(df.sparkSession) if catalogue is None else catalogue)
+    is_restricted = F.lower(text_of(text)).rlike(_RESTRICTED_CLAIM).alias("is_restricted")
+    whole = df.select(F.col(id_column).alias("id"), canonical_lines(text).alias("lines"), is_restricted)
+    listed = F.concat(F.array("lines"), let(F.split("lines", "\n\n+"), _paragraph_runs), F.split("lines", "\n"))
+    passages = whole.select("id", "is_restricted", F.posexplode(listed)).withColumn("digest", canonical_digest("col"))
 
     is_entire, is_known = F.col("pos") == 0, F.col("license").isNotNull()
-    # A category that is not one of the built-in ones counts as the strictest.
-    leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
-    match = F.struct(leniency.alias("leniency"), "category", "license")
-    documents = looked_up.where(is_entire | is_known).groupBy("id")
+    match, other_terms = _match(F.col("license"), F.col("category")), _match(F.lit(OTHER_TERMS), F.lit("restricted"))
+    documents = passages.join(known, "digest", "left").where(is_entire | is_known).groupBy("id")
     found = documents.agg(
         F.min(F.when(is_entire, F.col("digest"))).alias("digest"),
         F.collect_set(F.when(is_entire & is_known, match)).alias("entire"),
         F.collect_set(F.when(is_known, match)).alias("any"),
+        F.collect_set(F.when(F.col("is_restricted"), other_terms)).alias("other"),
     )
-    is_license = F.size("entire") > 0
-    matches = F.when(is_license, F.col("entire")).otherwise(F.col("any"))
+    is_license, granting = F.size("entire") > 0, F.filter("any", lambda it: it["license"] != PROPRIETARY)
+    within = F.concat(F.when(F.size(granting) > 0, granting).otherwise(F.col("any")), "other")
+    matches = F.when(is_license, F.col("entire")).otherwise(within)
     return found.select(
         F.col("id").alias(id_column),
         F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
@@ -104,3 +109,29 @@ def scan_licenses(
         is_license.alias("is_license"),
         "digest",
     )
+
+
+def _digests(catalogue: DataFrame) -> DataFrame:
+    """The ``digest``, ``license`` and ``category`` of a catalogue, ready for a hash join."""
+    given = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
+    digest = F.when(F.col("lines").rlike(r"[^\n]"), canonical_digest("lines")).otherwise(given).alias("digest")
+    digests = catalogue.withColumn("lines", canonical_lines("text")).select(digest, "license", "category")
+    known = materialize(digests.dropna(subset="digest").distinct())
+    return F.broadcast(known) if known.count() <= MAX_BROADCAST_DIGESTS else known.hint("shuffle_hash")
+
+
+def _paragraph_runs(paragraphs: Column) -> Column:
+    """Every paragraph that is not the whole text, and the longer runs that could be a licence."""
+
+    def runs_from(paragraph: Column, place: Column) -> Column:
+        longest = F.when(paragraph.rlike(_OPENING_WORDS), MOST_PARAGRAPHS).otherwise(1)
+        sizes = F.sequence(F.lit(1), F.least(longest, F.size(paragraphs) - place))
+        return F.transform(sizes, lambda size: F.array_join(F.slice(paragraphs, place + 1, size), ""))
+
+    return F.when(F.size(paragraphs) > 1, F.flatten(F.transform(paragraphs, runs_from))).otherwise(F.array())
+
+
+def _match(identifier: Column, category: Column) -> Column:
+    """Sorts from the strictest. A category that is not one of the built-in ones comes first."""
+    leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), category)
+    return F.struct(leniency.alias("leniency"), category.alias("category"), identifier.alias("license"))

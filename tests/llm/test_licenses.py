@@ -2,9 +2,14 @@
 
 import re
 import textwrap
+from importlib import metadata
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from modelyard.llm import queries
-from modelyard.llm.license_texts import PROPRIETARY, WORDINGS
+from modelyard.llm.license_texts import OTHER_TERMS, PROPRIETARY, WORDINGS
 from modelyard.llm.licenses import canonical_digest, canonical_lines, known_licenses, scan_licenses
 from tests.comparison import column_of, rows_of
 
@@ -36,6 +41,38 @@ def test_variants_match_and_changed_clauses_do_not(table):
     assert scan_licenses(clashing.limit(0)).collect() == []
 
 
+def shipped_with(package: str) -> str:
+    return next(file for file in metadata.files(package) if file.name == "LICENSE").read_text()
+
+
+def scanned(table, texts) -> list[tuple]:
+    return [row[1:4] for row in sorted(rows_of(scan_licenses(table(enumerate(texts), "doc_id int, text string"))))]
+
+
+def test_claims_hide_no_terms_and_real_licences_are_found_at_the_head_of_code(table):
+    mit, bsd = shipped_with("pytest"), shipped_with("zstandard")
+    grant, code = mit[mit.index("Permission") :], "\nimport os\n\nprint(os.name)\n"
+    named = bsd.replace("the copyright holder nor", "Nobody Ltd nor").replace("THE COPYRIGHT HOLDERS", "NOBODY")
+    cases = {
+        "Copyright 2020 X. This code is NOT licensed under the MIT License.": ([OTHER_TERMS], "restricted", False),
+        f"Copyright 2020 X. Commercial use is forbidden.\n\n{grant}": ([OTHER_TERMS, "MIT"], "restricted", False),
+        "Copyright (c) 2020 X. " + " ".join(grant.split()): (["MIT"], "permissive", True),
+        textwrap.indent(mit, "# ", lambda _: True) + code: (["MIT"], "permissive", False),
+        f"/*\n{textwrap.indent(named, ' * ')} */{code}": (["BSD-3-Clause"], "permissive", False),
+    }
+    assert scanned(table, cases) == list(cases.values())
+
+
+def test_long_licences_match_as_entire_texts(table):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-3": "GPL-3.0"}
+    files |= {"LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    if not all((folder / name).exists() for name in files):
+        pytest.skip("this system keeps no licence texts")
+    found = scanned(table, [textwrap.indent((folder / name).read_text().upper(), "// ") for name in files])
+    assert [(licenses, is_license) for licenses, _, is_license in found] == [([it], True) for it in files.values()]
+
+
 def test_a_callers_catalogue_and_a_null_id(table):
     entries = [("Beer", "house", "Buy me a beer."), ("Blank", "house", "..."), ("Null", "house", None)]
     catalogue = table(entries, "license string, category string, text string")
@@ -45,7 +82,8 @@ def test_a_callers_catalogue_and_a_null_id(table):
 
 
 def test_no_two_known_licences_share_a_digest(spark):
-    pairs = set(rows_of(known_licenses(spark).select(canonical_digest(canonical_lines("text")), "license")))
+    digest = F.coalesce("digest", canonical_digest(canonical_lines("text")))
+    pairs = set(rows_of(known_licenses(spark).select(digest, "license")))
     assert len(pairs) == len({digest for digest, _ in pairs})
 
 
