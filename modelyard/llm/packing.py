@@ -15,14 +15,19 @@ from modelyard.llm.vocabulary import Vocabulary
 from modelyard.runtime import stash
 
 # Enough pieces for a close fit, and few enough that the search past conflicting bins stays short.
-PIECES_PER_SHARD = 8_192
+SHARD_PIECES = 8_192
 BIN_BITS = 24
 
 
-def pack_texts(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2_048) -> DataFrame:
-    """``pack_documents`` for rows of ``doc_id``, ``text`` and ``source``, where equal texts form a cluster."""
+def pack_texts(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2_048, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
+    """``pack_documents`` for rows of ``doc_id``, ``text`` and ``source``, where equal texts form a cluster.
+
+    Whole texts are counted, however long. A null or empty one has no tokens, and so gets one row without a bin.
+    """
     clustered = documents.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
-    return pack_documents(count_tokens(clustered, vocabulary), capacity)
+    return pack_documents(count_tokens(clustered, vocabulary), capacity, shard_pieces=shard_pieces)
 
 
 def pack_documents(
@@ -31,6 +36,7 @@ def pack_documents(
     conflicts: Sequence[str] = ("source", "cluster"),
     id_column: str = "doc_id",
     length: str = "n_tokens",
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Place every token of every document into bins of ``capacity``, one row per piece.
 
@@ -38,12 +44,13 @@ def pack_documents(
     ``bin_id`` and its ``offset`` in the bin. Only a document longer than a bin is cut, into full bins and a rest.
     No bin holds two pieces with the same value in any column of ``conflicts``; null conflicts with nothing.
 
-    Pieces are dealt to shards by hash, so each shard sees the same mix however large a source or cluster is, and
-    packs its pieces from the longest down, ties by id. A document whose length is null or not positive, or which
-    has no id, gets one row without a bin. Repeated rows are each packed. Other columns are ignored.
+    Pieces are dealt by hash to shards of about ``shard_pieces``, so each shard sees the same mix however large a source
+    or cluster is, and packs its pieces from the longest down, ties by id. Larger shards save a few bins, and one shard
+    is the exact best fit. A document whose length is null or not positive, or which has no id, gets one row without a
+    bin. Repeated rows are each packed. Other columns are ignored, and an empty table gives an empty result.
     """
-    if capacity < 1:
-        raise ValueError("A bin must have room for at least one token.")
+    if capacity < 1 or not 0 < shard_pieces <= 2 ** (BIN_BITS - 1):
+        raise ValueError("A bin must have room for a token, and a shard for between one and eight million pieces.")
     keys = [f"key_{number}" for number in range(len(conflicts))]
     hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(key) for name, key in zip(conflicts, keys)]
     tokens = F.greatest(F.col(length).cast("bigint"), F.lit(0)).alias("tokens")
@@ -53,7 +60,7 @@ def pack_documents(
     numbers = F.explode(F.expr(f"sequence(0, (tokens - 1) DIV {capacity})"))
     pieces = documents.where(has_place).withColumn("piece", numbers)
     pieces = pieces.withColumn("tokens", F.least(F.col("tokens") - F.col("piece") * capacity, F.lit(capacity)))
-    shards = max(1, math.ceil(pieces.count() / PIECES_PER_SHARD))
+    shards = max(1, math.ceil(pieces.count() / shard_pieces))
 
     def pack(shard: pa.RecordBatch) -> Iterator[tuple]:
         shard = shard.take(np.argsort(-shard["tokens"].to_numpy(), kind="stable"))

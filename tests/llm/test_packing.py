@@ -1,8 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
-from modelyard.llm import packing, queries
+from modelyard.llm import queries
 from modelyard.llm.packing import best_fit, pack_documents
+from modelyard.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -34,16 +35,15 @@ def test_the_search_equals_trying_every_bin():
     assert best_fit(*zip(*items), 50) == expected
 
 
-def test_a_hot_source_and_cluster_over_several_shards(table, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 1_000)
+def test_a_hot_source_and_cluster_over_several_shards(table):
     draw = random.Random(0)
     rows = [(at, draw.randint(1, 300), str(at % 3 and at % 40), 0 if at % 7 < 2 else at // 2) for at in range(3_000)]
     lengths = {row[0]: row[1] for row in rows}
-    pieces = rows_of(pack_documents(table(rows, DOCUMENTS), 200))
+    pieces = rows_of(pack_documents(table(rows, DOCUMENTS), 200, shard_pieces=1_000))
     bins = bins_of(pieces, lengths, 200)
     assert all(len({rows[at][key] for at in held}) == len(held) for held in bins for key in (2, 3))
     assert sum(lengths.values()) / (200 * len(bins)) > 0.93
-    assert sorted(pieces) == sorted(rows_of(pack_documents(table(rows[::-1], DOCUMENTS).repartition(3), 200)))
+    assert_same_rows(pack_documents(table(rows[::-1], DOCUMENTS).repartition(3), 200, shard_pieces=1_000), pieces)
 
 
 def test_nulls_ties_repeats_and_clashing_columns(table):
@@ -59,4 +59,6 @@ def test_query_packs_every_token_of_the_given_documents(spark, data_dir, corpus,
     lengths = dict(zip(corpus, map(len, library_tokenizer.encode_batch(list(corpus.values())))))
     bins = bins_of(rows_of(queries.document_packing(spark, data_dir)), lengths, 2_048)
     assert all(len({corpus[number] for number in held}) == len(held) for held in bins)
+    sources = dict(rows_of(read_table(spark, data_dir, "documents").select("doc_id", "source")))
+    assert all(len({sources[number] for number in held}) == len(held) for held in bins)
     assert sum(lengths.values()) / (2_048 * len(bins)) > 0.98

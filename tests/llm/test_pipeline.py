@@ -10,7 +10,7 @@ from modelyard.llm.__main__ import COMMANDS
 from modelyard.llm.secret_scan import find_secrets
 from modelyard.runtime import stash
 from modelyard.sources.tables import read_table
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import text_classes
 
 
@@ -59,10 +59,22 @@ def test_every_remaining_token_is_packed(stages, library_tokenizer):
     assert packed == {number: len(library_tokenizer.encode(text)) for number, text in texts_of(stages[3]).items()}
 
 
-def test_empty_tables_pass_through_the_whole_run(spark, data_dir, tmp_path):
+def test_the_later_stages_each_take_odd_rows_directly(spark, data_dir, table, library_tokenizer):
+    long = " ".join(f"word{number % 9_973}" for number in range(100_000))
+    rows = [(1, None, None), (2, "", "a"), (3, long, "a"), (3, long, "a"), (None, "token = made-up-value", None)]
+    docs = table(rows, "doc_id bigint, text string, source string")
+    assert_same_rows(corpus_pipeline.deduplicate(spark, docs, data_dir), rows[:3] + rows[4:])
+    assert_same_rows(corpus_pipeline.redact(spark, docs, data_dir), [*rows[:4], (None, "token = [SECRET]", None)])
+    packed = corpus_pipeline.pack(spark, docs, data_dir)
+    assert_same_rows(packed.where("bin_id IS NULL").select("doc_id"), [(1,), (2,), (None,)])
+    assert rows_of(packed.dropna().groupBy("doc_id").sum("n_tokens")) == [(3, 2 * len(library_tokenizer.encode(long)))]
+
+
+def test_empty_tables_pass_through_the_whole_run(spark, data_dir, tmp_path, output):
     for name in ("documents", "labels"):
         read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), output.root).collect() == []
+    assert output.read_table("secrets").columns == read_table(spark, data_dir, "documents").columns
 
 
 def test_command_line(spark, table, tmp_path):

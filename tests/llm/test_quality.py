@@ -3,6 +3,7 @@ import pytest
 
 from modelyard.llm.ordinal import OrdinalModel
 from modelyard.llm.quality import CLEAN, fit_quality_model, grade_documents, grades_from_flags, select_documents
+from modelyard.llm.queries import document_quality
 from modelyard.llm.text_features import SparseRows
 from modelyard.sources.tables import read_table
 from tests.comparison import column_of, rows_of
@@ -35,6 +36,16 @@ def test_held_out_documents_are_graded_rightly(spark, data_root, scale, least_ca
     assert np.abs(expected - grade).mean() < 0.15
 
 
+def test_query_grades_every_given_document_in_line_with_its_labels(spark, data_dir, corpus):
+    graded = {row.doc_id: row for row in document_quality(spark, data_dir).collect()}
+    assert graded.keys() == corpus.keys()
+    for row in graded.values():
+        assert 2 * row.tail_probability - 1e-9 <= row.expected_grade <= 1 + row.tail_probability + 1e-9
+        assert row.kept == (row.tail_probability >= 0.75)
+    ratings = rows_of(grades_from_flags(read_table(spark, data_dir, "labels")))
+    assert np.mean([abs(graded[number].expected_grade - grade) for number, grade in ratings]) < 0.1
+
+
 def test_odd_rows_a_bounded_sample_and_clashing_columns(table):
     documents = table([*enumerate(STYLES * 30), (0, STYLES[0]), (90, None)], "doc_id int, text string")
     odd_ratings = [(0, 5), (1, None), (None, 5), (90, 9), (999, 9)]
