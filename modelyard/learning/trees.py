@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.learning.ensembles import ClassForestLearner
 from modelyard.learning.importance import gain_shares
 from modelyard.runtime import small_table
 
@@ -28,7 +29,7 @@ class Forest:
         return RandomForestRegressor(**self._params())
 
     def classifier(self, criterion: str = "gini") -> RandomForestClassifier:
-        return RandomForestClassifier(impurity=criterion, **self._params())
+        return ClassForestLearner(impurity=criterion, **self._params())
 
     def _params(self) -> dict:
         return {

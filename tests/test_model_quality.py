@@ -109,6 +109,14 @@ def test_poverty(result, given, measured, query):
     assert measured(macro_f1(rows)) >= 0.35
 
 
+@slow
+def test_best_poverty_round(result, measured):
+    rows = result(households.household_best_round).query("role == 'valid'")
+    scores = [macro_f1(rows.assign(prediction=levels)) for levels in np.stack(rows.by_round).T]
+    assert len(scores) == 100 and set(rows.best_round) == {np.argmax(np.round(scores, 12)) + 1}
+    assert measured(macro_f1(rows)) == pytest.approx(rows.best_score.iloc[0]) and max(scores) >= 0.35
+
+
 @slow
 def test_poverty_search(result, measured):
     assert measured(result(households.household_random_search).mean_score.max()) >= 0.35
@@ -125,6 +133,7 @@ def test_survival(result, measured):
     [
         ("account_baseline_model", np.positive, 0.8),
         ("account_stacked_model", np.log1p, 0.7),
+        ("account_saved_chain_scoring", np.log1p, 0.7),
         ("account_blend_model", np.log1p, 0.75),
     ],
 )
