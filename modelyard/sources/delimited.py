@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from modelyard.functions.columns import quoted
 from modelyard.functions.strings import fixed_decimals
-from modelyard.operators.joins import join_lookup, stack_tables
+from modelyard.operators.joins import stack_tables
 from modelyard.operators.ordering import with_position
 from modelyard.runtime import stash
 from modelyard.sources.inference import infer_types
@@ -138,14 +138,11 @@ def write_csv(df: DataFrame, path: str, digits: int | None = None) -> None:
 
 def _parse_records(records: DataFrame, layout: StructType, options: Mapping[str, str]) -> DataFrame:
     """The fields and ``_origin`` of all records but each file's first, which must be the same header in all files."""
-    firsts = records.groupBy("origin.file").agg(F.min(F.struct("origin", "record")).alias("header")).select("header.*")
-    headers = stash(firsts)
-    if headers.select(F.lower(F.translate("record", '"', ""))).distinct().count() > 1:
+    if records.where("is_first").select(F.lower(F.translate("record", '"', ""))).distinct().count() > 1:
         raise ValueError("CSV files differ in their columns or in column order.")
-    marked = join_lookup(records, headers.select("origin", F.lit(True).alias("is_header")), ["origin"])
     # A generator keeps the parser from running once per field.
     fields = F.inline(F.array(F.from_csv("record", layout.toDDL(), dict(options))))
-    return marked.where("is_header IS NULL").select(F.col("origin").alias("_origin"), fields)
+    return records.where("NOT is_first").select(F.col("origin").alias("_origin"), fields)
 
 
 def _file_layout(header: Sequence[str], declared: StructType) -> StructType:

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from modelyard.runtime import stash
 
-PARTS = "file string, block bigint, line bigint, text binary, opens boolean, closes boolean"
+PARTS = "file string, block bigint, text binary, opens boolean, closes boolean, line bigint"
 # Fields with doubled inner quotes, or without any quote. Spark's parser of single records also stops at U+FFFF.
-_FIELD = r'(?:"(?:[^"￿]++|"")*+"|[^",\r\n￿]*+)'
+_FIELD = r'(?:"(?:[^"\uffff]++|"")*+"|[^",\r\n\uffff]*+)'
 WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame | None:
-    """Every ``record`` that is not blank, with an ``origin`` of file, block and line that sorts in file order.
+    """Every ``record`` that is not blank, whether it ``is_first`` in its file, and an ``origin`` that sorts them.
 
     Gives None if a quote stands within an unquoted field or is never closed, since counting quotes then misleads.
     """
@@ -42,7 +42,7 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame | None
     )
     whole = parts.where("opens AND closes").selectExpr("file", "block", "line", "string(text) AS text").union(joined)
     record = "if(endswith(text, '\\r'), left(text, length(text) - 1), text) AS record"
-    records = whole.selectExpr("struct(file, block, line) AS origin", record).where("record != ''")
+    records = whole.selectExpr(record, "block = 0 AND line = 0 AS is_first", "struct(file, block, line) AS origin")
     return records if records.where(~F.col("record").rlike(WELL_QUOTED)).count() == 0 else None
 
 
@@ -56,44 +56,45 @@ def _ranges_inside_quotes(lines: DataFrame) -> set[int]:
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch], inside: set[int]) -> Iterator[pa.RecordBatch]:
-    """A task may be given several ranges, one after another."""
+    """The parts of each of a task's ranges, numbered by ``line`` after blank records are dropped."""
     runs = (
         batch[start:end]
         for batch in batches
         for start, end in pairwise([0, *pc.run_end_encode(batch["range"]).run_ends.to_pylist()])
     )
     for key, own_runs in groupby(runs, lambda run: run["range"][0].as_py()):
-        yield from _join_range(own_runs, key in inside)
+        given = 0
+        for parts in _join_range(own_runs, key in inside):
+            is_blank = pc.and_(pc.is_in(parts["text"], pa.array([b"", b"\r"])), parts["closes"])
+            kept = parts.filter(pc.invert(is_blank))
+            yield kept.append_column("line", pa.array(np.arange(given, given + len(kept))))
+            given += len(kept)
 
 
 def _join_range(runs: Iterator[pa.RecordBatch], is_inside: bool) -> Iterator[pa.RecordBatch]:
     """The records of one range. Its first may have been opened before it, and its last may be closed after it."""
-    unfinished, opens, given = [], not is_inside, 0
+    unfinished, opens = [], not is_inside
     for run in runs:
         is_inside_after = (is_inside + np.cumsum(pc.count_substring(run["text"], '"'))) % 2 == 1
         ends, is_inside = np.flatnonzero(~is_inside_after) + 1, is_inside_after[-1]
         if len(ends):
-            yield _parts(run, [*unfinished, run["text"]], ends + sum(map(len, unfinished)), given, opens, closes=True)
-            unfinished, opens, given = [run["text"][ends[-1] :]], True, given + len(ends)
+            yield _parts(run, [*unfinished, run["text"]], ends + sum(map(len, unfinished)), opens, closes=True)
+            unfinished, opens = [run["text"][ends[-1] :]], True
         else:
             unfinished.append(run["text"])
     if is_inside:
-        yield _parts(run, unfinished, np.array([sum(map(len, unfinished))]), given, opens, closes=False)
+        yield _parts(run, unfinished, np.array([sum(map(len, unfinished))]), opens, closes=False)
 
 
-def _parts(
-    run: pa.RecordBatch, lines: list[pa.Array], ends: np.ndarray, given: int, opens: bool, closes: bool
-) -> pa.RecordBatch:
+def _parts(run: pa.RecordBatch, lines: list[pa.Array], ends: np.ndarray, opens: bool, closes: bool) -> pa.RecordBatch:
     """The lines up to each of the ``ends`` as one part. All but the first part open their record."""
     listed = pa.ListArray.from_arrays(np.insert(ends, 0, 0).astype(np.int32), pa.concat_arrays(lines))
-    numbers = np.arange(len(ends))
     return pa.record_batch(
         {
             "file": pa.repeat(run["file"][0], len(ends)),
             "block": pa.repeat(run["block"][0], len(ends)),
-            "line": given + numbers,
             "text": pc.binary_join(listed, b"\n"),
-            "opens": opens | (numbers > 0),
+            "opens": opens | (np.arange(len(ends)) > 0),
             "closes": np.full(len(ends), closes),
         }
     )

@@ -38,7 +38,7 @@ def test_one_multi_line_file_is_read_by_many_tasks_with_equal_rows(spark, tmp_pa
     assert read.select("origin.block").distinct().count() > 30 and not caplog.text
 
 
-@pytest.mark.parametrize("stray", [['5" disk'], ['5" disk', '3" disk'], ["not a character: ￿!"]])
+@pytest.mark.parametrize("stray", [['5" disk'], ['5" disk', '3" disk'], ["not a character: \uffff!"]])
 def test_irregular_files_lose_no_record(spark, tmp_path, caplog, stray):
     (tmp_path / "a.csv").write_text('first,id,last\n"a\nb",0,c\n' + "".join(f"{text},1,d\n" for text in stray))
     read = delimited.read_csv(spark, str(tmp_path), SCHEMA, multi_line=True)
