@@ -8,20 +8,22 @@ searches a larger radius in the same arrays, which takes the place of rehashing.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import map_groups
 from modelyard.llm.vectors import Vectors, directed_vectors, random_directions
-from modelyard.runtime import together
 
-# A task indexes one shard for one block of queries. Each holds about this many components and projections.
+# A task indexes one shard of about this many components and projections, or of fewer to keep all cores busy.
 VALUES_PER_SHARD = 2**21
-MIN_QUERIES_PER_TASK = 32
+MIN_ROWS_PER_SHARD = 2_000
 # Distances are those between unit vectors, so none exceeds the diameter.
 FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.25, 2.0, 2.0
 CALIBRATION_DRAWS = 2_000
@@ -40,33 +42,22 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows by cosine, as ``query_id``, ``rank``, ``neighbour_id`` and exact ``score``.
 
     Every row is indexed, and a true neighbour is found with a chance of at least ``recall``. Rows are dealt to shards
-    by id, so that no cluster of vectors overloads a task, and the queries visit all shards in blocks.
+    by id, so that no cluster of vectors overloads a task. Each shard is indexed once, and all queries stream past it.
 
     A row with the query's own id is no neighbour, nor is one of another length. Ties go to the smaller id, and rows
     that share an id count once, with their best score. A query with fewer than ``k`` candidates gets them all. Rows
     without an id or a direction take no part, an empty side gives no rows, and other columns are ignored.
     """
     rows, asked = directed_vectors(corpus, id_column, vector), directed_vectors(queries, id_column, vector)
-    spark, load = corpus.sparkSession, [F.count("*"), F.zeroifnull(F.sum(F.array_size(vector) + projections))]
-    (_, row_values), (query_count, query_values) = together(spark, corpus.agg(*load).first, queries.agg(*load).first)
-    shards = max(1, math.ceil(row_values / VALUES_PER_SHARD))
-    to_fill_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
-    blocks = max(1, math.ceil(query_values / VALUES_PER_SHARD), min(to_fill_cores, query_count // MIN_QUERIES_PER_TASK))
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    indexed = rows.select("*", own(shards).alias("shard"), every(blocks).alias("block"), F.lit(False).alias("is_query"))
-    visiting = asked.select("*", every(shards), own(blocks), F.lit(True))
-    meetings = indexed.union(visiting).select(
-        F.xxhash64("shard", "block", F.size("vector")).alias("meeting"), "is_query", "id", "vector"
-    )
-    search = CollisionSearch(k, recall, projections, seed)
-    schema = "query_id bigint, neighbour_id bigint, score double"
-    found = map_groups(meetings, "meeting", search.answer, schema, order=["is_query", "id"])
+    row_count, values = corpus.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(vector) + projections))).first()
+    busy = min(row_count // MIN_ROWS_PER_SHARD, corpus.sparkSession.sparkContext.defaultParallelism)
+    shards = max(1, busy, math.ceil(values / VALUES_PER_SHARD))
+
+    indexed = rows.selectExpr("*", f"int(pmod(xxhash64(id), {shards})) AS shard", "false AS is_query")
+    visiting = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.lit(True))
+    placed = indexed.union(visiting).repartitionById(shards, "shard").withColumn("dimension", F.size("vector"))
+    search, schema = CollisionSearch(k, recall, projections, seed), "query_id bigint, neighbour_id bigint, score double"
+    found = placed.sortWithinPartitions("dimension", "is_query", "id").mapInArrow(search.answer, schema)
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id")
     best = found.repartition("query_id").groupBy("query_id", "neighbour_id").agg(F.max("score").alias("score"))
@@ -118,37 +109,57 @@ class Windows:
         return self.collisions >= (index.family.threshold if radius < DIAMETER else 0)
 
 
+class Shard(NamedTuple):
+    ids: np.ndarray
+    vectors: Vectors
+    index: CollisionIndex
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     k: int
     recall: float
     projections: int
     seed: int
-    families: dict[int, HashFamily] = field(default_factory=dict)
-
-    def answer(self, meeting: pa.RecordBatch) -> Iterator[tuple]:
-        """The nearest rows of one shard for one block of queries. The shard's rows come first, in order of id."""
-        ids, vectors = meeting["id"].to_numpy(), Vectors(meeting["vector"])
-        size, units = meeting["is_query"].false_count, vectors.units()
-        if vectors.dimension not in self.families:
-            self.families[vectors.dimension] = HashFamily(self.projections, vectors.dimension, self.recall, self.seed)
-        index = CollisionIndex(units[:size], self.families[vectors.dimension])
-        for query in range(size, len(ids)):
-            rows, scores = self._search(Windows(index, units[query]), vectors, query, ids)
-            yield np.full(len(rows), ids[query]), ids[rows], scores
-
-    def _search(self, windows: Windows, vectors: Vectors, query: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest rows of one shard for all queries. For each dimension, its rows come first, in order of id."""
+        runs = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([0, *pc.run_end_encode(batch["dimension"]).run_ends.to_pylist()])
+        )
+        for dimension, own_runs in groupby(runs, lambda run: run["dimension"][0].as_py()):
+            rows, shard = [], None
+            for run in own_runs:
+                size = run["is_query"].false_count
+                rows += [run[:size]] if size else []
+                if rows and size < len(run):
+                    shard = shard or self._indexed(pa.concat_batches(rows), dimension)
+                    yield self._search_all(shard, run[size:])
+
+    def _indexed(self, rows: pa.RecordBatch, dimension: int) -> Shard:
+        vectors, family = Vectors(rows["vector"]), HashFamily(self.projections, dimension, self.recall, self.seed)
+        return Shard(rows["id"].to_numpy(), vectors, CollisionIndex(vectors.units(), family))
+
+    def _search_all(self, shard: Shard, queries: pa.RecordBatch) -> pa.RecordBatch:
+        ids, vectors = queries["id"].to_numpy(), Vectors(queries["vector"])
+        rows, scores = zip(*map(partial(self._search, shard), ids, vectors.values, vectors.norms))
+        columns = [np.repeat(ids, list(map(len, rows))), shard.ids[np.concatenate(rows)], np.concatenate(scores)]
+        return pa.record_batch(columns, ["query_id", "neighbour_id", "score"])
+
+    def _search(self, shard: Shard, own_id: int, query: np.ndarray, norm: float) -> tuple[np.ndarray, ...]:
         """Widen the windows until they reach as far as the k-th nearest verified row."""
-        unverified = ids[: windows.index.size] != ids[query]
+        windows, vectors, unverified = Windows(shard.index, query / norm), shard.vectors, shard.ids != own_id
         rows, scores, radius = np.empty(0, np.int64), np.empty(0), FIRST_RADIUS
         while True:
             fresh = np.flatnonzero(windows.widen(radius) & unverified)
             unverified[fresh] = False
-            products = (vectors.values[fresh] * vectors.values[query]).sum(axis=1)
+            products = (vectors.values[fresh] * query).sum(axis=1)
             rows = np.concatenate([rows, fresh])
-            scores = np.concatenate([scores, products / (vectors.norms[fresh] * vectors.norms[query])])
+            scores = np.concatenate([scores, products / (vectors.norms[fresh] * norm)])
             order = np.lexsort((rows, -scores))
-            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[: self.k]]
+            best = order[np.sort(np.unique(shard.ids[rows[order]], return_index=True)[1])[: self.k]]
             rows, scores = rows[best], scores[best]
             needed = math.sqrt(2 - 2 * np.clip(scores[-1], -1, 1)) if len(rows) == self.k else DIAMETER
             if needed <= radius:
