@@ -103,7 +103,8 @@ def format_chats(
     of whole turns, to be read in the order of ``segment``.
 
     Turns go by number, null first, then by role and content; repeated rows are turns of their own. A null role,
-    text or list of parts is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored.
+    text or list of parts is empty, and the rows without ``conv_id`` are one conversation. Texts of any length stay
+    whole. Other columns are ignored, and an empty table gives an empty result.
     """
     flat = turns.select(
         "conv_id",

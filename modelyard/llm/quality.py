@@ -57,7 +57,7 @@ def grade_documents(
 
     Every whole text is scored, without a shuffle. A null or blank text gets the lowest grade and is not kept. A model
     that saw no ratings has no opinion: it gives nulls and keeps all other texts. Every row stays, repeated or not, and
-    columns of these three names are replaced.
+    an empty table stays empty. Columns of these three names are replaced.
     """
     return with_fields(df, _assess(df.sparkSession, model, min_grade, min_probability, text))
 

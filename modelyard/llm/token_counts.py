@@ -21,7 +21,8 @@ def count_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text", name
     """Add the number of tokens of each whole text, without a shuffle.
 
     A null or empty text has 0 tokens, and a special string within a text counts as one. A word of n bytes takes
-    n log n steps, however long it is. Every row stays, repeated or not; a column called ``name`` is replaced.
+    n log n steps, however long it is. Every row stays, repeated or not, and an empty table stays empty. A column called
+    ``name`` is replaced.
     """
     return df.withColumn(name, token_count(df.sparkSession, vocabulary, text))
 

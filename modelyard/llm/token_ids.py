@@ -17,7 +17,7 @@ class Tokenizer:
     """Column expressions that encode and decode. The automaton is compiled once and broadcast; nothing is shuffled.
 
     Texts of any length are encoded whole, and no begin or end token is added. Being expressions, they treat every
-    row on its own and leave the naming of columns to the caller.
+    row on its own, give nothing for an empty table and leave the naming of columns to the caller.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):

@@ -93,7 +93,8 @@ def near_duplicate_vectors(
     Every link is verified in double precision, and a component is named after its smallest id. ``n_links`` counts
     all direct links within the component, also those that no window was wide enough for. Equal vectors are searched
     as one, and repeated rows are linked like any copies. Vectors of different lengths, and those that are null, zero
-    or not finite throughout, are not linked. A row without an id gets a null component. Other columns are ignored.
+    or not finite throughout, are not linked. A row without an id gets a null component. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     rows = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.size("vector"), "vector").alias("low"))

@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows, column_of, rows_of
 
 # Digits in threes never fall into step by themselves, however long the overlap.
 DIGITS_IN_THREES = r" ?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+|\s*[\r\n]+|\s+(?!\S)|\s+"
-SCRAPS = ["'", "l", "'ll", "'re", "e", " ", "   ", "\n", "\r\n", "12345", "é", "漢", "🙂", "!", "\x1c", "\x85", " "]
+SCRAPS = ["'", "l", "'ll", "'re", "e", " ", "   ", "\n", "\r\n", "12345", "é", "漢", "🙂", "!", "\x1c", "\x85", "\u00a0"]
 
 
 def scrambled(seed: int, scraps: int) -> str:
