@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.hot_keys import join_back
-from modelyard.runtime import materialize
+from modelyard.runtime import stash
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,12 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Those smallest ids have no row of their own. The graph is contracted by the alternating steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Each is an aggregate and a join, so that no task has to
     gather all neighbours of a hub.
+
+    Every step is written as a table. A checkpoint would inherit Spark's estimate of its size, which each join squares,
+    until on a long chain that number alone takes minutes to work out.
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.select(F.greatest("one", "other").alias("id"), F.least("one", "other").alias("component"))
-    edges = materialize(edges.distinct())
+    edges = stash(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = stash(_small_star(_large_star(edges)).distinct())
     return edges
 
 
