@@ -4,9 +4,10 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 picks 1 / threshold of the sketch's positions on average, and its sets branch by their tokens there. Two similar sets
 thus share one child on average at every level, while others soon part. A node ends in one of two ways:
 
-- A small node compares all its sketches.
+- A small node compares all its sketches, and drops the pairs that their parity bitmaps rule out.
 - A dense node, where many sets resemble a random pivot, would never get small. Those sets stop branching, and
-  form a cell with all that are near enough to the pivot to resemble one of them.
+  form a cell with all that are near enough to the pivot to resemble one of them. Deep in a tree, texts of one
+  template only seem to resemble the pivot, having been chosen for equal tokens. They are sifted pair by pair.
 
 A node that fits into a task is followed to its ends there. A larger one is cut into slices, which all get the same
 random panel of its sets to judge its density by, and advances a few levels before its children are gathered again.
@@ -22,39 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import bytes_of, cut_bytes, map_batches, map_whole_groups
+from modelyard.llm.batches import map_batches, map_whole_groups
 from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import CELLS_SCHEMA, cells_of
+from modelyard.llm.sketches import TOKENS, Sketches
 from modelyard.llm.words import mix
-from modelyard.runtime import materialize
+from modelyard.runtime import stash
 
-TOKENS = 128
-# A task holds the sketches of a node of this size, about 2 MB, several times over as it branches.
+# A task holds the sketches of a node of this size, about 3 MB, several times over as it branches.
 TASK_NODE = 8_192
 SMALL_NODE = PANEL = 32
 LEVELS_PER_SHUFFLE = 4
 DENSE_SHARE = 0.25
 # Trees are counted for the depth at which nodes become small if each level keeps this share of a node together.
 BACKGROUND_SHARE, LEAST_DEPTH = 0.25, 8
-SETS_PER_STEP = 128
+# Beyond this size, a node that seems dense is cheaper to compare once on its full sets than to sift in every tree.
+SIFTED_NODE = 2_048
 # A row is either a member of a cell, or a set that goes on in a node.
 GROWTH_SCHEMA = f"{CELLS_SCHEMA}, node bigint, sketch binary"
 
 
-def minwise_sketches(sets: list[np.ndarray], seed: int) -> pa.Array:
-    """For each set of hashes, 16 bits of its first element under each of ``TOKENS`` random orders."""
-    multipliers = np.random.default_rng(seed).integers(2**32, size=TOKENS, dtype=np.uint32) | 1
-    tokens = np.zeros((len(sets), TOKENS), np.uint16)
-    filled = [row for row, elements in enumerate(sets) if len(elements)]
-    for first in range(0, len(filled), SETS_PER_STEP):
-        rows = filled[first : first + SETS_PER_STEP]
-        elements = np.concatenate([sets[row] for row in rows]).astype(np.uint32) | 1
-        starts = np.cumsum([0, *[len(sets[row]) for row in rows[:-1]]])
-        tokens[rows] = np.transpose([np.minimum.reduceat(elements * factor, starts) for factor in multipliers])
-    offsets = np.arange(len(sets) + 1) * TOKENS * tokens.itemsize
-    return cut_bytes(tokens.ravel().view(np.uint8), offsets).cast(pa.binary())
-
-
 @dataclass(frozen=True)
 class ChosenPaths:
     """A forest in which two sets of Jaccard similarity ``threshold`` meet with a chance of about ``recall``.
@@ -104,7 +92,7 @@ class ChosenPaths:
 
     def plant(self, batch: pa.RecordBatch, trees: int) -> Iterator[tuple]:
         """The nodes that each id has reached after the first levels of all trees."""
-        ids, tokens = batch["id"].to_numpy(), _tokens(batch["sketch"])
+        ids, tokens = batch["id"].to_numpy(), Sketches(batch).tokens
         for root in np.random.default_rng(self.seed).integers(2**64, size=trees, dtype=np.uint64):
             nodes, rows = self._descend(np.full(len(ids), root), np.arange(len(ids)), tokens)
             yield nodes, ids[rows]
@@ -112,54 +100,70 @@ class ChosenPaths:
     def grow(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """Rows of ``GROWTH_SCHEMA`` for whole nodes and for slices of larger ones."""
         ids, sizes, parts, slices = (batch[name].to_numpy() for name in ("id", "size", "part", "slices"))
-        nodes, tokens = batch["node"].to_numpy().view(np.uint64), _tokens(batch["sketch"])
+        nodes, sketches = batch["node"].to_numpy().view(np.uint64), Sketches(batch)
         on_panel, is_guest = (batch[name].to_numpy(zero_copy_only=False) for name in ("on_panel", "is_guest"))
 
         whole = np.flatnonzero(slices == 1)
-        for rows, pairs in self._finish(nodes[whole], whole, ids, tokens):
+        for rows, pairs in self._finish(nodes[whole], whole, ids, sketches):
             yield _as_growth(cells_of(ids[rows], sizes[rows], *pairs))
         for part in np.unique(parts[slices > 1]):
             panel, rows = (np.flatnonzero((parts == part) & chosen) for chosen in (on_panel, ~is_guest))
-            if (pivot := self._dense_pivot(panel, tokens)) is not None:
-                likeness = _likeness(tokens[rows], tokens[pivot])
+            if (pivot := self._dense_pivot(panel, sketches)) is not None:
+                likeness = sketches.likeness(rows, pivot)
                 near, rows = rows[likeness >= self._halo], rows[likeness < self.threshold]
-                yield _as_growth((np.full(len(near), ids[pivot]), ids[near], sizes[near]))
-            children, rows = self._descend(nodes[rows], rows, tokens)
-            yield pa.nulls(len(rows), pa.int64()), ids[rows], sizes[rows], children, batch["sketch"].take(rows)
+                yield _as_growth((nodes[near].view(np.int64), np.full(len(near), ids[pivot]), ids[near], sizes[near]))
+            children, rows = self._descend(nodes[rows], rows, sketches.tokens)
+            no_cell = pa.nulls(len(rows), pa.int64())
+            yield no_cell, no_cell, ids[rows], sizes[rows], children, batch["sketch"].take(rows)
 
-    def _dense_pivot(self, panel: np.ndarray, tokens: np.ndarray) -> int | None:
+    def _dense_pivot(self, panel: np.ndarray, sketches: Sketches) -> int | None:
         """The member of a panel that most others resemble, if enough do."""
-        cores = [np.mean(_likeness(tokens[panel], tokens[row]) >= self.threshold) for row in panel]
+        cores = [np.mean(sketches.likeness(panel, row) >= self.threshold) for row in panel]
         return panel[np.argmax(cores)] if max(cores, default=0) >= DENSE_SHARE else None
 
-    def _finish(self, nodes: np.ndarray, rows: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> Iterator[tuple]:
+    def _finish(self, nodes: np.ndarray, rows: np.ndarray, ids: np.ndarray, sketches: Sketches) -> Iterator[tuple]:
         """Follow whole nodes to their ends. Yields each level's rows and the candidate pairs of places among them."""
         while len(rows):
             order = np.lexsort((mix(nodes ^ ids[rows].view(np.uint64)), nodes))
             nodes, rows = nodes[order], rows[order]
             _, starts, node_of, counts = np.unique(nodes, return_index=True, return_inverse=True, return_counts=True)
             is_small = counts[node_of] <= SMALL_NODE
-            pairs = list(self._alike_pairs(np.flatnonzero(is_small), (starts + counts)[node_of], rows, tokens))
+            pairs = list(self._alike_pairs(np.flatnonzero(is_small), (starts + counts)[node_of], rows, sketches))
 
             crowd = np.flatnonzero(~is_small)
-            pivots = starts[node_of[crowd]]
-            likeness = _likeness(tokens[rows[crowd]], tokens[rows[pivots]])
-            is_core = likeness >= self.threshold
-            is_dense = (np.bincount(node_of[crowd], is_core, len(counts)) >= DENSE_SHARE * counts)[node_of[crowd]]
-            pairs.append(np.stack([crowd, pivots])[:, is_dense & (likeness >= self._halo)])
+            homes, pivots = node_of[crowd], starts[node_of[crowd]]
+            likeness = sketches.likeness(rows[crowd], rows[pivots])
+            is_core, is_near = likeness >= self.threshold, likeness >= self._halo
+            cores = np.bincount(homes, is_core, len(counts))
+            possible = sketches.may_reach(rows[crowd[is_core]], rows[pivots[is_core]], self.threshold)
+            is_dense = cores >= DENSE_SHARE * counts
+            is_hollow = 2 * np.bincount(homes[is_core], possible, len(counts)) < cores
+            is_sifted = is_dense & is_hollow & (counts <= SIFTED_NODE)
+            pairs.append(np.stack([crowd, pivots])[:, (is_dense & ~is_sifted)[homes] & is_near])
+            for node in np.flatnonzero(is_sifted):
+                own = slice(*np.searchsorted(homes, [node, node + 1]))
+                pairs += self._sift(crowd[own][is_core[own]], crowd[own][is_near[own]], rows, sketches)
             yield rows, np.concatenate(pairs, axis=1)
 
-            going_on = crowd[~(is_dense & is_core)]
-            nodes, rows = self._branch(nodes[going_on], rows[going_on], tokens)
+            going_on = crowd[~(is_dense[homes] & is_core)]
+            nodes, rows = self._branch(nodes[going_on], rows[going_on], sketches.tokens)
 
-    def _alike_pairs(self, places: np.ndarray, ends: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> Iterator:
+    def _alike_pairs(self, places: np.ndarray, ends: np.ndarray, rows: np.ndarray, sketches: Sketches) -> Iterator:
         """Compare each place with the later ones of its node, allowing generously for the noise of sketches."""
         for gap in range(1, SMALL_NODE):
             places = places[places + gap < ends[places]]
-            likeness = _likeness(tokens[rows[places]], tokens[rows[places + gap]])
-            alike = places[likeness >= self.threshold - 4 * self._noise]
+            possible = places[sketches.may_reach(rows[places], rows[places + gap], self.threshold)]
+            likeness = sketches.likeness(rows[possible], rows[possible + gap])
+            alike = possible[likeness >= self.threshold - 4 * self._noise]
             yield np.stack([alike, alike + gap])
 
+    def _sift(self, core: np.ndarray, near: np.ndarray, rows: np.ndarray, sketches: Sketches) -> Iterator:
+        """The pairs of a place in the core and one near it that may be linked."""
+        for start in range(0, len(core), SMALL_NODE):
+            some = core[start : start + SMALL_NODE]
+            one, other = np.nonzero(sketches.may_reach(rows[some, None], rows[near], self.threshold))
+            yield np.stack([some[one], near[other]])
+
 
 def candidate_cells(sketches: DataFrame, forest: ChosenPaths) -> DataFrame:
     """The cells of candidates among stored rows of ``id``, ``size`` and ``sketch``.
@@ -167,12 +171,12 @@ def candidate_cells(sketches: DataFrame, forest: ChosenPaths) -> DataFrame:
     Most sets are alone after the first levels, so these are shuffled as bare ids, and only the rest get their sketch.
     """
     plant = partial(forest.plant, trees=forest.tree_count(sketches.count()))
-    paths = map_batches(sketches.select("id", "sketch"), plant, "node bigint, id bigint")
+    paths = map_batches(sketches, plant, "node bigint, id bigint")
     members, found = _in_shared_nodes(paths).join(sketches, "id"), []
     while True:
-        grown = materialize(map_whole_groups(_in_slices(members), "part", forest.grow, GROWTH_SCHEMA, order=["id"]))
+        grown = stash(map_whole_groups(_in_slices(members), "part", forest.grow, GROWTH_SCHEMA, order=["id"]))
         found.append(grown.where("node IS NULL").drop("node", "sketch"))
-        going_on = grown.where("node IS NOT NULL").drop("cell")
+        going_on = grown.where("node IS NOT NULL").drop("cell", "leader")
         if going_on.isEmpty():
             return reduce(DataFrame.union, found)
         members = _in_shared_nodes(going_on)
@@ -193,12 +197,3 @@ def _in_slices(members: DataFrame) -> DataFrame:
 
 def _as_growth(cells: tuple[np.ndarray, ...]) -> tuple:
     return *cells, pa.nulls(len(cells[0]), pa.int64()), pa.nulls(len(cells[0]), pa.binary())
-
-
-def _tokens(sketches: pa.Array) -> np.ndarray:
-    return bytes_of(sketches)[0].view(np.uint16).reshape(-1, TOKENS)
-
-
-def _likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The share of equal tokens, which estimates the Jaccard similarity."""
-    return np.bitwise_count((one == other).view(np.uint64)).sum(axis=1) / TOKENS

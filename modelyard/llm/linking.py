@@ -1,7 +1,8 @@
 """Confirm candidate duplicates on their full data, and gather the confirmed links into components.
 
-A search hands over cells, sets of items that may be linked, instead of pairs. So a group of n near copies costs
-about n rows, and each item's data is sent to about one task however often the search came across it.
+A search hands over cells, sets of items that may be linked, instead of pairs. Cells that overlap are pooled, so a group
+of n near copies costs about n rows, and each item's data is sent to about one task however often the search came across
+it. A large pool whose members turn out not to be linked falls back into its cells.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,51 +16,70 @@ from modelyard.llm.batches import map_groups
 from modelyard.llm.components import connected_components, local_components, with_component
 from modelyard.llm.hot_keys import join_back
 from modelyard.llm.tiles import blocks_needed, open_tiles
+from modelyard.llm.words import mix
 from modelyard.runtime import materialize
 
-# A cell is named after one of its members. The size of a member is the count of numbers it takes to compare.
-CELLS_SCHEMA = "cell bigint, id bigint, size bigint"
+# The leader is one of the cell's members. The size of a member is the count of numbers it takes to compare.
+CELLS_SCHEMA = "cell bigint, leader bigint, id bigint, size bigint"
 
 type Comparison = Callable[[pa.Array], np.ndarray]
 
 
 def cells_of(ids: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The columns of the cells that candidate pairs of rows form, each named after its smallest id."""
+    """The columns of the cells that candidate pairs of rows form. Cells of the same members get the same name."""
     labels = local_components(len(ids), one, other)
-    names = ids.copy()
-    np.minimum.at(names, labels, ids)
     paired = np.bincount(labels, minlength=len(ids))[labels] > 1
-    return names[labels[paired]], ids[paired], sizes[paired].astype(np.int64)
+    labels, members = labels[paired], ids[paired]
+    names, leaders = np.zeros(len(ids), np.uint64), ids.copy()
+    np.add.at(names, labels, mix(members.view(np.uint64)))
+    np.minimum.at(leaders, labels, members)
+    return names[labels].view(np.int64), leaders[labels], members, sizes[paired].astype(np.int64)
 
 
 def confirmed_components(cells: DataFrame, items: DataFrame, are_linked: Comparison) -> DataFrame:
-    """The ``connected_components`` of the true links, missing none between two members of a cell.
+    """The ``connected_components`` of the true links, missing none between two members of a stored cell.
 
     ``items`` holds the ``item`` of each ``id``, and ``are_linked`` gives the exact matrix of links among some items.
-    A group that exceeds one block is dealt into blocks twice, which ties a mass of near copies together in linear
-    time. Only its members that remain outside its largest component are then compared with all the others.
+    A pool that exceeds one block is dealt into blocks twice, which ties a mass of near copies together in linear
+    time. Only the members that this leaves apart are compared further, as ``_open_groups`` says.
     """
-    members = _pool(cells)
+    pooled = _pool(cells)
+    members = pooled.select("group", "id", "size").distinct()
     members = materialize(join_back(members, members.groupBy("group").agg(blocks_needed().alias("blocks")), "group"))
     items = materialize(items.join(members, "id", "semi"))
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("blocks")))
     components = connected_components(_spanning_links(dealt.withColumn("tile", tile), items, are_linked))
 
-    divided = members.where("blocks > 1")
+    divided = members.where("blocks > 1").select("group").distinct()
     if divided.isEmpty():
         return components
-    remaining = materialize(open_tiles(_settle_largest(with_component(divided, components))).select("tile", "id"))
+    groups = _open_groups(with_component(join_back(pooled, divided, "group", "semi"), components))
+    remaining = materialize(open_tiles(groups).select("tile", "id"))
     if remaining.isEmpty():
         return components
     return connected_components(components.union(_spanning_links(remaining, items, are_linked)))
 
 
 def _pool(cells: DataFrame) -> DataFrame:
-    """Merge each cell into the ``group`` of the first cell that its namesake is in. One step cannot snowball."""
-    cells = materialize(cells.distinct())
-    first_cells = cells.groupBy("id").agg(F.min("cell")).toDF("cell", "group")
-    return join_back(cells, first_cells, "cell").select("group", "id", "size").distinct()
+    """Give each cell the ``group`` of the first leader that its own leader has. One step cannot snowball."""
+    return join_back(cells, cells.groupBy("id").agg(F.min("leader")).toDF("leader", "group"), "leader")
+
+
+def _open_groups(pooled: DataFrame) -> DataFrame:
+    """Keep each pool as one ``group``, or make a group of each of its cells, whichever fills fewer rows of tiles.
+
+    Either way, the members outside a group's largest component are to meet all its other members. A few strays around
+    a mass of copies are best served by the pool. Texts that share only a template are best served by their cells.
+    """
+    ways = F.posexplode(F.array("group", F.xxhash64("group", "cell"))).alias("way", "group")
+    both = pooled.select(F.col("group").alias("pool"), "id", "size", "component", ways).distinct()
+    both = materialize(_settle_largest(both))
+    tile_rows = F.count("*") * blocks_needed(~F.col("is_settled"))
+    by_group = both.groupBy("pool", "way", "group").agg(tile_rows.alias("cost"))
+    by_way = by_group.groupBy("pool", "way").agg(F.sum("cost").alias("cost"))
+    cheapest = by_way.groupBy("pool").agg(F.min(F.struct("cost", "way"))["way"].alias("cheapest"))
+    return join_back(both, cheapest, "pool").where("way = cheapest")
 
 
 def _settle_largest(members: DataFrame) -> DataFrame:

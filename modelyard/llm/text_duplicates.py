@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import map_column, text_of, with_fields
-from modelyard.llm.chosen_path import ChosenPaths, candidate_cells, minwise_sketches
+from modelyard.llm.chosen_path import ChosenPaths, candidate_cells
 from modelyard.llm.components import with_component
 from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import confirmed_components
+from modelyard.llm.sketches import sketch_sets
 from modelyard.llm.words import hash_strings, shingle_sets, split_words
 from modelyard.runtime import stash
 
@@ -48,7 +49,7 @@ class Resemblance:
         sets = self.sets(texts)
         sizes = pa.array(map(len, sets), pa.int64())
         digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-        sketches = minwise_sketches(sets, self.seed)
+        sketches = sketch_sets(sets, self.seed)
         return pa.StructArray.from_arrays([sizes, digests, sketches], ["size", "digest", "sketch"])
 
     def are_linked(self, texts: pa.Array) -> np.ndarray:

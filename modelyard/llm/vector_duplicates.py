@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import let
 from modelyard.functions.tensors import to_numpy
 from modelyard.llm.batches import map_batches, map_groups
+from modelyard.llm.components import connected_components, local_components, with_component
 from modelyard.llm.hot_keys import join_back
 from modelyard.llm.linking import CELLS_SCHEMA, cells_of, confirmed_components
-from modelyard.llm.tiles import open_tiles
+from modelyard.llm.tiles import blocks_needed, open_tiles
 from modelyard.llm.vectors import Vectors, has_direction, random_directions
 from modelyard.operators.ordering import with_position
 from modelyard.runtime import materialize, stash
@@ -27,6 +28,8 @@ from modelyard.runtime import materialize, stash
 WORD_BITS, SIGNATURE_WORDS = 64, 4
 WINDOWS_PER_STRETCH = 16
 ROUNDING_MARGIN = 1e-9
+# A component sprawls if its members that lie far from its centre fill more blocks than this.
+COMPACT_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,26 @@ class SortedPasses:
             pairs.append(np.stack([near, near + gap]))
         yield cells_of(stretch["id"].to_numpy(), sizes, *np.concatenate(pairs, axis=1))
 
+    def link_neighbours(self, stretch: pa.RecordBatch) -> Iterator[tuple]:
+        """The true links within the windows, and whether they are those of a crowd.
+
+        A vector is crowded if half a window of its neighbours lie within twice the threshold's angle, so that its
+        links may not fit into the windows. Links among such vectors are given as one each, to the first they lead to.
+        """
+        ids, vectors, links = stretch["id"].to_numpy(), Vectors(stretch["vector"]), []
+        nearby, least_cosine = np.zeros(len(ids), np.int64), math.cos(2 * math.acos(self.threshold))
+        for start in range(0, len(ids), self.window):
+            own, ahead = slice(start, start + self.window), slice(start, start + 2 * self.window)
+            cosines = vectors.cosines(own, ahead)
+            near = np.stack(np.nonzero(np.tril(np.triu(cosines >= least_cosine, 1), self.window)))
+            nearby += np.bincount(near.ravel() + start, minlength=len(ids))
+            links.append(near[:, cosines[*near] >= self.threshold] + start)
+        links, is_crowded = np.concatenate(links, axis=1), 2 * nearby >= self.window
+        in_crowd = is_crowded[links].all(axis=0)
+        yield *ids[links[:, ~in_crowd]], in_crowd[~in_crowd]
+        roots = ids[local_components(len(ids), *links[:, in_crowd])]
+        yield ids[is_crowded], roots[is_crowded], is_crowded[is_crowded]
+
 
 def near_duplicate_vectors(
     df: DataFrame, passes: SortedPasses = SortedPasses(), id_column: str = "vec_id", vector: str = "embedding"
@@ -91,10 +114,10 @@ def near_duplicate_vectors(
     """One row per input row: its id, ``n_links``, ``component_id`` and whether it is the one ``kept``.
 
     Every link is verified in double precision, and a component is named after its smallest id. ``n_links`` counts
-    all direct links within the component, also those that no window was wide enough for. Equal vectors are searched
-    as one, and repeated rows are linked like any copies. Vectors of different lengths, and those that are null, zero
-    or not finite throughout, are not linked. A row without an id gets a null component. Other columns are ignored, and
-    an empty table gives an empty result.
+    the direct links, also those in a crowd that no window was wide enough for. Equal vectors are searched as one, and
+    repeated rows are linked like any copies. Vectors of different lengths, and those that are null, zero or not finite
+    throughout, are not linked. A row without an id gets a null component. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     rows = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.size("vector"), "vector").alias("low"))
@@ -120,6 +143,11 @@ def near_duplicate_vectors(
 
 
 def _candidate_cells(vectors: DataFrame, passes: SortedPasses) -> DataFrame:
+    placed = _in_stretches(vectors, passes)
+    return materialize(map_groups(placed, "stretch", passes.compare_neighbours, CELLS_SCHEMA, order=["position"]))
+
+
+def _in_stretches(vectors: DataFrame, passes: SortedPasses) -> DataFrame:
     """Rank all passes as one long list, and cut it into equal stretches that overlap by a window.
 
     No task gets more than a stretch at a time, however many vectors share their bits.
@@ -130,16 +158,22 @@ def _candidate_cells(vectors: DataFrame, passes: SortedPasses) -> DataFrame:
     entries = hashed.select("id", "size", "signature", F.posexplode("keys").alias("pass", "key"))
     ranked, length = with_position(entries, ["pass", "size", "key", "id"]), WINDOWS_PER_STRETCH * passes.window
     stretches = F.expr(f"sequence(greatest(position - {passes.window}, 0) DIV {length}, position DIV {length})")
-    placed = ranked.select("id", "size", "signature", "position", F.explode(stretches).alias("stretch"))
-    return map_groups(placed, "stretch", passes.compare_neighbours, CELLS_SCHEMA, order=["position"])
+    return ranked.select("id", "size", "signature", "position", F.explode(stretches).alias("stretch"))
 
 
 def _count_links(members: DataFrame, passes: SortedPasses) -> DataFrame:
-    """The ``reach`` of each member of a ``group``: the number of rows within the threshold, its own included.
+    """The ``reach`` of each member of a ``group``: the number of rows within the threshold, its own included."""
+    members = materialize(_settle_centres(members, passes))
+    spans = members.groupBy("group").agg(blocks_needed(~F.col("is_settled")).alias("blocks"))
+    sprawling = spans.where(F.col("blocks") > COMPACT_BLOCKS)
+    if sprawling.isEmpty():
+        return _reach_around_centres(members, passes)
+    compact, spread_out = (join_back(members, sprawling, "group", how) for how in ("anti", "semi"))
+    return _reach_around_centres(compact, passes).unionByName(_reach_in_windows(materialize(spread_out), passes))
 
-    Members within half the threshold's angle of their group's centre are all linked to each other, so a mass of near
-    copies is counted by one sum. Only the other members are compared, in tiles.
-    """
+
+def _reach_around_centres(members: DataFrame, passes: SortedPasses) -> DataFrame:
+    """Settled members are all linked to each other, so a mass of near copies is one sum. The others meet in tiles."""
 
     def count(tile: pa.RecordBatch) -> Iterator[tuple]:
         blocks = tile["block"].to_numpy()
@@ -147,14 +181,37 @@ def _count_links(members: DataFrame, passes: SortedPasses) -> DataFrame:
         reach = (passes.are_linked(tile["vector"]) & is_due) @ tile["copies"].to_numpy()
         yield tile["id"].to_numpy(), tile["group"].to_numpy(), reach
 
-    members = materialize(_settle_centres(members, math.cos(math.acos(passes.threshold) / 2) + ROUNDING_MARGIN))
     compared = map_groups(open_tiles(members), "tile", count, "id bigint, group bigint, reach bigint", order=["id"])
     central = members.where("is_settled")
     summed = join_back(central, central.groupBy("group").agg(F.sum("copies").alias("reach")), "group")
     return compared.union(summed.select(*compared.columns)).groupBy("id", "group").agg(F.sum("reach").alias("reach"))
 
 
-def _settle_centres(members: DataFrame, least_cosine: float) -> DataFrame:
+def _reach_in_windows(members: DataFrame, passes: SortedPasses) -> DataFrame:
+    """Count along chains by the union of the links of all passes, and give each crowd on a chain its own centre."""
+    placed = _in_stretches(members, passes).select("id", "position", F.xxhash64("stretch", "size").alias("stretch"))
+    filled, schema = placed.join(members.select("id", "vector"), "id"), "id bigint, other bigint, in_crowd boolean"
+    found = materialize(map_groups(filled, "stretch", passes.link_neighbours, schema, order=["position"]))
+    crowded = found.where("in_crowd").select("id", "in_crowd").distinct()
+    ends = materialize(members.select("id", "group", "copies").join(crowded, "id", "left").fillna({"in_crowd": False}))
+
+    links = found.select("id", "other").union(found.select("other", "id")).where("id != other").distinct()
+    far_ends = ends.selectExpr("id AS other", "copies AS reach", "in_crowd AS to_crowd")
+    links, within_crowd = materialize(links.join(ends, "id").join(far_ends, "other")), F.expr("in_crowd AND to_crowd")
+    crowds = connected_components(links.where(within_crowd).select("id", "other"))
+    in_crowds = with_component(members.join(crowded, "id", "semi"), crowds)
+    centred = materialize(_settle_centres(in_crowds.selectExpr("id", "component AS group", "vector", "copies"), passes))
+    shares = (
+        _reach_around_centres(centred, passes).select("id", "reach")
+        .union(links.where(~within_crowd).select("id", "reach"))
+        .union(ends.where("NOT in_crowd").select("id", "copies"))
+    )
+    return shares.groupBy("id").agg(F.sum("reach").alias("reach")).join(ends.select("id", "group"), "id")
+
+
+def _settle_centres(members: DataFrame, passes: SortedPasses) -> DataFrame:
+    """A member ``is_settled`` if it lies within half the threshold's angle of its group's centre."""
+    least_cosine = math.cos(math.acos(passes.threshold) / 2) + ROUNDING_MARGIN
     units = members.withColumn("unit", _unit(F.col("vector")))
     sums = units.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("total"))
     totals = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("total"))

@@ -37,9 +37,9 @@ class Vectors:
     def units(self) -> np.ndarray:
         return self.values / self.norms[:, None]
 
-    def cosines(self) -> np.ndarray:
-        """The cosine of every two vectors."""
-        return self.values @ self.values.T / np.outer(self.norms, self.norms)
+    def cosines(self, rows: slice = slice(None), columns: slice = slice(None)) -> np.ndarray:
+        """The cosine of every two vectors, or a part of that matrix."""
+        return self.values[rows] @ self.values[columns].T / np.outer(self.norms[rows], self.norms[columns])
 
 
 def random_directions(count: int, dimension: int, seed: int) -> np.ndarray:

@@ -4,10 +4,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from modelyard.llm import chosen_path, queries, tiles
+from modelyard.llm import chosen_path, linking, queries, tiles, vector_duplicates
+from modelyard.llm.batches import map_groups
 from modelyard.llm.components import connected_components
+from modelyard.llm.sketches import Sketches, sketch_sets
 from modelyard.llm.text_duplicates import Resemblance, drop_near_duplicates, near_duplicate_texts
 from modelyard.llm.vector_duplicates import SortedPasses, near_duplicate_vectors
 from tests.comparison import assert_same_rows
@@ -23,6 +26,30 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 64)
 
 
+@pytest.fixture
+def compared_rows(monkeypatch) -> list[int]:
+    """Grows by the number of rows of every table that is sent to tiles or windows."""
+    counts = []
+
+    def counting(df, *arguments, **options):
+        counts.append(df.count())
+        return map_groups(df, *arguments, **options)
+
+    for module in (linking, vector_duplicates):
+        monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
+def random_walk(length: int, draw: np.random.Generator) -> np.ndarray:
+    """Unit vectors, each at a cosine of about 0.97 to the one before."""
+    steps = draw.standard_normal((length, 48))
+    steps /= np.linalg.norm(steps, axis=1, keepdims=True)
+    for at in range(1, length):
+        steps[at] = steps[at - 1] + 0.25 * steps[at]
+        steps[at] /= np.linalg.norm(steps[at])
+    return steps
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(table):
     draw = random.Random(0)
     chain = draw.sample(range(60), 60)
@@ -65,6 +92,55 @@ def test_hot_groups_above_at_and_below_the_threshold(table, tiny_tasks):
     assert_same_rows(near_duplicate_texts(table(texts.items(), TEXTS)), text_classes(texts, 5))
 
 
+def test_parity_bound_keeps_every_link_and_rules_out_short_sets_well_below_it():
+    elements = np.random.default_rng(0).integers(2**64, size=10_000, dtype=np.uint64)
+    spans = [(shift * size // 18, size) for size in (18, 180, 540, 7_200) for shift in range(5)]
+    sets = [elements[start : start + size] for start, size in spans]
+    sketches = Sketches(pa.record_batch({"sketch": sketch_sets(sets, 0), "size": list(map(len, sets))}))
+    rows = np.arange(len(sets))
+    possible = sketches.may_reach(rows[:, None], rows, 0.8)
+    for one, other in combinations(rows, 2):
+        similarity = len(np.intersect1d(sets[one], sets[other])) / len(np.union1d(sets[one], sets[other]))
+        if similarity >= 0.8 or len(sets[one]) < 1_000:
+            assert possible[one, other] == (similarity >= 0.8)
+
+
+def test_texts_that_share_only_a_template_are_not_compared_in_full(table, compared_rows):
+    template = " ".join(f"t{at}" for at in range(144))
+    texts = {number: " ".join([template, *(f"u{number}x{at}" for at in range(30))]) for number in range(2_000)}
+    texts |= {5_000 + number: f"{texts[number]} and more" for number in range(0, 2_000, 100)}
+    dropped = near_duplicate_texts(table(texts.items(), TEXTS)).where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(dropped, [(number, number - 5_000) for number in texts if number >= 5_000])
+    assert sum(compared_rows) < 200
+
+
+def test_a_large_pool_without_links_falls_back_into_its_cells(table, tiny_tasks, compared_rows):
+    def are_equal(items: pa.Array) -> np.ndarray:
+        return np.equal.outer(items.to_numpy(), items.to_numpy())
+
+    costs = []
+    for count in (1_000, 4_000):
+        cells = [(first, 0, member, 1) for first in range(1, count, 10) for member in (0, *range(first, first + 10))]
+        items = [(number, number - (number % 100 == 5)) for number in range(count + 1)]
+        tables = table(cells, linking.CELLS_SCHEMA), table(items, "id bigint, item bigint")
+        assert_same_rows(linking.confirmed_components(*tables, are_equal), [it for it in items if it[0] != it[1]])
+        costs.append(sum(compared_rows) - sum(costs))
+    assert costs[1] <= 4.5 * costs[0]
+
+
+def test_a_chain_of_vectors_costs_in_proportion_to_its_length(table, tiny_tasks, compared_rows):
+    draw, costs = np.random.default_rng(0), []
+    for length in (500, 2_000):
+        chain = random_walk(length, draw)
+        crowds = [chain[at] + 0.01 * draw.standard_normal((length // 5, 48)) for at in (100, 400)]
+        vectors = draw.permutation(np.concatenate([chain, *crowds, chain[95:105]]))
+        passes = SortedPasses(window=64, recall=0.999999)
+        found = near_duplicate_vectors(table(enumerate(vectors.tolist()), VECTORS), passes)
+        assert_same_rows(found, vector_classes(vectors))
+        costs.append(sum(compared_rows) - sum(costs))
+    assert costs[1] <= 6 * costs[0]
+
+
 def test_odd_texts_exact_ties_repeats_and_clashing_columns(table):
     long = [f"w{at}" for at in range(200_000)]
     texts = [None, None, "", " \t", "One", "\vone ", "É", "é", "a b c d e", "A b\nc d e f", "p q r s", "p q r s t"]
