@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from modelyard.llm import chosen_path, linking, queries, tiles, vector_duplicates
@@ -79,6 +80,13 @@ def test_text_query_equals_brute_force(spark, data_dir, corpus):
     assert_same_rows(queries.document_near_duplicates(spark, data_dir), text_classes(corpus, 2))
 
 
+def test_vector_query_equals_brute_force(spark, data_dir):
+    given = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
+    ids, classes = given["vec_id"].to_pylist(), vector_classes(np.array(given["embedding"].to_pylist()))
+    expected = [(ids[row], links, ids[root], kept) for row, links, root, kept in classes]
+    assert_same_rows(queries.embedding_near_duplicates(spark, data_dir), expected)
+
+
 def test_hot_groups_above_at_and_below_the_threshold(table, tiny_tasks):
     draw = random.Random(0)
 
