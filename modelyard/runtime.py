@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelyard.sources.filesystem import temporary_folder
+
 CONCURRENT_JOBS = 10
 MIN_ROWS_PER_TASK = 10_000
+# A local property of Spark's, so that a job's own threads inherit it and those of other jobs do not.
+SCRATCH_PROPERTY = "modelyard.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +38,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's scratch tables in one new folder, which goes when the block ends.
+
+    DataFrames made in the block may depend on those tables, so write out whatever is to outlast it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCRATCH_PROPERTY)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(SCRATCH_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCRATCH_PROPERTY, outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:

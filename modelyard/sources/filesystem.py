@@ -1,6 +1,8 @@
 """Small operations on the file system behind a path, with Spark's own Hadoop settings."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new random name under ``parent``, and remove that folder alone when the block ends."""
+    folder = f"{parent}/run-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """The number of names between the file system's root and the end of ``path``."""
     system, location = _locate(spark, path)
