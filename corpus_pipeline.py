@@ -13,7 +13,7 @@ from modelyard.llm.quality import fit_quality_model, grades_from_flags, select_d
 from modelyard.llm.queries import standard_vocabulary
 from modelyard.llm.secret_scan import redact_secrets
 from modelyard.llm.text_duplicates import drop_near_duplicates
-from modelyard.runtime import scratch_path, spread
+from modelyard.runtime import own_scratch, scratch_path, spread
 from modelyard.sources.output import Output
 from modelyard.sources.tables import read_table
 
@@ -64,8 +64,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to ``documents``. Each result is published as Parquet under the stage's name and read again.
 
     The returned places point into the texts of ``secrets``. Without ``output_dir``, the tables go to the shared folder.
+    A stage's scratch tables are removed as soon as its result is published.
     """
     docs, output = read_table(spark, sf_dir, "documents"), Output(spark, output_dir or scratch_path(spark, "corpus"))
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        with own_scratch(spark):
+            docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
