@@ -7,18 +7,18 @@ never depends on how a table is stored or partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import quotient, random_key
-from modelyard.functions.strings import recode
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import OrderedGroups, OrderStatistics, with_position
+from modelyard.runtime import materialize
 
 MAX_CLASSES = 1_000
 
@@ -126,21 +126,24 @@ def stratified_kfold(df: DataFrame, id_column: str, label: str, folds: int, seed
 def stratified_split(df: DataFrame, id_column: str, label: str, fraction: float, folds: int, seed: int) -> DataFrame:
     """Add a ``role`` and a ``fold`` that both preserve the shares of the classes in a non-null ``label``.
 
-    Exactly ``ceil(fraction * n)`` rows get role ``holdout`` and no fold; the rest are ``train``.
+    Exactly ``ceil(fraction * n)`` rows get role ``holdout`` and no fold; the rest are ``train``. The classes' quotas
+    stay in a table, so there may be any number of them.
     """
-    sizes = class_sizes(df, label)
-    if not sizes:
+    sizes = materialize(df.groupBy(label).count().toDF("level", "size"))
+    total = sizes.agg(F.sum("size")).first()[0]
+    if not total:
         return df.withColumns({"role": F.lit("train"), "fold": F.lit(None).cast("int")})
-    quotas = _largest_remainder(sizes, holdout_size(sum(sizes.values()), fraction, round_up=True))
-    dealt_before = dict(zip(sizes, accumulate((sizes[level] - quotas[level] for level in sizes), initial=0)))
+    quotas = materialize(_largest_remainder(sizes, total, holdout_size(total, fraction, round_up=True)))
+    in_turn = OrderedGroups.of(quotas, ["level"]).sum_before("dealt", F.col("size") - F.col("quota")).rows()
+    classes = materialize(in_turn.select("level", "quota", "dealt").toDF(label, "_quota", "_dealt"))
 
     ranked = with_position(df.withColumn("_random", random_key(seed, id_column)), ["_random", id_column], [label])
-    past_quota = F.col("position") - recode(label, quotas)
+    past_quota = F.col("position") - F.col("_quota")
     assigned = {
         "role": F.when(past_quota < 0, "holdout").otherwise("train"),
-        "fold": F.when(past_quota >= 0, (past_quota + recode(label, dealt_before)) % folds).cast("int"),
+        "fold": F.when(past_quota >= 0, (past_quota + F.col("_dealt")) % folds).cast("int"),
     }
-    return ranked.withColumns(assigned).drop("_random", "position")
+    return join_lookup(ranked, classes, [label]).withColumns(assigned).drop("_random", "position", "_quota", "_dealt")
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
@@ -180,11 +183,10 @@ def cyclic_batches(examples: Numbered, size: int, steps: int) -> DataFrame:
     return laid_out.drop("position")
 
 
-def _largest_remainder(sizes: Mapping, seats: int) -> dict:
-    """Share out ``seats`` in proportion to ``sizes``, rounding up where the most was cut off."""
-    total = sum(sizes.values())
-    quotas = {level: size * seats // total for level, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda level: -(sizes[level] * seats % total))
-    for level in by_remainder[: seats - sum(quotas.values())]:
-        quotas[level] += 1
-    return quotas
+def _largest_remainder(sizes: DataFrame, total: int, seats: int) -> DataFrame:
+    """Add a ``quota`` of the seats in proportion to ``size``, rounded up where the most was cut off, ties by level."""
+    share = F.col("size").cast("decimal(19, 0)") * seats
+    floors = sizes.withColumns({"quota": quotient(share, total), "shortfall": (total - share % total).cast("bigint")})
+    spare = seats - floors.agg(F.sum("quota")).first()[0]
+    quota = F.col("quota") + (F.col("position") < spare).cast("int")
+    return with_position(floors, ["shortfall", "level"]).select("level", "size", quota.alias("quota"))

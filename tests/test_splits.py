@@ -34,6 +34,16 @@ def test_stratified_holdout_and_folds_keep_the_class_shares(spark):
     assert sorted(size for _, size in rows_of(per_class)) == [9, 9, 10, 10, 10]
 
 
+def test_stratified_holdout_of_thousands_of_classes_beside_a_hot_one(spark, without_broadcasts):
+    df = spark.range(9_000).selectExpr("id", "if(id < 3000, -1, id % 2500) AS label")
+    rows = rows_of(splits.stratified_split(df, "id", "label", 0.3, folds=4, seed=0))
+    sizes = Counter(label for _, label, *_ in rows)
+    quotas = Counter({label: size * 3 // 10 for label, size in sizes.items()})
+    quotas.update(sorted(sizes, key=lambda label: (-(sizes[label] * 3 % 10), label))[: 2_700 - quotas.total()])
+    assert Counter(label for _, label, role, _ in rows if role == "holdout") == quotas
+    assert Counter(fold for *_, fold in rows) == {None: 2_700, **dict.fromkeys(range(4), 1_575)}
+
+
 def test_an_id_column_is_refused_as_a_label(spark):
     with pytest.raises(ValueError, match="classes"):
         splits.class_sizes(spark.range(5_000), "id")
