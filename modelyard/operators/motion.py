@@ -13,6 +13,7 @@ from modelyard.functions.tensors import map_tensors
 
 # The brightness code of a motion of one pixel per frame.
 STRENGTH_PER_PIXEL = 4
+PAN_CANDIDATES = 8
 
 
 def grey_pixels(pixels: ColumnLike) -> Column:
@@ -103,6 +104,41 @@ def motion_picture(flow: ColumnLike, shape: Shape, rows: slice = slice(None), co
     return map_tensors(colour, "struct<mean_speed: double, pixels: array<int>>", flow)
 
 
+def dominant_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, tolerance: float = 0.015) -> Column:
+    """A struct of ``pan_x`` and ``pan_y``, the whole pixels by which most of a grey frame moves, and ``changed_share``.
+
+    Phase correlation gives one peak per moving surface, where a fitted flow would blend them. Of the highest peaks,
+    the pan is the one under which most pixels agree, within ``tolerance`` of their frames' mean brightness. The share
+    is that of the pixels that stay in view and do not agree. A blank frame gives no pan and a share of 1.
+    """
+    y, x = np.indices((shape.height, shape.width))
+    # The frame's borders never move, and would make a peak of their own if they were not faded out.
+    fade = np.sqrt(np.outer(np.hanning(shape.height), np.hanning(shape.width)))
+
+    def estimate(*frames: np.ndarray) -> tuple[np.ndarray, ...]:
+        planes = (grey.reshape(-1, shape.height, shape.width) for grey in frames)
+        before, after = (grey / grey.mean(axis=(1, 2), keepdims=True).clip(min=1) for grey in planes)
+        pairs = np.arange(len(before))
+        cross = np.fft.rfft2((after - 1) * fade) * np.fft.rfft2((before - 1) * fade).conj()
+        peaks = np.fft.irfft2(cross / np.abs(cross).clip(min=1e-9), y.shape).reshape(len(pairs), -1)
+        trials = []
+        for peak in np.argsort(-peaks, axis=1, kind="stable")[:, :PAN_CANDIDATES].T:
+            wrapped = zip(np.divmod(peak, shape.width), y.shape)
+            dy, dx = ((step + size // 2) % size - size // 2 for step, size in wrapped)
+            to_y, to_x = y + dy[:, None, None], x + dx[:, None, None]
+            in_view = (to_y % shape.height == to_y) & (to_x % shape.width == to_x)
+            aligned = after[pairs[:, None, None], to_y % shape.height, to_x % shape.width]
+            exposure = np.median(aligned / before.clip(min=tolerance), axis=(1, 2), keepdims=True)
+            agrees = np.abs(aligned - exposure * before) <= tolerance
+            trials.append([dx, dy, (agrees & in_view).sum(axis=(1, 2)), in_view.sum(axis=(1, 2))])
+        trials = np.array(trials)
+        dx, dy, agreeing, visible = trials[trials[:, 2].argmax(axis=0), :, pairs].T
+        has_texture = (np.ptp(before, axis=(1, 2)) > 0) & (np.ptp(after, axis=(1, 2)) > 0)
+        return dx * has_texture, dy * has_texture, 1 - agreeing * has_texture / visible
+
+    return map_tensors(estimate, "struct<pan_x: int, pan_y: int, changed_share: double>", earlier, later)
+
+
 def _terms(before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
     """The five terms of the normal equations. Spatial gradients are doubled, which keeps whole numbers whole."""
     gx, gy, gt = correlate(before, (1,), (-1, 0, 1)), correlate(before, (-1, 0, 1), (1,)), after - before

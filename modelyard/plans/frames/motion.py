@@ -7,11 +7,13 @@ from modelyard.functions.pixels import Shape
 from modelyard.operators.motion import (
     block_motion,
     dense_motion,
+    dominant_motion,
     frame_change,
     grey_pixels,
     motion_codes,
     motion_picture,
 )
+from modelyard.operators.ordering import OrderedGroups
 from modelyard.operators.sequences import consecutive_pairs
 from modelyard.plans.frames.camera import (
     FRAME,
@@ -57,6 +59,25 @@ def run_motion_pictures(spark: SparkSession, frames_table: str, output_dir: str,
     return motion_pictures(spark.read.parquet(frames_table), Output(spark, output_dir), shape)
 
 
+def camera_paths(clips: DataFrame, shape: Shape = FRAME) -> DataFrame:
+    """Tell the camera's motion from that of things in view, for every frame of a ``clip_id`` but its first.
+
+    Beside the ``dominant_motion`` since the frame before, ``offset_x`` and ``offset_y`` say how far the background has
+    moved since the clip began. Shifting each frame back by them steadies the clip.
+    """
+    pairs = grey_pairs(clips.selectExpr("clip_id AS drive_id", "frame_no", "pixels"), shape)
+    moved = pairs.withColumn("motion", dominant_motion("previous_grey", "grey", shape))
+    pans = materialize(moved.selectExpr("drive_id AS clip_id", "frame_no", "previous_no", "motion.*"))
+    paths = OrderedGroups.of(pans, ["frame_no"], ["clip_id"])
+    before = paths.sum_before("offset_x", "pan_x").sum_before("offset_y", "pan_y").rows()
+    return before.withColumns({f"offset_{axis}": F.col(f"offset_{axis}") + F.col(f"pan_{axis}") for axis in "xy"})
+
+
+def run_camera_paths(spark: SparkSession, clips_table: str, output_dir: str, shape: Shape = FRAME) -> DataFrame:
+    """Write the camera's path through each clip of a Parquet table, and how much of each frame moves on its own."""
+    return Output(spark, output_dir).table("camera_paths", camera_paths(spark.read.parquet(clips_table), shape))
+
+
 def emit_frame_changes(
     spark: SparkSession,
     arrivals: str,

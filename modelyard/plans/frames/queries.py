@@ -1,4 +1,4 @@
-"""The frame jobs on the ``drive_frames`` and ``lane_segments`` tables of a data folder."""
+"""The frame jobs on the ``drive_frames``, ``clip_frames`` and ``lane_segments`` tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,5 +53,10 @@ def dense_motion_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return motion.motion_pictures(_frames(spark, data_dir), Output.scratch(spark))
 
 
+def clip_camera_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The camera's pan between consecutive frames of each clip, its path so far, and what else moves."""
+    return motion.camera_paths(read_table(spark, data_dir, "clip_frames"))
+
+
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drive_frames")
