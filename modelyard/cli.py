@@ -23,6 +23,7 @@ from modelyard.plans.scenes import files, road, street
 from modelyard.plans.steering import logs
 from modelyard.plans.steering import models as steering
 from modelyard.plans.stopping.curves import run_learning_curves
+from modelyard.runtime import own_scratch
 from modelyard.session import build_session
 
 COMMANDS: dict[str, Callable] = {
@@ -70,6 +71,7 @@ COMMANDS: dict[str, Callable] = {
     "steering-stream-smoothing": logs.emit_smoothed_angles,
     "frames-lanes": lanes.run_lane_detection,
     "frames-motion": motion.run_motion_pictures,
+    "frames-camera-path": motion.run_camera_paths,
     "frames-stream-paint": lanes.emit_lane_paint,
     "frames-stream-changes": motion.emit_frame_changes,
 }
@@ -90,7 +92,9 @@ def main(
     arguments = vars(build_parser(jobs, program).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
-    jobs[arguments.pop("command")](build_session(), **arguments)
+    spark = build_session()
+    with own_scratch(spark):
+        jobs[arguments.pop("command")](spark, **arguments)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
