@@ -32,6 +32,7 @@ def map_column(kernel: Callable[[pa.Array], pa.Array], return_type: str, column:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, _slices(batch))
+        _return_memory()
 
     # The mark keeps Spark from copying the call into later filters, which would do the work twice.
     return F.arrow_udf(apply, return_type).asNondeterministic()(column)
@@ -104,10 +105,16 @@ def _run(df: DataFrame, kernel: BatchKernel, schema: str, rebatch: Callable) ->
         for batch in rebatch(batch for batch in batches if len(batch)):
             for columns in kernel(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_memory()
 
     return df.mapInArrow(apply, schema)
 
 
+def _return_memory() -> None:
+    """Arrow holds on to freed memory, and a worker that waits for its next task counts against its executor's limit."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
         yield from _slices(rows[: len(rows) // 2])

@@ -1,10 +1,12 @@
 """Count BPE tokens by merging symbols in a heap and a linked list, without producing the ids."""
 
-from functools import lru_cache, partial
+from collections.abc import Callable
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from modelyard.functions.columns import ColumnLike
@@ -33,6 +35,31 @@ def token_count(spark: SparkSession, vocabulary: Vocabulary, text: ColumnLike) -
     return map_column(lambda texts: counter().count_texts(texts), "bigint", text_of(text))
 
 
+class RecentCounts:
+    """Remembers the counts of the ``capacity`` short phrases that were seen last.
+
+    They lie end to end in one Arrow array, latest first, since a Python object each would take several times the room.
+    """
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.phrases, self.counts = pa.array([], pa.large_string()), np.empty(0, np.int32)
+
+    def counts_of(self, distinct: np.ndarray, count: Callable[[str], int]) -> np.ndarray:
+        """The ``count`` of each of some distinct phrases. Only those that are not remembered are counted."""
+        asked = pa.array(distinct, pa.large_string())
+        places = pc.index_in(self.phrases, asked).fill_null(-1).to_numpy()
+        recurs, counts = places >= 0, np.full(len(asked), -1, np.int32)
+        counts[places[recurs]] = self.counts[recurs]
+        is_new = counts < 0
+        counts[is_new] = [*map(count, distinct[is_new])]
+
+        is_short = pc.utf8_length(asked).to_numpy() <= LONGEST_REMEMBERED
+        self.phrases = pa.concat_arrays([asked.filter(is_short), self.phrases.filter(~recurs)])[: self.capacity]
+        self.counts = np.concatenate([counts[is_short], self.counts[~recurs]])[: self.capacity]
+        return counts
+
+
 class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self.splitter = WordSplitter(vocabulary.specials)
@@ -42,13 +69,12 @@ class TokenCounter:
         for rank, (left, right, _) in enumerate(self.merges):
             self.ranks[left][right] = rank << PLACE_BITS
         # A count takes less room than a list of ids.
-        self.remembered = lru_cache(3 * REMEMBERED_PHRASES // 2)(self.count_phrase)
+        self.remembered = RecentCounts(3 * REMEMBERED_PHRASES // 2)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         distinct, codes, bounds = self.splitter.phrases(texts)
-        short, long = self.remembered, self.count_phrase
-        counts = [short(phrase) if len(phrase) <= LONGEST_REMEMBERED else long(phrase) for phrase in distinct]
-        running = np.concatenate([[0], np.cumsum(np.array(counts, np.int64)[codes])])
+        counts = self.remembered.counts_of(distinct, self.count_phrase)
+        running = np.cumulative_sum(counts[codes], dtype=np.int64, include_initial=True)
         return pa.array(np.diff(running[bounds]))
 
     def count_phrase(self, phrase: str) -> int:

@@ -7,12 +7,13 @@ import random
 import struct
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from modelyard.llm import queries
 from modelyard.llm.automaton import TokenAutomaton
-from modelyard.llm.token_counts import TokenCounter, count_tokens
+from modelyard.llm.token_counts import RecentCounts, TokenCounter, count_tokens
 from modelyard.llm.token_ids import BatchCoder, Tokenizer
 from modelyard.llm.vocabulary import Vocabulary
 from tests.comparison import assert_same_rows, column_of
@@ -49,6 +50,22 @@ def test_random_mixtures_of_awkward_fragments(vocabulary, coder, library_tokeniz
     assert TokenCounter(vocabulary).count_texts(pa.array(texts)).to_pylist() == [len(ids) for ids in expected]
 
 
+def test_only_the_latest_short_phrases_are_remembered():
+    memory, long = RecentCounts(capacity=3), "x" * 100
+
+    def counted_anew(*phrases: str) -> list[str]:
+        counted = []
+        counts = memory.counts_of(np.array(phrases, object), lambda phrase: counted.append(phrase) or len(phrase))
+        assert counts.tolist() == [len(phrase) for phrase in phrases]
+        return counted
+
+    assert counted_anew() == []
+    assert counted_anew("a", "bb", long) == ["a", "bb", long]
+    assert counted_anew("é日c", "bb", long) == ["é日c", long]
+    assert counted_anew("dddd") == ["dddd"]
+    assert counted_anew("a", "bb", "é日c", "dddd") == ["a"]
+
+
 def test_words_glued_from_random_tokens(vocabulary, coder, library_tokenizer):
     draw, pieces = random.Random(1), [token.decode() for token in vocabulary.tokens if token.isalpha()]
     texts = ["".join(draw.choices(pieces, k=4)) for _ in range(10_000)]
