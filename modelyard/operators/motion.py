@@ -1,7 +1,8 @@
-"""Motion between consecutive frames, by the least-squares method of Lucas and Kanade (1981)."""
+"""Motion between consecutive frames, by the least-squares method of Lucas and Kanade (1981) and phase correlation."""
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,12 @@ from modelyard.functions.tensors import map_tensors
 # The brightness code of a motion of one pixel per frame.
 STRENGTH_PER_PIXEL = 4
 PAN_CANDIDATES = 8
+# Two pixels agree if they differ by no more than this share of the mean brightness.
+TOLERANCE = 0.015
+# Rival motions of a pixel are judged on a square of this side, and a later one must cut the mismatch to this share.
+PATCH, SNAP_RATIO = 5, 0.5
+# Grey levels added to every mismatch, so that a flat patch, which fits any motion, keeps the one it has.
+NOISE = 2.0
 
 
 def grey_pixels(pixels: ColumnLike) -> Column:
@@ -65,25 +72,19 @@ def motion_codes(flow: DataFrame) -> DataFrame:
 
 
 def dense_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, window: int = 15, levels: int = 3) -> Column:
-    """fx and fy for every pixel of two grey frames, fitted over the window around it.
+    """fx and fy for every pixel of two grey frames, whatever the change of exposure between them.
 
-    The fit runs on ever finer copies of the frames, each starting from the one before, so it follows motions of
-    several pixels. A little damping keeps that start where the window is flat or holds a single straight edge.
+    A smooth flow is fitted over the ``window`` around each pixel, on ``levels`` ever finer copies of the frames. That
+    blends surfaces that move past each other, so a pixel takes the shift of one surface wherever this fits far better.
+    Nothing moves to or from a blank frame.
     """
-    damping = window * window
 
     def estimate(*frames: np.ndarray) -> np.ndarray:
-        pyramid = [[grey.reshape(-1, shape.height, shape.width).astype(np.float32) for grey in frames]]
-        for _ in range(levels - 1):
-            pyramid.append([correlate(grey, (1, 2, 1), (1, 2, 1))[:, ::2, ::2] / 16 for grey in pyramid[-1]])
-        flow = np.zeros((len(frames[0]), 1, 1, 2))
-        for before, after in reversed(pyramid):
-            start = 2 * resize(flow, *before.shape[1:])
-            xx, xy, yy, xt, yt = (box_sum(term, window) for term in _terms_along(before, after, start))
-            pull_x, pull_y = np.moveaxis(start, -1, 0) * damping / 2
-            fx, fy, determinant = _solve(xx + damping, xy, yy + damping, xt - pull_x, yt - pull_y)
-            flow = np.stack([fx / determinant, fy / determinant], axis=-1)
-        return flow
+        before, after = (grey.reshape(-1, shape.height, shape.width).astype(np.float32) for grey in frames)
+        shifts = _surface_shifts(before, after)
+        after = after / shifts.gain[0, :, None, None].astype(np.float32)
+        flow = _snap_to_surfaces(before, after, _fitted_flow(before, after, window, levels), shifts, window / 2)
+        return flow * _have_texture(before, after)[:, None, None, None]
 
     return map_tensors(estimate, "array<float>", earlier, later)
 
@@ -104,41 +105,111 @@ def motion_picture(flow: ColumnLike, shape: Shape, rows: slice = slice(None), co
     return map_tensors(colour, "struct<mean_speed: double, pixels: array<int>>", flow)
 
 
-def dominant_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, tolerance: float = 0.015) -> Column:
+def dominant_motion(earlier: ColumnLike, later: ColumnLike, shape: Shape, tolerance: float = TOLERANCE) -> Column:
     """A struct of ``pan_x`` and ``pan_y``, the whole pixels by which most of a grey frame moves, and ``changed_share``.
 
     Phase correlation gives one peak per moving surface, where a fitted flow would blend them. Of the highest peaks,
     the pan is the one under which most pixels agree, within ``tolerance`` of their frames' mean brightness. The share
     is that of the pixels that stay in view and do not agree. A blank frame gives no pan and a share of 1.
     """
-    y, x = np.indices((shape.height, shape.width))
-    # The frame's borders never move, and would make a peak of their own if they were not faded out.
-    fade = np.sqrt(np.outer(np.hanning(shape.height), np.hanning(shape.width)))
 
     def estimate(*frames: np.ndarray) -> tuple[np.ndarray, ...]:
-        planes = (grey.reshape(-1, shape.height, shape.width) for grey in frames)
-        before, after = (grey / grey.mean(axis=(1, 2), keepdims=True).clip(min=1) for grey in planes)
-        pairs = np.arange(len(before))
-        cross = np.fft.rfft2((after - 1) * fade) * np.fft.rfft2((before - 1) * fade).conj()
-        peaks = np.fft.irfft2(cross / np.abs(cross).clip(min=1e-9), y.shape).reshape(len(pairs), -1)
-        trials = []
-        for peak in np.argsort(-peaks, axis=1, kind="stable")[:, :PAN_CANDIDATES].T:
-            wrapped = zip(np.divmod(peak, shape.width), y.shape)
-            dy, dx = ((step + size // 2) % size - size // 2 for step, size in wrapped)
-            to_y, to_x = y + dy[:, None, None], x + dx[:, None, None]
-            in_view = (to_y % shape.height == to_y) & (to_x % shape.width == to_x)
-            aligned = after[pairs[:, None, None], to_y % shape.height, to_x % shape.width]
-            exposure = np.median(aligned / before.clip(min=tolerance), axis=(1, 2), keepdims=True)
-            agrees = np.abs(aligned - exposure * before) <= tolerance
-            trials.append([dx, dy, (agrees & in_view).sum(axis=(1, 2)), in_view.sum(axis=(1, 2))])
-        trials = np.array(trials)
-        dx, dy, agreeing, visible = trials[trials[:, 2].argmax(axis=0), :, pairs].T
-        has_texture = (np.ptp(before, axis=(1, 2)) > 0) & (np.ptp(after, axis=(1, 2)) > 0)
+        before, after = (grey.reshape(-1, shape.height, shape.width) for grey in frames)
+        dx, dy, _, agreeing, visible = (ranked[0] for ranked in _surface_shifts(before, after, tolerance))
+        has_texture = _have_texture(before, after)
         return dx * has_texture, dy * has_texture, 1 - agreeing * has_texture / visible
 
     return map_tensors(estimate, "struct<pan_x: int, pan_y: int, changed_share: double>", earlier, later)
 
 
+class _Shifts(NamedTuple):
+    """Whole shifts by rank and pair of frames, each with the gain in brightness and the pixel counts it implies."""
+
+    dx: np.ndarray
+    dy: np.ndarray
+    gain: np.ndarray
+    agreeing: np.ndarray
+    visible: np.ndarray
+
+
+def _surface_shifts(before: np.ndarray, after: np.ndarray, tolerance: float = TOLERANCE) -> _Shifts:
+    """The highest peaks of the phase correlation, ranked by how many pixels agree under them."""
+    count, height, width = before.shape
+    means = [grey.mean(axis=(1, 2), keepdims=True).clip(min=1) for grey in (before, after)]
+    before, after = before / means[0], after / means[1]
+    # The frame's borders never move, and would make a peak of their own if they were not faded out.
+    fade = np.sqrt(np.outer(np.hanning(height), np.hanning(width)))
+    cross = np.fft.rfft2((after - 1) * fade) * np.fft.rfft2((before - 1) * fade).conj()
+    peaks = np.fft.irfft2(cross / np.abs(cross).clip(min=1e-9), fade.shape).reshape(count, -1)
+    trials = []
+    for peak in np.argsort(-peaks, axis=1, kind="stable")[:, :PAN_CANDIDATES].T:
+        dy, dx = ((step + size // 2) % size - size // 2 for step, size in zip(np.divmod(peak, width), fade.shape))
+        aligned, in_view = _moved(after, dx[:, None, None], dy[:, None, None])
+        exposure = np.median(aligned / before.clip(min=tolerance), axis=(1, 2), keepdims=True)
+        agrees = in_view & (np.abs(aligned - exposure * before) <= tolerance)
+        gain = np.where(exposure > 0, exposure, 1) * means[1] / means[0]
+        trials.append(_Shifts(dx, dy, gain.ravel(), agrees.sum(axis=(1, 2)), in_view.sum(axis=(1, 2))))
+    order = np.argsort([-trial.agreeing for trial in trials], axis=0, kind="stable")
+    return _Shifts(*[np.take_along_axis(np.array(values), order, axis=0) for values in zip(*trials)])
+
+
+def _fitted_flow(before: np.ndarray, after: np.ndarray, window: int, levels: int) -> np.ndarray:
+    """Each level starts from the coarser one. Damping keeps that start where the window is flat or holds one edge."""
+    pyramid, damping, flow = [[before, after]], window * window, np.zeros((len(before), 1, 1, 2))
+    for _ in range(levels - 1):
+        pyramid.append([correlate(grey, (1, 2, 1), (1, 2, 1))[:, ::2, ::2] / 16 for grey in pyramid[-1]])
+    for frames in reversed(pyramid):
+        start = 2 * resize(flow, *frames[0].shape[1:])
+        xx, xy, yy, xt, yt = (box_sum(term, window) for term in _terms_along(*frames, start))
+        pull_x, pull_y = np.moveaxis(start, -1, 0) * damping / 2
+        fx, fy, determinant = _solve(xx + damping, xy, yy + damping, xt - pull_x, yt - pull_y)
+        flow = np.stack([fx / determinant, fy / determinant], axis=-1)
+    return flow
+
+
+def _snap_to_surfaces(
+    before: np.ndarray, after: np.ndarray, fitted: np.ndarray, shifts: _Shifts, reach: float
+) -> np.ndarray:
+    """Try the shifts in turn. Each takes over the pixels around which it cuts the mismatch to ``SNAP_RATIO``.
+
+    It must lie within ``reach`` of the fitted flow, or a glint would be matched with another across the frame.
+    """
+
+    def mismatch(aligned: np.ndarray, in_view: np.ndarray) -> np.ndarray:
+        total, seen = box_sum(np.abs(aligned - before) * in_view, PATCH), box_sum(in_view, PATCH)
+        return np.where(seen >= PATCH, NOISE + total / seen.clip(min=1), np.inf)
+
+    flow, least = fitted, mismatch(*_moved_smoothly(after, fitted))
+    for dx, dy in zip(shifts.dx[..., None, None], shifts.dy[..., None, None]):
+        own, shift = mismatch(*_moved(after, dx, dy)), np.stack([dx, dy], axis=-1)
+        is_better = (own < SNAP_RATIO * least) & (np.abs(shift - fitted).max(axis=-1) <= reach)
+        flow = np.where(is_better[..., None], shift, flow)
+        least = np.where(is_better, own, least)
+    return flow
+
+
+def _moved(planes: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values some whole steps away from each pixel, wrapped around the edges, and whether they lie within them."""
+    count, height, width = planes.shape
+    to_y, to_x = np.arange(height)[:, None] + dy, np.arange(width) + dx
+    in_view = (to_y % height == to_y) & (to_x % width == to_x)
+    return planes[np.arange(count)[:, None, None], to_y % height, to_x % width], in_view
+
+
+def _moved_smoothly(planes: np.ndarray, flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_moved`` for steps of any size, by bilinear interpolation."""
+    values, weights, below = 0, 0, np.floor(flow).astype(int)
+    for corner in np.ndindex(2, 2):
+        aligned, in_view = _moved(planes, *np.moveaxis(below + corner, -1, 0))
+        weight = (1 - np.abs(below + corner - flow)).prod(axis=-1) * in_view
+        values, weights = values + weight * aligned, weights + weight
+    return values / weights.clip(min=0.5), weights >= 0.5
+
+
+def _have_texture(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (np.ptp(before, axis=(1, 2)) > 0) & (np.ptp(after, axis=(1, 2)) > 0)
+
+
 def _terms(before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
     """The five terms of the normal equations. Spatial gradients are doubled, which keeps whole numbers whole."""
     gx, gy, gt = correlate(before, (1,), (-1, 0, 1)), correlate(before, (-1, 0, 1), (1,)), after - before

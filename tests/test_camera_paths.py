@@ -1,8 +1,10 @@
-"""The camera's path through clips that are cut from a known scene."""
+"""The camera's path and the motion of every pixel, in clips that are cut from a known scene."""
 
 import numpy as np
+import pytest
 
-from modelyard.functions.pixels import box_sum
+from modelyard.functions.pixels import Shape, box_sum
+from modelyard.operators.motion import dense_motion
 from modelyard.plans.frames.motion import camera_paths
 from modelyard.plans.frames.queries import clip_camera_paths
 from tests.comparison import rows_of, run_sql
@@ -22,6 +24,29 @@ def frame(offset_x: int, offset_y: int, board_x: int | None = None) -> list[int]
     return np.repeat(view, 3).tolist()
 
 
+def flow_between(table, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    pair = table([(np.ravel(before).tolist(), np.ravel(after).tolist())], "before array<int>, after array<int>")
+    return np.reshape(pair.select(dense_motion("before", "after", Shape(48, 64))).first()[0], (48, 64, 2))
+
+
+@pytest.mark.parametrize("dimming", [1, 3])
+def test_a_board_and_its_background_keep_their_own_motion_under_any_exposure(table, dimming):
+    before, after = np.array(frame(0, 0, 20)[::3]), np.array(frame(2, -1, 17)[::3]) // dimming
+    expected = np.full((48, 64, 2), (2, -1))
+    expected[12:34, 20:42] = (-3, 0)
+    is_right = np.linalg.norm(flow_between(table, before, after) - expected, axis=-1) < 0.5
+    assert is_right.mean() > 0.8 and is_right[15:31, 23:39].mean() > 0.95
+
+
+def test_a_zoom_keeps_its_fractions_of_a_pixel_and_a_black_frame_has_no_motion(table):
+    y, x = np.indices((48, 64)) - np.array([24, 32])[:, None, None]
+    waves = (128 + 60 * np.sin(x / zoom / 4) + 60 * np.sin(y / zoom / 3) for zoom in (1, 1.04))
+    before, after = (np.rint(wave).astype(int) for wave in waves)
+    errors = np.linalg.norm(flow_between(table, before, after) - 0.04 * np.stack([x, y], axis=-1), axis=-1)
+    assert errors[6:-6, 6:-6].mean() < 0.15
+    assert not flow_between(table, before, 0 * after).any()
+
+
 def test_pans_add_up_across_lost_cut_and_repeated_frames_and_ignore_a_moving_board(table):
     offsets = {0: (0, 0), 1: (2, -1), 2: (2, -1), 5: (5, 1), 6: (4, 1)}
     rows = [(1, number, frame(*offset)) for number, offset in offsets.items()]
