@@ -46,6 +46,18 @@ def test_a_hot_source_and_cluster_over_several_shards(table):
     assert_same_rows(pack_documents(table(rows[::-1], DOCUMENTS).repartition(3), 200, shard_pieces=1_000), pieces)
 
 
+def test_one_shard_is_the_exact_best_fit_and_several_lose_few_bins(table):
+    draw = random.Random(1)
+    rows = [(at, draw.randint(1, 150), str(at % 30), at // 2) for at in range(4_000)]
+    longest_first = sorted(rows, key=lambda row: (-row[1], row[0]))
+    marks = [1 << int(source) | 1 << 30 + cluster for *_, source, cluster in longest_first]
+    places = best_fit([row[1] for row in longest_first], marks, 200)
+    exact = [(number, 0, 0, size, *place) for (number, size, *_), place in zip(longest_first, places)]
+    assert_same_rows(pack_documents(table(rows, DOCUMENTS), 200, shard_pieces=len(rows)), exact)
+    sharded = rows_of(pack_documents(table(rows, DOCUMENTS), 200, shard_pieces=1_000))
+    assert len({piece[4] for piece in sharded}) <= 1.02 * len({number for number, _ in places})
+
+
 def test_nulls_ties_repeats_and_clashing_columns(table):
     rows = [(1, 6, "a", 1), (2, 4, "a", 2), (3, 4, None, None), (3, 4, None, None), (4, 0, "a", 1), (5, None, "a", 1)]
     documents = table([*rows, (None, 3, "b", 3)], DOCUMENTS).selectExpr("*", "1 id", "2 piece", "3 bin_id", "4 tokens")
