@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import finite, quotient
-from modelyard.functions.strings import recode
 from modelyard.operators.joins import join_lookup, row_bytes
 from modelyard.operators.ordering import with_position
-from modelyard.operators.splits import class_sizes, number_rows
+from modelyard.operators.splits import number_rows
 from modelyard.runtime import materialize, stash
 from modelyard.sources.stages import Saveable
 
@@ -196,10 +195,17 @@ def target_bins(df: DataFrame, target: str, class_counts: Sequence[int]) -> Data
 
 
 def balanced_weights(df: DataFrame, label: str, among: Column | None = None) -> DataFrame:
-    """Add a ``weight`` that gives every class the same total, and all together n, ``among`` some rows or all."""
-    sizes = class_sizes(df if among is None else df.where(among), label)
-    weights = {level: sum(sizes.values()) / (len(sizes) * size) for level, size in sizes.items()}
-    return df.withColumn("weight", recode(label, weights) if weights else F.lit(1.0))
+    """Add a ``weight`` that gives every class the same total, and all together n, ``among`` some rows or all.
+
+    There may be any number of classes, and null is one of them. A class without a counted row gets a null weight; if no
+    row counts at all, every weight is 1.
+    """
+    sizes = materialize((df if among is None else df.where(among)).groupBy(label).agg(F.count("*").alias("_size")))
+    class_count, row_count, size = sizes.agg(F.count("*"), F.sum("_size"), F.sum(row_bytes(sizes))).first()
+    if not class_count:
+        return df.withColumn("weight", F.lit(1.0))
+    sized = join_lookup(df, sizes, [label], size)
+    return sized.withColumn("weight", row_count / (float(class_count) * F.col("_size"))).drop("_size")
 
 
 def positive_weights(df: DataFrame, label: str, weight: float) -> DataFrame:

@@ -20,8 +20,6 @@ from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import OrderedGroups, OrderStatistics, with_position
 from modelyard.runtime import materialize
 
-MAX_CLASSES = 1_000
-
 
 def holdout_size(count: int, fraction: float, at_most: int | None = None, round_up: bool = False) -> int:
     """A ``fraction`` of ``count`` rows, free of binary rounding: a tenth of 30 is exactly 3."""
@@ -146,14 +144,6 @@ def stratified_split(df: DataFrame, id_column: str, label: str, fraction: float,
     return join_lookup(ranked, classes, [label]).withColumns(assigned).drop("_random", "position", "_quota", "_dealt")
 
 
-def class_sizes(df: DataFrame, label: str) -> dict:
-    """The number of rows per class, in class order. A column with too many levels to be a label is refused."""
-    sizes = df.groupBy(label).count().take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
-    return dict(sorted(sizes))
-
-
 def epoch_batches(df: DataFrame, id_column: str, size: int, epochs: int, seed: int) -> DataFrame:
     """Add ``epoch``, ``batch`` and ``slot``. Only full batches are laid out.
 

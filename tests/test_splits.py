@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.operators import splits
+from modelyard.operators.encoding import balanced_weights
 from tests.comparison import column_of, rows_of
 
 
@@ -44,9 +45,18 @@ def test_stratified_holdout_of_thousands_of_classes_beside_a_hot_one(spark, with
     assert Counter(fold for *_, fold in rows) == {None: 2_700, **dict.fromkeys(range(4), 1_575)}
 
 
-def test_an_id_column_is_refused_as_a_label(spark):
-    with pytest.raises(ValueError, match="classes"):
-        splits.class_sizes(spark.range(5_000), "id")
+def test_thousands_of_classes_are_balanced_beside_a_hot_and_a_null_one(spark, without_broadcasts):
+    labelled = spark.range(9_000).selectExpr("id", "nullif(if(id % 3 = 0, -1, id % 2500), 7) AS label")
+    rows = rows_of(balanced_weights(labelled, "label"))
+    sizes = Counter(label for _, label, _ in rows)
+    assert len(rows) == 9_000 and len(sizes) == 2_501 and None in sizes
+    assert [weight for *_, weight in rows] == pytest.approx([9_000 / (2_501 * sizes[label]) for _, label, _ in rows])
+
+
+def test_weights_are_balanced_among_the_counted_rows_alone(table):
+    rows = table([(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "c")], "id int, label string")
+    assert column_of(balanced_weights(rows, "label", F.col("id") < 4), "weight", "id") == [0.75, 0.75, 1.5, 1.5, None]
+    assert column_of(balanced_weights(rows, "label", F.lit(False)), "weight", "id") == [1.0] * 5
 
 
 @pytest.mark.parametrize(
