@@ -181,6 +181,14 @@ def test_frames_of_another_size_from_the_command_line(spark, table, tmp_path, ou
     assert rows_of(scan_pictures(spark, output.latest("motion")).select("height", "width")) == [(75, 126)]
 
 
+def test_a_stream_command_resumes_where_its_last_run_ended(spark, table, tmp_path, output):
+    arrivals = str(tmp_path / "arrivals")
+    for number, value in enumerate([10, 13]):
+        table([(1, number, [value] * FRAME.size)], FRAME_SCHEMA).write.mode("append").parquet(arrivals)
+        main(["frames-stream-changes", arrivals, output.root])
+    assert_same_rows(motion.emit_frame_changes(spark, arrivals, output.root), [(1, 1, 0, FRAME.size, 3.0)])
+
+
 def test_each_pixel_gets_its_best_class(table):
     scores = [1, 2, 3, 4, 5, 6, 8, 7, 9, 10, 11, 12, 13, 14, 16, 15, 17, 17]
     classes = table([(scores,)], "scores array<int>").select(masks.best_classes("scores", 2))
