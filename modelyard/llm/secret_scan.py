@@ -41,7 +41,7 @@ _WORTH_A_LOOK = "|".join(pattern.pattern for pattern in [*[rule.pattern for rule
 
 
 class Secret(NamedTuple):
-    """Where the secret itself lies, without any name, in code points of the original text and end exclusive."""
+    """Where a secret lies, by default without any name, in code points of the original text and end exclusive."""
 
     kind: str
     start: int
@@ -50,7 +50,11 @@ class Secret(NamedTuple):
 
 
 def scan_secrets(
-    df: DataFrame, text: str = "text", name: str = "secrets", max_inflated: int | None = MAX_INFLATED
+    df: DataFrame,
+    text: str = "text",
+    name: str = "secrets",
+    max_inflated: int | None = MAX_INFLATED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add the array of each whole text's ``Secret``s, by start and then kind, without a shuffle.
 
@@ -58,8 +62,11 @@ def scan_secrets(
     reported as ``opaque`` if it cannot be followed to its end, as when a text's streams give more than ``max_inflated``
     bytes, so nothing goes unexamined in silence. A null or empty text has no secrets. Every row stays, repeated or not,
     and an empty table stays empty. A column called ``name`` is replaced.
+
+    With ``whole_matches``, a span is its rule's whole match, so that of an assignment begins with the name.
     """
-    return df.withColumn(name, _map_suspects(lambda it: find_secrets(it, max_inflated), [], SECRETS_TYPE, text))
+    secrets = _map_suspects(lambda it: find_secrets(it, max_inflated, whole_matches), [], SECRETS_TYPE, text)
+    return df.withColumn(name, secrets)
 
 
 def redact_secrets(
@@ -73,23 +80,23 @@ def redact_secrets(
     return df.withColumn(text, F.coalesce(changed, F.col(text)))
 
 
-def find_secrets(text: str, max_inflated: int | None = MAX_INFLATED) -> list[Secret]:
+def find_secrets(text: str, max_inflated: int | None = MAX_INFLATED, whole_matches: bool = False) -> list[Secret]:
     """The secrets in all layers of a text. One that shows in several layers is given with the shallowest."""
     found = {}
     for layer in unwrap(text, max_inflated):
-        for secret in _scan_layer(layer):
+        for secret in _scan_layer(layer, whole_matches):
             place = secret.start, KINDS.index(secret.kind), secret.end
             found[place] = min(found.get(place, secret), secret, key=lambda it: len(it.encodings))
     return [found[place] for place in sorted(found)]
 
 
-def _scan_layer(layer: Layer) -> Iterator[Secret]:
+def _scan_layer(layer: Layer, whole_matches: bool) -> Iterator[Secret]:
     if layer.is_opaque:
         yield Secret(OPAQUE, *layer.locate(0, len(layer.content)), layer.encodings())
     for rule in RULES:
         for match in rule.pattern.finditer(layer.content):
             if len(match[1]) >= rule.shortest:
-                yield Secret(rule.kind, *layer.locate(*match.span(1)), layer.encodings())
+                yield Secret(rule.kind, *layer.locate(*match.span(0 if whole_matches else 1)), layer.encodings())
 
 
 def _redact(text: str, secrets: list[Secret], mask: str) -> str | None:
