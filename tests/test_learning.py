@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from modelyard.learning import blocks
+from modelyard.learning import blocks, linear
 from modelyard.learning.components import PrincipalComponents
 from modelyard.learning.features import MISSING, assemble_features, feature_names, keep_features
 from modelyard.learning.folds import out_of_fold
@@ -69,6 +69,27 @@ def test_sparse_ridge_matches_the_normal_equations(table):
     assert column_of(scored, "score", "id") == pytest.approx(ridge_out_of_fold(inputs, labels, folds, 3.0), abs=2e-3)
 
 
+def test_wide_sparse_ridge_fits_only_shared_features_a_fold_at_a_time(table, monkeypatch, without_broadcasts):
+    random, fits, fit = np.random.default_rng(1), [], linear.FoldEnsemble.fit
+
+    def recording(*arguments, at_once):
+        ensemble = fit(*arguments, at_once=at_once)
+        fits.append((at_once, ensemble.models[0].numFeatures))
+        return ensemble
+
+    monkeypatch.setattr(linear, "COEFFICIENTS_AT_ONCE", 10)
+    monkeypatch.setattr(linear.FoldEnsemble, "fit", recording)
+    inputs = np.hstack([random.random((60, 5)), np.diag(3 * random.random(60)), np.eye(60)])
+    inputs[:3], inputs[3:6, :5] = 0, 0
+    labels, folds = inputs[:, 0] + random.random(60), [0, 1, None] * 20
+    rows = table(zip(range(60), labels, folds), "id int, label double, fold int")
+    cells = table([(*cell, inputs[cell]) for cell in zip(*np.nonzero(inputs))], "id int, feature int, value double")
+    names = table([(feature, str(feature)) for feature in range(125)], "feature int, name string")
+    scored = sparse_ridge_out_of_fold(rows, SparseBlock(cells, names, 125), "id", 3.0, 2)
+    assert column_of(scored, "score", "id") == pytest.approx(ridge_out_of_fold(inputs, labels, folds, 3.0), abs=2e-3)
+    assert fits == [(1, 6)]
+
+
 def test_components_diagonalise_the_covariance_and_repeat_even_in_its_null_space(table):
     rows = np.random.default_rng(2).lognormal(size=(9, 8))
     df = table(enumerate(rows.tolist()), "id int, values array<double>")
