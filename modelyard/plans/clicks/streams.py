@@ -38,4 +38,4 @@ def emit_next_gaps(
 
     clicks = arriving_files(spark, arrivals, CLICK_SCHEMA, max_files)
     timed = clicks.select(*CLICK_KEY, "row_no", epoch_seconds("click_time").alias("second"))
-    return stream_pairs(timed, CLICK_KEY, "row_no", gaps, StreamFolder(spark, output_dir, interval))
+    return stream_pairs(timed, CLICK_KEY, "row_no", gaps, StreamFolder(spark, output_dir, interval), many_keys=True)

@@ -59,10 +59,12 @@ class BatchLog:
 
     def state_of(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """The state in which a batch finds the keys of some rows."""
-        layout, key = self._layout_before(batch_no), F.struct(*self.keys)
+        layout = self._layout_before(batch_no)
         buckets = rows.select(self._bucket(layout)).distinct().collect()
         stored = self._read_state([part for (bucket,) in buckets for part in layout[bucket]])
-        return self.last_rows(stored.join(rows.select(key.alias("_key")).distinct(), key == F.col("_key"), "semi"))
+        wanted = rows.select(*self.keys).distinct().toDF(*[f"_key_{place}" for place in range(len(self.keys))])
+        same = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(self.keys, wanted.columns)]
+        return self.last_rows(stored.join(wanted, same, "semi"))
 
     def last_rows(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, self.order).alias(name) for name in self.schema.names if name not in self.keys]

@@ -2,7 +2,7 @@
 
 A batch is stacked on the last rows that its keys had before it, and goes through the ordinary operators, which split
 hot keys. For pairs, those rows are plain input and come from Spark's state store. A smoothed value is known only after
-the batch is done, so it is kept in a table beside the results.
+the batch is done, so it is kept in a table beside the results. So are the last rows of pairs with very many keys.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import OrderedGroups
 from modelyard.operators.sequences import consecutive_pairs, ewma
-from modelyard.runtime import materialize, small_table
+from modelyard.runtime import materialize, small_table, stash
 from modelyard.streaming.files import StreamFolder
 from modelyard.streaming.last_rows import earlier_rows
 
@@ -31,20 +31,35 @@ def stream_pairs(
     describe: Callable[[DataFrame], DataFrame],
     folder: StreamFolder,
     repeats: bool = False,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Write ``describe(pairs)`` for the ``consecutive_pairs`` of a stream, and return all of the sink.
 
     Each key's rows must first arrive in ``order``. With ``repeats``, copies may follow at any time and are ignored.
     A row that comes too late looks like such a copy, so each batch logs how many rows it passed over.
+
+    The state store costs Python work per key, and by default the executors' heap. Where the keys grow with the rows,
+    ``many_keys`` keeps their last rows in a bucketed table instead, of which a batch reads the buckets that it touches.
+    The choice must stay the same for as long as the folder is kept.
     """
     log = folder.batch_log(stream.schema, keys, order)
 
+    def results(stacked: DataFrame) -> DataFrame:
+        rows = _without_repeats(stacked, keys, order) if repeats else stacked
+        return describe(consecutive_pairs(rows.drop(CARRIED), keys, [order]))
+
     def process(batch: DataFrame, batch_no: int) -> None:
-        rows = _without_repeats(materialize(batch), keys, order) if repeats else materialize(batch)
-        log.publish_results(batch_no, describe(consecutive_pairs(rows.drop(CARRIED), keys, [order])))
+        log.publish_results(batch_no, results(materialize(batch)))
+
+    def process_with_table(batch: DataFrame, batch_no: int) -> None:
+        stacked = stash(_stacked(batch, log.state_of(batch, batch_no)))
+        log.publish(batch_no, log.last_rows(stacked.where(F.col(order).isNotNull())), results(stacked))
 
-    carried = earlier_rows(stream, keys, order, folder.state_groups())
-    folder.run(_stacked(stream, carried).writeStream.foreachBatch(process))
+    if many_keys:
+        folder.run(stream.writeStream.foreachBatch(process_with_table))
+    else:
+        carried = earlier_rows(stream, keys, order, folder.state_groups())
+        folder.run(_stacked(stream, carried).writeStream.foreachBatch(process))
     no_rows = small_table(folder.spark, [], stream.schema.toDDL())
     return log.results(describe(no_rows.withColumn("previous", F.struct(*no_rows.drop(*keys).columns))).schema)
 

@@ -68,6 +68,13 @@ def test_gaps_reach_back_over_batches_without_their_key(replay):
     assert_same_rows(replay(emit_next_gaps, CLICK_SCHEMA, deliveries), expected)
 
 
+def test_gaps_keep_their_last_clicks_in_a_table_and_take_null_as_a_key(replay, tmp_path):
+    deliveries = [[click(1, None, 0), click(2, 8, 1), click(3, 8, 4)], [click(4, None, 9), click(5, 8, 6)]]
+    assert_same_rows(replay(emit_next_gaps, CLICK_SCHEMA, deliveries), [(2, 3, 3), (1, 4, 9), (3, 5, 2)])
+    assert not list(tmp_path.glob("output/progress/state/*"))
+    assert list(tmp_path.glob("output/batches/1/*/state/*/*.parquet"))
+
+
 def test_a_restarted_batch_touches_state_in_proportion_to_its_keys_and_thins_out_a_hot_one(spark, tmp_path):
     arrivals, groups = str(tmp_path / "arrivals"), StreamFolder(spark, str(tmp_path)).state_groups()
 
