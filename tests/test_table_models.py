@@ -131,6 +131,15 @@ def test_ingesting_clicks_twice_adds_no_rows(spark, clicks, as_files, output):
     assert rejected.row_no == 3 and "65536" in rejected.raw_line
 
 
+def test_click_sketches_drop_repeats_in_the_task_that_an_address_is_dealt_to(spark):
+    columns = ["if(id < 900, 0, id) AS ip", "id % 3 AS app", "1 AS device", "1 AS os", "id % 7 AS channel"]
+    estimates = estimate_distinct_counts(spark.range(1_000).selectExpr(*columns, "timestamp_seconds(0) AS click_time"))
+    found = {(feature, key): estimate for feature, key, estimate in estimates.collect()}
+    assert (found["x0", "0"], found["x3", "0"], found["x0", "950"], found["x6", "2"]) == (7, 3, 1, 7)
+    plan = estimates._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2]
+    assert plan.count(" HashAggregate") == 2 and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_click_sketches_and_buckets(spark, clicks):
     table = spark.createDataFrame(clicks.astype({"click_time": str}))
     table = table.withColumn("click_time", table.click_time.cast("timestamp_ntz"))
