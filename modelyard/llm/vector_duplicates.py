@@ -91,20 +91,23 @@ class SortedPasses:
         """The true links within the windows, and whether they are those of a crowd.
 
         A vector is crowded if half a window of its neighbours lie within twice the threshold's angle, so that its
-        links may not fit into the windows. Links among such vectors are given as one each, to the first they lead to.
+        links may not fit into the windows. Such vectors are one crowd as far as that nearness leads, since the windows
+        may show none of a vector's few links. Each is given with the first of its crowd.
         """
-        ids, vectors, links = stretch["id"].to_numpy(), Vectors(stretch["vector"]), []
+        ids, vectors, links, close = stretch["id"].to_numpy(), Vectors(stretch["vector"]), [], []
         nearby, least_cosine = np.zeros(len(ids), np.int64), math.cos(2 * math.acos(self.threshold))
         for start in range(0, len(ids), self.window):
             own, ahead = slice(start, start + self.window), slice(start, start + 2 * self.window)
             cosines = vectors.cosines(own, ahead)
             near = np.stack(np.nonzero(np.tril(np.triu(cosines >= least_cosine, 1), self.window)))
             nearby += np.bincount(near.ravel() + start, minlength=len(ids))
+            close.append(near + start)
             links.append(near[:, cosines[*near] >= self.threshold] + start)
         links, is_crowded = np.concatenate(links, axis=1), 2 * nearby >= self.window
         in_crowd = is_crowded[links].all(axis=0)
         yield *ids[links[:, ~in_crowd]], in_crowd[~in_crowd]
-        roots = ids[local_components(len(ids), *links[:, in_crowd])]
+        close = np.concatenate(close, axis=1)
+        roots = ids[local_components(len(ids), *close[:, is_crowded[close].all(axis=0)])]
         yield ids[is_crowded], roots[is_crowded], is_crowded[is_crowded]
 
 
