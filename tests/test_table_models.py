@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.cli import COMMANDS, build_parser, main
-from modelyard.learning.boosting import BoostedModel, Boosting
+from modelyard.learning.boosting import BoostedModel, Booster, Boosting
 from modelyard.learning.features import keep_places
+from modelyard.learning.folds import FoldEnsemble
 from modelyard.learning.trees import Forest
 from modelyard.operators.cleaning import merge_flag_columns
 from modelyard.operators.custom import apply_rows
@@ -406,3 +407,30 @@ def test_a_callers_rules_equal_built_in_functions_in_one_huge_household(spark):
     gap = F.col("escolari") - merge_flag_columns("edjefe", "edjefa")
     expected = members.select("id", gap, F.median(gap).over(Window.partitionBy("idhogar")))
     assert_same_rows(rules.apply_rules(members, rules.SCHOOLING_GAP, rules.MEDIAN_GAP), rows_of(expected))
+
+
+class FitReached(Exception):
+    """Ends a job at its first fit, with the number of tasks that would each send the statistics of all nodes."""
+
+
+@pytest.fixture
+def fit_tasks(monkeypatch) -> Callable[..., int]:
+    """Runs a job as far as its first fit, as if its rows filled several tasks of a learner of single trees."""
+    monkeypatch.setattr("modelyard.learning.features.TASKS_FOR_SMALL_TABLES", 1)
+
+    def stop(*arguments, **_):
+        raise FitReached(next(it for it in arguments if isinstance(it, DataFrame)).rdd.getNumPartitions())
+
+    def run(job: Callable[[], object], values_per_task: int, fit: tuple[type, str] = (Booster, "train")) -> int:
+        monkeypatch.setattr("modelyard.learning.features.MAX_VALUES_PER_TASK", values_per_task)
+        monkeypatch.setattr(*fit, stop)
+        with pytest.raises(FitReached) as reached:
+            job()
+        return reached.value.args[0]
+
+    return run
+
+
+def test_class_forests_learn_in_large_tasks(spark, customers, as_files, fit_tasks):
+    table = account_features.read_accounts(spark, *as_files(customers, "target"))
+    assert fit_tasks(lambda: account_features.class_probabilities(table), 1_000, (FoldEnsemble, "fit")) == 1
