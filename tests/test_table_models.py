@@ -439,3 +439,8 @@ def test_class_forests_learn_in_large_tasks(spark, customers, as_files, fit_task
 def test_the_fold_vote_learns_in_large_tasks(spark, members, as_files, output, fit_tasks):
     table = read_train_test(spark, *as_files(members, "target"), MEMBER_SCHEMA)
     assert fit_tasks(lambda: poverty.vote_over_folds(table, output), 30_000) == 1
+
+
+def test_the_blend_learns_in_large_tasks(spark, customers, as_files, output, fit_tasks):
+    table = account_features.read_accounts(spark, *as_files(customers, "target"))
+    assert fit_tasks(lambda: accounts.predict_by_blending(table, output), 600) == 1
