@@ -444,3 +444,8 @@ def test_the_fold_vote_learns_in_large_tasks(spark, members, as_files, output, f
 def test_the_blend_learns_in_large_tasks(spark, customers, as_files, output, fit_tasks):
     table = account_features.read_accounts(spark, *as_files(customers, "target"))
     assert fit_tasks(lambda: accounts.predict_by_blending(table, output), 600) == 1
+
+
+def test_the_chain_boosts_in_large_tasks(spark, customers, as_files, output, fit_tasks):
+    table = account_features.read_accounts(spark, *as_files(customers, "target"))
+    assert fit_tasks(lambda: chain.fit_chain(table, output, forest=Forest(trees=1, depth=1)), 40_000) == 1
