@@ -449,3 +449,8 @@ def test_the_blend_learns_in_large_tasks(spark, customers, as_files, output, fit
 def test_the_chain_boosts_in_large_tasks(spark, customers, as_files, output, fit_tasks):
     table = account_features.read_accounts(spark, *as_files(customers, "target"))
     assert fit_tasks(lambda: chain.fit_chain(table, output, forest=Forest(trees=1, depth=1)), 40_000) == 1
+
+
+def test_the_poverty_search_learns_in_large_tasks(spark, members, as_files, output, fit_tasks):
+    table = read_train_test(spark, *as_files(members, "target"), MEMBER_SCHEMA)
+    assert fit_tasks(lambda: poverty.tune_poverty_model(table, output, draws=1), 30_000) == 1
