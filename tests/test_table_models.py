@@ -454,3 +454,8 @@ def test_the_chain_boosts_in_large_tasks(spark, customers, as_files, output, fit
 def test_the_poverty_search_learns_in_large_tasks(spark, members, as_files, output, fit_tasks):
     table = read_train_test(spark, *as_files(members, "target"), MEMBER_SCHEMA)
     assert fit_tasks(lambda: poverty.tune_poverty_model(table, output, draws=1), 30_000) == 1
+
+
+def test_the_deal_model_learns_in_large_tasks(spark, ads, as_files, output, fit_tasks):
+    table = read_listings(spark, *as_files(ads, "deal_probability"))
+    assert fit_tasks(lambda: listings.predict_deals(table, output), 10_000) == 1
