@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.learning import blocks, linear
 from modelyard.learning.components import PrincipalComponents
 from modelyard.learning.features import MISSING, assemble_features, feature_names, keep_features
-from modelyard.learning.folds import out_of_fold
+from modelyard.learning.folds import ClassFeatures, FoldEnsemble, out_of_fold
 from modelyard.learning.importance import important_places, rank_features
 from modelyard.learning.linear import Ridge, sparse_ridge_out_of_fold
 from modelyard.learning.scoring import batch_score
@@ -195,3 +195,14 @@ def test_batch_scoring_skips_no_row(spark, batch_size):
     inputs = spark.range(0, 10, 1, 1).withColumn("x", F.array("id", "id"))
     scores = batch_score("x", lambda: lambda rows: rows.sum(axis=1), "double", batch_size)
     assert column_of(inputs.withColumn("score", scores), "score", "id") == [2.0 * number for number in range(10)]
+
+
+def test_class_forests_get_mostly_zero_rows_as_sparse_vectors_of_the_same_values(table, monkeypatch):
+    values = [[0.0, 0.0, 0.0, 0.0], [-0.0, 0.1 + 0.2, 0.0, -1e-300], [1.0, 2.0, 3.0, 4.0], [MISSING, 0.0, 0.0, 0.0]]
+    rows = table([(at, float(at), own) for at, own in enumerate(values)], "id int, target double, v array<double>")
+    given = []
+    monkeypatch.setattr(FoldEnsemble, "fit", lambda df, *_: given.append(df))
+    ClassFeatures("id", "target", [2], Forest(), folds=2).fit(assemble_features(rows, blocks={"v": list("abcd")}))
+    vectors = [row.features for row in given[0].orderBy("id").collect()]
+    assert [vector.toArray().tolist() for vector in vectors] == values
+    assert [len(vector.values) for vector in vectors] == [0, 2, 4, 1] and feature_names(given[0]) == list("abcd")
